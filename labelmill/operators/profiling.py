@@ -114,8 +114,10 @@ def frequent_values(
         )
         for name, alias in zip(columns, aliases)
     ]
+    # Grouping by a constant gives no row for an empty table, where a global merge would fail.
     return (
-        partial.agg(F.sum("rows").alias("rows"), F.array(*top_values).alias("columns"))
+        partial.groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("rows"), F.array(*top_values).alias("columns"))
         .select("rows", F.inline("columns"))
         .select("rows", "column_name", F.inline("top"))
         .where(F.isnotnull("item") & (F.col("count") >= (min_share - tolerance) * F.col("rows")))

@@ -7,17 +7,40 @@ from pyspark.sql import functions as F
 
 from labelmill.columns import LABEL_COLUMNS
 from labelmill.functions.keys import KEY_POLICIES, is_kept
-from labelmill.operators.cleaning import drop_missing_keys, mark_dropped, null_missing_tokens
+from labelmill.operators.cleaning import (
+    drop_missing_keys,
+    mark_dropped,
+    null_missing_tokens,
+    select_missing_keys,
+)
 from labelmill.operators.deliveries import count_per_delivery
 from labelmill.sources.parquet import write_parquet
 from labelmill.sources.scratch import output_folder
 from labelmill.sources.tables import load_table
 
 
+def _label_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "label_rows").select("row_id", *LABEL_COLUMNS)
+
+
+def drop_null_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows whose key is neither null nor empty. White space and tokens such as ``NA`` stay."""
+    return drop_missing_keys(_label_values(spark, data_dir), "image_id", "null")
+
+
+def select_null_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows whose key is null or empty, which every policy drops."""
+    return select_missing_keys(_label_values(spark, data_dir), "image_id", "null")
+
+
+def drop_blank_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows whose key has more than white space. A padded key stays padded."""
+    return drop_missing_keys(_label_values(spark, data_dir), "image_id", "blank")
+
+
 def normalize_missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn tokens such as ``NA`` into null in every column, and drop the rows left without a key."""
-    rows = load_table(spark, data_dir, "label_rows").select("row_id", *LABEL_COLUMNS)
-    return null_missing_tokens(drop_missing_keys(rows, "image_id", "na"))
+    return null_missing_tokens(drop_missing_keys(_label_values(spark, data_dir), "image_id", "na"))
 
 
 def quarantine_missing_keys(
@@ -29,6 +52,12 @@ def quarantine_missing_keys(
     return write_parquet(dropped, f"{output_folder(spark, output_dir)}/key_quarantine")
 
 
+def filter_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that each policy reads, keeps and drops, in one scan of the key column."""
+    rows = load_table(spark, data_dir, "label_rows")
+    return _one_row_per_policy(rows.agg(F.count("*").alias("initial_count"), *_dropped_by_policy()))
+
+
 def key_policy_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each feed the rows that each policy keeps and drops."""
     per_delivery = count_per_delivery(
@@ -37,20 +66,8 @@ def key_policy_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("initial_count"),
         *_dropped_by_policy(),
     )
-    read, dropped = F.col("initial_count"), F.col("filtered_count")
-    return (
-        per_delivery.groupBy("feed")
-        .agg(*[F.sum(name).alias(name) for name in ("initial_count", *KEY_POLICIES)])
-        .unpivot(["feed", "initial_count"], list(KEY_POLICIES), "policy", "filtered_count")
-        .select(
-            "feed",
-            "policy",
-            read,
-            (read - dropped).alias("transformed_count"),
-            dropped,
-            F.try_divide(dropped, read).alias("drop_rate"),
-        )
-    )
+    sums = [F.sum(name).alias(name) for name in ("initial_count", *KEY_POLICIES)]
+    return _one_row_per_policy(per_delivery.groupBy("feed").agg(*sums), "feed")
 
 
 def sampled_drop_rate(
@@ -76,3 +93,15 @@ def sampled_drop_rate(
 def _dropped_by_policy() -> list[Column]:
     key = F.col("image_id")
     return [F.count_if(~is_kept(key, policy)).alias(policy) for policy in KEY_POLICIES]
+
+
+def _one_row_per_policy(counted: DataFrame, *group: str) -> DataFrame:
+    read, dropped = F.col("initial_count"), F.col("filtered_count")
+    return counted.unpivot([*group, read], list(KEY_POLICIES), "policy", "filtered_count").select(
+        *group,
+        "policy",
+        read,
+        (read - dropped).alias("transformed_count"),
+        dropped,
+        F.try_divide(dropped, read).alias("drop_rate"),
+    )

@@ -10,6 +10,7 @@ from labelmill.plans.raw_files.inspection import (
     infer_file_column_types,
     parse_csv_fields,
 )
+from labelmill.plans.raw_files.landing import land_csv_files
 from labelmill.plans.raw_files.loading import (
     clean_delivered_files,
     combine_files_by_name,
@@ -26,6 +27,7 @@ __all__ = [
     "file_run_statistics",
     "header_drift",
     "infer_file_column_types",
+    "land_csv_files",
     "parse_csv_fields",
     "quarantine_csv_records",
     "repair_malformed_records",

@@ -21,7 +21,7 @@ from labelmill.sources.parquet import write_parquet
 from labelmill.sources.scratch import output_folder
 from labelmill.sources.tables import load_table
 
-OTHER_DELIMITERS = (";", "\t", "|")
+OTHER_DELIMITERS = ";\t|"
 
 _KEY_SHAPE = f"(?i){text.IMAGE_ID_FORMAT}"
 # Any delimiter, except the decimal comma of a value such as 0,87 that follows another delimiter.
@@ -59,13 +59,15 @@ def repair_records(files: DataFrame, raw: DataFrame, label_codes: DataFrame) ->
     return sound.unionByName(mended, allowMissingColumns=True)
 
 
+def _with_commas(column: str) -> Column:
+    return F.translate(column, OTHER_DELIMITERS, "," * len(OTHER_DELIMITERS))
+
+
 def _recover_headers(files: DataFrame) -> DataFrame:
     """Locate the label columns, whatever the spelling and delimiter of a refused header."""
     exact = records.locate_columns(files)
-    with_commas = F.translate("header_text", "".join(OTHER_DELIMITERS), "," * len(OTHER_DELIMITERS))
-    loose = records.locate_columns(
-        records.refused(exact).withColumn("header_text", with_commas), loosely=True
-    )
+    refused = records.refused(exact).withColumn("header_text", _with_commas("header_text"))
+    loose = records.locate_columns(refused, loosely=True)
     return (
         records.accepted(exact)
         .withColumn("accepted", F.lit(True))
@@ -140,13 +142,14 @@ def _options(name: str, *options: tuple[str | None, Column | bool, Column]) -> C
 def _readings(malformed: DataFrame) -> DataFrame:
     """Every plausible reading of each record: at most 3 quotings x 5 splittings x 2 alignments."""
     raw, quoted = F.col("raw_text"), F.col("quoting.value")
+    wrapped_whole = raw.startswith('"') & (F.size("fields") == 1)
     quoting = _options(
         "quoting",
         (None, True, raw),
         ("quote_escapes", raw.contains('\\"'), F.replace(raw, F.lit('\\"'), F.lit('""'))),
-        ("stray_quotes", ~is_well_quoted(raw), F.regexp_replace(raw, ' *+" *+', "")),
+        ("stray_quotes", wrapped_whole | ~is_well_quoted(raw), F.regexp_replace(raw, ' *+" *+', "")),
     )
-    has_other = quoted.rlike(f"[{''.join(OTHER_DELIMITERS)}]")
+    has_other = quoted.rlike(f"[{OTHER_DELIMITERS}]")
     splitting = _options(
         "splitting",
         (None, True, split_fields(quoted)),
@@ -178,7 +181,7 @@ def _best_reading(readings: DataFrame, label_codes: DataFrame) -> DataFrame:
         (4, F.col("known_code")),
         (4, _has_shape(confidence, text.CONFIDENCE_FORMAT)),
         (2, _has_shape(label, text.LABEL_CODE_FORMAT)),
-        (1, is_well_quoted(F.col("quoting.value"))),
+        (1, is_well_quoted(_with_commas("quoting.value"))),
     )
     score = sum(F.when(holds, points).otherwise(0) for points, holds in evidence)
 

@@ -14,7 +14,11 @@ def specification_path(job: Callable) -> Path:
     return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
 
 
-def specification(job: Callable) -> str:
-    """A job's statement with the shared definitions, to run on views named like the tables."""
-    statement = specification_path(job).read_text(encoding="utf-8")
+def with_definitions(statement: str) -> str:
+    """A statement that may use the shared definitions, to run on views named like the tables."""
     return f"{_DEFINITIONS.read_text(encoding='utf-8')}SELECT * FROM (\n{statement})"
+
+
+def specification(job: Callable) -> str:
+    """A job's statement, ready to run."""
+    return with_definitions(specification_path(job).read_text(encoding="utf-8"))

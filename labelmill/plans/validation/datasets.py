@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.errors import QualityGateError, UnknownSuiteError
+from labelmill.functions.literals import literal_rows
 from labelmill.operators import rules
 from labelmill.plans.validation.suites import SuiteStore
 from labelmill.sources import files
@@ -67,6 +68,8 @@ class ValidationReport:
 
     def results(self) -> DataFrame:
         """One row per run and rule."""
+        if not files.exists(self.spark, self.path):
+            return literal_rows(self.spark, [], _REPORT_SCHEMA)
         return self.spark.read.schema(_REPORT_SCHEMA).parquet(self.path)
 
     def summary(self) -> DataFrame:

@@ -11,15 +11,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from labelmill.functions.csv_text import ends_inside_quotes
+from labelmill.sources import files
 from labelmill.sources.scratch import materialize
 
 # A quote that is never closed would make the rest of its file one record, in one task.
 MAX_RECORD_BYTES = 256 * 2**20
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path``, ``length`` and ``modified_at`` of the non-empty files at or below a path."""
+    if not files.matching_paths(spark, path):
+        raise FileNotFoundError(f"Input {path} does not exist")
+    listing = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+    return listing.select(
+        "_metadata.file_path", "length", F.col("modificationTime").alias("modified_at")
+    )
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files with their file and block. Only LF ends a line; CR is kept."""
-    return spark.read.text(str(path), lineSep="\n").select(
+    return spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("text"),

@@ -16,7 +16,7 @@ from labelmill.functions.csv_text import header_names, split_fields
 from labelmill.functions.keys import empty_to_null
 from labelmill.functions.literals import literal_array, literal_rows, named
 from labelmill.sources import files
-from labelmill.sources.csv_lines import read_lines, read_records
+from labelmill.sources.csv_lines import list_files, read_lines, read_records
 
 # Spark's defaults expect backslash escapes, cut records at every line break and bind the columns
 # of later files by position without looking at their header.
@@ -26,6 +26,7 @@ READ_OPTIONS = {
     "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "enforceSchema": False,
+    "recursiveFileLookup": True,
 }
 
 READ_METHODS = ("auto", "whole_files", "single_lines", "stitched")
@@ -56,13 +57,10 @@ class CsvInput:
     def __init__(self, spark: SparkSession, path: str, method: str = "auto"):
         if method not in READ_METHODS:
             raise ValueError(f"Unknown read method {method!r}; choose from {READ_METHODS}")
-        if not files.matching_paths(spark, path):
-            raise FileNotFoundError(f"Input {path} does not exist")
         self.spark = spark
         self.path = str(path)
-
-        listing = spark.read.format("binaryFile").load(self.path)
-        self._sizes = dict(sorted(listing.select("_metadata.file_path", "length").collect()))
+        # One entry per file, like the listing that Spark itself keeps to plan a scan.
+        self._sizes = dict(sorted(list_files(spark, path).select("file_path", "length").collect()))
         self._header, self._line_end = self._read_header() if self._sizes else ([], "\n")
         self.columns = _unique_names(self._header)
         self.method = self._choose_method() if method == "auto" else method

@@ -77,8 +77,11 @@ def _write_crlf(rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
     header = join_fields(literal_array(rows.columns, "string"))
     record = join_fields(F.array(*[named(name).cast("string") for name in rows.columns]))
-    lines = rows.select(F.concat_ws("\r\n", F.when(is_first_in_partition(), header), record))
-    lines.write.text(path, lineSep="\r\n")
+    lines = F.when(is_first_in_partition(), F.array(header, record)).otherwise(F.array(record))
+    rows.select(F.explode(lines)).write.option("maxRecordsPerFile", 0).text(path, lineSep="\r\n")
     if spark.read.text(path).isEmpty():
         only_header = spark.range(1, numPartitions=1).select(header)
         only_header.write.mode("append").text(path, lineSep="\r\n")
+    for name in files.list_names(spark, path):
+        if name.endswith(".txt"):
+            files.move(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.csv")

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def modified_millis(spark: SparkSession, uri: str) -> int:
+    """When the file at a URI was last modified, in milliseconds since the epoch."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The qualified paths that a path or glob pattern names."""
     file_system, location = _locate(spark, pattern)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from labelmill.functions.literals import literal_rows
 from labelmill.sources import files
-from labelmill.sources.csv_reader import read_csv
+from labelmill.sources.csv_reader import READ_OPTIONS, read_csv
 from labelmill.sources.stores import numbered_path, stored_numbers
 
 DEFAULT_ROOT = "data/output"
@@ -40,6 +42,32 @@ class RunFolders:
         names = files.list_names(self.spark, self.root)
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
+    def describe_outputs(self, file_format: str) -> DataFrame:
+        """The ``run_no``, ``stamp``, ``stored_count`` and ``is_latest`` of each stored output."""
+        latest = self.latest_path()
+        root = files.qualified(self.spark, self.root)
+        runs = [
+            {"run_no": number, "stamp": stamp, "is_latest": latest == f"{root}/{file_format}_{stamp}"}
+            for number, stamp in enumerate(self.stamps(file_format), 1)
+        ]
+        # One scan counts the records of all outputs, whatever their columns are.
+        is_csv = file_format == "csv"
+        paths = [self.output_path(file_format, run["stamp"]) for run in runs]
+        options = READ_OPTIONS | {"header": False} if is_csv else {}
+        records = self.spark.read.load(paths, file_format, "unused string", **options)
+        stamp = F.regexp_extract("file_path", rf"/{file_format}_([^/]+)/[^/]+\z", 1).alias("stamp")
+        counts = (
+            records.groupBy("_metadata.file_path")
+            .agg((F.count("*") - (1 if is_csv else 0)).alias("rows"))
+            .groupBy(stamp)
+            .agg(F.sum("rows").alias("rows"))
+        )
+        return (
+            literal_rows(self.spark, runs, "run_no int, stamp string, is_latest boolean")
+            .join(counts, "stamp", "left")
+            .select("run_no", "stamp", F.zeroifnull("rows").alias("stored_count"), "is_latest")
+        )
+
     def publish_latest(self, output_path: str) -> None:
         """Make a complete CSV output the latest. Only a pointer is written, whatever its size."""
         number = max(stored_numbers(self.spark, self._pointers, "version"), default=0) + 1

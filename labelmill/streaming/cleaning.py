@@ -112,11 +112,11 @@ class DropRepeats(StreamingJob):
         # Streaming dropDuplicates would shuffle all copies of a row to one task. An aggregation
         # merges them before the shuffle. In a stream the current time is fixed for each batch, also
         # when it is repeated, so a row is new if it was first and last seen at the same time.
-        batch_time = F.current_timestamp()
         new_rows = (
             keyed_rows(label_rows)
+            .withColumn("seen_at", F.current_timestamp())
             .groupBy(*LABEL_COLUMNS)
-            .agg(F.min(batch_time).alias("first_seen"), F.max(batch_time).alias("last_seen"))
+            .agg(F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"))
             .where(F.col("first_seen") == F.col("last_seen"))
         )
         return self._start(new_rows, "update")
