@@ -43,14 +43,15 @@ def header_names(header_text: Column) -> Column:
     return split_fields(F.regexp_replace(header_text, rf"\A{BYTE_ORDER_MARK}", ""))
 
 
-def join_fields(fields: Column) -> Column:
-    """One record from an array of fields, quoting only those that need it. Null is empty."""
+def quote_field(field: Column) -> Column:
+    """A field as it is written: in quotes exactly if it holds a comma, quote or line break."""
+    quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(field.rlike(r'[,"\r\n]'), quoted).otherwise(field)
 
-    def quote(field: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(field.rlike(r'[,"\r\n]'), quoted).otherwise(field)
 
-    return F.array_join(F.transform(fields, quote), ",", "")
+def join_fields(fields: Column) -> Column:
+    """One record from an array of fields. Null is written like empty text."""
+    return F.array_join(F.transform(fields, quote_field), ",", "")
 
 
 def ends_inside_quotes(text: Column) -> Column:
@@ -58,6 +59,11 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.contains('"') & text.rlike(rf'\A(?:{_CLOSED_FIELD},)*+"{_QUOTED_TEXT}\z')
 
 
+def stays_inside_quotes(text: Column) -> Column:
+    """True if the text, read from within a quoted field, stops within one too."""
+    return ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text))
+
+
 def is_well_quoted(text: Column) -> Column:
     """True if quotes occur only around whole fields and, doubled, inside them."""
     field = rf'(?:"{_QUOTED_TEXT}"|[^,"]*+)'

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from labelmill.functions.literals import literal_array
+
 # The characters with Unicode's White_Space property, and the separators U+001C to U+001F.
 WHITE_SPACE = (
     "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
@@ -62,7 +64,7 @@ def not_blank(value: Column) -> Column:
 
 def not_missing(value: Column) -> Column:
     """True unless the value is null or exactly one of ``MISSING_TOKENS``."""
-    return value.isNotNull() & ~value.isin(*MISSING_TOKENS)
+    return value.isNotNull() & ~F.array_contains(literal_array(MISSING_TOKENS, "string"), value)
 
 
 KEY_POLICIES = {"null": not_empty, "blank": not_blank, "na": not_missing}

@@ -18,7 +18,6 @@ from labelmill.functions.text import matches
 # Eighteen digits always fit into 64 bits.
 INTEGER_FORMAT = r"[+-]?[0-9]{1,18}"
 DECIMAL_FORMAT = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-BOOLEAN_FORMAT = r"(?i)true|false"
 
 _BIGINT, _DOUBLE, _BOOLEAN = 1, 2, 4
 
@@ -28,11 +27,17 @@ def inferred_type(value: Column) -> Column:
 
     Gaps fit double and boolean but not bigint, so whole numbers with a gap become doubles.
     """
+    # Signs, points and digits lie from "+" up to ":", so most text never reaches a pattern.
+    may_be_number = (value >= "+") & (value < ":") & ~value.startswith("/")
+    number_fits = (
+        F.when(~value.contains(".") & matches(value, INTEGER_FORMAT), _BIGINT | _DOUBLE)
+        .when(matches(value, DECIMAL_FORMAT), _DOUBLE)
+        .otherwise(0)
+    )
     value_fits = (
         F.when(~not_missing(value), _DOUBLE | _BOOLEAN)
-        .when(matches(value, INTEGER_FORMAT), _BIGINT | _DOUBLE)
-        .when(matches(value, DECIMAL_FORMAT), _DOUBLE)
-        .when(matches(value, BOOLEAN_FORMAT), _BOOLEAN)
+        .when(may_be_number, number_fits)
+        .when(F.lower(value).isin("true", "false"), _BOOLEAN)
         .otherwise(0)
     )
     all_fit = F.coalesce(F.bit_and(value_fits), F.lit(_BIGINT | _DOUBLE | _BOOLEAN))

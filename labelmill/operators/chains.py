@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from labelmill.operators.joins import lookup
@@ -27,11 +27,12 @@ def follow_links(links: DataFrame, source: str, target: str) -> DataFrame:
     )
     ended = walking.limit(0)
     while True:
-        advanced = materialize(_jump(walking, walking.unionByName(ended)))
+        progress = Observation()
+        counts = F.count_if("ended").alias("ended"), F.count("*").alias("advanced")
+        advanced = materialize(_jump(walking, walking.unionByName(ended)).observe(progress, *counts))
         walking = advanced.where(~F.col("ended"))
         ended = ended.unionByName(advanced.where("ended"))
-        some_ended, all_ended = advanced.agg(F.bool_or("ended"), F.bool_and("ended")).first()
-        if all_ended or not some_ended:
+        if progress.get["ended"] in (0, progress.get["advanced"]):
             break
 
     return ended.unionByName(walking).select(

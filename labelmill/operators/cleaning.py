@@ -12,6 +12,7 @@ from labelmill.columns import CSV_KEY
 from labelmill.errors import MissingColumnError
 from labelmill.functions.keys import KEY_POLICIES, is_kept, missing_to_null
 from labelmill.functions.literals import named
+from labelmill.operators.evaluation import computed_once
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -97,7 +98,11 @@ class Cleaning:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The kept rows."""
-        return drop_missing_keys(self.transform(rows), self.key, self.policy)
+        if self.transforms:
+            rows = self.transform(rows)
+            require_column(rows.columns, self.key)
+            rows = computed_once(rows, self.key, named(self.key))
+        return drop_missing_keys(rows, self.key, self.policy)
 
     def write(self, rows: DataFrame, sink: Callable[[DataFrame], object]) -> RowCounts:
         """Hand the kept rows to ``sink``, which writes them without a shuffle, and count.

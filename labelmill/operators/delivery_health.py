@@ -53,7 +53,7 @@ def measure_deliveries(
         .agg(
             rows.alias("row_count"),
             *[(defects[name] / rows).alias(name) for name in DEFECT_RATES],
-            F.avg(confidence).alias("mean_confidence"),
+            F.round(F.avg(confidence), 6).alias("mean_confidence"),
         )
     )
     return (

@@ -21,9 +21,9 @@ _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
 
-def is_first_in_partition() -> Column:
-    """True for the first row that a task sees."""
-    return F.monotonically_increasing_id().bitwiseAND(_ROW_MASK) == 0
+def index_in_partition() -> Column:
+    """How many rows the task has seen before this one."""
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
 
 
 def with_position(rows: DataFrame, order_by: Sequence[str], name: str = "position") -> DataFrame:

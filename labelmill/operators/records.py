@@ -15,17 +15,10 @@ from labelmill.columns import CSV_COLUMNS, CSV_KEY, LABEL_COLUMNS
 from labelmill.functions.csv_text import field_at, header_names, position_of, split_fields
 from labelmill.functions.keys import empty_to_null, not_blank
 from labelmill.functions.text import lower_ascii
+from labelmill.operators.evaluation import computed_once
 from labelmill.operators.joins import lookup
 
 
-def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that later filters use its value instead of each computing it anew.
-
-    The optimizer copies a plain column's expression into the filters, but not a generator's.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def parse_headers(files: DataFrame, key: str = CSV_KEY) -> DataFrame:
     """Each file's column ``names``, and its first ``key_position`` or null without the key."""
     return files.withColumn("names", header_names(F.col("header_text"))).withColumn(
@@ -93,18 +86,17 @@ def locate_columns(
 def label_values(records: DataFrame, located: DataFrame) -> DataFrame:
     """The kept records as label rows, with the values of all other columns in ``extras``."""
     fields, positions = F.col("fields"), F.col("positions")
-    cells = F.transform(
-        "names",
-        lambda name, index: F.struct(name.alias("name"), F.get(fields, index).alias("value")),
-    )
-    extras = F.filter(
-        cells,
-        lambda cell, index: (cell["value"] != "") & position_of(positions, index + 1).isNull(),
-    )
+    others = F.array_except(F.sequence(F.lit(1), F.size("names")), positions)
+
+    def cell(position: Column) -> Column:
+        name, value = field_at(F.col("names"), position), field_at(fields, position)
+        return F.struct(name.alias("name"), value.alias("value"))
+
+    extras = F.transform(F.filter("others", lambda other: field_at(fields, other) != ""), cell)
     values = [
         empty_to_null(field_at(fields, positions[index])).alias(name)
         for index, name in enumerate(LABEL_COLUMNS)
     ]
-    return kept_records(records, located).select(
+    return kept_records(records, located.withColumn("others", others)).select(
         "record_id", "file_id", *values, extras.alias("extras")
     )

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from labelmill.columns import CSV_NAME_OF, LABEL_COLUMNS
 from labelmill.functions.json_text import is_json_object, value_of_type
 from labelmill.operators.cleaning import COUNT_COLUMNS
+from labelmill.operators.evaluation import computed_once
 from labelmill.operators.ordering import with_position
-from labelmill.operators.records import computed_once
 from labelmill.operators.rules import null_counts_fact
 
 REPORTED_COUNTS = (*COUNT_COLUMNS, "validated_count")

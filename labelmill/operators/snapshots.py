@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from labelmill.operators.joins import lookup
 from labelmill.operators.ordering import with_neighbour
-from labelmill.operators.runs import in_run_order
+from labelmill.operators.runs import in_run_order, last_run_per_dataset
 from labelmill.sources.scratch import materialize
 
 RUNS_PER_BLOCK = 4096
@@ -113,13 +113,14 @@ def presence_stretches(
 ) -> DataFrame:
     """For each distinct row of a dataset, the unbroken stretches of runs that contain it.
 
-    Stretches are found within blocks of runs, and those that touch a block's edge are then joined
+    If a dataset has very many runs, stretches are first found within blocks of runs and then joined
     up. So no task sees all occurrences of a row, however many runs hold it.
     """
-    ordered = in_run_order(runs)
+    latest = last_run_per_dataset(runs).select("run_id", F.lit(True).alias("is_latest"))
+    ordered = in_run_order(runs.join(latest, "run_id", "left"))
     identity = ["dataset_id", *_value_columns(stored_rows)]
     first, last = F.col("first_position"), F.col("last_position")
-    sightings = (
+    stretches = (
         lookup(stored_rows, ordered.drop("started_at"), "run_id")
         .distinct()
         .select(
@@ -128,21 +129,15 @@ def presence_stretches(
             F.col("position").alias("last_position"),
             F.col("run_id").alias("first_run_id"),
             F.col("run_id").alias("last_run_id"),
-            F.expr(f"position div {runs_per_block}").alias("block"),
+            F.isnotnull("is_latest").alias("is_current"),
         )
     )
-    in_blocks = _join_adjacent(sightings, [*identity, "block"]).drop("block")
-    at_edge = (first % runs_per_block == 0) | ((last + 1) % runs_per_block == 0)
-    stretches = in_blocks.where(~at_edge).unionByName(
-        _join_adjacent(in_blocks.where(at_edge), identity)
-    )
-    newest = ordered.groupBy("dataset_id").agg(F.max("position").alias("newest_position"))
-    return lookup(stretches, newest, "dataset_id").select(
-        *identity,
-        "first_run_id",
-        "last_run_id",
-        (last - first + 1).alias("run_count"),
-        (last == F.col("newest_position")).alias("is_current"),
+    long_histories = ordered.groupBy("dataset_id").count().where(F.col("count") > runs_per_block)
+    if not long_histories.isEmpty():
+        in_blocks = stretches.withColumn("block", F.expr(f"first_position div {runs_per_block}"))
+        stretches = _join_adjacent(in_blocks, [*identity, "block"])
+    return _join_adjacent(stretches, identity).select(
+        *identity, "first_run_id", "last_run_id", (last - first + 1).alias("run_count"), "is_current"
     )
 
 
@@ -158,6 +153,7 @@ def _join_adjacent(stretches: DataFrame, identity: list[str]) -> DataFrame:
             F.max(last).alias("last_position"),
             F.min_by("first_run_id", first).alias("first_run_id"),
             F.max_by("last_run_id", last).alias("last_run_id"),
+            F.bool_or("is_current").alias("is_current"),
         )
         .drop("missed")
     )

@@ -37,4 +37,5 @@ def csv_round_trip_text(
     path = f"{output_folder(spark, output_dir)}/{table}_csv"
     rows = load_table(spark, data_dir, table)
     write_csv(rows, path)
-    return read_csv(spark, path, rows.schema)
+    # Each file is the work of one task, so one task can read it.
+    return read_csv(spark, path, rows.schema, method="whole_files")

@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 def tidy_key(rows: DataFrame) -> DataFrame:
     """Strip white space from ``image_id`` and put its ASCII letters in lower case."""
-    return rows.withColumn("image_id", text.lower_ascii(text.strip_white_space(F.col("image_id"))))
+    return rows.withColumn("image_id", text.strip_white_space(text.lower_ascii(F.col("image_id"))))
 
 
 def null_malformed_key(rows: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,6 +17,8 @@ from labelmill.sources import files
 from labelmill.sources.scratch import materialize, output_folder
 from labelmill.sources.tables import load_table
 
+_EXAMPLES_PER_TASK = 100_000
+
 
 @dataclass(frozen=True)
 class RejectionModel:
@@ -34,14 +37,17 @@ class RejectionModel:
     def train(cls, measured: DataFrame, seed: int = 0) -> RejectionModel:
         """Learn from the deliveries that have a verdict."""
         judged = measured.where(F.isnotnull("rejected"))
-        norms = health.feed_norms(judged.where(~F.col("rejected")))
+        norms = materialize(health.feed_norms(judged.where(~F.col("rejected"))))
         total, rejected = judged.agg(F.count("*"), F.count_if("rejected")).first()
         forest = None
         if 0 < rejected < total:
             # Leaves of several deliveries keep the trees from learning the occasional wrong verdict.
             learner = RandomForestRegressor(numTrees=40, maxDepth=5, minInstancesPerNode=3, seed=seed)
             examples = _with_features(judged, norms).withColumn("label", F.expr("double(rejected)"))
-            forest = learner.fit(materialize(examples.select("features", "label")))
+            # The trees draw rows by their place, so a fixed order makes training repeatable.
+            tasks = math.ceil(total / _EXAMPLES_PER_TASK)
+            ordered = examples.repartition(tasks, "delivery_id").sortWithinPartitions("delivery_id")
+            forest = learner.fit(ordered)
         return cls(norms, forest, (rejected + 1) / (total + 2))
 
     def score(self, measured: DataFrame) -> DataFrame:

@@ -13,25 +13,20 @@ from labelmill.sources.tables import load_table
 
 
 def detect_unusual_deliveries(
-    spark: SparkSession, data_dir: str, *, threshold: float = 3.5
+    spark: SparkSession, data_dir: str, *, threshold: float = 3.5, common_share: float = 0.0005
 ) -> DataFrame:
     """Score every delivery by how far it is from the other deliveries of its feed.
 
     ``score`` is the greatest deviation, in robust standard deviations, among its size, its mean
-    confidence and its shares of bad keys, bad confidences, repeats and labels that no other
-    delivery uses. ``measure`` names that deviation. A delivery is ``unusual`` if it passes the
-    default suite, so that nothing else would stop it, and its score exceeds ``threshold``.
+    confidence and its shares of bad keys, bad confidences, repeats and labels that hold less than
+    ``common_share`` of all rows. ``measure`` names that deviation. A delivery is ``unusual`` if it
+    passes the default suite, so that nothing else would stop it, and scores over ``threshold``.
     """
     label_rows = load_table(spark, data_dir, "label_rows")
     deliveries = load_table(spark, data_dir, "deliveries").select("delivery_id", "feed")
-    shared_labels = (
-        label_rows.groupBy("label_name")
-        .agg((F.min("delivery_id") != F.max("delivery_id")).alias("shared"))
-        .where("shared")
-    )
-    measured = materialize(
-        health.measure_deliveries(label_rows, deliveries, materialize(shared_labels))
-    )
+    uses = label_rows.groupBy("label_name").count()
+    common_labels = materialize(uses.where(F.col("count") >= common_share * label_rows.count()))
+    measured = materialize(health.measure_deliveries(label_rows, deliveries, common_labels))
     verdicts = judge_deliveries(label_rows, deliveries, DEFAULT_SUITE)
     return (
         health.with_deviations(measured, health.feed_norms(measured))

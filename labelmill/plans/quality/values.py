@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.functions.text import VALUE_FORMATS, matches
-from labelmill.operators.deliveries import labelled_rows, with_delivery
+from labelmill.operators.deliveries import labelled_rows
 from labelmill.operators.joins import lookup
 from labelmill.operators.profiling import most_frequent, profile_text_columns, total_where
 from labelmill.sources.tables import load_table
@@ -38,8 +38,9 @@ def check_value_formats(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("delivery_id", *cell)
         .count()
     )
+    # If a delivery is still large, adaptive execution splits it, as the next step groups by feed.
     return (
-        with_delivery(per_delivery, load_table(spark, data_dir, "deliveries"), "feed")
+        per_delivery.join(load_table(spark, data_dir, "deliveries"), "delivery_id")
         .groupBy("feed", *cell)
         .agg(F.sum(count).alias("count"))
         .groupBy("feed", "column_name")

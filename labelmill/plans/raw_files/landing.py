@@ -12,8 +12,8 @@ from labelmill.sources.csv_lines import list_files, read_records
 from labelmill.sources.parquet import write_parquet
 from labelmill.sources.tables import table_path
 
-# A record's id is the number of its block, followed by this many bits for its line in the block.
-_LINE_BITS = 32
+# Each block has a range of this many record ids, far more than a task ever reads lines.
+_LINES_PER_BLOCK = 2**32
 
 
 def land_csv_files(spark: SparkSession, input_path: str, data_dir: str) -> None:
@@ -25,7 +25,7 @@ def land_csv_files(spark: SparkSession, input_path: str, data_dir: str) -> None:
     for table in ("csv_files", "csv_records"):
         files.require_apart(spark, input_path, table_path(data_dir, table))
     numbered = with_position(_all_files(spark, input_path), ["file_path"], "file_id")
-    records = read_records(spark, input_path).withColumn("block", F.col("place.block"))
+    records = read_records(spark, input_path)
 
     headers = records.where("is_header").select("file_path", F.col("raw_text").alias("header_text"))
     folder = F.split_part("file_path", F.lit("/"), F.lit(-2))
@@ -39,7 +39,7 @@ def land_csv_files(spark: SparkSession, input_path: str, data_dir: str) -> None:
     # Records are joined by block rather than by file, so that a very large file stays spread out.
     blocks = records.select("file_path", "block").distinct().join(numbered, "file_path")
     blocks = with_position(blocks, ["file_id", "block"])
-    record_id = F.shiftleft("position", _LINE_BITS) + F.col("place.line")
+    record_id = F.col("position") * _LINES_PER_BLOCK + F.col("line") % _LINES_PER_BLOCK
     landed_records = (
         records.where("NOT is_header")
         .join(blocks, ["file_path", "block"])

@@ -16,9 +16,10 @@ from labelmill.functions import text
 from labelmill.functions.csv_text import field_at, is_well_quoted, position_of, split_fields
 from labelmill.functions.keys import empty_to_null, not_blank
 from labelmill.operators import records
+from labelmill.operators.evaluation import computed_once
 from labelmill.operators.joins import lookup
 from labelmill.sources.parquet import write_parquet
-from labelmill.sources.scratch import output_folder
+from labelmill.sources.scratch import materialize, output_folder
 from labelmill.sources.tables import load_table
 
 OTHER_DELIMITERS = ";\t|"
@@ -26,6 +27,10 @@ OTHER_DELIMITERS = ";\t|"
 _KEY_SHAPE = f"(?i){text.IMAGE_ID_FORMAT}"
 # Any delimiter, except the decimal comma of a value such as 0,87 that follows another delimiter.
 _MIXED_DELIMITERS = r"[;\t|]|(?<![;\t|][01]),|,(?![0-9])"
+# A quoted field with spaces before its opening quote.
+_PADDED_QUOTES = r'(\A|,) ++("[^"]*+") *+(?=,|\z)'
+# A properly quoted field, which is captured so that it can be kept, or any other quote.
+_STRAY_QUOTE = r'((?:\A|,)"(?:[^"]++|"")*+"(?=,|\z))| *+" *+'
 
 
 def repair_malformed_records(
@@ -55,7 +60,7 @@ def repair_records(files: DataFrame, raw: DataFrame, label_codes: DataFrame) ->
         F.lit("").alias("repair"),
         F.lit("loaded").alias("outcome"),
     )
-    mended = _best_reading(_readings(checked.where("NOT sound")), label_codes)
+    mended = _best_reading(_readings(materialize(checked.where("NOT sound"))), label_codes)
     return sound.unionByName(mended, allowMissingColumns=True)
 
 
@@ -79,17 +84,23 @@ def _recover_headers(files: DataFrame) -> DataFrame:
 def _check(raw: DataFrame, headers: DataFrame) -> DataFrame:
     """Add ``sound``: the record loads as it stands, and its key and label are in their places."""
     key, label, _ = _by_position()
-    in_place = (_has_shape(key, _KEY_SHAPE) | _find(_KEY_SHAPE).isNull()) & (
-        _has_shape(label, text.LABEL_CODE_FORMAT) | _find(text.LABEL_CODE_FORMAT).isNull()
-    )
+
+    def in_place(value: Column, shape: str) -> Column:
+        in_any_field = F.col("raw_text").rlike(rf'(?U)(?:\A|,)[\s"]*+(?:{shape})[\s"]*+(?:,|\z)')
+        return _has_shape(value, shape) | ~in_any_field
+
     sound = (
         F.col("accepted")
         & records.record_defect().isNull()
         & is_well_quoted(F.col("raw_text"))
-        & in_place
+        & in_place(key, _KEY_SHAPE)
+        & in_place(label, text.LABEL_CODE_FORMAT)
     )
-    bound = records.bind_records(raw, headers, "left")
-    return records.computed_once(bound, "sound", sound.eqNullSafe(True))
+    # Without any header to go by, the usual order of the columns is the first guess.
+    usual_order = F.sequence(F.lit(1), F.lit(len(LABEL_COLUMNS)))
+    positions = F.when(F.size("names") > 0, F.col("positions")).otherwise(usual_order)
+    bound = records.bind_records(raw, headers, "left").withColumn("positions", positions)
+    return computed_once(bound, "sound", sound.eqNullSafe(True))
 
 
 def _has_shape(value: Column, pattern: str) -> Column:
@@ -123,7 +134,7 @@ def _by_shape() -> list[Column]:
     confidence_at = F.when(
         _has_shape(_value_at(beside_label), text.CONFIDENCE_FORMAT), beside_label
     ).when(out_of_order & (F.size("fields") <= len(LABEL_COLUMNS)), _find(text.CONFIDENCE_FORMAT))
-    places = key_at, label_at, confidence_at
+    places = key_at, label_at, F.nullif(confidence_at, key_at)
     return [_value_at(place).alias(name) for place, name in zip(places, LABEL_COLUMNS)]
 
 
@@ -140,14 +151,16 @@ def _options(name: str, *options: tuple[str | None, Column | bool, Column]) -> C
 
 
 def _readings(malformed: DataFrame) -> DataFrame:
-    """Every plausible reading of each record: at most 3 quotings x 5 splittings x 2 alignments."""
+    """Every plausible reading of each record: at most 4 quotings x 5 splittings x 2 alignments."""
     raw, quoted = F.col("raw_text"), F.col("quoting.value")
-    wrapped_whole = raw.startswith('"') & (F.size("fields") == 1)
+    wrapped_whole = raw.startswith('"') & raw.endswith('"') & (F.size("fields") == 1)
     quoting = _options(
         "quoting",
         (None, True, raw),
         ("quote_escapes", raw.contains('\\"'), F.replace(raw, F.lit('\\"'), F.lit('""'))),
-        ("stray_quotes", wrapped_whole | ~is_well_quoted(raw), F.regexp_replace(raw, ' *+" *+', "")),
+        ("quote_padding", raw.rlike(_PADDED_QUOTES), F.regexp_replace(raw, _PADDED_QUOTES, "$1$2")),
+        ("quoted_record", wrapped_whole, F.get("fields", 0)),
+        ("stray_quotes", ~is_well_quoted(raw), F.regexp_replace(raw, _STRAY_QUOTE, "$1")),
     )
     has_other = quoted.rlike(f"[{OTHER_DELIMITERS}]")
     splitting = _options(
@@ -182,6 +195,8 @@ def _best_reading(readings: DataFrame, label_codes: DataFrame) -> DataFrame:
         (4, _has_shape(confidence, text.CONFIDENCE_FORMAT)),
         (2, _has_shape(label, text.LABEL_CODE_FORMAT)),
         (1, is_well_quoted(_with_commas("quoting.value"))),
+        # Two labels in one record mean that the reading has cut a field in two.
+        (-8, F.size(F.filter(fields, lambda field: field.contains("/m/"))) > 1),
     )
     score = sum(F.when(holds, points).otherwise(0) for points, holds in evidence)
 

@@ -39,9 +39,12 @@ def compact_run_outputs(
     )
     stored_rows = load_table(spark, data_dir, "stored_rows")
     rows = lookup(stored_rows, days, "run_id", "left").fillna("unlogged", ["run_day"])
+    run_sizes = runs.stored_counts(stored_rows).join(days, "run_id", "left").fillna("unlogged")
+    day_sizes = dict(run_sizes.groupBy("run_day").sum("stored_count").collect())
+
     reader = spark.read.schema(rows.schema)
     with files.staged(spark, path, replace=True) as staging:
-        writer = _pack_into_files(rows, rows_per_file).write
+        writer = _pack_into_files(rows, day_sizes, rows_per_file).write
         writer.option("maxRecordsPerFile", rows_per_file).parquet(staging, partitionBy="run_day")
         written, expected = reader.parquet(staging).count(), stored_rows.count()
         if written != expected:
@@ -59,12 +62,11 @@ def compact_run_outputs(
     )
 
 
-def _pack_into_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
+def _pack_into_files(rows: DataFrame, day_sizes: dict[str, int], rows_per_file: int) -> DataFrame:
     """Give each task whole files to write, so that only a day's last file is short.
 
     Only days that need several files pay for numbering their rows.
     """
-    day_sizes = dict(rows.groupBy("run_day").count().collect())
     file_counts = {day: math.ceil(size / rows_per_file) for day, size in day_sizes.items()}
     large_days = [day for day, count in file_counts.items() if count > 1]
     is_large = F.col("run_day").isin(large_days)

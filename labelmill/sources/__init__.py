@@ -1,5 +1,5 @@
 """Readers, writers and stored tables.
 
-Nothing here deletes a file. A write goes to a hidden folder and is renamed into place when it is
-complete, and what it replaces is kept.
+A write goes to a hidden folder and is renamed into place when it is complete. What it replaces is
+kept: the only files that are ever deleted are the application's own temporary tables.
 """

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from labelmill.functions.csv_text import ends_inside_quotes
+from labelmill.functions.csv_text import ends_inside_quotes, stays_inside_quotes
 from labelmill.sources import files
 from labelmill.sources.scratch import materialize
 
@@ -37,88 +37,98 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def has_one_record_per_line(spark: SparkSession, path: str) -> bool:
+    """True if Spark's line-by-line CSV reader finds the right records. Stops at the first doubt.
+
+    That reader also ends a record at a lone CR, and skips lines of nothing but white space.
+    """
+    text = F.col("text")
+    misread = ends_inside_quotes(text) | text.rlike(r"(?s)\r.|\A(?!\r\z)[\x00- ]++\z")
+    return read_lines(spark, path).where(misread).isEmpty()
+
+
 def read_records(
     spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
     """One row per record, empty lines and headers included, without its LF or CRLF.
 
-    The columns are ``file_path``, ``place`` (a struct that sorts in file order), ``is_header``
+    The columns are ``file_path``, ``block`` and ``line``, which sort in file order, ``is_header``
     and ``raw_text``. Reading fails if a record runs on for more than ``max_record_bytes``.
     """
     lines = _settle_blocks(materialize(_try_both_starts(read_lines(spark, path))))
-    stands_alone = (F.col("start") == F.col("place")) & ~F.col("open")
-    runaway = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file_path"))
-    text = F.when(F.col("block") - F.col("start.block") > max_record_bytes, runaway).otherwise(
-        F.col("text")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("place", text.alias("text"))))
+    text = F.col("text")
+    runs_away = F.col("block") - F.col("start_block") > max_record_bytes
+    failure = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file_path"))
+    piece = F.struct("block", "line", F.when(runs_away, failure).otherwise(text).alias("text"))
     stitched = (
-        lines.where(~stands_alone)
-        .groupBy("file_path", "start")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
-    )
-    records = lines.where(stands_alone).select(stitched.columns).unionByName(stitched)
-    return records.select(
-        "file_path",
-        F.col("start").alias("place"),
-        ((F.col("start.block") == 0) & (F.col("start.line") == 1)).alias("is_header"),
-        F.regexp_replace("text", r"\r\z", "").alias("raw_text"),
+        lines.where("NOT stands_alone")
+        .groupBy("file_path", "start_block", "start_line")
+        .agg(F.bool_or("is_header"), F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n"))
     )
+    place = ["file_path", "block", "line", "is_header"]
+    records = lines.where("stands_alone").select(*place, text).union(stitched)
+    raw_text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.select(*place, raw_text.alias("raw_text"))
 
 
 def _try_both_starts(lines: DataFrame) -> DataFrame:
-    """Describe each line twice: ``if_outside`` and ``if_inside`` quotes at its block's start.
+    """Describe each line twice: for its block starting ``outside`` and ``inside`` quotes.
 
-    ``open`` says whether the line ends inside quotes. ``start`` is the place of its record's
-    first line, or null if that lies in an earlier block.
+    ``open_if_...`` says whether the line ends inside quotes. ``start_if_...`` is the first line of
+    its record, or null if that lies in an earlier block.
     """
-    block = Window.partitionBy("file_path", "block").orderBy("order")
-    lines = lines.withColumns(
+    block = Window.partitionBy("file_path", "block").orderBy("line")
+    steps = lines.withColumns(
         {
-            "order": F.monotonically_increasing_id(),
+            "line": F.monotonically_increasing_id(),
             "opens": ends_inside_quotes(F.col("text")),
-            "stays_open": ends_inside_quotes(F.concat(F.lit('"'), "text")),
+            "stays_open": stays_inside_quotes(F.col("text")),
         }
-    ).withColumn("place", F.struct("block", F.row_number().over(block).alias("line")))
-
-    def outcome(inside: str) -> Column:
-        return F.struct(
-            F.when(F.col(inside), F.col("stays_open")).otherwise(F.col("opens")).alias("open"),
-            F.max(F.when(~F.col(inside), F.col("place"))).over(block).alias("start"),
-        )
-
-    return _with_quote_state(lines, block).select(
-        "file_path",
-        "block",
-        "place",
-        "text",
-        F.lead("order").over(block).isNull().alias("ends_block"),
-        outcome("inside_if_outside").alias("if_outside"),
-        outcome("inside_if_inside").alias("if_inside"),
+    )
+    outcomes = []
+    for case in ("outside", "inside"):
+        inside = F.col(f"inside_if_{case}")
+        outcomes += [
+            F.when(inside, F.col("stays_open")).otherwise(F.col("opens")).alias(f"open_if_{case}"),
+            F.max(F.when(~inside, F.col("line"))).over(_rows_up_to(block)).alias(f"start_if_{case}"),
+        ]
+    return _with_quote_state(steps, block).select(
+        *lines.columns,
+        "line",
+        ((F.col("block") == 0) & F.lag("line").over(block).isNull()).alias("is_header"),
+        F.lead("line").over(block).isNull().alias("ends_block"),
+        *outcomes,
     )
 
 
 def _settle_blocks(lines: DataFrame) -> DataFrame:
-    """Give each line the ``open`` and ``start`` that hold, given the blocks before its own."""
+    """Add where each line's record really starts, and whether the line ``stands_alone``."""
     file = Window.partitionBy("file_path").orderBy("block")
-    block_ends = lines.where("ends_block").withColumns(
-        {"opens": F.col("if_outside.open"), "stays_open": F.col("if_inside.open")}
+    block_ends = lines.where("ends_block").withColumnsRenamed(
+        {"open_if_outside": "opens", "open_if_inside": "stays_open"}
     )
 
-    def outcome(starts_inside: Column) -> Column:
-        return F.when(starts_inside, F.col("if_inside")).otherwise(F.col("if_outside"))
+    def actual(name: str, starts_inside: Column) -> Column:
+        if_inside, if_outside = F.col(f"{name}_if_inside"), F.col(f"{name}_if_outside")
+        return F.when(starts_inside, if_inside).otherwise(if_outside)
 
     starts_inside = F.col("inside_if_outside")
-    last_start = F.max(outcome(starts_inside)["start"]).over(_earlier_rows(file))
-    continued_blocks = (
+    last_start = actual("start", starts_inside)
+    carried = F.max(F.when(last_start.isNotNull(), F.struct("block", last_start.alias("line"))))
+    # Stored, the few continued blocks have a true size and so are broadcast instead of shuffled to.
+    continued_blocks = materialize(
         _with_quote_state(block_ends, file)
-        .withColumn("carried_start", last_start)
+        .withColumn("carried", carried.over(_rows_up_to(file, -1)))
         .where(starts_inside)
-        .select("file_path", "block", "carried_start")
+        .select("file_path", "block", "carried")
     )
-    actual = outcome(F.col("carried_start").isNotNull())
+    start, is_open = (actual(name, F.isnotnull("carried")) for name in ("start", "open"))
     return lines.join(continued_blocks, ["file_path", "block"], "left").withColumns(
-        {"open": actual["open"], "start": F.coalesce(actual["start"], "carried_start")}
+        {
+            "start_block": F.nvl2(start, F.col("block"), F.col("carried.block")),
+            "start_line": F.coalesce(start, "carried.line"),
+            "stands_alone": start.eqNullSafe(F.col("line")) & ~is_open,
+        }
     )
 
 
@@ -130,7 +140,7 @@ def _with_quote_state(steps: DataFrame, window: WindowSpec) -> DataFrame:
     the last fixing step, flipped once for each flipping step since.
     """
     opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
-    earlier = _earlier_rows(window)
+    earlier = _rows_up_to(window, -1)
     fixed = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True)
     return (
         steps.withColumn("flipped", F.count_if(opens & ~stays_open).over(earlier) % 2 == 1)
@@ -140,5 +150,5 @@ def _with_quote_state(steps: DataFrame, window: WindowSpec) -> DataFrame:
     )
 
 
-def _earlier_rows(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _rows_up_to(window: WindowSpec, offset: int = 0) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, offset)

@@ -7,7 +7,7 @@ import posixpath
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -15,8 +15,14 @@ from labelmill.errors import HeaderMismatchError
 from labelmill.functions.csv_text import header_names, split_fields
 from labelmill.functions.keys import empty_to_null
 from labelmill.functions.literals import literal_array, literal_rows, named
+from labelmill.operators.ordering import index_in_partition
 from labelmill.sources import files
-from labelmill.sources.csv_lines import list_files, read_lines, read_records
+from labelmill.sources.csv_lines import (
+    has_one_record_per_line,
+    list_files,
+    read_lines,
+    read_records,
+)
 
 # Spark's defaults expect backslash escapes, cut records at every line break and bind the columns
 # of later files by position without looking at their header.
@@ -34,6 +40,10 @@ READ_METHODS = ("auto", "whole_files", "single_lines", "stitched")
 _POSITION = "_source_position"
 _MAX_HEADER_LINES = 100
 
+# File sizes, in input partitions, above which sharing a file pays for a scan and for a shuffle.
+_WORTH_SPLITTING = 2
+_WORTH_STITCHING = 4
+
 
 class CsvInput:
     """A CSV file, folder or glob pattern whose files share one header.
@@ -50,8 +60,9 @@ class CsvInput:
     ``stitched``
         Splits files anywhere and puts records together again, at the price of a shuffle.
     ``auto``
-        ``whole_files``, unless that would be slow or inexact: when a file is larger than two
-        input partitions, or the header ends in CRLF or has names that Spark's reader refuses.
+        ``whole_files`` for LF files that are about as small as an input partition. For others, a
+        quick scan of the lines decides between ``single_lines`` and ``stitched``. A header with
+        repeated or empty names, which Spark's reader refuses, is always ``stitched``.
     """
 
     def __init__(self, spark: SparkSession, path: str, method: str = "auto"):
@@ -97,9 +108,15 @@ class CsvInput:
 
     def _choose_method(self) -> str:
         partition_bytes = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        too_large = max(self._sizes.values(), default=0) > 2 * partition_bytes
-        unusual = self._line_end != "\n" or self.columns != self._header
-        return "stitched" if too_large or unusual else "whole_files"
+        largest = max(self._sizes.values(), default=0) / partition_bytes
+        whole_is_exact = self._line_end == "\n"
+        if self.columns != self._header:
+            return "stitched"
+        if whole_is_exact and largest <= _WORTH_SPLITTING:
+            return "whole_files"
+        if has_one_record_per_line(self.spark, self.path):
+            return "single_lines"
+        return "whole_files" if whole_is_exact and largest <= _WORTH_STITCHING else "stitched"
 
     @cached_property
     def _native_rows(self) -> DataFrame:
@@ -119,7 +136,7 @@ class CsvInput:
 
         split = records.where(~F.col("is_header") & (F.col("raw_text") != "")).select(
             split_fields(F.col("raw_text")).alias("fields"),
-            F.struct("file_path", "place").alias(_POSITION),
+            F.struct("file_path", "block", "line").alias(_POSITION),
         )
         values = [
             empty_to_null(F.get("fields", index)).alias(name)
@@ -155,13 +172,17 @@ def read_ordered_csv(
     # Spark has listed the files already, so numbering their names takes no job.
     names = sorted(posixpath.basename(file) for file in rows.inputFiles())
     numbered = [{"_file": name, "file_no": number} for number, name in enumerate(names, 1)]
-    in_file = F.row_number().over(Window.partitionBy("_file").orderBy(_POSITION))
-    earlier_records = (F.col("file_no") - 1).cast("bigint") * records_per_file
+
+    # Tasks read whole files. With the short last file read on its own, a count in each task tells
+    # every record's place in its file, and nothing is shuffled.
+    file = F.col("_metadata.file_name")
+    place = {"_file": file, _POSITION: index_in_partition() % records_per_file + 1}
+    full, last = (rows.where(c).withColumns(place) for c in (file != names[-1], file == names[-1]))
+    record_no = (F.col("file_no") - 1).cast("bigint") * records_per_file + F.col(_POSITION)
     return (
-        rows.withColumn("_file", F.col("_metadata.file_name"))
-        .withColumn(_POSITION, F.monotonically_increasing_id())
+        full.union(last)
         .join(literal_rows(spark, numbered, "_file string, file_no int"), "_file")
-        .select((earlier_records + in_file).alias("record_no"), "file_no", *map(named, columns))
+        .select(record_no.alias("record_no"), "file_no", *map(named, columns))
     )
 
 

@@ -7,9 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.functions.csv_text import join_fields
+from labelmill.functions.csv_text import join_fields, quote_field
 from labelmill.functions.literals import literal_array, named
-from labelmill.operators.ordering import is_first_in_partition, with_position
+from labelmill.operators.ordering import index_in_partition, with_position
 from labelmill.sources import files
 
 # Spark's defaults trim values, escape quotes with a backslash and write empty text as "".
@@ -76,8 +76,9 @@ def _write_crlf(rows: DataFrame, path: str) -> None:
     """Format the records here, as Spark's CSV writer would also turn LF within fields into CRLF."""
     spark = rows.sparkSession
     header = join_fields(literal_array(rows.columns, "string"))
-    record = join_fields(F.array(*[named(name).cast("string") for name in rows.columns]))
-    lines = F.when(is_first_in_partition(), F.array(header, record)).otherwise(F.array(record))
+    fields = [quote_field(named(name).cast("string")) for name in rows.columns]
+    record = F.array_join(F.array(*fields), ",", "")
+    lines = F.when(index_in_partition() == 0, F.array(header, record)).otherwise(F.array(record))
     rows.select(F.explode(lines)).write.option("maxRecordsPerFile", 0).text(path, lineSep="\r\n")
     if spark.read.text(path).isEmpty():
         only_header = spark.range(1, numPartitions=1).select(header)

@@ -85,6 +85,17 @@ def claim(spark: SparkSession, path: str) -> bool:
     return file_system.createNewFile(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a new path to write to. What is written there lasts until the application ends."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.deleteOnExit(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is still free."""
     file_system, destination = _locate(spark, target)

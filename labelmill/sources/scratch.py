@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from labelmill.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,7 +16,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
-        return folder
+        return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="labelmill-"))
@@ -23,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused path in the session's shared checkpoint folder."""
-    return f"{_shared_folder(spark).rstrip('/')}/labelmill/{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/labelmill/{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -34,9 +36,10 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and return them without their lineage.
 
-    Unlike a checkpoint, a Parquet table has a true size for join planning and can be pruned.
+    Unlike a checkpoint, a Parquet table has a true size for join planning and can be pruned. It
+    lasts until the application ends.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.parquet(path)
+    with files.temporary_folder(spark, f"{_shared_folder(spark)}/labelmill-temporary") as path:
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -13,7 +13,6 @@ from labelmill.functions.keys import not_blank
 from labelmill.functions.times import hour_of, stamp_of
 from labelmill.operators import runs
 from labelmill.operators.cleaning import COUNT_COLUMNS, row_counts
-from labelmill.operators.deliveries import with_delivery
 from labelmill.sources.stores import MergedTable
 from labelmill.streaming.job import BATCHES_PER_FOLD, StreamingJob
 
@@ -72,7 +71,7 @@ class HourlyStatistics(_SummaryJob):
 
     def _store(self, batch: DataFrame, number: int) -> None:
         counted = batch.groupBy("delivery_id", "hour_start").agg(*row_counts(F.col("kept")))
-        super()._store(with_delivery(counted, self._deliveries, "feed"), number)
+        super()._store(counted.join(self._deliveries, "delivery_id"), number)
 
 
 class NullKeyAlerts(_SummaryJob):

@@ -73,7 +73,7 @@ def test_records_are_found_wherever_blocks_cut_them(spark, configure, tmp_path,
     for path in paths:
         write_text(path, "".join(dice.choices(pieces, k=150)) + "end")
 
-    records = read_records(spark, str(tmp_path)).orderBy("file_path", "place")
+    records = read_records(spark, str(tmp_path)).orderBy("file_path", "block", "line")
     found = records.select("is_header", split_fields(records.raw_text)).collect()
     expected = [(n == 0, fields) for path in paths for n, fields in enumerate(csv_records(path))]
     assert list(map(tuple, found)) == expected
@@ -86,14 +86,23 @@ def test_quote_that_is_never_closed_fails_instead_of_swallowing_the_file(spark,
         read_records(spark, path, max_record_bytes=256).collect()
 
 
-def test_large_file_is_shared_among_tasks(spark, configure, tmp_path):
-    path = write_text(tmp_path / "a.csv", "a,b\n" + '1,"x\ny"\n2,z\n' * 40)
+@pytest.mark.parametrize(
+    ("record", "row", "method"),
+    [
+        ('1,"x,""y"""', ("1", 'x,"y"'), "single_lines"),
+        ('1,"x\ny"', ("1", "x\ny"), "stitched"),
+        ('1,"x\ry"', ("1", "x\ry"), "stitched"),
+        (" \t", (" \t", None), "stitched"),
+    ],
+)
+def test_large_file_is_shared_among_tasks(spark, configure, tmp_path, record, row, method):
+    path = write_text(tmp_path / "a.csv", "a,b\n" + f"{record}\n2,z\n" * 40)
     assert CsvInput(spark, path).method == "whole_files"
 
     configure(TINY_BLOCKS)
     source = CsvInput(spark, path)
-    assert source.method == "stitched"
-    assert bag(source.rows()) == {("1", "x\ny"): 40, ("2", "z"): 40}
+    assert source.method == method
+    assert bag(source.rows()) == {row: 40, ("2", "z"): 40}
 
 
 @pytest.mark.parametrize("method", METHODS)

@@ -96,9 +96,9 @@ DAMAGE = [
     (HEADER, "{k};{l},{c}", "mixed_delimiters"),
     (HEADER, '{k},"{l},{c}', "stray_quotes"),
     (HEADER, '"{k},{l},{c}', "stray_quotes"),
-    (HEADER, '"{k},{l},{c}"', "stray_quotes"),
+    (HEADER, '"{k},{l},{c}"', "quoted_record"),
     (HEADER, '{k},""{l}"",{c}', "stray_quotes"),
-    (HEADER, '{k}, "{l}" ,{c}', "stray_quotes"),
+    (HEADER, '{k}, "{l}" ,{c}', "quote_padding"),
     (HEADER, ",{k},{l},{c}", "shifted_columns,surplus_fields"),
     (HEADER, "{k},human,{l},{c}", "shifted_columns,surplus_fields"),
     (HEADER, "{l},{c},{k}", "shifted_columns"),
@@ -107,7 +107,8 @@ DAMAGE = [
     ("ImageID,Origin,LabelName,Confidence", "{k},{l},{c}", "shifted_columns,padded"),
     ("ImageID;LabelName;Confidence", "{k};{l};{c}", "header,delimiter"),
     ("Label Name,image_id,CONFIDENCE", "{l},{k},{c}", "header"),
-    (None, "{k},{l},{c}", "header,shifted_columns"),
+    (None, "{k},{l},{c}", "header"),
+    (None, "{l},{c},{k}", "header,shifted_columns"),
 ]
 
 
@@ -138,7 +139,10 @@ def test_repair_invents_nothing(spark, tmp_path, out):
         f"{key(3)},/m/a,,1,1": (key(3), "/m/a", None, "surplus_fields"),
         f"{key(4)};/m/a;0,87;3": (key(4), "/m/a", "0,87", "delimiter"),
         f'{key(5)},"a \\"b\\"",1,3': (key(5), 'a "b"', "1", "quote_escapes"),
-        key(6): (key(6), None, None, "padded"),
+        f'{key(6)}, "/m/a,/m/b",1,3': (key(6), "/m/a,/m/b", "1", "quote_padding"),
+        f"{key(7)},/m/a;/m/b": (key(7), "/m/a;/m/b", None, "padded"),
+        f'{key(8)},/m/a"b,"0,87",3': (key(8), "/m/ab", "0,87", "stray_quotes"),
+        key(0): (key(0), None, None, "padded"),
     }
     tables = write_tables(
         tmp_path / "tables",
