@@ -29,7 +29,8 @@ def follow_links(links: DataFrame, source: str, target: str) -> DataFrame:
     while True:
         progress = Observation()
         counts = F.count_if("ended").alias("ended"), F.count("*").alias("advanced")
-        advanced = materialize(_jump(walking, walking.unionByName(ended)).observe(progress, *counts))
+        jumped = _jump(walking, walking.unionByName(ended))
+        advanced = materialize(jumped.observe(progress, *counts))
         walking = advanced.where(~F.col("ended"))
         ended = ended.unionByName(advanced.where("ended"))
         if progress.get["ended"] in (0, progress.get["advanced"]):

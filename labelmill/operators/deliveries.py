@@ -11,7 +11,7 @@ from labelmill.functions.keys import not_blank
 from labelmill.functions.times import day_of
 from labelmill.operators.joins import lookup
 
-# Unless told otherwise, jobs learn from the deliveries before this day and judge the others.
+# Unless told otherwise, jobs learn from the deliveries before this day and assess the others.
 LEARNING_CUTOFF = date(2025, 3, 20)
 
 
@@ -44,6 +44,6 @@ def count_per_delivery(label_rows: DataFrame, deliveries: DataFrame, *counts: Co
     return deliveries.join(counted, "delivery_id", "left").fillna(0, counted.columns[1:])
 
 
-def with_delivery(label_rows: DataFrame, deliveries: DataFrame, *columns: str | Column) -> DataFrame:
+def with_delivery(rows: DataFrame, deliveries: DataFrame, *columns: str | Column) -> DataFrame:
     """Add columns of its delivery to each row. Rows of unlisted deliveries are left out."""
-    return lookup(label_rows, deliveries.select("delivery_id", *columns), "delivery_id")
+    return lookup(rows, deliveries.select("delivery_id", *columns), "delivery_id")

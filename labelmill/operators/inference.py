@@ -35,5 +35,6 @@ def infer_types(rows: DataFrame, key: str) -> InferredTypes:
     require_column(rows.columns, key)
     text_columns = [name for name, kind in rows.dtypes if kind == "string"]
     types = [F.lit("string") if c == key else inferred_type(named(c)) for c in text_columns]
-    read, kept, *found = rows.agg(F.count("*"), F.count_if(is_kept(named(key), "na")), *types).first()
+    has_key = is_kept(named(key), "na")
+    read, kept, *found = rows.agg(F.count("*"), F.count_if(has_key), *types).first()
     return InferredTypes(dict(zip(text_columns, found)), RowCounts(read, kept))

@@ -37,7 +37,7 @@ def refused(headers: DataFrame) -> DataFrame:
 
 
 def bind_records(records: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
-    """Give each record its header's columns, its ``fields`` and its ``key``, null if it has none."""
+    """Give each record its header's columns, its ``fields`` and its ``key``, null without one."""
     bound = lookup(records, headers, "file_id", how)
     return computed_once(bound, "fields", split_fields(F.col("raw_text"))).withColumn(
         "key", field_at(F.col("fields"), F.col("key_position"))

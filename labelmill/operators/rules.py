@@ -9,7 +9,7 @@ A rule needs only three *facts* about an output, which fit into one row:
 ``null_counts``
     A map from column name to number of nulls.
 
-So any number of rules costs one scan, and ``judge`` serves a single table as well as millions of
+So any number of rules costs one scan, and ``evaluate`` serves a single table as well as millions of
 runs or deliveries.
 """
 
@@ -140,7 +140,7 @@ def table_facts(table: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def judge(rule: Column) -> Column:
+def evaluate(rule: Column) -> Column:
     """The result of a rule, given as a struct, for the facts in the same row.
 
     It is a struct of ``rule_type``, ``column_name``, ``observed``, ``success`` and ``blocking``. A
@@ -173,18 +173,18 @@ def judge(rule: Column) -> Column:
     )
 
 
-def judge_all(rules: Sequence[Rule]) -> Column:
+def evaluate_all(rules: Sequence[Rule]) -> Column:
     """An array with the result of each rule, for the facts in the same row."""
-    return F.transform(literal_array(map(asdict, rules), f"struct<{RULE_SCHEMA}>"), judge)
+    return F.transform(literal_array(map(asdict, rules), f"struct<{RULE_SCHEMA}>"), evaluate)
 
 
 def with_verdict(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add to each row of facts its ``failed_rules``, and ``passed`` if none of them blocks."""
     return facts.withColumn(
-        "failed_rules", F.filter(judge_all(rules), lambda result: ~result["success"])
+        "failed_rules", F.filter(evaluate_all(rules), lambda result: ~result["success"])
     ).withColumn("passed", ~F.exists("failed_rules", lambda result: result["blocking"]))
 
 
 def validate(table: DataFrame, rules: Sequence[Rule] = DEFAULT_SUITE) -> DataFrame:
-    """Check a table against all rules in one scan. One row per rule, as ``judge`` describes."""
-    return table_facts(table, rules).select(F.inline(judge_all(rules)))
+    """Check a table against all rules in one scan. One row per rule, as ``evaluate`` describes."""
+    return table_facts(table, rules).select(F.inline(evaluate_all(rules)))

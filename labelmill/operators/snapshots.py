@@ -79,9 +79,8 @@ def _group_by_digest(runs: DataFrame, stored_rows: DataFrame, hashed: Column) ->
         F.count("*").alias("stored_count"), F.sum(hashed.cast("decimal(28)")).alias("digest")
     )
     content = F.struct("dataset_id", F.zeroifnull("stored_count").alias("stored_count"), "digest")
-    signed = materialize(
-        runs.join(digests, "run_id", "left").select("run_id", "started_at", content.alias("content"))
-    )
+    digested = runs.join(digests, "run_id", "left")
+    signed = materialize(digested.select("run_id", "started_at", content.alias("content")))
     shared_contents = (
         signed.groupBy("content")
         .agg(
@@ -119,7 +118,6 @@ def presence_stretches(
     latest = last_run_per_dataset(runs).select("run_id", F.lit(True).alias("is_latest"))
     ordered = in_run_order(runs.join(latest, "run_id", "left"))
     identity = ["dataset_id", *_value_columns(stored_rows)]
-    first, last = F.col("first_position"), F.col("last_position")
     stretches = (
         lookup(stored_rows, ordered.drop("started_at"), "run_id")
         .distinct()
@@ -136,8 +134,9 @@ def presence_stretches(
     if not long_histories.isEmpty():
         in_blocks = stretches.withColumn("block", F.expr(f"first_position div {runs_per_block}"))
         stretches = _join_adjacent(in_blocks, [*identity, "block"])
+    run_count = (F.col("last_position") - F.col("first_position") + 1).alias("run_count")
     return _join_adjacent(stretches, identity).select(
-        *identity, "first_run_id", "last_run_id", (last - first + 1).alias("run_count"), "is_current"
+        *identity, "first_run_id", "last_run_id", run_count, "is_current"
     )
 
 

@@ -1 +1 @@
-SELECT row_id, image_id, label_name, confidence FROM judged_rows WHERE NOT dropped_null
+SELECT row_id, image_id, label_name, confidence FROM marked_rows WHERE NOT dropped_null

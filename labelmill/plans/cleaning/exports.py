@@ -19,7 +19,7 @@ def export_ordered_csv(
     *,
     records_per_file: int = 50_000,
 ) -> DataFrame:
-    """Write the kept rows to ``ordered_export``, in source order from the first file to the last."""
+    """Write the kept rows to ``ordered_export``, in source order from first file to last."""
     path = f"{output_folder(spark, output_dir)}/ordered_export"
     kept = keyed_rows(load_table(spark, data_dir, "label_rows")).withColumnsRenamed(CSV_NAME_OF)
     write_ordered_csv(kept.select("row_id", *CSV_COLUMNS), path, "row_id", records_per_file)

@@ -5,5 +5,5 @@ FROM (
         count(*) FILTER (dropped_null), count(*) FILTER (dropped_blank),
         count(*) FILTER (dropped_na)
     ]) AS filtered_count
-    FROM judged_rows
+    FROM marked_rows
 )

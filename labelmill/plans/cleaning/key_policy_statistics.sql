@@ -7,6 +7,6 @@ FROM (
     SELECT feed, row_id,
         unnest(['null', 'blank', 'na']) AS policy,
         unnest([dropped_null, dropped_blank, dropped_na]) AS dropped
-    FROM deliveries LEFT JOIN judged_rows USING (delivery_id)
+    FROM deliveries LEFT JOIN marked_rows USING (delivery_id)
 )
 GROUP BY feed, policy

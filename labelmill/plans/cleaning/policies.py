@@ -39,7 +39,7 @@ def drop_blank_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_missing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn tokens such as ``NA`` into null in every column, and drop the rows left without a key."""
+    """Turn tokens such as ``NA`` into null in every column, and drop rows left without a key."""
     return null_missing_tokens(drop_missing_keys(_label_values(spark, data_dir), "image_id", "na"))
 
 

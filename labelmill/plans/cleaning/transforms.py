@@ -27,7 +27,8 @@ def tidy_key(rows: DataFrame) -> DataFrame:
 
 def null_malformed_key(rows: DataFrame) -> DataFrame:
     """Set ``image_id`` to null unless it is 16 hexadecimal digits, so that the row is dropped."""
-    return rows.withColumn("image_id", text.keep_if_matches(F.col("image_id"), text.IMAGE_ID_FORMAT))
+    key = text.keep_if_matches(F.col("image_id"), text.IMAGE_ID_FORMAT)
+    return rows.withColumn("image_id", key)
 
 
 def parse_confidence(rows: DataFrame) -> DataFrame:

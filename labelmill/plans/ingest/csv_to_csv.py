@@ -30,15 +30,14 @@ def clean_csv(
     is the last step, so a run that fails or is stopped leaves the latest output as it was. Read
     that with ``RunFolders(spark, root).read_latest()``.
     """
-    folders = RunFolders(spark, settings.root)
-    output_path = str(output_path or folders.output_path("csv"))
-    source = settings.open_input(spark, input_path, output_path)
+    source = settings.open_input(spark, input_path)
+    output_path = settings.choose_output(source, output_path, "csv")
 
     sample_rows = _first_kept_rows(source, settings)
     counts = settings.cleaning("blank").write(
         source.rows(), lambda kept: write_csv(kept, output_path, crlf=crlf)
     )
-    folders.publish_latest(output_path)
+    RunFolders(spark, settings.root).publish_latest(output_path)
 
     log.info("Cleaned %s into %s: %s", source.path, output_path, counts)
     return RunReport(

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from labelmill.functions.literals import named
 from labelmill.plans.ingest.report import RunReport, reports_failure
 from labelmill.plans.ingest.settings import IngestSettings
+from labelmill.sources.csv_reader import CsvInput
 from labelmill.sources.parquet import read_parquet, write_parquet
-from labelmill.sources.run_folders import RunFolders
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +27,13 @@ def ingest_to_parquet(
     The output, ``<root>/parquet`` unless given, is replaced once the new one is complete, so the
     job can be rerun at any time.
     """
-    output_path = str(output_path or f"{settings.root}/parquet")
-    source = settings.open_input(spark, input_path, output_path)
+    source = settings.open_input(spark, input_path)
+    return store_as_text(source, output_path or f"{settings.root}/parquet", settings)
+
+
+def store_as_text(source: CsvInput, output_path: str | None, settings: IngestSettings) -> RunReport:
+    """The step that the untyped Parquet ingests share. Without a path, the folder is stamped."""
+    output_path = settings.choose_output(source, output_path, "parquet")
     counts = settings.cleaning("null").write(
         source.rows(), lambda kept: write_parquet(kept, output_path)
     )
@@ -44,8 +49,7 @@ def ingest_and_audit(
     settings: IngestSettings = IngestSettings(),
 ) -> RunReport:
     """Ingest into a new stamped folder and audit it. Findings only warn; errors fail the run."""
-    output_path = output_path or RunFolders(spark, settings.root).output_path("parquet")
-    ingested = ingest_to_parquet(spark, input_path, output_path, settings)
+    ingested = store_as_text(settings.open_input(spark, input_path), output_path, settings)
     findings = audit_output(spark, ingested.output_path, settings.key)
     return RunReport(
         success=True, statistics=ingested.statistics | findings, output_path=ingested.output_path

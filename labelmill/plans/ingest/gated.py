@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 from labelmill.operators.rules import DEFAULT_SUITE_NAME
-from labelmill.plans.ingest.csv_to_parquet import ingest_to_parquet
+from labelmill.plans.ingest.csv_to_parquet import ingest_to_parquet, store_as_text
 from labelmill.plans.ingest.report import RunReport, reports_failure
 from labelmill.plans.ingest.settings import IngestSettings
 from labelmill.plans.validation.datasets import Verdict, validate_dataset
@@ -28,10 +30,11 @@ def ingest_and_gate(
     The rule results are in the report and are added to the stored validation report. If a rule
     blocks, the report is a failure and the output stays for inspection.
     """
+    source = settings.open_input(spark, input_path)
     folders = RunFolders(spark, settings.root)
     stamp = folders.new_stamp()
     output_path = output_path or folders.output_path("parquet", stamp)
-    ingested = ingest_to_parquet(spark, input_path, output_path, settings)
+    ingested = store_as_text(source, output_path, settings)
     verdict = validate_dataset(spark, output_path, suite, root=settings.root, run_name=stamp)
     return _report(ingested, verdict)
 
@@ -83,7 +86,11 @@ class GatedFlow:
     def validate(self) -> Verdict:
         """Store the output's rule results, then raise ``QualityGateError`` if any blocks."""
         verdict = validate_dataset(
-            self.spark, self.output_path, self.suite, root=self.settings.root, run_name=self.run_name
+            self.spark,
+            self.output_path,
+            self.suite,
+            root=self.settings.root,
+            run_name=self.run_name,
         )
         verdict.raise_if_blocked()
         return verdict
@@ -94,7 +101,7 @@ class GatedFlow:
         self.set_up_suite()
         return _report(ingested, self.validate())
 
-    def _once(self, name: str, task) -> dict:
+    def _once(self, name: str, task: Callable[[], dict]) -> dict:
         path = f"{self._state}/{name}.json"
         if not files.exists(self.spark, path):
             files.write_json(self.spark, path, task())

@@ -11,7 +11,7 @@ from labelmill.columns import CSV_KEY
 from labelmill.operators.cleaning import Cleaning, Transform, require_column
 from labelmill.sources import files
 from labelmill.sources.csv_reader import CsvInput
-from labelmill.sources.run_folders import DEFAULT_ROOT
+from labelmill.sources.run_folders import DEFAULT_ROOT, RunFolders
 
 DEFAULT_INPUT = "data/labels.csv"
 
@@ -38,12 +38,14 @@ class IngestSettings:
         """The transforms followed by the key filter under ``policy``."""
         return Cleaning(self.key, policy, self.transforms)
 
-    def open_input(
-        self, spark: SparkSession, input_path: str | None, output_path: str | None = None
-    ) -> CsvInput:
-        """Open the input, failing if it is absent, lacks the key column or overlaps the output."""
+    def open_input(self, spark: SparkSession, input_path: str | None) -> CsvInput:
+        """Open the given or the default input, failing if it is absent or lacks the key column."""
         source = CsvInput(spark, input_path or DEFAULT_INPUT, self.read_method)
         require_column(source.columns, self.key)
-        if output_path:
-            files.require_apart(spark, source.path, output_path)
         return source
+
+    def choose_output(self, source: CsvInput, output_path: str | None, file_format: str) -> str:
+        """The given output folder or a new stamped one, failing if it overlaps the input."""
+        path = str(output_path or RunFolders(source.spark, self.root).output_path(file_format))
+        files.require_apart(source.spark, source.path, path)
+        return path

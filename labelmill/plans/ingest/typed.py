@@ -11,7 +11,6 @@ from labelmill.operators.inference import infer_types
 from labelmill.plans.ingest.report import RunReport, reports_failure
 from labelmill.plans.ingest.settings import IngestSettings
 from labelmill.sources.parquet import write_parquet
-from labelmill.sources.run_folders import RunFolders
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +30,8 @@ def ingest_inferring_types(
     included, so the input is scanned twice. ``validated_count`` in the report is the number of
     rows read back; a difference from the rows kept only warns.
     """
-    output_path = str(output_path or RunFolders(spark, settings.root).output_path("parquet"))
-    source = settings.open_input(spark, input_path, output_path)
+    source = settings.open_input(spark, input_path)
+    output_path = settings.choose_output(source, output_path, "parquet")
     cleaning = settings.cleaning("na")
 
     inferred = infer_types(cleaning.transform(source.rows()), settings.key)

@@ -40,7 +40,7 @@ class DailyTable:
     def backfill(
         self, label_rows: DataFrame, deliveries: DataFrame, policy: str, first: date, last: date
     ) -> None:
-        """Replace the days from ``first`` to ``last``. A day that is left without rows disappears."""
+        """Replace the days from ``first`` to ``last``. A day left without rows disappears."""
         if last < first:
             raise ValueError(f"The backfill ends on {last}, before it starts on {first}")
         in_range = ~received_before(first) & received_before(last + timedelta(days=1))

@@ -18,7 +18,7 @@ from labelmill.sources.scratch import output_folder
 from labelmill.sources.tables import load_table
 
 
-def judge_deliveries(
+def validate_deliveries(
     label_rows: DataFrame, deliveries: DataFrame, suite: Sequence[rules.Rule]
 ) -> DataFrame:
     """Validate each delivery's rows with a key as if they were an output of their own.
@@ -61,7 +61,7 @@ def gate_deliveries(
     folder = output_folder(spark, output_dir)
     label_rows = load_table(spark, data_dir, "label_rows")
     verdicts = write_parquet(
-        judge_deliveries(label_rows, load_table(spark, data_dir, "deliveries"), suite),
+        validate_deliveries(label_rows, load_table(spark, data_dir, "deliveries"), suite),
         f"{folder}/delivery_verdicts",
     )
     passing = verdicts.where("passed").select("delivery_id")

@@ -54,12 +54,12 @@ class IncrementalLoad:
     def write_rows(self, label_rows: DataFrame, deliveries: DataFrame) -> WrittenBatch | None:
         """First step: store the new deliveries' rows with a key. None without new deliveries."""
         new = deliveries.select("delivery_id").join(self._ledger.read(), "delivery_id", "left_anti")
-        delivery_id = F.col("delivery_id")
-        count, least, greatest = new.agg(F.count("*"), F.min(delivery_id), F.max(delivery_id)).first()
+        ids = F.col("delivery_id")
+        count, least, greatest = new.agg(F.count(ids), F.min(ids), F.max(ids)).first()
         if not count:
             return None
         # The range lets the scan skip the files and row groups that hold only earlier deliveries.
-        candidates = label_rows.where(delivery_id.between(least, greatest))
+        candidates = label_rows.where(ids.between(least, greatest))
         number = self._ledger.next_batch()
         counts = Cleaning("image_id", "blank").write(
             lookup(candidates, new, "delivery_id", "left_semi"),

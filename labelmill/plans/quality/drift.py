@@ -33,14 +33,15 @@ def drop_rate_alerts(
         .rangeBetween(-baseline_days, -1)
     )
     read_before, dropped_before = F.sum(read).over(preceding), F.sum(dropped).over(preceding)
-    # The rates are compared by cross-multiplying decimals, which neither rounds nor overflows.
+    # The rates are compared by cross-multiplying decimals, which is exact and cannot overflow.
     exact = "decimal(19)"
     alert = dropped.cast(exact) * read_before > (dropped_before * factor).cast(exact) * read
     return (
         per_delivery.where(read > 0)
         .groupBy("feed", received_day())
         .agg(F.sum(read).alias("initial_count"), F.sum(dropped).alias("filtered_count"))
-        .withColumns({"baseline_rate": dropped_before / read_before, "alert": alert.eqNullSafe(True)})
+        .withColumn("baseline_rate", dropped_before / read_before)
+        .withColumn("alert", alert.eqNullSafe(True))
     )
 
 

@@ -17,6 +17,8 @@ from labelmill.sources import files
 from labelmill.sources.scratch import materialize, output_folder
 from labelmill.sources.tables import load_table
 
+# Leaves of several deliveries keep the trees from learning the occasional wrong verdict.
+_FOREST = {"numTrees": 40, "maxDepth": 5, "minInstancesPerNode": 3}
 _EXAMPLES_PER_TASK = 100_000
 
 
@@ -41,13 +43,11 @@ class RejectionModel:
         total, rejected = judged.agg(F.count("*"), F.count_if("rejected")).first()
         forest = None
         if 0 < rejected < total:
-            # Leaves of several deliveries keep the trees from learning the occasional wrong verdict.
-            learner = RandomForestRegressor(numTrees=40, maxDepth=5, minInstancesPerNode=3, seed=seed)
             examples = _with_features(judged, norms).withColumn("label", F.expr("double(rejected)"))
             # The trees draw rows by their place, so a fixed order makes training repeatable.
             tasks = math.ceil(total / _EXAMPLES_PER_TASK)
             ordered = examples.repartition(tasks, "delivery_id").sortWithinPartitions("delivery_id")
-            forest = learner.fit(ordered)
+            forest = RandomForestRegressor(**_FOREST, seed=seed).fit(ordered)
         return cls(norms, forest, (rejected + 1) / (total + 2))
 
     def score(self, measured: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labelmill.operators import delivery_health as health
 from labelmill.operators.rules import DEFAULT_SUITE
-from labelmill.plans.loading.gate import judge_deliveries
+from labelmill.plans.loading.gate import validate_deliveries
 from labelmill.sources.scratch import materialize
 from labelmill.sources.tables import load_table
 
@@ -27,7 +27,7 @@ def detect_unusual_deliveries(
     uses = label_rows.groupBy("label_name").count()
     common_labels = materialize(uses.where(F.col("count") >= common_share * label_rows.count()))
     measured = materialize(health.measure_deliveries(label_rows, deliveries, common_labels))
-    verdicts = judge_deliveries(label_rows, deliveries, DEFAULT_SUITE)
+    verdicts = validate_deliveries(label_rows, deliveries, DEFAULT_SUITE)
     return (
         health.with_deviations(measured, health.feed_norms(measured))
         .withColumn("worst", health.worst_deviation())

@@ -151,7 +151,7 @@ def _options(name: str, *options: tuple[str | None, Column | bool, Column]) -> C
 
 
 def _readings(malformed: DataFrame) -> DataFrame:
-    """Every plausible reading of each record: at most 4 quotings x 5 splittings x 2 alignments."""
+    """Every plausible reading of each record: at most 5 quotings x 5 splittings x 2 alignments."""
     raw, quoted = F.col("raw_text"), F.col("quoting.value")
     wrapped_whole = raw.startswith('"') & raw.endswith('"') & (F.size("fields") == 1)
     quoting = _options(
@@ -208,9 +208,9 @@ def _best_reading(readings: DataFrame, label_codes: DataFrame) -> DataFrame:
         F.when(F.size(fields) < F.size(names), "padded"),
         F.when((F.size(fields) > F.size(names)) & (F.size(names) > 0), "surplus_fields"),
     )
-    reading = F.struct(*LABEL_COLUMNS, repair.alias("repair"))
+    reading = F.when(usable, F.struct(*LABEL_COLUMNS, repair.alias("repair")))
     # The lowest rank wins. The reading itself breaks ties, so the choice is repeatable.
-    ranked = F.struct(~usable, -score, F.size(changes), changes, F.when(usable, reading).alias("won"))
+    ranked = F.struct(~usable, -score, F.size(changes), changes, reading.alias("won"))
 
     codes = label_codes.select("label_name", F.lit(True).alias("known_code"))
     return (

@@ -17,6 +17,9 @@ from labelmill.sources.parquet import write_parquet
 from labelmill.sources.scratch import output_folder
 from labelmill.sources.tables import load_table, table_path
 
+# Beyond this many files, each task writes several.
+_MAX_WRITE_TASKS = 20_000
+
 
 def compact_run_outputs(
     spark: SparkSession,
@@ -79,8 +82,9 @@ def _pack_into_files(rows: DataFrame, day_sizes: dict[str, int], rows_per_file:
         numbered = with_number_in_group(ordered, "run_day", "row_no")
         file_no = F.expr(f"(row_no - 1) div {rows_per_file}").alias("file_no")
         packed = packed.unionByName(numbered.select(*rows.columns, file_no))
+    tasks = min(max(1, sum(file_counts.values())), _MAX_WRITE_TASKS)
     return (
-        packed.repartition(max(1, sum(file_counts.values())), "run_day", "file_no")
+        packed.repartition(tasks, "run_day", "file_no")
         .drop("file_no")
         .sortWithinPartitions("run_day", "run_id")
     )
@@ -91,7 +95,7 @@ def expire_old_runs(
 ) -> DataFrame:
     """Write ``retained_rows``, a store without the outputs of old runs, and list those runs.
 
-    A run expires if it started more than ``keep_days`` before the newest run and isn't its dataset's
+    A run expires if it started over ``keep_days`` before the newest run and isn't its dataset's
     last successful one. The age is measured from the log, not the clock, so a repeated job expires
     nothing more. Rows of unlogged runs are kept. The list is stored first, as ``expired_runs``.
     """
@@ -100,11 +104,9 @@ def expire_old_runs(
     stored_rows = load_table(spark, data_dir, "stored_rows")
 
     cutoff = run_log.agg(F.max("started_at") - F.make_dt_interval(F.lit(keep_days))).scalar()
-    old = (
-        runs.logged_runs(run_log.where(F.col("started_at") < cutoff), "dataset_id")
-        .join(runs.latest_successful_runs(run_log), "run_id", "left_anti")
-    )
-    sized = runs.with_stored_count(old, stored_rows)
+    old = runs.logged_runs(run_log.where(F.col("started_at") < cutoff), "dataset_id")
+    superseded = old.join(runs.latest_successful_runs(run_log), "run_id", "left_anti")
+    sized = runs.with_stored_count(superseded, stored_rows)
     expired = write_parquet(
         sized.withColumnRenamed("stored_count", "rows_removed"), f"{folder}/expired_runs"
     )

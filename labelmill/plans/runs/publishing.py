@@ -52,7 +52,8 @@ def roll_back_to_valid_run(
     last_valid = (
         judged.where("passed").groupBy("dataset_id").agg(runs.last_run("row_count").alias("valid"))
     )
-    is_skipped = F.isnull("valid") | (F.struct("started_at", "run_id", "row_count") > F.col("valid"))
+    valid = F.col("valid")
+    is_skipped = valid.isNull() | (F.struct("started_at", "run_id", "row_count") > valid)
     decisions = write_parquet(
         lookup(judged, last_valid, "dataset_id", "left")
         .groupBy("dataset_id")

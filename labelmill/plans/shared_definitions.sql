@@ -8,17 +8,17 @@ missing_tokens AS (
 ),
 
 -- Label rows with the verdict of each key policy.
-judged_rows AS (
+marked_rows AS (
     SELECT *,
         coalesce(image_id, '') = '' AS dropped_null,
         regexp_full_match(coalesce(image_id, ''), '[\pZ\t-\r\x1c-\x1f\x85]*') AS dropped_blank,
         coalesce(image_id, '') IN (FROM missing_tokens) AS dropped_na
     FROM label_rows
 ),
-keyed_rows AS (FROM judged_rows WHERE NOT dropped_blank),
+keyed_rows AS (FROM marked_rows WHERE NOT dropped_blank),
 labelled_rows AS (FROM keyed_rows WHERE label_name IS NOT NULL),
 delivered_rows AS (
-    SELECT *, received_at::DATE AS received_day FROM judged_rows JOIN deliveries USING (delivery_id)
+    SELECT *, received_at::DATE AS received_day FROM marked_rows JOIN deliveries USING (delivery_id)
 ),
 
 -- Headers and raw records, split into fields.

@@ -47,7 +47,8 @@ class Verdict:
             "; {rule_type}({column_name}) observed {observed}".format(**result)
             for result in self.failed
         )
-        return f"Run {self.run_name} failed {len(self.failed)} of {len(self.results)} rules{details}"
+        tally = f"{len(self.failed)} of {len(self.results)}"
+        return f"Run {self.run_name} failed {tally} rules{details}"
 
     def raise_if_blocked(self) -> None:
         """The quality gate: raise ``QualityGateError`` if a rule blocks."""

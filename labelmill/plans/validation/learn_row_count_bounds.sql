@@ -1,7 +1,7 @@
 WITH
 sizes AS (
     SELECT deliveries.*, count(*) FILTER (NOT dropped_null) AS row_count
-    FROM deliveries LEFT JOIN judged_rows USING (delivery_id)
+    FROM deliveries LEFT JOIN marked_rows USING (delivery_id)
     GROUP BY ALL
 ),
 accepted AS (

@@ -98,8 +98,8 @@ def suggest_rule_suites(
     only warns. A ``not_null`` without that support isn't proposed, as the column is optional.
 
     ``change`` compares a proposal with ``current_suite``, which the dataset's last successful run
-    named: ``new``, ``changed`` or ``same``. Proposals are stored as ``suggested_rules`` for a person
-    to adopt; no saved suite is altered.
+    named: ``new``, ``changed`` or ``same``. Proposals are stored as ``suggested_rules`` for a
+    person to adopt; no saved suite is altered.
     """
     run_log = load_table(spark, data_dir, "run_log")
     facts = runs.output_facts(run_log, load_table(spark, data_dir, "stored_rows"))
@@ -108,7 +108,7 @@ def suggest_rule_suites(
     supported = F.col("runs_passed") >= min_support * F.col("runs_checked")
     severity = F.when(supported & (F.col("runs_passed") >= 3), "error").otherwise("warn")
     proposed = (
-        trials.withColumn("success", rules.judge(F.col("rule"))["success"])
+        trials.withColumn("success", rules.evaluate(F.col("rule"))["success"])
         .groupBy("dataset_id", "rule")
         .agg(F.count("*").alias("runs_checked"), F.count_if("success").alias("runs_passed"))
         .select("dataset_id", "rule.*", "runs_checked", "runs_passed")

@@ -136,7 +136,7 @@ def validate_runs_by_suite(
     suites = current_rules(load_table(spark, data_dir, "suite_rules"))
     results = (
         lookup(facts, suites, "suite")
-        .withColumn("result", rules.judge(F.struct(*rules.RULE_COLUMNS)))
+        .withColumn("result", rules.evaluate(F.struct(*rules.RULE_COLUMNS)))
         .select("run_id", "suite", "result.*")
         .withColumn("run_blocked", F.bool_or("blocking").over(Window.partitionBy("run_id")))
     )
@@ -154,7 +154,7 @@ def validation_history_report(
     """
     stored_rows = load_table(spark, data_dir, "stored_rows")
     facts = runs.output_facts(load_table(spark, data_dir, "run_log"), stored_rows, ["image_id"])
-    results = facts.select("run_id", "started_at", F.inline(rules.judge_all(rules.DEFAULT_SUITE)))
+    results = facts.select("*", F.inline(rules.evaluate_all(rules.DEFAULT_SUITE)))
     path = f"{output_folder(spark, output_dir)}/rule_history"
     history = VersionedTable(spark, path, _HISTORY_SCHEMA).upsert(results, ["run_id"])
     failed = ~F.col("success")

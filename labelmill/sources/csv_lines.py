@@ -19,7 +19,7 @@ MAX_RECORD_BYTES = 256 * 2**20
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path``, ``length`` and ``modified_at`` of the non-empty files at or below a path."""
+    """The ``file_path``, ``length`` and ``modified_at`` of the non-empty files under a path."""
     if not files.matching_paths(spark, path):
         raise FileNotFoundError(f"Input {path} does not exist")
     listing = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
@@ -60,10 +60,11 @@ def read_records(
     runs_away = F.col("block") - F.col("start_block") > max_record_bytes
     failure = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file_path"))
     piece = F.struct("block", "line", F.when(runs_away, failure).otherwise(text).alias("text"))
+    whole_text = F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n")
     stitched = (
         lines.where("NOT stands_alone")
         .groupBy("file_path", "start_block", "start_line")
-        .agg(F.bool_or("is_header"), F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n"))
+        .agg(F.bool_or("is_header"), whole_text)
     )
     place = ["file_path", "block", "line", "is_header"]
     records = lines.where("stands_alone").select(*place, text).union(stitched)
@@ -88,10 +89,9 @@ def _try_both_starts(lines: DataFrame) -> DataFrame:
     outcomes = []
     for case in ("outside", "inside"):
         inside = F.col(f"inside_if_{case}")
-        outcomes += [
-            F.when(inside, F.col("stays_open")).otherwise(F.col("opens")).alias(f"open_if_{case}"),
-            F.max(F.when(~inside, F.col("line"))).over(_rows_up_to(block)).alias(f"start_if_{case}"),
-        ]
+        is_open = F.when(inside, F.col("stays_open")).otherwise(F.col("opens"))
+        start = F.max(F.when(~inside, F.col("line"))).over(_rows_up_to(block))
+        outcomes += [is_open.alias(f"open_if_{case}"), start.alias(f"start_if_{case}")]
     return _with_quote_state(steps, block).select(
         *lines.columns,
         "line",

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import csv
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -85,19 +85,27 @@ class CsvInput:
     def first_rows(self, count: int, select: Callable[[DataFrame], DataFrame]) -> list[Row]:
         """The first rows that ``select`` keeps, in order of file name and place in the file.
 
-        Only the leading files are read, and more of them only if they don't give enough rows.
+        The first block usually has them. Ever more of the files are searched only if it doesn't.
         """
-        paths = list(self._sizes)
-        found, leading = [], 0
-        while len(found) < count and leading < len(paths):
-            leading = min(max(1, 16 * leading), len(paths))
-            rows = select(self._positioned_rows(last_file=paths[leading - 1]))
-            read_in_order = leading == 1 and self.method == "whole_files"
+        found = []
+        for last_file, first_block_only in self._growing_starts():
+            rows = select(self._positioned_rows(last_file, first_block_only))
+            read_in_order = first_block_only and self.method != "stitched"
             if _POSITION in rows.columns and not read_in_order:
                 rows = rows.orderBy(_POSITION)
             found = rows.drop(_POSITION).take(count)
+            if len(found) == count:
+                break
         return found
 
+    def _growing_starts(self) -> Iterator[tuple[str, bool]]:
+        paths, leading = list(self._sizes), 0
+        if paths:
+            yield paths[0], True
+        while leading < len(paths):
+            leading = min(max(2, 16 * leading), len(paths))
+            yield paths[leading - 1], False
+
     def _read_header(self) -> tuple[list[str], str]:
         in_first_block = (F.col("file_path") == next(iter(self._sizes))) & (F.col("block") == 0)
         lines = read_lines(self.spark, self.path).where(in_first_block).take(_MAX_HEADER_LINES)
@@ -144,13 +152,17 @@ class CsvInput:
         ]
         return split.select(*values, _POSITION)
 
-    def _positioned_rows(self, last_file: str) -> DataFrame:
+    def _positioned_rows(self, last_file: str, first_block_only: bool) -> DataFrame:
+        def is_wanted(file: str, block: str) -> Column:
+            in_files = F.col(file) <= last_file
+            return in_files & (F.col(block) == 0) if first_block_only else in_files
+
         if self.method == "stitched":
-            return self._stitched_rows.where(F.col(_POSITION)["file_path"] <= last_file)
-        file_path = F.col("_metadata.file_path")
-        place = ["_metadata.file_block_start", F.monotonically_increasing_id()]
-        leading = self._native_rows.where(file_path <= last_file)
-        return leading.withColumn(_POSITION, F.struct(file_path, *place))
+            wanted = is_wanted(f"{_POSITION}.file_path", f"{_POSITION}.block")
+            return self._stitched_rows.where(wanted)
+        block = "_metadata.file_path", "_metadata.file_block_start"
+        position = F.struct(*block, F.monotonically_increasing_id())
+        return self._native_rows.where(is_wanted(*block)).withColumn(_POSITION, position)
 
 
 def read_csv(

@@ -45,9 +45,9 @@ class RunFolders:
     def describe_outputs(self, file_format: str) -> DataFrame:
         """The ``run_no``, ``stamp``, ``stored_count`` and ``is_latest`` of each stored output."""
         latest = self.latest_path()
-        root = files.qualified(self.spark, self.root)
+        prefix = f"{files.qualified(self.spark, self.root)}/{file_format}_"
         runs = [
-            {"run_no": number, "stamp": stamp, "is_latest": latest == f"{root}/{file_format}_{stamp}"}
+            {"run_no": number, "stamp": stamp, "is_latest": latest == prefix + stamp}
             for number, stamp in enumerate(self.stamps(file_format), 1)
         ]
         # One scan counts the records of all outputs, whatever their columns are.

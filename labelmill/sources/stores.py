@@ -3,6 +3,9 @@
 A folder appears under its number in one rename and never changes afterwards. A reader therefore
 always finds a complete table, and a writer that is started again can see what it already did.
 Each table expects one writer at a time; a second one fails instead of overwriting the first.
+
+The version before the current one stays in place for readers that are still at work. Older ones
+are set aside, so that a table's listing stays short however long a stream runs.
 """
 
 from __future__ import annotations
@@ -46,6 +49,11 @@ class _NumberedFolders:
         path = numbered_path(self.path, prefix, number)
         return write_parquet(rows.select(self._no_rows.columns), path, replace=replace)
 
+    def _set_aside_before(self, prefix: str, limit: int) -> None:
+        for number in self._numbers(prefix):
+            if number < limit:
+                files.set_aside(self.spark, numbered_path(self.path, prefix, number))
+
 
 class VersionedTable(_NumberedFolders):
     """A table at a fixed path that is replaced whole. Readers get the newest version."""
@@ -54,13 +62,19 @@ class VersionedTable(_NumberedFolders):
         """The published version numbers, ascending."""
         return self._numbers("version")
 
-    def read(self) -> DataFrame:
-        """The newest version; no rows before the first one."""
-        return self._read("version", self.versions()[-1:])
+    def read(self, up_to: int | None = None) -> DataFrame:
+        """The newest version, or the newest up to a number. No rows before the first one."""
+        numbers = [number for number in self.versions() if up_to is None or number <= up_to]
+        return self._read("version", numbers[-1:])
 
-    def publish(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the newest version and return them as stored."""
-        return self._write(rows, "version", max(self.versions(), default=0) + 1)
+    def publish(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Make ``rows`` the newest version, unless ``number`` was published before, and read it."""
+        last = max(self.versions(), default=-1)
+        number = last + 1 if number is None else number
+        if number > last:
+            self._write(rows, "version", number)
+            self._set_aside_before("version", last)
+        return self.read(number)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Publish a version in which ``rows`` replace the stored rows that have their keys."""
@@ -148,3 +162,5 @@ class MergedTable(_NumberedFolders):
         else:
             stored = self._read("version", version).unionByName(self._read("changes", pending))
             self._write(self.combine(changes.unionByName(stored)), "version", number)
+            for prefix in ("version", "changes"):
+                self._set_aside_before(prefix, max(version, default=0))

@@ -54,7 +54,8 @@ class CleanLabels(StreamingJob):
             batch, lambda kept: self._table.rewrite(kept, number)
         )
         log.info("Batch %d: %s", number, counts)
-        files.write_json(self.spark, self._report_path(number), {"batch": number} | counts.as_dict())
+        report = {"batch": number, **counts.as_dict()}
+        files.write_json(self.spark, self._report_path(number), report)
 
 
 class RouteRecords(StreamingJob):

@@ -15,8 +15,9 @@ BYTES_PER_BATCH = 256 * 2**30
 
 
 def _reader(spark: SparkSession, schema: str, bytes_per_batch: int) -> DataStreamReader:
+    # By default Spark ignores a file that lands a week after it was last modified.
     return spark.readStream.schema(schema).options(
-        recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch
+        recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d"
     )
 
 
@@ -28,7 +29,7 @@ def stream_csv(
     multi_line: bool = True,
     bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """CSV files whose headers match ``schema``. Only without ``multi_line`` can tasks share a file."""
+    """CSV files headed as in ``schema``. Tasks share a file only without ``multi_line``."""
     options = {**READ_OPTIONS, "multiLine": multi_line}
     return _reader(spark, schema, bytes_per_batch).options(**options).csv(str(folder))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labelmill.operators.joins import lookup
-from labelmill.sources.stores import BatchTable, MergedTable
+from labelmill.sources.stores import BatchTable, MergedTable, VersionedTable
 from labelmill.streaming.job import BATCHES_PER_FOLD, StreamingJob, persisted
 
 
@@ -31,10 +31,10 @@ class LateRows(StreamingJob):
         return MergedTable(self.spark, path, schema, lambda rows: rows.distinct(), BATCHES_PER_FOLD)
 
     @cached_property
-    def _waiting(self) -> BatchTable:
-        """Batch n holds all rows that had no notice when batch n ended."""
+    def _waiting(self) -> VersionedTable:
+        """Version n holds all rows that had no notice when batch n ended."""
         schema = "row_id bigint, delivery_id bigint, exported_at timestamp_ntz"
-        return BatchTable(self.spark, f"{self.folder}/waiting", schema)
+        return VersionedTable(self.spark, f"{self.folder}/waiting", schema)
 
     @cached_property
     def _late(self) -> BatchTable:
@@ -62,10 +62,10 @@ class LateRows(StreamingJob):
         is_notice = F.isnull("exported_at")
         self._notices.merge(batch.where(is_notice), number)
 
-        earlier = self._waiting.read([number - 1] if number else [])
+        earlier = self._waiting.read(up_to=number - 1)
         rows = batch.where(~is_notice).select(earlier.columns).unionByName(earlier)
         delay = F.col("received_at") - F.col("exported_at")
         with persisted(lookup(rows, self._notices.read(), "delivery_id", "left")) as matched:
-            self._waiting.append(matched.where(F.isnull("received_at")), number)
+            self._waiting.publish(matched.where(F.isnull("received_at")), number)
             late = matched.where(delay > F.lit(self._allowed))
             self._late.append(late.withColumn("delay_seconds", delay.cast("bigint")), number)

@@ -79,11 +79,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Rows for every table, full of nulls, ties, repeats, loops, hot keys and dangling ids."""
     dice = random.Random(seed)
     pick = dice.choice
-    keys = [*map(key, range(4)), None, "", " ", "\xa0\t", "\x1f", "NA", " NA", "\N{ZERO WIDTH SPACE}"]
-    keys += [f" {key(171).upper()}\N{EM SPACE}", key(2) + "\n", "#1", '"', "\x7f", "é"]
+    keys = [*map(key, range(4)), None, "", " ", "\xa0\t", "\x1f", "NA", " NA", "#1", '"']
+    keys += [f" {key(171).upper()}\N{EM SPACE}", key(2) + "\n", "\x7f", "\N{ZERO WIDTH SPACE}"]
     labels = ["/m/a", "/m/a", "/m/b", "/m/c", "/m/d", "/m/e", "/m/f", "/m/g", "/m/h", "/m/x", None]
     labels += ["", "null", "/m/a\n", 'a,"b"\\', "x\r\ny", "\N{DODO}", "\N{FULLWIDTH DIGIT ONE}"]
     confidences = ["1", "1.0", "0.50", "01", "1.01", "1.", ".5", "1d", " 1", "NaN", "", None]
+    feeds = ["a", "A", "b "]
     # Two of these times don't exist on the clocks of New York or Berlin.
     times = [at(3), at(9, 2, 30), at(9, 23, 59, 59.999999), at(10), at(10, 0, 0, 0.7), at(16, 23)]
     times += [at(17), at(19, 12), at(20), at(23, 2, 30), at(30, 2, 30)]
@@ -106,7 +107,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     mistyped = {"initial_count": "3", "transformed_count": 2.0, "filtered_count": 2**63}
     reports = [json.dumps(sound), json.dumps(sound, indent=1), json.dumps(sound)[:-1], None, "true"]
     reports += [json.dumps(sound) + " x", json.dumps([sound]), json.dumps({"statistics": mistyped})]
-    reports += [json.dumps({"success": "true", "error": 'a\n"b"', "output_path": "", "timestamp": 5})]
+    reports += [json.dumps({"success": "true", "error": '\n"', "output_path": "", "timestamp": 5})]
     reports += [json.dumps({"statistics": counts | {"filtered_count": -4}, "sample_rows": {}}), ""]
     run_log = [
         (
@@ -121,12 +122,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         )
         for run_id in range(60)
     ]
-    snapshots = [[], [("a", None, "1")], [(None, "a", "1")], [("a", "", "1")], [("a", None, "1")] * 2]
+    snapshots = [[], [("a", None, "1")], [(None, "a", "1")], [("a", "", "1")]]
+    snapshots += [[("a", None, "1")] * 2]
     snapshots += [[("a", None, "1"), ("b", "x", None), ("", "x", None)], [(None, None, None)] * 3]
     parameters = [None, (None, None, None, None), (None, 1, 2, "str"), ([], 2, None, "bigint")]
     parameters += [([name for name, _ in TEXT_SCHEMA], None, 1, "string"), ([None], 0, 0, None)]
     kinds = ["ordered_columns", "not_null", "row_count", "column_type", "notnull"]
-    successors = {"a": None, "b": "c", "c": "a", "d": "gone", "e": "f", "f": "e", "g": "e", "h": "h"}
+    successors = {"a": None, "b": "c", "c": "a", "d": "gone"}
+    successors |= {"e": "f", "f": "e", "g": "e", "h": "h"}
 
     return {
         "label_rows": [
@@ -134,7 +137,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             for row_id in dice.sample(range(-(2**40), 2**40), 600)
         ],
         "deliveries": [
-            *((n, pick(["a", "A", "b "]), pick(times), pick([True, False, None])) for n in range(20)),
+            *((n, pick(feeds), pick(times), pick([True, False, None])) for n in range(20)),
             (99, "silent", at(25), None),
         ],
         "csv_files": [(n, pick(["a", "A"]), pick(times), headers[n % 13]) for n in range(40)],
@@ -153,7 +156,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             for edit_id in dice.sample(range(500), 70)
         ],
         "label_codes": [(f"/m/{a}", None, b and f"/m/{b}") for a, b in successors.items()],
-        "wide_labels": [(n, pick(keys), pick(labels), pick(["+1", "-07"]), None) for n in range(80)],
-        "documents": [(n, pick(texts), pick(labels), pick(keys), pick([n, None])) for n in range(80)],
+        "wide_labels": [(n, pick(keys), pick(labels), pick(["+1", "-07"])) for n in range(80)],
+        "documents": [
+            (n, pick(texts), pick(labels), pick(keys), pick([n, None])) for n in range(80)
+        ],
         "lineitem": [(1, None, float("nan"), ""), (1, 2, 3.0, None)],
     }

@@ -23,7 +23,8 @@ def call(spark, capsys):
 
 @pytest.fixture
 def labels(tmp_path):
-    return write_text(tmp_path / "landing" / "feed" / "labels.csv", f"{HEADER}\nk,l,1\n,l,1\nj,l,0\n")
+    content = f"{HEADER}\nk,l,1\n,l,1\nj,l,0\n"
+    return write_text(tmp_path / "landing" / "feed" / "labels.csv", content)
 
 
 @pytest.mark.parametrize(

@@ -41,8 +41,8 @@ def test_every_character_survives_writing_and_reading(spark, out, crlf):
     assert bag(read_csv(spark, out)) == Counter(rows)
     files = [csv_records(path) for path in data_files(out)]
     assert {tuple(records[0]) for records in files} == {("a", "b", "c")}
-    seen_by_python = [tuple(v or None for v in record) for records in files for record in records[1:]]
-    assert Counter(seen_by_python) == Counter(rows)
+    parsed = [tuple(v or None for v in record) for records in files for record in records[1:]]
+    assert Counter(parsed) == Counter(rows)
 
 
 def test_crlf_output_has_the_bytes_that_the_csv_module_writes(spark, out):
@@ -79,7 +79,7 @@ def test_records_are_found_wherever_blocks_cut_them(spark, configure, tmp_path,
     assert list(map(tuple, found)) == expected
 
 
-def test_quote_that_is_never_closed_fails_instead_of_swallowing_the_file(spark, configure, tmp_path):
+def test_unclosed_quote_fails_instead_of_swallowing_the_file(spark, configure, tmp_path):
     configure(TINY_BLOCKS)
     path = write_text(tmp_path / "a.csv", 'a,b\n1,"open\n' + "2,x\n" * 200)
     with pytest.raises(Exception, match="never closed"):
@@ -145,7 +145,8 @@ def test_first_rows_follow_file_names_not_file_sizes(spark, configure, tmp_path,
     write_text(tmp_path / "a.csv", "ImageID,n\n ,0\nz,1\n")
     for number in range(18):
         write_text(tmp_path / f"b{number:02}.csv", "ImageID,n\n,0\n")
-    write_text(tmp_path / "c.csv", "ImageID,n\n" + "".join(f"{'k' * 30},{n}\n" for n in range(2, 40)))
+    long_records = "".join(f"{'k' * 30},{n}\n" for n in range(2, 40))
+    write_text(tmp_path / "c.csv", f"ImageID,n\n{long_records}")
 
     first = CsvInput(spark, str(tmp_path), method).first_rows(5, Cleaning().apply)
     assert [row.n for row in first] == ["1", "2", "3", "4", "5"]

@@ -88,8 +88,8 @@ def test_a_text_ends_inside_quotes_if_the_next_line_would_continue_it(spark):
 
 def test_only_one_leading_byte_order_mark_is_removed(spark):
     mark = BYTE_ORDER_MARK
-    names = evaluate(spark, csv_text.header_names, [f'{mark}"a"', f"{mark}{mark}a,{mark}", mark, None])
-    assert names == [["a"], [f"{mark}a", mark], [], []]
+    headers = [f'{mark}"a"', f"{mark}{mark}a,{mark}", mark, None]
+    assert evaluate(spark, csv_text.header_names, headers) == [["a"], [f"{mark}a", mark], [], []]
 
 
 def test_confidences_are_judged_on_their_digits(spark):
@@ -116,7 +116,8 @@ def test_type_inference(spark):
         ("string", ["\N{FULLWIDTH DIGIT ONE}"]),
     ]
     cells = [(number, value) for number, (_, values) in enumerate(columns) for value in values]
-    found = frame(spark, cells, "n int, value string").groupBy("n").agg(inferred_type(F.col("value")))
+    rows = frame(spark, cells, "n int, value string")
+    found = rows.groupBy("n").agg(inferred_type(F.col("value")))
     assert sorted(map(tuple, found.collect())) == [(n, c[0]) for n, c in enumerate(columns)]
 
 
@@ -125,7 +126,8 @@ def test_only_one_complete_json_object_is_readable(spark):
     texts = [document[:cut] for cut in range(len(document) + 1)]
     texts += [document[:gap] + document[gap + 1 :] for gap in range(len(document))]
     texts += [document + tail for tail in (" \n", "x", "{}", ",{}", "]", '],{"_seal":1}]', "}")]
-    texts += ['{"a":1,"a":2}', '{"a":NaN}', "{'a':1}", '{"a":1,}', '{"a":"\t"}', "null", "[{}]", "7"]
+    texts += ['{"a":1,"a":2}', '{"a":NaN}', "{'a':1}", '{"a":1,}', '{"a":"\t"}']
+    texts += ["null", "[{}]", "7"]
 
     def is_object(candidate):
         try:

@@ -13,7 +13,8 @@ from tests.inputs import at, frame, key, write_tables
 
 
 def test_stopped_load_is_finished_by_a_run_that_sees_more_deliveries(spark, out):
-    rows = frame(spark, [(1, 5, "a"), (2, 3, "b"), (3, 3, " "), (4, 9, "c"), (5, 7, "d")], "label_rows")
+    delivered = [(1, 5, "a"), (2, 3, "b"), (3, 3, " "), (4, 9, "c"), (5, 7, "d")]
+    rows = frame(spark, delivered, "label_rows")
 
     def arrived(*ids):
         return frame(spark, [(n, "feed", at(3)) for n in ids], "deliveries")
@@ -67,8 +68,8 @@ def test_gate_publishes_passing_deliveries_and_says_why_others_failed(spark, tmp
         deliveries=[(n, "feed", at(3)) for n in (1, 2, 3)],
         label_rows=[(1, 1, "a", "l"), (2, 1, None, None), (3, 2, "b", None), (4, 8, "c", "l")],
     )
-    suite = [*rules.DEFAULT_SUITE, rules.not_null("LabelName"), rules.not_null("Confidence", "warn")]
-    loading.gate_deliveries(spark, tables, out, suite=suite)
+    further_rules = rules.not_null("LabelName"), rules.not_null("Confidence", "warn")
+    loading.gate_deliveries(spark, tables, out, suite=rules.DEFAULT_SUITE + further_rules)
 
     assert bag(spark.read.parquet(f"{out}/gated_labels"), "row_id") == {(1,): 1}
     verdicts = spark.read.parquet(f"{out}/delivery_verdicts").orderBy("delivery_id").collect()
@@ -86,8 +87,8 @@ def test_transforms_are_a_parameter_and_the_run_is_reported(spark, tmp_path, out
     report = json.loads(Path(out, "transformed_labels_report.json").read_text())
     assert report["statistics"] == {"initial_count": 3, "transformed_count": 1, "filtered_count": 2}
 
-    filled = cleaning.clean_with_transforms(spark, tables, out, transforms=[lambda r: r.fillna("x")])
-    assert filled.count() == 3
+    fill_gaps = [lambda table: table.fillna("x")]
+    assert cleaning.clean_with_transforms(spark, tables, out, transforms=fill_gaps).count() == 3
 
 
 def test_only_current_successors_replace_a_code(spark, tmp_path, out):

@@ -129,11 +129,11 @@ def test_runs_with_colliding_digests_are_told_apart(spark):
 @pytest.mark.parametrize("runs_per_block", [1, 4])
 def test_stretches_are_joined_across_blocks_of_runs(spark, runs_per_block):
     presence = {"always": "x" * 14, "gaps": "xx.xxxxxx.x..x", "early": "xxx...........", "no": "."}
-    stored = [(n, name) for name, marks in presence.items() for n, m in enumerate(marks) if m == "x"]
+    stored = [(n, name) for name, runs in presence.items() for n, m in enumerate(runs) if m == "x"]
     found = snapshots.presence_stretches(
         runs_of_one_dataset(spark, 14), frame(spark, stored * 2, "stored_rows"), runs_per_block
     )
-    assert bag(found, "image_id", "first_run_id", "last_run_id", "run_count", "is_current") == Counter(
+    assert bag(found.drop("dataset_id", "label_name", "confidence")) == Counter(
         [
             ("always", 0, 13, 14, True),
             ("gaps", 0, 1, 2, False),

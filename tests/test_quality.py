@@ -136,5 +136,6 @@ def test_unusual_delivery_is_flagged_with_what_is_wrong(spark, tmp_path):
         label_rows=[(row_id, *row) for row_id, row in enumerate(rows)],
     )
     found = quality.detect_unusual_deliveries(spark, tables)
-    assert bag(found.where("unusual"), "delivery_id", "measure") == dict.fromkeys(enumerate(damaged), 1)
+    flagged = bag(found.where("unusual"), "delivery_id", "measure")
+    assert flagged == dict.fromkeys(enumerate(damaged), 1)
     assert bag(found.where("NOT passes_rules"), "row_count") == {(0,): 1}

@@ -28,7 +28,8 @@ def tables(spark, tmp_path):
 def test_each_file_gets_its_counts_or_its_error(spark, tables, out):
     raw_files.clean_delivered_files(spark, tables, out)
     reports = spark.read.parquet(f"{out}/file_reports")
-    assert bag(reports, "file_id", "header_text", "initial_count", "transformed_count", "error") == {
+    columns = "file_id", "header_text", "initial_count", "transformed_count", "error"
+    assert bag(reports, *columns) == {
         (0, f"Origin,{HEADER}", 2, 1, None): 1,
         (1, "Label Name, Image_ID", None, None, "The header has no 'ImageID' column"): 1,
         (2, "LabelName", None, None, "The header has no 'ImageID' column"): 1,

@@ -52,8 +52,10 @@ def test_compaction_refuses_to_write_into_its_input(spark, tmp_path):
 
 
 def test_expiry_keeps_recent_latest_and_unlogged_outputs(spark, tmp_path, out):
-    run_log = [(1, 1, at(3), 0), (2, 1, at(4), 0), (3, 1, at(5), 1), (4, 2, at(13), 1), (5, 2, at(20))]
-    tables = write_tables(tmp_path / "tables", run_log=run_log, stored_rows=[(n,) for n in range(1, 7)])
+    run_log = [(1, 1, at(3), 0), (2, 1, at(4), 0), (3, 1, at(5), 1)]
+    run_log += [(4, 2, at(13), 1), (5, 2, at(20), None)]
+    stored_rows = [(run_id,) for run_id in range(1, 7)]
+    tables = write_tables(tmp_path / "tables", run_log=run_log, stored_rows=stored_rows)
     for _ in range(2):
         assert bag(runs.expire_old_runs(spark, tables, out)) == {(1, 1, 1): 1, (3, 1, 1): 1}
         retained = spark.read.parquet(f"{out}/retained_rows")
@@ -64,7 +66,8 @@ def test_unreadable_reports_are_set_aside_with_their_text(spark, tmp_path, out):
     # The second report is cut off on purpose.
     reports = ['{"success": false, "success": true, "statistics": []}', '{"success": true, "ti']
     run_log = [(n, 1, at(3), 0, None, None, None, report) for n, report in enumerate(reports)]
-    parsed = runs.parse_run_reports(spark, write_tables(tmp_path / "tables", run_log=run_log * 2), out)
+    tables = write_tables(tmp_path / "tables", run_log=run_log * 2)
+    parsed = runs.parse_run_reports(spark, tables, out)
 
     assert bag(parsed, "readable", "success") == {(True, True): 1, (False, None): 1}
     unreadable = spark.read.parquet(f"{out}/run_reports/status=unreadable")

@@ -80,7 +80,14 @@ def test_stopped_publish_leaves_the_earlier_version(spark, out):
     assert table.read().count() == 2
 
     table.publish(spark.range(5))
-    assert (table.versions(), table.read().count(), first.count()) == ([1, 2], 5, 2)
+    assert (table.versions(), table.read().count(), first.count()) == ([0, 1], 5, 2)
+
+
+def test_only_the_last_two_versions_stay_in_place(spark, out):
+    table = VersionedTable(spark, out, "id bigint")
+    for number, size in [(0, 1), (1, 2), (2, 3), (2, 9)]:
+        table.publish(spark.range(size), number)
+    assert (table.versions(), table.read().count(), table.read(up_to=1).count()) == ([1, 2], 3, 2)
 
 
 def test_batch_is_stored_once_and_visible_to_plain_readers(spark, out):
@@ -99,9 +106,10 @@ def test_merged_table_counts_each_set_of_changes_once(spark, out, fold_every):
 
     schema = "name string, n bigint"
     table = MergedTable(spark, out, schema, total, fold_every)
-    for number in (0, 1, 1, 2, 3, 0):
+    for number in (0, 1, 1, 2, 3, 4, 5, 6, 0):
         table.merge(frame(spark, [("all", 1), (f"only {number}", 1)], schema), number)
-    assert dict(table.read().collect()) == {"all": 4} | {f"only {n}": 1 for n in range(4)}
+    assert dict(table.read().collect()) == {"all": 7} | {f"only {n}": 1 for n in range(7)}
+    assert not list(Path(out).glob("*=[01]"))
 
 
 def test_runs_in_one_second_get_different_stamps(spark, out):

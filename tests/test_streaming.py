@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 from datetime import timedelta
@@ -27,7 +28,7 @@ def has_key(image_id):
 
 @pytest.fixture(params=["restarted", "crashing"])
 def run(request, monkeypatch):
-    """Run a job until it is caught up. If crashing, it fails after every write that it completes."""
+    """Run a job until it is caught up. If crashing, it fails after every completed write."""
     move, crashes = files.move, []
 
     def move_and_crash(spark, source, target):
@@ -62,7 +63,9 @@ def replay(spark, tmp_path, out, run, configure):
             for name, rows in shuffled.items():
                 (tmp_path / name).mkdir(exist_ok=True)
                 landed = arrow_table(rows[wave::waves], SCHEMAS[name])
-                pq.write_table(landed, tmp_path / name / f"{wave}.parquet")
+                pq.write_table(landed, path := tmp_path / name / f"{wave}.parquet")
+                # Later waves were written earlier, as when a backlog is moved in.
+                os.utime(path, (0, at(30 - 10 * wave).timestamp()))
             streams = [streaming.stream_table(spark, tmp_path / name, name) for name in tables]
             run(lambda: job(spark, out).start(*streams, *static))
         return bag(job(spark, out).read())
@@ -85,8 +88,10 @@ def test_clean_labels(spark, tmp_path, out, run):
 
 def test_route_records(spark, out, replay):
     headers = [(1, "feed", at(3), HEADER), (2, "feed", at(3), "a,ImageID"), (3, "feed", at(3))]
-    records = [(1, 1, '" k",l'), (2, 2, "l,k"), (3, 2, "short"), (4, 1, ""), (5, 3, "k"), (6, 9, "k")]
-    found = replay(streaming.RouteRecords, {"csv_records": records}, frame(spark, headers, "csv_files"))
+    records = [(1, 1, '" k",l'), (2, 2, "l,k"), (3, 2, "short"), (4, 1, ""), (5, 3, "k")]
+    records.append((6, 9, "unlisted"))
+    csv_files = frame(spark, headers, "csv_files")
+    found = replay(streaming.RouteRecords, {"csv_records": records}, csv_files)
 
     clean = [(1, 1, "clean", " k"), (2, 2, "clean", "k")]
     assert found == Counter(clean + [(*record[:2], "quarantine", None) for record in records[2:]])
@@ -142,7 +147,7 @@ def test_late_rows(replay):
     assert replay(streaming.LateRows, tables) == Counter(expected)
 
 
-def test_a_job_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path, out):
+def test_job_with_an_interval_keeps_running_and_leaves_the_session_alone(spark, tmp_path, out):
     (landing := tmp_path / "landing").mkdir()
     settings = dict(spark.conf.getAll)
     job = streaming.LatestPointers(spark, out, interval="100 milliseconds")

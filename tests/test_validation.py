@@ -103,8 +103,9 @@ def test_history_replaces_revalidated_runs_and_keeps_the_others(spark, tmp_path,
     run_log = [(run_id, 1, at(3), 0, None, None, TEXT_SCHEMA) for run_id in (1, 2)]
     validation.validation_history_report(spark, write_tables(tmp_path / "a", run_log=run_log), out)
     mended = write_tables(tmp_path / "b", run_log=run_log[1:], stored_rows=[(2, "k")])
-    report = validation.validation_history_report(spark, mended, out).where("rule_type = 'row_count'")
-    assert bag(report, "runs_checked", "runs_failed", "last_failed_run") == {(2, 1, 1): 1}
+    report = validation.validation_history_report(spark, mended, out)
+    sizes = report.where("rule_type = 'row_count'")
+    assert bag(sizes, "runs_checked", "runs_failed", "last_failed_run") == {(2, 1, 1): 1}
 
 
 def test_audit_and_reconciliation_warn(spark, tmp_path, caplog):
