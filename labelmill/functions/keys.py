@@ -59,7 +59,7 @@ def not_blank(value: Column) -> Column:
     """True if the value has a character that isn't white space."""
     # Nearly all keys start with visible ASCII, which two byte comparisons settle without decoding.
     starts_visibly = (value >= "!") & (value < "\x7f")
-    return value.isNotNull() & (starts_visibly | (F.ltrim(value, F.lit(WHITE_SPACE)) != ""))
+    return value.isNotNull() & (starts_visibly | (F.btrim(value, F.lit(WHITE_SPACE)) != ""))
 
 
 def not_missing(value: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.sources.scratch import materialize
+
 ROWS_PER_SLICE = 50_000
 
 
@@ -58,6 +60,18 @@ def lookup(
     )
 
 
+def keep_most(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in ``keys``, for when that is nearly all of them.
+
+    If the keys are too many to broadcast, those that are missing from them may still be few enough,
+    and then the rows needn't be shuffled.
+    """
+    if fits_broadcast(keys):
+        return lookup(rows, keys, key, "left_semi")
+    others = materialize(rows.select(key).distinct().join(keys, key, "left_anti"))
+    return lookup(rows.where(F.isnotnull(key)), others, key, "left_anti")
+
+
 def _hot_keys(rows: DataFrame, key: str, rows_per_slice: int) -> DataFrame:
     """The largest keys with their number of slices: at most four per shuffle partition.
 

@@ -9,22 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.functions.literals import literal_array
+from labelmill.functions.partitions import index_in_partition, partition_of
 from labelmill.operators.joins import lookup
 from labelmill.sources.scratch import materialize
 
-# monotonically_increasing_id keeps the partition number above this many bits of row number.
-_ROW_BITS = 33
-_ROW_MASK = (1 << _ROW_BITS) - 1
-
-
-def index_in_partition() -> Column:
-    """How many rows the task has seen before this one."""
-    return F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)
-
 
 def with_position(rows: DataFrame, order_by: Sequence[str], name: str = "position") -> DataFrame:
     """Add each row's position in the given order, from 1 and without gaps.
@@ -37,11 +29,11 @@ def with_position(rows: DataFrame, order_by: Sequence[str], name: str = "positio
         .sortWithinPartitions(*order_by)
         .withColumn(name, F.monotonically_increasing_id())
     )
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    partition = partition_of(F.col(name))
     sizes = dict(placed.groupBy(partition).count().collect())
     all_sizes = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
     first_positions = literal_array(list(accumulate(all_sizes, initial=1)), "bigint")
-    rows_before = F.col(name).bitwiseAND(_ROW_MASK)
+    rows_before = index_in_partition(F.col(name))
     return placed.withColumn(name, F.get(first_positions, partition) + rows_before)
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from labelmill.columns import CSV_COLUMNS, CSV_NAME_OF, LABEL_COLUMNS
 from labelmill.operators.deliveries import keyed_rows
-from labelmill.sources.csv_reader import read_csv, read_ordered_csv
-from labelmill.sources.csv_writer import write_csv, write_ordered_csv
+from labelmill.operators.ordered_export import read_ordered_csv, write_ordered_csv
+from labelmill.sources.csv_reader import read_csv
+from labelmill.sources.csv_writer import write_csv
 from labelmill.sources.scratch import output_folder
 from labelmill.sources.tables import load_table
 

@@ -12,7 +12,7 @@ from labelmill.functions.keys import not_empty
 from labelmill.operators import rules
 from labelmill.operators.cleaning import row_counts
 from labelmill.operators.deliveries import count_per_delivery
-from labelmill.operators.joins import lookup
+from labelmill.operators.joins import keep_most
 from labelmill.sources.parquet import write_parquet
 from labelmill.sources.scratch import output_folder
 from labelmill.sources.tables import load_table
@@ -64,7 +64,6 @@ def gate_deliveries(
         validate_deliveries(label_rows, load_table(spark, data_dir, "deliveries"), suite),
         f"{folder}/delivery_verdicts",
     )
-    passing = verdicts.where("passed").select("delivery_id")
-    kept = label_rows.where(not_empty(F.col("image_id")))
-    write_parquet(lookup(kept, passing, "delivery_id", "left_semi"), f"{folder}/gated_labels")
+    passing = keep_most(label_rows, verdicts.where("passed").select("delivery_id"), "delivery_id")
+    write_parquet(passing.where(not_empty(F.col("image_id"))), f"{folder}/gated_labels")
     return verdicts.drop("failed_rules")

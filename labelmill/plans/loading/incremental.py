@@ -5,11 +5,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.operators.cleaning import Cleaning, RowCounts
 from labelmill.operators.joins import lookup
+from labelmill.sources.scratch import materialize
 from labelmill.sources.stores import BatchTable
 from labelmill.sources.tables import SCHEMAS
 
@@ -53,19 +54,21 @@ class IncrementalLoad:
 
     def write_rows(self, label_rows: DataFrame, deliveries: DataFrame) -> WrittenBatch | None:
         """First step: store the new deliveries' rows with a key. None without new deliveries."""
-        new = deliveries.select("delivery_id").join(self._ledger.read(), "delivery_id", "left_anti")
-        ids = F.col("delivery_id")
-        count, least, greatest = new.agg(F.count(ids), F.min(ids), F.max(ids)).first()
-        if not count:
+        ids, found = F.col("delivery_id"), Observation()
+        extent = F.count(ids).alias("count"), F.min(ids).alias("min"), F.max(ids).alias("max")
+        untaken = deliveries.select(ids).join(self._ledger.read(), "delivery_id", "left_anti")
+        # Stored, the list is the same in both steps, and is broadcast if it is short.
+        new = materialize(untaken.observe(found, *extent))
+        if not found.get["count"]:
             return None
         # The range lets the scan skip the files and row groups that hold only earlier deliveries.
-        candidates = label_rows.where(ids.between(least, greatest))
+        candidates = label_rows.where(ids.between(found.get["min"], found.get["max"]))
         number = self._ledger.next_batch()
         counts = Cleaning("image_id", "blank").write(
             lookup(candidates, new, "delivery_id", "left_semi"),
             lambda kept: self._rows.rewrite(kept, number),
         )
-        return WrittenBatch(number, new, count, counts)
+        return WrittenBatch(number, new, found.get["count"], counts)
 
     def record(self, batch: WrittenBatch) -> None:
         """Second step: enter the batch's deliveries in the ledger, which commits its rows."""

@@ -14,6 +14,8 @@ from labelmill.operators.deliveries import (
     received_day,
     with_delivery,
 )
+from labelmill.operators.joins import lookup
+from labelmill.sources.scratch import materialize
 from labelmill.sources.tables import load_table
 
 
@@ -50,7 +52,6 @@ def label_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``drift`` is the total variation distance: 0 for the same mix and 1 for no label in common.
     """
-    week = ["feed", "week_start"]
     rows = with_delivery(
         labelled_rows(load_table(spark, data_dir, "label_rows")),
         load_table(spark, data_dir, "deliveries"),
@@ -59,24 +60,25 @@ def label_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ahead, now, before = F.col("weeks_ahead"), F.col("now"), F.col("before")
     # Each count goes to its own week and to the next one, where it is the count of the week before.
-    labels = (
-        rows.groupBy(*week, "label_name")
+    labels = materialize(
+        rows.groupBy("feed", "week_start", "label_name")
         .count()
         .withColumn("weeks_ahead", F.explode(F.array(F.lit(0), F.lit(1))))
-        .groupBy("feed", F.date_add("week_start", 7 * ahead).alias("week_start"), "label_name")
+        .withColumn("week_start", F.date_add("week_start", 7 * ahead))
+        .groupBy(F.struct("feed", "week_start").alias("week"), "label_name")
         .agg(
             F.sum(F.col("count") * (1 - ahead)).alias("now"),
             F.sum(F.col("count") * ahead).alias("before"),
         )
     )
     totals = (
-        labels.groupBy(*week)
+        labels.groupBy("week")
         .agg(F.sum(now).alias("row_count"), F.sum(before).alias("rows_before"))
         .where("row_count > 0 AND rows_before > 0")
     )
     shift = F.abs(now / F.col("row_count") - before / F.col("rows_before"))
     return (
-        labels.join(totals, week)
-        .groupBy(*week, "row_count")
+        lookup(labels, totals, "week")
+        .groupBy("week.feed", "week.week_start", "row_count")
         .agg((F.sum(shift) / 2).alias("drift"), F.count_if(before == 0).alias("new_labels"))
     )

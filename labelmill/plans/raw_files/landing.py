@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.functions.literals import literal_rows
+from labelmill.functions.partitions import index_in_partition
 from labelmill.operators.ordering import with_position
 from labelmill.sources import files
 from labelmill.sources.csv_lines import list_files, read_records
@@ -39,7 +40,7 @@ def land_csv_files(spark: SparkSession, input_path: str, data_dir: str) -> None:
     # Records are joined by block rather than by file, so that a very large file stays spread out.
     blocks = records.select("file_path", "block").distinct().join(numbered, "file_path")
     blocks = with_position(blocks, ["file_id", "block"])
-    record_id = F.col("position") * _LINES_PER_BLOCK + F.col("line") % _LINES_PER_BLOCK
+    record_id = F.col("position") * _LINES_PER_BLOCK + index_in_partition(F.col("line"))
     landed_records = (
         records.where("NOT is_header")
         .join(blocks, ["file_path", "block"])

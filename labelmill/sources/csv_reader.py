@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
@@ -14,8 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from labelmill.errors import HeaderMismatchError
 from labelmill.functions.csv_text import header_names, split_fields
 from labelmill.functions.keys import empty_to_null
-from labelmill.functions.literals import literal_array, literal_rows, named
-from labelmill.operators.ordering import index_in_partition
+from labelmill.functions.literals import literal_array, named
 from labelmill.sources import files
 from labelmill.sources.csv_lines import (
     has_one_record_per_line,
@@ -133,7 +131,7 @@ class CsvInput:
         if options["multiLine"] and one_writer:
             # Detecting each file's line end has a flaw: it swallows a NUL after a line break.
             options["lineSep"] = self._line_end
-        return self.spark.read.options(**options).schema(_text_schema(self.columns)).csv(self.path)
+        return self.spark.read.options(**options).schema(text_schema(self.columns)).csv(self.path)
 
     @cached_property
     def _stitched_rows(self) -> DataFrame:
@@ -175,30 +173,8 @@ def read_csv(
     return rows.select([named(c.name).cast(c.dataType).alias(c.name) for c in schema])
 
 
-def read_ordered_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], records_per_file: int
-) -> DataFrame:
-    """Read an export of ``write_ordered_csv``, with each row's ``record_no`` and ``file_no``."""
-    reader = spark.read.options(**READ_OPTIONS, lineSep="\n").schema(_text_schema(columns))
-    rows = reader.csv(str(path))
-    # Spark has listed the files already, so numbering their names takes no job.
-    names = sorted(posixpath.basename(file) for file in rows.inputFiles())
-    numbered = [{"_file": name, "file_no": number} for number, name in enumerate(names, 1)]
-
-    # Tasks read whole files. With the short last file read on its own, a count in each task tells
-    # every record's place in its file, and nothing is shuffled.
-    file = F.col("_metadata.file_name")
-    place = {"_file": file, _POSITION: index_in_partition() % records_per_file + 1}
-    full, last = (rows.where(c).withColumns(place) for c in (file != names[-1], file == names[-1]))
-    record_no = (F.col("file_no") - 1).cast("bigint") * records_per_file + F.col(_POSITION)
-    return (
-        full.union(last)
-        .join(literal_rows(spark, numbered, "_file string, file_no int"), "_file")
-        .select(record_no.alias("record_no"), "file_no", *map(named, columns))
-    )
-
-
-def _text_schema(columns: Sequence[str]) -> StructType:
+def text_schema(columns: Sequence[str]) -> StructType:
+    """A schema in which every column is text."""
     return StructType([StructField(name, StringType()) for name in columns])
 
 

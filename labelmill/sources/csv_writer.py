@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.functions.csv_text import join_fields, quote_field
 from labelmill.functions.literals import literal_array, named
-from labelmill.operators.ordering import index_in_partition, with_position
+from labelmill.functions.partitions import index_in_partition
 from labelmill.sources import files
 
 # Spark's defaults trim values, escape quotes with a backslash and write empty text as "".
@@ -22,10 +20,6 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
-# A file's name has five digits for its task and three for its place in that task.
-_MAX_TASKS = 100_000
-_MAX_FILES_PER_TASK = 1_000
-
 
 def write_csv(
     rows: DataFrame,
@@ -48,30 +42,6 @@ def write_csv(
             rows.write.options(**WRITE_OPTIONS).csv(staging)
 
 
-def write_ordered_csv(rows: DataFrame, path: str, order_by: str, records_per_file: int) -> None:
-    """Replace ``path`` with files of equal length whose names and records follow ``order_by``.
-
-    That column itself isn't written. Each task gets a stretch of whole files, so the export is
-    parallel however long it is.
-    """
-    if records_per_file < 1:
-        raise ValueError("records_per_file must be at least 1")
-    positioned = with_position(rows, [order_by], "_position").drop(order_by)
-    file_count = max(1, math.ceil(positioned.count() / records_per_file))
-    files_per_task = math.ceil(file_count / _MAX_TASKS)
-    if files_per_task > _MAX_FILES_PER_TASK:
-        raise ValueError(f"{file_count} files are too many to keep in name order")
-
-    task = F.expr(f"int((_position - 1) div {records_per_file * files_per_task})")
-    ordered = (
-        positioned.repartitionById(math.ceil(file_count / files_per_task), task)
-        .sortWithinPartitions("_position")
-        .drop("_position")
-    )
-    with files.staged(rows.sparkSession, path, replace=True) as staging:
-        ordered.write.options(**WRITE_OPTIONS, maxRecordsPerFile=records_per_file).csv(staging)
-
-
 def _write_crlf(rows: DataFrame, path: str) -> None:
     """Format the records here, as Spark's CSV writer would also turn LF within fields into CRLF."""
     spark = rows.sparkSession

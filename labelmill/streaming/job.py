@@ -27,14 +27,24 @@ class StreamingJob(ABC):
 
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped. Without one it
     works off what has landed and ends, which suits a scheduler.
+
+    ``partitions`` replaces the session's number of shuffle partitions for this query. Each
+    partition of state has a cost in every batch, and their number is fixed at the first start.
     """
 
     name: str
 
-    def __init__(self, spark: SparkSession, output_dir: str, interval: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        interval: str | None = None,
+        partitions: int | None = None,
+    ):
         self.spark = spark
         self.folder = f"{output_dir}/{self.name}"
         self.interval = interval
+        self.partitions = partitions
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -56,8 +66,11 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
+        settings = {name: self.spark.conf.get(name, ours) for name, ours in _STATE_DEFAULTS.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         # The query copies the session's settings when it starts.
-        with _defaults(self.spark, _STATE_DEFAULTS):
+        with _configured(self.spark, settings):
             return writer.start()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
@@ -69,15 +82,18 @@ class StreamingJob(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

@@ -13,9 +13,10 @@ import pytest
 from labelmill.errors import HeaderMismatchError
 from labelmill.functions.csv_text import split_fields
 from labelmill.operators.cleaning import Cleaning
+from labelmill.operators.ordered_export import read_ordered_csv, write_ordered_csv
 from labelmill.sources.csv_lines import read_records
-from labelmill.sources.csv_reader import CsvInput, read_csv, read_ordered_csv
-from labelmill.sources.csv_writer import write_csv, write_ordered_csv
+from labelmill.sources.csv_reader import CsvInput, read_csv
+from labelmill.sources.csv_writer import write_csv
 from tests.comparing import bag
 from tests.inputs import BYTE_ORDER_MARK, HEADER, csv_records, data_files, frame, write_text
 

@@ -15,7 +15,7 @@ from labelmill.errors import MissingColumnError
 from labelmill.functions.keys import KEY_POLICIES, MISSING_TOKENS
 from labelmill.operators import cleaning, snapshots
 from labelmill.operators.chains import follow_links
-from labelmill.operators.joins import lookup
+from labelmill.operators.joins import keep_most, lookup
 from labelmill.operators.ordering import with_neighbour, with_number_in_group, with_position
 from tests.comparing import bag, physical_plan
 from tests.inputs import at, frame
@@ -78,6 +78,14 @@ def test_lookup_broadcasts_only_what_is_small(spark):
     assert "_slice" in physical_plan(lookup(rows, spark.range(10**9).toDF("key"), "key"))
 
 
+def test_keeping_most_rows_shuffles_none_even_if_the_keys_are_many(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": 10_000})
+    rows, keys = skewed_rows(spark), spark.range(5, 20_000).toDF("key")
+    kept = keep_most(rows, keys, "key")
+    assert "Exchange hash" not in physical_plan(kept)
+    assert bag(kept) == bag(rows.where("key >= 5"))
+
+
 def test_numbers_and_neighbours_hold_across_partitions(spark, as_if_large):
     dice = random.Random(5)
     rows = [(dice.choice("aaab" + "cdefg"), dice.randrange(3), number) for number in range(300)]

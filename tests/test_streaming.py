@@ -52,9 +52,8 @@ def run(request, monkeypatch):
 
 
 @pytest.fixture
-def replay(spark, tmp_path, out, run, configure):
+def replay(spark, tmp_path, out, run):
     """Land the tables' rows in shuffled waves, run the job after each, and return its result."""
-    configure({"spark.sql.shuffle.partitions": 2})
 
     def in_waves(job, tables, *static, waves=3):
         dice = random.Random(4)
@@ -67,7 +66,7 @@ def replay(spark, tmp_path, out, run, configure):
                 # Later waves were written earlier, as when a backlog is moved in.
                 os.utime(path, (0, at(30 - 10 * wave).timestamp()))
             streams = [streaming.stream_table(spark, tmp_path / name, name) for name in tables]
-            run(lambda: job(spark, out).start(*streams, *static))
+            run(lambda: job(spark, out, partitions=2).start(*streams, *static))
         return bag(job(spark, out).read())
 
     return in_waves
@@ -150,7 +149,7 @@ def test_late_rows(replay):
 def test_job_with_an_interval_keeps_running_and_leaves_the_session_alone(spark, tmp_path, out):
     (landing := tmp_path / "landing").mkdir()
     settings = dict(spark.conf.getAll)
-    job = streaming.LatestPointers(spark, out, interval="100 milliseconds")
+    job = streaming.LatestPointers(spark, out, interval="100 milliseconds", partitions=3)
     query = job.start(streaming.stream_table(spark, landing, "run_log"))
     try:
         pq.write_table(arrow_table([(7, 1, at(3), 0)], SCHEMAS["run_log"]), tmp_path / "entry")
