@@ -68,6 +68,7 @@ def build_parser() -> argparse.ArgumentParser:
     flow = _add_ingest(commands, "flow", _run_flow)
     flow.add_argument("--run-name", help="give the same name again to resume a stopped run")
 
+    _add_input(_add(commands, "preview", _preview))
     _add_root(_add(commands, "setup-suite", _set_up_suite))
     _add_root(_add(commands, "report", _show_report))
     _add_root(_add(commands, "latest", _show_latest))
@@ -105,6 +106,13 @@ def _add_root(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
     return parser
 
 
+def _add_input(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    parser.add_argument("input_path", nargs="?", help=f"CSV file or folder ({DEFAULT_INPUT})")
+    parser.add_argument("--key", default=IngestSettings.key, help="key column (%(default)s)")
+    parser.add_argument("--read-method", default="auto", choices=READ_METHODS)
+    return parser
+
+
 def _add_ingest(commands, name: str, job: Callable) -> argparse.ArgumentParser:
     def run(spark, input_path, output_path, root, key, read_method, **options) -> bool:
         settings = IngestSettings(root=root, key=key, read_method=read_method)
@@ -112,11 +120,8 @@ def _add_ingest(commands, name: str, job: Callable) -> argparse.ArgumentParser:
         print(report.to_json(indent=2))
         return report.success
 
-    parser = _add_root(_add(commands, name, run, job))
-    parser.add_argument("input_path", nargs="?", help=f"CSV file or folder ({DEFAULT_INPUT})")
+    parser = _add_root(_add_input(_add(commands, name, run, job)))
     parser.add_argument("output_path", nargs="?", help="output folder (one under the root)")
-    parser.add_argument("--key", default=IngestSettings.key, help="key column (%(default)s)")
-    parser.add_argument("--read-method", default="auto", choices=READ_METHODS)
     return parser
 
 
@@ -143,6 +148,12 @@ def _run_flow(spark, input_path, output_path, settings, run_name) -> ingest.RunR
     return ingest.GatedFlow(spark, input_path, output_path, settings, run_name=run_name).run()
 
 
+def _preview(spark: SparkSession, input_path: str | None, **options) -> bool:
+    """Show the first rows that clean-csv would keep, without writing anything."""
+    print(json.dumps(ingest.preview_csv(spark, input_path, IngestSettings(**options)), indent=2))
+    return True
+
+
 def _set_up_suite(spark: SparkSession, root: str) -> bool:
     """Save the default suite and show all saved rules."""
     store = validation.SuiteStore(spark, root)

@@ -44,8 +44,6 @@ def strip_white_space(value: Column) -> Column:
 
 def lower_ascii(value: Column) -> Column:
     """The value with A to Z in lower case and all other letters as they are."""
-    is_ascii = F.octet_length(value) == F.length(value)
-    # translate is several times slower than lower, so it serves only text that lower would alter.
-    return F.when(is_ascii, F.lower(value)).otherwise(
-        F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
-    )
+    lowered = F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
+    # translate is slow, and few values need it.
+    return F.when(value.rlike("[A-Z]"), lowered).otherwise(value)

@@ -18,6 +18,10 @@ from labelmill.functions.text import matches
 # Eighteen digits always fit into 64 bits.
 INTEGER_FORMAT = r"[+-]?[0-9]{1,18}"
 DECIMAL_FORMAT = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+BOOLEAN_FORMAT = r"(?i)true|false"
+
+# What a column is until one of its values says otherwise.
+NARROWEST_TYPE = "bigint"
 
 _BIGINT, _DOUBLE, _BOOLEAN = 1, 2, 4
 
@@ -37,10 +41,10 @@ def inferred_type(value: Column) -> Column:
     value_fits = (
         F.when(~not_missing(value), _DOUBLE | _BOOLEAN)
         .when(may_be_number, number_fits)
-        .when(F.lower(value).isin("true", "false"), _BOOLEAN)
+        .when((F.octet_length(value) <= len("false")) & matches(value, BOOLEAN_FORMAT), _BOOLEAN)
         .otherwise(0)
     )
-    all_fit = F.coalesce(F.bit_and(value_fits), F.lit(_BIGINT | _DOUBLE | _BOOLEAN))
+    all_fit = F.bit_and(value_fits)
     return (
         F.when(all_fit.bitwiseAND(_BIGINT) != 0, "bigint")
         .when(all_fit.bitwiseAND(_DOUBLE) != 0, "double")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from labelmill.operators.joins import lookup
+from labelmill.operators.joins import fits_broadcast, lookup
 from labelmill.sources.scratch import materialize
 
+_JUMPS_PER_BROADCAST = 5
+
 
 def follow_links(links: DataFrame, source: str, target: str) -> DataFrame:
     """Find where each node's chain ends: at the first node that has no link of its own.
@@ -29,7 +31,7 @@ def follow_links(links: DataFrame, source: str, target: str) -> DataFrame:
     while True:
         progress = Observation()
         counts = F.count_if("ended").alias("ended"), F.count("*").alias("advanced")
-        jumped = _jump(walking, walking.unionByName(ended))
+        jumped = _advance(walking, walking.unionByName(ended))
         advanced = materialize(jumped.observe(progress, *counts))
         walking = advanced.where(~F.col("ended"))
         ended = ended.unionByName(advanced.where("ended"))
@@ -43,13 +45,16 @@ def follow_links(links: DataFrame, source: str, target: str) -> DataFrame:
     )
 
 
-def _jump(walking: DataFrame, known: DataFrame) -> DataFrame:
+def _advance(walking: DataFrame, known: DataFrame) -> DataFrame:
     ahead = known.select(
         F.col("node").alias("reached"), F.struct("reached", "hops", "ended").alias("ahead")
     )
-    return lookup(walking, ahead, "reached", "left").select(
-        "node",
-        F.coalesce("ahead.reached", "reached").alias("reached"),
-        (F.col("hops") + F.zeroifnull("ahead.hops")).alias("hops"),
-        F.coalesce("ahead.ended", F.lit(True)).alias("ended"),
-    )
+    # Further jumps reuse a broadcast, and cost far less than another pass.
+    for _ in range(_JUMPS_PER_BROADCAST if fits_broadcast(ahead) else 1):
+        walking = lookup(walking, ahead, "reached", "left").select(
+            "node",
+            F.coalesce("ahead.reached", "reached").alias("reached"),
+            (F.col("hops") + F.zeroifnull("ahead.hops")).alias("hops"),
+            F.coalesce("ahead.ended", F.lit(True)).alias("ended"),
+        )
+    return walking

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelmill.functions.keys import is_kept, missing_to_null
+from labelmill.functions.keys import missing_to_null, not_missing
 from labelmill.functions.literals import named
-from labelmill.functions.types import inferred_type
+from labelmill.functions.types import NARROWEST_TYPE, inferred_type
 from labelmill.operators.cleaning import RowCounts, require_column
 
 
@@ -22,19 +23,31 @@ class InferredTypes:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Turn missing values into null and cast the columns."""
-        return rows.withColumns(
-            {name: missing_to_null(named(name)).cast(kind) for name, kind in self.types.items()}
-        )
+        return rows.withColumns(self._casts)
+
+    @cached_property
+    def _casts(self) -> dict[str, Column]:
+        return {name: missing_to_null(named(name)).cast(kind) for name, kind in self.types.items()}
 
 
 def infer_types(rows: DataFrame, key: str) -> InferredTypes:
     """Infer the types of all text columns from all rows, in one scan.
 
-    The key stays text, or one that happens to be all digits would lose its leading zeros.
+    The key stays text, or one that happens to be all digits would lose its leading zeros. Cells are
+    grouped by column, so the plan is as small for a thousand columns as for three.
     """
     require_column(rows.columns, key)
     text_columns = [name for name, kind in rows.dtypes if kind == "string"]
-    types = [F.lit("string") if c == key else inferred_type(named(c)) for c in text_columns]
-    has_key = is_kept(named(key), "na")
-    read, kept, *found = rows.agg(F.count("*"), F.count_if(has_key), *types).first()
-    return InferredTypes(dict(zip(text_columns, found)), RowCounts(read, kept))
+    others = [name for name in text_columns if name != key]
+    cells = F.posexplode(F.array(named(key).cast("string"), *map(named, others)))
+    value = F.col("value")
+    columns = (
+        rows.select(cells.alias("index", "value"))
+        .groupBy("index")
+        .agg(inferred_type(value), F.count("*"), F.count_if(not_missing(value)))
+    )
+    without_rows = [(index, NARROWEST_TYPE, 0, 0) for index in range(len(others) + 1)]
+    (_, _, read, kept), *found = sorted(columns.collect()) or without_rows
+
+    types = {name: kind for name, (_, kind, _, _) in zip(others, found)}
+    return InferredTypes(dict.fromkeys(text_columns, "string") | types, RowCounts(read, kept))

@@ -2,7 +2,7 @@
 
 from labelmill.plans.loading.backfill import DailyTable, backfill_daily_partitions
 from labelmill.plans.loading.gate import gate_deliveries
-from labelmill.plans.loading.incremental import IncrementalLoad
+from labelmill.plans.loading.incremental import IncrementalLoad, load_new_deliveries
 from labelmill.plans.loading.upsert import CurrentLabels, upsert_current_labels
 
 __all__ = [
@@ -11,5 +11,6 @@ __all__ = [
     "IncrementalLoad",
     "backfill_daily_partitions",
     "gate_deliveries",
+    "load_new_deliveries",
     "upsert_current_labels",
 ]

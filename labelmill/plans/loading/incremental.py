@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from labelmill.functions.literals import literal_rows
 from labelmill.operators.cleaning import Cleaning, RowCounts
 from labelmill.operators.joins import lookup
-from labelmill.sources.scratch import materialize
+from labelmill.sources.scratch import materialize, output_folder
 from labelmill.sources.stores import BatchTable
-from labelmill.sources.tables import SCHEMAS
+from labelmill.sources.tables import SCHEMAS, load_table
 
 log = logging.getLogger(__name__)
 
@@ -73,3 +74,13 @@ class IncrementalLoad:
     def record(self, batch: WrittenBatch) -> None:
         """Second step: enter the batch's deliveries in the ledger, which commits its rows."""
         self._ledger.append(batch.deliveries, batch.number)
+
+
+def load_new_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add to ``loaded_labels`` the deliveries that no earlier run took, and report on this run."""
+    report = IncrementalLoad(spark, output_folder(spark, output_dir)).run(
+        load_table(spark, data_dir, "label_rows"), load_table(spark, data_dir, "deliveries")
+    )
+    return literal_rows(spark, [report], ", ".join(f"{name} bigint" for name in report))

@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.driver.memory": "4g",
         # The tests run thousands of tiny jobs, for which the JVM's optimizing compiler only costs.
         "spark.driver.extraJavaOptions": (

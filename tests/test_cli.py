@@ -38,6 +38,10 @@ def test_ingest_commands_answer_in_json(call, labels, out, command):
     assert code == 1 and "Absent" in json.loads(printed)["error"]
 
 
+def test_preview(call, labels):
+    assert [row["ImageID"] for row in json.loads(call("preview", labels)[1])] == ["k", "j"]
+
+
 def test_latest_validate_and_report(call, labels, out):
     assert call("latest", "--root", out) == (1, "")
     assert call("report", "--root", out)[0] == 0

@@ -17,7 +17,6 @@ from labelmill.plans import ingest
 from labelmill.plans.ingest.csv_to_parquet import audit_output
 from labelmill.plans.ingest.typed import reconcile_count
 from labelmill.plans.validation import SuiteStore, ValidationReport
-from labelmill.sources import files
 from labelmill.sources.run_folders import RunFolders
 from tests.comparing import bag
 from tests.inputs import HEADER, data_files, frame, key, write_text
@@ -70,10 +69,11 @@ def test_each_job_applies_its_own_key_policy(spark, tmp_path, settings):
 
 
 def test_earlier_runs_remain_and_the_last_is_latest(spark, labels, keyless, settings):
+    folders = RunFolders(spark, settings.root)
+    assert folders.describe_outputs("csv").collect() == []
     ingest.clean_csv(spark, labels, None, settings)
     empty_run = ingest.clean_csv(spark, keyless, None, settings)
 
-    folders = RunFolders(spark, settings.root)
     assert empty_run.sample_rows == []
     assert folders.read_latest().columns == HEADER.split(",")
     described = bag(folders.describe_outputs("csv"), "run_no", "stored_count", "is_latest")
@@ -114,7 +114,7 @@ def test_unusable_input_gives_a_failure_report_and_no_output(
 
     assert not report and named_in_error in report.error
     assert set(report.as_dict()) == {"success", "timestamp", "error"}
-    assert not [name for name in files.list_names(spark, settings.root) if name[0] != "_"]
+    assert not Path(settings.root).exists()
 
 
 @pytest.mark.parametrize("job", REPORTING_JOBS)
