@@ -3,6 +3,8 @@
 Spark reads such a file in a single task, because a task that starts in the middle can't know
 whether it is inside quotes. Here every block of lines is worked out for both answers. The blocks'
 outcomes are then chained within each file, which tells each block the answer that holds.
+
+Only the lines that have quotes take part in that, and only those of multi-line records are grouped.
 """
 
 from __future__ import annotations
@@ -55,56 +57,75 @@ def read_records(
     The columns are ``file_path``, ``block`` and ``line``, which sort in file order, ``is_header``
     and ``raw_text``. Reading fails if a record runs on for more than ``max_record_bytes``.
     """
-    lines = _settle_blocks(materialize(_try_both_starts(read_lines(spark, path))))
+    # Stored once, because another scan might cut the files into other blocks.
+    lines = materialize(read_lines(spark, path).withColumn("line", F.monotonically_increasing_id()))
+    points = materialize(_try_both_starts(_turning_points(lines)))
+    # With their true size known, a few spanned lines are broadcast and the others stay in place.
+    spanned = materialize(_spanned_lines(_settle_blocks(points)))
+    pieces = materialize(lines.join(spanned, "line"))
+
     text = F.col("text")
-    runs_away = F.col("block") - F.col("start_block") > max_record_bytes
+    runs_away = F.col("block") - F.col("start.block") > max_record_bytes
     failure = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file_path"))
     piece = F.struct("block", "line", F.when(runs_away, failure).otherwise(text).alias("text"))
     whole_text = F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n")
-    stitched = (
-        lines.where("NOT stands_alone")
-        .groupBy("file_path", "start_block", "start_line")
-        .agg(F.bool_or("is_header"), whole_text)
+    stitched = pieces.groupBy("file_path", "start.block", "start.line").agg(
+        F.bool_or("is_header").alias("is_header"), whole_text.alias("text")
     )
-    place = ["file_path", "block", "line", "is_header"]
-    records = lines.where("stands_alone").select(*place, text).union(stitched)
+    single = lines.join(spanned, "line", "left_anti").withColumn("is_header", F.lit(False))
     raw_text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.select(*place, raw_text.alias("raw_text"))
+    return stitched.unionByName(single).withColumn("raw_text", raw_text).drop("text")
+
+
+def _turning_points(lines: DataFrame) -> DataFrame:
+    """The lines that can change the quote state, and the first and last line of every block.
+
+    A line ends inside quotes if it ``opens`` them from outside or ``stays_open`` from inside.
+    """
+    place = ["file_path", "block", "line"]
+    opens, stays_open = ends_inside_quotes(F.col("text")), stays_inside_quotes(F.col("text"))
+    with_quotes = lines.where(F.col("text").contains('"')).select(
+        *place, opens.alias("opens"), stays_open.alias("stays_open")
+    )
+    edges = (
+        lines.groupBy("file_path", "block")
+        .agg(F.array(F.min("line"), F.max("line")).alias("edges"))
+        .select("file_path", "block", F.explode("edges"), F.lit(False), F.lit(True))
+    )
+    return (
+        with_quotes.union(edges)
+        .groupBy(*place)
+        .agg(F.bool_or("opens").alias("opens"), F.bool_and("stays_open").alias("stays_open"))
+    )
 
 
-def _try_both_starts(lines: DataFrame) -> DataFrame:
-    """Describe each line twice: for its block starting ``outside`` and ``inside`` quotes.
+def _try_both_starts(points: DataFrame) -> DataFrame:
+    """Describe each point twice: for its block starting ``outside`` and ``inside`` quotes.
 
     ``open_if_...`` says whether the line ends inside quotes. ``start_if_...`` is the first line of
     its record, or null if that lies in an earlier block.
     """
     block = Window.partitionBy("file_path", "block").orderBy("line")
-    steps = lines.withColumns(
-        {
-            "line": F.monotonically_increasing_id(),
-            "opens": ends_inside_quotes(F.col("text")),
-            "stays_open": stays_inside_quotes(F.col("text")),
-        }
-    )
     outcomes = []
     for case in ("outside", "inside"):
         inside = F.col(f"inside_if_{case}")
         is_open = F.when(inside, F.col("stays_open")).otherwise(F.col("opens"))
-        start = F.max(F.when(~inside, F.col("line"))).over(_rows_up_to(block))
+        start = F.max(F.when(~inside, F.struct("block", "line"))).over(_rows_up_to(block))
         outcomes += [is_open.alias(f"open_if_{case}"), start.alias(f"start_if_{case}")]
-    return _with_quote_state(steps, block).select(
-        *lines.columns,
+    return _with_quote_state(points, block).select(
+        "file_path",
+        "block",
         "line",
         ((F.col("block") == 0) & F.lag("line").over(block).isNull()).alias("is_header"),
-        F.lead("line").over(block).isNull().alias("ends_block"),
+        F.lead("line").over(block).alias("next_point"),
         *outcomes,
     )
 
 
-def _settle_blocks(lines: DataFrame) -> DataFrame:
-    """Add where each line's record really starts, and whether the line ``stands_alone``."""
+def _settle_blocks(points: DataFrame) -> DataFrame:
+    """Add the ``open`` and ``start`` that hold for each point, given the blocks before its own."""
     file = Window.partitionBy("file_path").orderBy("block")
-    block_ends = lines.where("ends_block").withColumnsRenamed(
+    block_ends = points.where(F.isnull("next_point")).withColumnsRenamed(
         {"open_if_outside": "opens", "open_if_inside": "stays_open"}
     )
 
@@ -113,31 +134,32 @@ def _settle_blocks(lines: DataFrame) -> DataFrame:
         return F.when(starts_inside, if_inside).otherwise(if_outside)
 
     starts_inside = F.col("inside_if_outside")
-    last_start = actual("start", starts_inside)
-    carried = F.max(F.when(last_start.isNotNull(), F.struct("block", last_start.alias("line"))))
-    # Stored, the few continued blocks have a true size and so are broadcast instead of shuffled to.
-    continued_blocks = materialize(
+    continued_blocks = (
         _with_quote_state(block_ends, file)
-        .withColumn("carried", carried.over(_rows_up_to(file, -1)))
+        .withColumn("carried", F.max(actual("start", starts_inside)).over(_rows_up_to(file, -1)))
         .where(starts_inside)
         .select("file_path", "block", "carried")
     )
-    start, is_open = (actual(name, F.isnotnull("carried")) for name in ("start", "open"))
-    return lines.join(continued_blocks, ["file_path", "block"], "left").withColumns(
-        {
-            "start_block": F.nvl2(start, F.col("block"), F.col("carried.block")),
-            "start_line": F.coalesce(start, "carried.line"),
-            "stands_alone": start.eqNullSafe(F.col("line")) & ~is_open,
-        }
+    is_open, start = (actual(name, F.isnotnull("carried")) for name in ("open", "start"))
+    return points.join(continued_blocks, ["file_path", "block"], "left").withColumns(
+        {"open": is_open, "start": F.coalesce(start, "carried")}
+    )
+
+
+def _spanned_lines(points: DataFrame) -> DataFrame:
+    """Each ``line`` of a header or of a record of several lines, with the record's ``start``."""
+    line, is_open = F.col("line"), F.col("open")
+    last_line = F.coalesce(F.when(is_open, F.col("next_point") - 1), line)
+    return points.where(F.col("is_header") | is_open | (F.col("start.line") != line)).select(
+        F.explode(F.sequence(line, last_line)).alias("line"), "start", "is_header"
     )
 
 
 def _with_quote_state(steps: DataFrame, window: WindowSpec) -> DataFrame:
     """Add whether each step begins inside quotes, for either state before the window's first.
 
-    A step ends inside quotes if it ``opens`` them from outside or ``stays_open`` from inside. So
-    it keeps the state, flips it, or fixes it whatever it was. The state at any point is that of
-    the last fixing step, flipped once for each flipping step since.
+    A step, be it a line or a block, keeps the state, flips it, or fixes it whatever it was. So the
+    state is that of the last fixing step, flipped once for each flipping step since.
     """
     opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
     earlier = _rows_up_to(window, -1)

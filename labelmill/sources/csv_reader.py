@@ -6,7 +6,7 @@ import csv
 from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -14,6 +14,7 @@ from labelmill.errors import HeaderMismatchError
 from labelmill.functions.csv_text import header_names, split_fields
 from labelmill.functions.keys import empty_to_null
 from labelmill.functions.literals import literal_array, named
+from labelmill.functions.partitions import index_in_partition
 from labelmill.sources import files
 from labelmill.sources.csv_lines import (
     has_one_record_per_line,
@@ -37,8 +38,9 @@ READ_METHODS = ("auto", "whole_files", "single_lines", "stitched")
 
 _POSITION = "_source_position"
 _MAX_HEADER_LINES = 100
+_START_LINES = 10_000
 
-# File sizes, in input partitions, above which sharing a file pays for a scan and for a shuffle.
+# How many times a task's fair share a file must hold before splitting it pays for the extra passes.
 _WORTH_SPLITTING = 2
 _WORTH_STITCHING = 4
 
@@ -56,9 +58,9 @@ class CsvInput:
     ``single_lines``
         Spark's reader, splitting files anywhere. The fastest, if no field holds a line break.
     ``stitched``
-        Splits files anywhere and puts records together again, at the price of a shuffle.
+        Splits files anywhere and puts records together again, at the price of a temporary copy.
     ``auto``
-        ``whole_files`` for LF files that are about as small as an input partition. For others, a
+        ``whole_files`` for LF files of which none would hold up the whole job. For others, a
         quick scan of the lines decides between ``single_lines`` and ``stitched``. A header with
         repeated or empty names, which Spark's reader refuses, is always ``stitched``.
     """
@@ -83,12 +85,12 @@ class CsvInput:
     def first_rows(self, count: int, select: Callable[[DataFrame], DataFrame]) -> list[Row]:
         """The first rows that ``select`` keeps, in order of file name and place in the file.
 
-        The first block usually has them. Ever more of the files are searched only if it doesn't.
+        The start of the first file usually has them. If not, ever more files are searched.
         """
         found = []
-        for last_file, first_block_only in self._growing_starts():
-            rows = select(self._positioned_rows(last_file, first_block_only))
-            read_in_order = first_block_only and self.method != "stitched"
+        for last_file, start_only in self._growing_starts():
+            rows = select(self._positioned_rows(last_file, start_only))
+            read_in_order = start_only and self.method != "stitched"
             if _POSITION in rows.columns and not read_in_order:
                 rows = rows.orderBy(_POSITION)
             found = rows.drop(_POSITION).take(count)
@@ -113,8 +115,10 @@ class CsvInput:
         return names, "\r\n" if texts[records.line_num - 1].endswith("\r\n") else "\n"
 
     def _choose_method(self) -> str:
-        partition_bytes = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        largest = max(self._sizes.values(), default=0) / partition_bytes
+        settings = self.spark._jsparkSession.sessionState().conf()
+        tasks = max(self.spark.sparkContext.defaultParallelism, settings.numShufflePartitions())
+        fair_share = max(settings.filesMaxPartitionBytes(), sum(self._sizes.values()) / tasks)
+        largest = max(self._sizes.values(), default=0) / fair_share
         whole_is_exact = self._line_end == "\n"
         if self.columns != self._header:
             return "stitched"
@@ -150,17 +154,16 @@ class CsvInput:
         ]
         return split.select(*values, _POSITION)
 
-    def _positioned_rows(self, last_file: str, first_block_only: bool) -> DataFrame:
-        def is_wanted(file: str, block: str) -> Column:
-            in_files = F.col(file) <= last_file
-            return in_files & (F.col(block) == 0) if first_block_only else in_files
-
+    def _positioned_rows(self, last_file: str, start_only: bool) -> DataFrame:
         if self.method == "stitched":
-            wanted = is_wanted(f"{_POSITION}.file_path", f"{_POSITION}.block")
-            return self._stitched_rows.where(wanted)
-        block = "_metadata.file_path", "_metadata.file_block_start"
-        position = F.struct(*block, F.monotonically_increasing_id())
-        return self._native_rows.where(is_wanted(*block)).withColumn(_POSITION, position)
+            place = F.col(_POSITION)
+            rows = self._stitched_rows.where(place["file_path"] <= last_file)
+            at_start = (place["block"] == 0) & (index_in_partition(place["line"]) < _START_LINES)
+            return rows.where(at_start) if start_only else rows
+        file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+        rows = self._native_rows.where(file <= last_file)
+        rows = rows.where(block == 0) if start_only else rows
+        return rows.withColumn(_POSITION, F.struct(file, block, F.monotonically_increasing_id()))
 
 
 def read_csv(

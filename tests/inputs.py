@@ -20,6 +20,9 @@ HEADER = "ImageID,LabelName,Confidence"
 TEXT_SCHEMA = [("ImageID", "string"), ("LabelName", "string"), ("Confidence", "string")]
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# Session settings under which even a tiny input is cut into two dozen blocks.
+MANY_BLOCKS = {"spark.sql.files.minPartitionNum": 24, "spark.sql.files.openCostInBytes": 1}
+
 ALL_SCHEMAS = SCHEMAS | {
     "wide_labels": "row_id bigint, image_id string, label_name string, votes string, spare string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",

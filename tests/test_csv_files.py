@@ -18,9 +18,16 @@ from labelmill.sources.csv_lines import read_records
 from labelmill.sources.csv_reader import CsvInput, read_csv
 from labelmill.sources.csv_writer import write_csv
 from tests.comparing import bag
-from tests.inputs import BYTE_ORDER_MARK, HEADER, csv_records, data_files, frame, write_text
+from tests.inputs import (
+    BYTE_ORDER_MARK,
+    HEADER,
+    MANY_BLOCKS,
+    csv_records,
+    data_files,
+    frame,
+    write_text,
+)
 
-TINY_BLOCKS = {"spark.sql.files.maxPartitionBytes": 64, "spark.sql.files.openCostInBytes": 0}
 METHODS = ["whole_files", "single_lines", "stitched"]
 
 
@@ -67,7 +74,7 @@ def test_number_of_files_can_be_chosen(spark, out):
 
 @pytest.mark.parametrize("seed", range(4))
 def test_records_are_found_wherever_blocks_cut_them(spark, configure, tmp_path, seed):
-    configure(TINY_BLOCKS)
+    configure(MANY_BLOCKS)
     dice = random.Random(seed)
     pieces = ['"', '""', ",", ',"', "\n", "\r\n", "ab", "plain line\n" * (8 * seed)]
     paths = [tmp_path / f"{name}.csv" for name in "ab"]
@@ -81,7 +88,7 @@ def test_records_are_found_wherever_blocks_cut_them(spark, configure, tmp_path,
 
 
 def test_unclosed_quote_fails_instead_of_swallowing_the_file(spark, configure, tmp_path):
-    configure(TINY_BLOCKS)
+    configure(MANY_BLOCKS)
     path = write_text(tmp_path / "a.csv", 'a,b\n1,"open\n' + "2,x\n" * 200)
     with pytest.raises(Exception, match="never closed"):
         read_records(spark, path, max_record_bytes=256).collect()
@@ -100,9 +107,10 @@ def test_large_file_is_shared_among_tasks(spark, configure, tmp_path, record, ro
     path = write_text(tmp_path / "a.csv", "a,b\n" + f"{record}\n2,z\n" * 40)
     assert CsvInput(spark, path).method == "whole_files"
 
-    configure(TINY_BLOCKS)
+    configure({"spark.sql.files.maxPartitionBytes": 64})
     source = CsvInput(spark, path)
     assert source.method == method
+    configure({"spark.sql.files.maxPartitionBytes": "1m", **MANY_BLOCKS})
     assert bag(source.rows()) == {row: 40, ("2", "z"): 40}
 
 
@@ -142,7 +150,7 @@ def test_missing_input_is_reported_by_its_path(spark, tmp_path):
 
 @pytest.mark.parametrize("method", METHODS)
 def test_first_rows_follow_file_names_not_file_sizes(spark, configure, tmp_path, method):
-    configure(TINY_BLOCKS)
+    configure(MANY_BLOCKS)
     write_text(tmp_path / "a.csv", "ImageID,n\n ,0\nz,1\n")
     for number in range(18):
         write_text(tmp_path / f"b{number:02}.csv", "ImageID,n\n,0\n")

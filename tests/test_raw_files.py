@@ -11,7 +11,7 @@ import pytest
 from labelmill.plans import raw_files
 from labelmill.sources.tables import load_table
 from tests.comparing import bag, physical_plan
-from tests.inputs import HEADER, at, key, write_tables, write_text
+from tests.inputs import HEADER, MANY_BLOCKS, at, key, write_tables, write_text
 
 
 @pytest.fixture
@@ -65,7 +65,7 @@ def test_previews_are_cut_before_the_shuffle(spark, tables, as_if_large):
 
 
 def test_landing_keeps_every_file_and_record_in_order(spark, configure, tmp_path, out):
-    configure({"spark.sql.files.maxPartitionBytes": 64, "spark.sql.session.timeZone": "Asia/Tokyo"})
+    configure({**MANY_BLOCKS, "spark.sql.session.timeZone": "Asia/Tokyo"})
     records = [f'{n},"two\r\nlines"' if n % 3 else "" for n in range(40)]
     landing = tmp_path / "landing"
     paths = [
