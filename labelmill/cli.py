@@ -185,8 +185,8 @@ def _show_latest(spark: SparkSession, root: str) -> bool:
 
 
 def _land(spark: SparkSession, input_path: str, data_dir: str) -> bool:
-    """Load raw CSV files of any layout as the tables csv_files and csv_records."""
-    raw_files.land_csv_files(spark, input_path, data_dir)
+    """Add new raw CSV files of any layout to the tables csv_files and csv_records."""
+    print(f"{raw_files.land_csv_files(spark, input_path, data_dir)} files landed")
     return True
 
 

@@ -21,21 +21,18 @@ _SKETCH_BITS = 14
 def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct images that each feed delivered on each day, and up to that day.
 
-    The running total merges the daily sketches, so the keys are read only once.
+    Sketches are made per delivery and then merged, so keys are read once and never shuffled.
     """
-    rows = with_delivery(
-        keyed_rows(load_table(spark, data_dir, "label_rows")),
-        load_table(spark, data_dir, "deliveries"),
-        "feed",
-        received_day(),
+    per_delivery = (
+        keyed_rows(load_table(spark, data_dir, "label_rows"))
+        .groupBy("delivery_id")
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("image_id", _SKETCH_BITS).alias("sketch"))
     )
     so_far = Window.partitionBy("feed").orderBy("received_day")
     return (
-        rows.groupBy("feed", "received_day")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.hll_sketch_agg("image_id", _SKETCH_BITS).alias("sketch"),
-        )
+        per_delivery.join(load_table(spark, data_dir, "deliveries"), "delivery_id")
+        .groupBy("feed", received_day())
+        .agg(F.sum("rows").alias("row_count"), F.hll_union_agg("sketch").alias("sketch"))
         .withColumn("day_images", F.hll_sketch_estimate("sketch"))
         .withColumn("total_images", F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)))
         .drop("sketch")

@@ -10,44 +10,65 @@ from labelmill.functions.partitions import index_in_partition
 from labelmill.operators.ordering import with_position
 from labelmill.sources import files
 from labelmill.sources.csv_lines import list_files, read_records
-from labelmill.sources.parquet import write_parquet
-from labelmill.sources.tables import table_path
+from labelmill.sources.scratch import materialize
+from labelmill.sources.stores import BatchTable
+from labelmill.sources.tables import SCHEMAS, table_path
 
 # Each block has a range of this many record ids, far more than a task ever reads lines.
 _LINES_PER_BLOCK = 2**32
 
+_FILES_SCHEMA = f"{SCHEMAS['csv_files']}, file_path string, blocks_so_far bigint"
 
-def land_csv_files(spark: SparkSession, input_path: str, data_dir: str) -> None:
-    """Replace ``csv_files`` and ``csv_records`` with all files at or below ``input_path``.
+
+def land_csv_files(spark: SparkSession, input_path: str, data_dir: str) -> int:
+    """Add the files under ``input_path`` to ``csv_files`` and ``csv_records``, and count them.
 
     The files may have any size and header. A file's feed is the name of its folder, and it counts
     as received when it was last modified. Records are kept as sent, empty lines included.
+
+    A path that has landed before is skipped, and ids never change. The files are listed last, so
+    after a stop the next call replaces the records that it had already written.
     """
-    for table in ("csv_files", "csv_records"):
-        files.require_apart(spark, input_path, table_path(data_dir, table))
-    numbered = with_position(_all_files(spark, input_path), ["file_path"], "file_id")
-    records = read_records(spark, input_path)
+    files_path, records_path = (table_path(data_dir, name) for name in ("csv_files", "csv_records"))
+    for path in (files_path, records_path):
+        files.require_apart(spark, input_path, path)
+    files_table = BatchTable(spark, files_path, _FILES_SCHEMA)
+    landed, batch = files_table.read(), files_table.next_batch()
 
-    headers = records.where("is_header").select("file_path", F.col("raw_text").alias("header_text"))
-    folder = F.split_part("file_path", F.lit("/"), F.lit(-2))
-    landed_files = numbered.join(headers, "file_path", "left").select(
-        "file_id",
-        F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("feed"),
-        "received_at",
-        "header_text",
-        "file_path",
-    )
+    new = _all_files(spark, input_path).join(landed, "file_path", "left_anti")
+    new = with_position(new, ["file_path"], "file_id")
+    paths = [files.literal_path(row.file_path) for row in new.select("file_path").collect()]
+    if not paths:
+        return 0
+    last_file, last_block = landed.agg(F.max("file_id"), F.max("blocks_so_far")).fillna(0).first()
+    new = new.withColumn("file_id", F.col("file_id") + last_file)
+
+    records = read_records(spark, paths)
     # Records are joined by block rather than by file, so that a very large file stays spread out.
-    blocks = records.select("file_path", "block").distinct().join(numbered, "file_path")
-    blocks = with_position(blocks, ["file_id", "block"])
-    record_id = F.col("position") * _LINES_PER_BLOCK + index_in_partition(F.col("line"))
-    landed_records = (
+    blocks = materialize(records.select("file_path", "block").distinct().join(new, "file_path"))
+    numbered = _number_records(records, with_position(blocks, ["file_id", "block"]), last_block)
+    BatchTable(spark, records_path, SCHEMAS["csv_records"]).rewrite(numbered, batch)
+
+    blocks_so_far = F.lit(last_block + blocks.count()).cast("bigint")
+    files_table.append(_describe(new, records).withColumn("blocks_so_far", blocks_so_far), batch)
+    return len(paths)
+
+
+def _number_records(records: DataFrame, blocks: DataFrame, last_block: int) -> DataFrame:
+    first_id = (F.col("position") + last_block) * _LINES_PER_BLOCK
+    return (
         records.where("NOT is_header")
         .join(blocks, ["file_path", "block"])
-        .select(record_id.alias("record_id"), "file_id", "raw_text")
+        .withColumn("record_id", first_id + index_in_partition(F.col("line")))
     )
-    write_parquet(landed_records, table_path(data_dir, "csv_records"))
-    write_parquet(landed_files, table_path(data_dir, "csv_files"))
+
+
+def _describe(new_files: DataFrame, records: DataFrame) -> DataFrame:
+    headers = records.where("is_header").select("file_path", F.col("raw_text").alias("header_text"))
+    folder = F.split_part("file_path", F.lit("/"), F.lit(-2))
+    # url_decode reads a plus sign as a space, which is right for forms but not for paths.
+    feed = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    return new_files.join(headers, "file_path", "left").withColumn("feed", feed)
 
 
 def _all_files(spark: SparkSession, input_path: str) -> DataFrame:

@@ -30,9 +30,9 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """The lines of text files with their file and block. Only LF ends a line; CR is kept."""
-    return spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True).select(
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("text"),
@@ -50,15 +50,16 @@ def has_one_record_per_line(spark: SparkSession, path: str) -> bool:
 
 
 def read_records(
-    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession, paths: str | list[str], max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
     """One row per record, empty lines and headers included, without its LF or CRLF.
 
     The columns are ``file_path``, ``block`` and ``line``, which sort in file order, ``is_header``
     and ``raw_text``. Reading fails if a record runs on for more than ``max_record_bytes``.
     """
+    numbered = read_lines(spark, paths).withColumn("line", F.monotonically_increasing_id())
     # Stored once, because another scan might cut the files into other blocks.
-    lines = materialize(read_lines(spark, path).withColumn("line", F.monotonically_increasing_id()))
+    lines = materialize(numbered)
     points = materialize(_try_both_starts(_turning_points(lines)))
     # With their true size known, a few spanned lines are broadcast and the others stay in place.
     spanned = materialize(_spanned_lines(_settle_blocks(points)))

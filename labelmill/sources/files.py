@@ -38,6 +38,11 @@ def plain_name(name: str) -> str:
     return name
 
 
+def literal_path(uri: str) -> str:
+    """A URI from a file listing as a path to read, in which no character is a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     file_system, location = _locate(spark, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     # Delivered label records, split into fields but not cleaned. row_id is the source order.
@@ -41,5 +42,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema, or under its stored one if it isn't declared."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if name not in SCHEMAS:
+        return spark.read.parquet(path)
+    schema = StructType.fromDDL(SCHEMAS[name])
+    # Selecting leaves out the columns that Spark adds for any partition folders.
+    return spark.read.schema(schema).parquet(path).select(schema.names)

@@ -59,7 +59,7 @@ class LateRows(StreamingJob):
         return self._late.has_batch(number)
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        is_notice = F.isnull("exported_at")
+        is_notice = F.isnotnull("received_at")
         self._notices.merge(batch.where(is_notice), number)
 
         earlier = self._waiting.read(up_to=number - 1)

@@ -9,6 +9,7 @@ from datetime import timezone
 import pytest
 
 from labelmill.plans import raw_files
+from labelmill.sources.stores import BatchTable
 from labelmill.sources.tables import load_table
 from tests.comparing import bag, physical_plan
 from tests.inputs import HEADER, MANY_BLOCKS, at, key, write_tables, write_text
@@ -87,6 +88,27 @@ def test_landing_keeps_every_file_and_record_in_order(spark, configure, tmp_path
     assert (1, True, 40, 26, 14) in bag(raw_files.file_run_statistics(spark, out))
 
 
+def test_each_file_lands_once_even_after_a_stop(spark, monkeypatch, tmp_path, out):
+    def stop(*arguments):
+        raise KeyboardInterrupt
+
+    landing = tmp_path / "landing"
+    write_text(landing / "feed" / "z.csv", "ImageID\nfirst\n")
+    assert raw_files.land_csv_files(spark, str(landing), out) == 1
+    before = bag(load_table(spark, out, "csv_records"))
+
+    write_text(landing / "a+b" / "lot [2] {x}.csv", "ImageID\nsecond\n")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(BatchTable, "append", stop)
+        raw_files.land_csv_files(spark, str(landing), out)
+    assert [raw_files.land_csv_files(spark, str(landing), out) for _ in range(2)] == [1, 0]
+
+    records = sorted(bag(load_table(spark, out, "csv_records")).elements())
+    assert [record[1:] for record in records] == [(1, "first"), (2, "second")]
+    assert records[0] in before and records[0][0] < records[1][0]
+    assert bag(load_table(spark, out, "csv_files"), "feed") == {("feed",): 1, ("a+b",): 1}
+
+
 # Ways to damage a record, as (header, record pattern, the repair that should be reported).
 DAMAGE = [
     (HEADER, "{k},{l},{c}", ""),
