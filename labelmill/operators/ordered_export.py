@@ -6,10 +6,10 @@ import math
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.functions.literals import literal_rows, named
+from labelmill.functions.literals import literal_array, literal_rows, named
 from labelmill.functions.partitions import index_in_partition
 from labelmill.operators.ordering import with_position
 from labelmill.sources import files
@@ -24,27 +24,40 @@ _MAX_FILES_PER_TASK = 1_000
 def write_ordered_csv(rows: DataFrame, path: str, order_by: str, records_per_file: int) -> None:
     """Replace ``path`` with files of equal length whose names and records follow ``order_by``.
 
-    That column itself isn't written. Each task gets a stretch of whole files, so the export is
-    parallel however long it is.
+    That column holds unique integers and isn't written. It alone is sorted first, to find where
+    each task's stretch of whole files starts. The rows are then shuffled once, to their tasks.
     """
     if records_per_file < 1:
         raise ValueError("records_per_file must be at least 1")
-    positioned = with_position(rows, [order_by], "_position").drop(order_by)
-    file_count = max(1, math.ceil(positioned.count() / records_per_file))
+    positions = with_position(rows.select(order_by), [order_by], "_position")
+    file_count = max(1, math.ceil(positions.count() / records_per_file))
     files_per_task = math.ceil(file_count / _MAX_TASKS)
     if files_per_task > _MAX_FILES_PER_TASK:
         raise ValueError(f"{file_count} files are too many to keep in name order")
 
-    task = F.expr(f"int((_position - 1) div {records_per_file * files_per_task})")
+    starts_task = (F.col("_position") - 1) % (records_per_file * files_per_task) == 0
+    starts = sorted(row[order_by] for row in positions.where(starts_task).collect())
     ordered = (
-        positioned.repartitionById(math.ceil(file_count / files_per_task), task)
-        .sortWithinPartitions("_position")
-        .drop("_position")
+        _with_task(rows, F.col(order_by), starts)
+        .repartitionById(max(1, len(starts)), F.col("_task"))
+        .drop("_task")
+        .sortWithinPartitions(order_by)
+        .drop(order_by)
     )
     with files.staged(rows.sparkSession, path, replace=True) as staging:
         ordered.write.options(**WRITE_OPTIONS, maxRecordsPerFile=records_per_file).csv(staging)
 
 
+def _with_task(rows: DataFrame, value: Column, starts: list[int]) -> DataFrame:
+    """Add ``_task``, the index of the last start up to ``value``: a binary search, bit by bit."""
+    rows, task = rows.withColumn("_task", F.lit(0)), F.col("_task")
+    for bit in reversed(range(len(starts).bit_length())):
+        middles = literal_array(starts[2**bit :: 2 ** (bit + 1)], "bigint")
+        in_upper_half = (F.get(middles, task) <= value).eqNullSafe(True)
+        rows = rows.withColumn("_task", 2 * task + in_upper_half.cast("int"))
+    return rows
+
+
 def read_ordered_csv(
     spark: SparkSession, path: str, columns: Sequence[str], records_per_file: int
 ) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from labelmill.columns import CSV_COLUMNS, CSV_KEY
 from labelmill.functions.csv_text import field_at, position_of
 from labelmill.functions.literals import literal_array
+from labelmill.operators.evaluation import computed_once
 
 _RULE_FIELDS = {
     "rule_type": "string",
@@ -173,18 +174,31 @@ def evaluate(rule: Column) -> Column:
     )
 
 
-def evaluate_all(rules: Sequence[Rule]) -> Column:
-    """An array with the result of each rule, for the facts in the same row."""
-    return F.transform(literal_array(map(asdict, rules), f"struct<{RULE_SCHEMA}>"), evaluate)
+def _as_structs(rules: Sequence[Rule]) -> Column:
+    return literal_array(map(asdict, rules), f"struct<{RULE_SCHEMA}>")
+
+
+def with_results(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Repeat each row of facts once per rule, with that rule's ``result``."""
+    paired = facts.withColumn("rule", F.explode(_as_structs(rules)))
+    return paired.withColumn("result", evaluate(F.col("rule"))).drop("rule")
 
 
 def with_verdict(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add to each row of facts its ``failed_rules``, and ``passed`` if none of them blocks."""
-    return facts.withColumn(
-        "failed_rules", F.filter(evaluate_all(rules), lambda result: ~result["success"])
-    ).withColumn("passed", ~F.exists("failed_rules", lambda result: result["blocking"]))
+    if not rules:
+        raise ValueError("A verdict needs at least one rule")
+    # Each rule is a constant here, so the optimizer keeps only the branch for its own type.
+    structs = _as_structs(rules)
+    results = F.array(*[evaluate(structs[index]) for index in range(len(rules))])
+    return (
+        computed_once(facts, "results", results)
+        .withColumn("failed_rules", F.filter("results", lambda result: ~result["success"]))
+        .withColumn("passed", ~F.array_contains("failed_rules.blocking", True))
+        .drop("results")
+    )
 
 
 def validate(table: DataFrame, rules: Sequence[Rule] = DEFAULT_SUITE) -> DataFrame:
     """Check a table against all rules in one scan. One row per rule, as ``evaluate`` describes."""
-    return table_facts(table, rules).select(F.inline(evaluate_all(rules)))
+    return with_results(table_facts(table, rules), rules).select("result.*")

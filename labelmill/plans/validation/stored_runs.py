@@ -154,7 +154,7 @@ def validation_history_report(
     """
     stored_rows = load_table(spark, data_dir, "stored_rows")
     facts = runs.output_facts(load_table(spark, data_dir, "run_log"), stored_rows, ["image_id"])
-    results = facts.select("*", F.inline(rules.evaluate_all(rules.DEFAULT_SUITE)))
+    results = rules.with_results(facts, rules.DEFAULT_SUITE).select("*", "result.*")
     path = f"{output_folder(spark, output_dir)}/rule_history"
     history = VersionedTable(spark, path, _HISTORY_SCHEMA).upsert(results, ["run_id"])
     failed = ~F.col("success")

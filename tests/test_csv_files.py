@@ -162,7 +162,9 @@ def test_first_rows_follow_file_names_not_file_sizes(spark, configure, tmp_path,
     assert first[0].asDict() == {"ImageID": "z", "n": "1"}
 
 
-def test_ordered_export_has_equal_files_in_name_order(spark, as_if_large, out):
+@pytest.mark.parametrize("tasks", [1, 4, 1000])
+def test_ordered_export_has_equal_files_in_name_order(spark, as_if_large, monkeypatch, out, tasks):
+    monkeypatch.setattr("labelmill.operators.ordered_export._MAX_TASKS", tasks)
     places = random.Random(3).sample(range(-(10**15), 10**15), 103)
     rows = frame(spark, [(place, f"{place}\n") for place in places], "place bigint, text string")
     write_text(Path(out) / "part-from-an-earlier-export.csv", "text\nstale\n")
