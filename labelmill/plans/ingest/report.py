@@ -6,6 +6,7 @@ import functools
 import json
 import logging
 import math
+import re
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
@@ -56,6 +57,11 @@ def _finite(value):
     return str(value) if isinstance(value, float) and not math.isfinite(value) else value
 
 
+def _describe(error: Exception) -> str:
+    """An error's message and causes. The JVM's stack frames are left to the log."""
+    return re.sub(r"\n\t[^\n]*", "", str(error)).strip() or type(error).__name__
+
+
 def reports_failure(job: Callable[_Arguments, RunReport]) -> Callable[_Arguments, RunReport]:
     """Make a job log any error and answer with a failure report instead of raising."""
 
@@ -66,6 +72,6 @@ def reports_failure(job: Callable[_Arguments, RunReport]) -> Callable[_Arguments
         except Exception as error:
             is_bad_input = isinstance(error, (FileNotFoundError, ValueError))
             log.error("%s failed: %s", job.__name__, error, exc_info=not is_bad_input)
-            return RunReport(success=False, error=str(error) or type(error).__name__)
+            return RunReport(success=False, error=_describe(error))
 
     return run

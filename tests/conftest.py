@@ -20,11 +20,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.stage.maxConsecutiveAttempts": "50",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, for which the JVM's optimizing compiler only costs.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        ),
-        "spark.sql.codegen.cache.maxEntries": "2000",
+        # The tests run thousands of tiny jobs; keeping all their plans would only fill the heap.
         "spark.sql.ui.explainMode": "simple",
         "spark.sql.ui.retainedExecutions": "10",
     }

@@ -123,6 +123,13 @@ def test_input_cannot_be_overwritten(spark, labels, settings, job):
     assert Path(labels).exists()
 
 
+def test_error_from_a_task_is_reported_without_its_stack(spark, tmp_path, settings):
+    write_text(tmp_path / "in" / "a.csv", "ImageID,LabelName\nk,l\n")
+    write_text(tmp_path / "in" / "b.csv", "LabelName,ImageID\nl,k\n")
+    error = ingest.ingest_and_audit(spark, str(tmp_path / "in"), None, settings).error
+    assert "b.csv" in error and "header" in error and len(error) < 2000
+
+
 def test_chosen_key_and_transforms(spark, tmp_path, settings):
     def fill_codes(rows):
         return rows.select("id", F.coalesce("`the.code`", "fallback").alias("the.code"))

@@ -17,6 +17,7 @@ from labelmill.operators import cleaning, snapshots
 from labelmill.operators.chains import follow_links
 from labelmill.operators.joins import keep_most, lookup
 from labelmill.operators.ordering import with_neighbour, with_number_in_group, with_position
+from labelmill.operators.profiling import summarize_typed_columns
 from tests.comparing import bag, physical_plan
 from tests.inputs import at, frame
 
@@ -50,6 +51,15 @@ def test_rows_are_counted_before_transforms_and_after_the_filter(spark):
     assert written == [{("a",): 1, ("b",): 1, ("filled",): 1}]
 
 
+def test_typed_columns_are_summarized_by_their_type(spark):
+    rows = frame(spark, [(3, True, "9"), (-1, False, None), ()], "n bigint, b boolean, s string")
+    assert list(bag(summarize_typed_columns(rows))) == [
+        ("n", "bigint", 3, 1, -1.0, 3.0, None),
+        ("b", "boolean", 3, 1, None, None, 1),
+        ("s", "string", 3, 2, None, None, None),
+    ]
+
+
 def skewed_rows(spark):
     number = F.col("id")
     key = F.when(number % 3 == 0, 7).when(number % 10 != 1, number % 200)
