@@ -138,9 +138,10 @@ def _add_table_job(commands, name: str, job: Callable) -> None:
         flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
         if parameter.name == "output_dir":
             parser.add_argument(flag, required=True, help="where the job keeps its tables")
-        elif isinstance(default, (str, int, float, date)):
-            parse = date.fromisoformat if isinstance(default, date) else type(default)
-            parser.add_argument(flag, type=parse, default=default, help="(%(default)s)")
+        elif isinstance(default, date):
+            parser.add_argument(flag, type=date.fromisoformat, required=True, help="as YYYY-MM-DD")
+        elif isinstance(default, (str, int, float)):
+            parser.add_argument(flag, type=type(default), default=default, help="(%(default)s)")
 
 
 def _run_flow(spark, input_path, output_path, settings, run_name) -> ingest.RunReport:

@@ -33,7 +33,8 @@ class IncrementalLoad:
 
     A run writes batch n of the table and then batch n of the ledger. If it is stopped between the
     two, the next run finds the same n and replaces those rows, so none is lost or repeated even if
-    more deliveries have arrived in the meantime.
+    more deliveries have arrived in the meantime. A delivery must be listed only once all of its
+    rows are there.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str):

@@ -116,7 +116,8 @@ def suggest_rule_suites(
         .withColumn("severity", severity)
     )
     compared = _compare_with_current(proposed, run_log, load_table(spark, data_dir, "suite_rules"))
-    return write_parquet(compared, f"{output_folder(spark, output_dir)}/suggested_rules")
+    stored = write_parquet(compared, f"{output_folder(spark, output_dir)}/suggested_rules")
+    return stored.withColumn("column_list", F.array_join("column_list", ","))
 
 
 def _candidates(outputs: DataFrame, size_margin: float) -> DataFrame:

@@ -9,9 +9,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# How many batches of changes a merged table collects before it is rewritten.
-BATCHES_PER_FOLD = 20
-
 # No job may forget a key, so state grows with the data and has to live on disk, not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -33,6 +30,8 @@ class StreamingJob(ABC):
     """
 
     name: str
+    # How many batches of changes a merged table collects before it is rewritten.
+    batches_per_fold = 20
 
     def __init__(
         self,

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labelmill.operators.joins import lookup
 from labelmill.sources.stores import BatchTable, MergedTable, VersionedTable
-from labelmill.streaming.job import BATCHES_PER_FOLD, StreamingJob, persisted
+from labelmill.streaming.job import StreamingJob, persisted
 
 
 class LateRows(StreamingJob):
@@ -28,7 +28,9 @@ class LateRows(StreamingJob):
     def _notices(self) -> MergedTable:
         schema = "delivery_id bigint, feed string, received_at timestamp_ntz"
         path = f"{self.folder}/notices"
-        return MergedTable(self.spark, path, schema, lambda rows: rows.distinct(), BATCHES_PER_FOLD)
+        return MergedTable(
+            self.spark, path, schema, lambda notices: notices.distinct(), self.batches_per_fold
+        )
 
     @cached_property
     def _waiting(self) -> VersionedTable:

@@ -14,7 +14,7 @@ from labelmill.functions.times import hour_of, stamp_of
 from labelmill.operators import runs
 from labelmill.operators.cleaning import COUNT_COLUMNS, row_counts
 from labelmill.sources.stores import MergedTable
-from labelmill.streaming.job import BATCHES_PER_FOLD, StreamingJob
+from labelmill.streaming.job import StreamingJob
 
 
 class _SummaryJob(StreamingJob):
@@ -28,7 +28,7 @@ class _SummaryJob(StreamingJob):
     @cached_property
     def _table(self) -> MergedTable:
         path = f"{self.folder}/table"
-        return MergedTable(self.spark, path, self.schema, self._combine, BATCHES_PER_FOLD)
+        return MergedTable(self.spark, path, self.schema, self._combine, self.batches_per_fold)
 
     def read(self) -> DataFrame:
         return self._table.read()

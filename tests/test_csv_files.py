@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import io
 import random
 from collections import Counter
@@ -143,6 +144,13 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path, method):
         read_csv(spark, str(tmp_path), method=method).collect()
 
 
+@pytest.mark.parametrize("method", METHODS)
+def test_compressed_files_can_be_chosen_by_a_pattern(spark, tmp_path, method):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"a,b\n1,2\n"))
+    write_text(tmp_path / "notes.txt", "not a table")
+    assert bag(read_csv(spark, f"{tmp_path}/*.gz", method=method)) == {("1", "2"): 1}
+
+
 def test_missing_input_is_reported_by_its_path(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="absent.csv"):
         read_csv(spark, str(tmp_path / "absent.csv"))

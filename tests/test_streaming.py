@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from labelmill import streaming
 from labelmill.sources import files
 from labelmill.sources.tables import SCHEMAS
+from labelmill.streaming.job import StreamingJob
 from tests.comparing import bag
 from tests.inputs import HEADER, arrow_table, at, awkward_tables, frame, write_text
 
@@ -52,8 +53,9 @@ def run(request, monkeypatch):
 
 
 @pytest.fixture
-def replay(spark, tmp_path, out, run):
+def replay(spark, tmp_path, out, run, monkeypatch):
     """Land the tables' rows in shuffled waves, run the job after each, and return its result."""
+    monkeypatch.setattr(StreamingJob, "batches_per_fold", 2)
 
     def in_waves(job, tables, *static, waves=3):
         dice = random.Random(4)

@@ -153,7 +153,7 @@ def test_suggested_suite_describes_the_usual_output_not_the_faulty_one(spark, tm
         ("not_null", "ImageID"),
         ("not_null", "LabelName"),
     }
-    assert by_rule["ordered_columns", ""].column_list == [name for name, _ in TEXT_SCHEMA]
+    assert by_rule["ordered_columns", ""].column_list == "ImageID,LabelName,Confidence"
     sizes = by_rule["row_count", ""]
     assert (sizes.min_value, sizes.max_value, sizes.change) == (15, 34, "changed")
     assert by_rule["column_type", "ImageID"].change == "same"
