@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labelmill.columns import LABEL_COLUMNS
 from labelmill.functions import text
 from labelmill.functions.keys import not_blank, not_missing
+from labelmill.operators.evaluation import computed_once
 from labelmill.operators.joins import lookup
 
 # Shares of a delivery's rows. Only a rise in one of them is a sign of trouble.
@@ -34,21 +35,25 @@ def measure_deliveries(
     ``size`` is logarithmic, so that half and double are equally far from normal. Repeats are
     estimated with a sketch, so no row is shuffled for them.
     """
-    key, rows = F.col("image_id"), F.count("*")
-    has_key = not_blank(key) & not_missing(key)
-    confidence = F.col("number")
-    distinct_rows = F.approx_count_distinct(F.when(has_key, F.xxhash64(*LABEL_COLUMNS)))
+    key = F.col("image_id")
+    traits = F.struct(
+        (not_blank(key) & not_missing(key)).alias("has_key"),
+        text.matches(key, text.IMAGE_ID_FORMAT).alias("sound_key"),
+        text.number_if_matches(F.col("confidence"), text.CONFIDENCE_FORMAT).alias("confidence"),
+        F.xxhash64(*LABEL_COLUMNS).alias("hash"),
+    )
+    has_key, confidence, rows = F.col("traits.has_key"), F.col("traits.confidence"), F.count("*")
+    distinct_rows = F.approx_count_distinct(F.when(has_key, F.col("traits.hash")))
     defects = {
         "missing_keys": F.count_if(~has_key),
-        "malformed_keys": F.count_if(has_key & ~text.matches(key, text.IMAGE_ID_FORMAT)),
+        "malformed_keys": F.count_if(has_key & ~F.col("traits.sound_key")),
         "unfamiliar_labels": F.count_if(F.isnull("familiar")),
         "malformed_confidences": F.count_if(confidence.isNull()),
         "repeated_rows": F.greatest(F.count_if(has_key) - distinct_rows, F.lit(0)),
     }
     familiar = familiar_labels.select("label_name", F.lit(True).alias("familiar"))
     measured = (
-        lookup(label_rows, familiar, "label_name", "left")
-        .withColumn("number", text.number_if_matches(F.col("confidence"), text.CONFIDENCE_FORMAT))
+        computed_once(lookup(label_rows, familiar, "label_name", "left"), "traits", traits)
         .groupBy("delivery_id")
         .agg(
             rows.alias("row_count"),

@@ -33,6 +33,9 @@ class CurrentLabels:
 
     Loads may come in any order or twice: a late row never replaces a newer one. A merge that is
     stopped leaves the table as it was.
+
+    For frequent small loads into a large table, raise ``fold_every``: a merge then stores only its
+    own rows, and the table is rewritten once in that many merges.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold_every: int = 1):

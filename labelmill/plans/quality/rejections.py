@@ -20,6 +20,7 @@ from labelmill.sources.tables import load_table
 # Leaves of several deliveries keep the trees from learning the occasional wrong verdict.
 _FOREST = {"numTrees": 40, "maxDepth": 5, "minInstancesPerNode": 3}
 _EXAMPLES_PER_TASK = 100_000
+_MIN_TASKS = 4
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,7 @@ class RejectionModel:
         if 0 < rejected < total:
             examples = _with_features(judged, norms).withColumn("label", F.expr("double(rejected)"))
             # The trees draw rows by their place, so a fixed order makes training repeatable.
-            tasks = math.ceil(total / _EXAMPLES_PER_TASK)
+            tasks = max(_MIN_TASKS, math.ceil(total / _EXAMPLES_PER_TASK))
             ordered = examples.repartition(tasks, "delivery_id").sortWithinPartitions("delivery_id")
             forest = RandomForestRegressor(**_FOREST, seed=seed).fit(ordered)
         return cls(norms, forest, (rejected + 1) / (total + 2))

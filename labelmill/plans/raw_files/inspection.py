@@ -79,14 +79,17 @@ def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     headers = parse_headers(load_table(spark, data_dir, "csv_files"))
     records = load_table(spark, data_dir, "csv_records").where(F.col("raw_text") != "")
     columns = F.posexplode("names").alias("index", "column_name")
-    value = F.get("fields", F.col("index"))
+    value, is_key = F.get("fields", F.col("index")), F.col("column_name") == CSV_KEY
     evidence = (
         bind_records(records, headers)
         .select("file_id", "fields", columns)
         .groupBy("file_id", "index")
-        .agg(inferred_type(value).alias("found"), F.count_if(~not_missing(value)).alias("missing"))
+        .agg(
+            inferred_type(F.when(~is_key, value)).alias("found"),
+            F.count_if(~not_missing(value)).alias("missing"),
+        )
     )
-    is_typed = (F.col("column_name") != CSV_KEY) & F.isnotnull("found")
+    is_typed = ~is_key & F.isnotnull("found")
     return (
         headers.select("file_id", columns)
         .join(evidence, ["file_id", "index"], "left")
