@@ -1,14 +1,19 @@
-"""Where a row is within its task."""
+"""How work is divided among tasks, and where a row is within its task."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # monotonically_increasing_id keeps the partition number above this many bits of row number.
 _ROW_BITS = 33
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partition_of(row_id: Column) -> Column:
     """The partition in which a ``monotonically_increasing_id`` was given out."""
     return F.shiftright(row_id, _ROW_BITS).cast("int")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelmill.functions.partitions import shuffle_partitions
 from labelmill.sources.scratch import materialize
 
 ROWS_PER_SLICE = 50_000
@@ -28,6 +29,7 @@ def lookup(
     how: str = "inner",
     *,
     rows_per_slice: int = ROWS_PER_SLICE,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(records, key, how)`` without sending all rows of one key to one task.
 
@@ -36,14 +38,17 @@ def lookup(
     cut into slices and only their records are copied to each slice. Adaptive execution can't be
     relied on for this: by default it leaves a skewed join alone if the next step groups by its key.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A caller that already has
+    the ``count`` of rows per key can pass it as ``key_counts``, which saves a pass over ``rows``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be a {how} join")
     if fits_broadcast(records):
         return rows.join(F.broadcast(records), key, how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, key, rows_per_slice))
+    if key_counts is None:
+        key_counts = rows.groupBy(key).count()
+    hot_keys = F.broadcast(_hot_keys(key_counts, key, rows_per_slice))
     is_hot = F.col(key).eqNullSafe(F.col("_hot_key"))
     slices = F.coalesce("_slices", F.lit(1))
     # The partition number also spreads identical rows, and is the same when a task is retried.
@@ -72,16 +77,15 @@ def keep_most(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return lookup(rows.where(F.isnotnull(key)), others, key, "left_anti")
 
 
-def _hot_keys(rows: DataFrame, key: str, rows_per_slice: int) -> DataFrame:
+def _hot_keys(key_counts: DataFrame, key: str, rows_per_slice: int) -> DataFrame:
     """The largest keys with their number of slices: at most four per shuffle partition.
 
     Any further key holds less than a quarter of an average partition and is joined as it is.
     """
-    most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = 4 * shuffle_partitions(key_counts.sparkSession)
     slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(most))
     return (
-        rows.groupBy(F.col(key).alias("_hot_key"))
-        .count()
+        key_counts.select(F.col(key).alias("_hot_key"), "count")
         .where(F.col("count") > rows_per_slice)
         .orderBy(F.desc("count"), "_hot_key")
         .limit(most)

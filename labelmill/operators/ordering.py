@@ -1,4 +1,4 @@
-"""Row numbers and predecessors that don't pass a whole group through one task.
+"""Row numbers, running totals and predecessors that don't pass a whole group through one task.
 
 A window would: there are only a few feeds, and one dataset may own a third of all runs. Here the
 rows are range-partitioned on the whole sort order, which cuts large groups like any other range.
@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelmill.functions.literals import literal_array
@@ -37,6 +37,43 @@ def with_position(rows: DataFrame, order_by: Sequence[str], name: str = "positio
     return placed.withColumn(name, F.get(first_positions, partition) + rows_before)
 
 
+def with_total_before(rows: DataFrame, order_by: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the sum of a whole-number column without nulls over all rows earlier in the order."""
+    placed = materialize(
+        rows.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id())
+    )
+    totals = dict(placed.groupBy("_range").agg(F.sum(value)).collect())
+    all_totals = (totals.get(number, 0) for number in range(max(totals, default=0)))
+    before_range = F.get(literal_array(accumulate(all_totals, initial=0), "bigint"), "_range")
+    so_far = (
+        Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    in_range = F.sum(value).over(so_far) - F.col(value)
+    return placed.withColumn(name, before_range + in_range).drop("_range")
+
+
+def range_starts(sizes: DataFrame, key: str, size: str, count: int) -> list[int]:
+    """The first keys of at most ``count`` ranges of an integer key, each of about equal size.
+
+    Unlike the sampled boundaries of ``repartitionByRange``, they depend on nothing but the rows.
+    """
+    placed = with_total_before(sizes.select(key, size), [key, size], size, "_before")
+    total = placed.agg(F.sum(size)).first()[0] or 1
+    starts = placed.groupBy(F.floor(F.col("_before") / (total + 1) * count)).agg(F.min(key))
+    return sorted({first_key for _, first_key in starts.collect()})
+
+
+def range_number(key: Column, starts: Sequence[int]) -> Column:
+    """Which of the ranges with these ascending first keys holds a key, from 0, by binary search."""
+    first_keys = literal_array(starts, "bigint")
+    steps = [1 << bit for bit in reversed(range(len(starts).bit_length()))]
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(first_keys, found + step) <= key, found + step).otherwise(found)
+
+    return F.aggregate(literal_array(steps, "int"), F.lit(0), advance)
+
+
 def with_number_in_group(positioned: DataFrame, group: str, name: str) -> DataFrame:
     """Add ``row_number`` within a group, to rows positioned by that group first."""
     starts = positioned.groupBy(group).agg(F.min("position").alias("_start"))

@@ -155,15 +155,20 @@ def staged(spark: SparkSession, path: str, *, replace: bool = False) -> Iterator
     (swap_in if replace else move)(spark, staging, path)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file at a path that is still free."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def write_json(spark: SparkSession, path: str, content: dict, *, replace: bool = False) -> None:
     """Store a small JSON document, whole or not at all."""
     with staged(spark, path, replace=replace) as staging:
-        file_system, location = _locate(spark, staging)
-        stream = file_system.create(location)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
+        write_bytes(spark, staging, json.dumps(content).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
