@@ -21,7 +21,6 @@ from labelmill.plans.catalog import TABLE_JOBS
 from labelmill.plans.ingest.report import reports_failure
 from labelmill.plans.ingest.settings import DEFAULT_INPUT, IngestSettings
 from labelmill.session import build_session
-from labelmill.sources.csv_reader import READ_METHODS
 from labelmill.sources.parquet import write_parquet
 from labelmill.sources.run_folders import DEFAULT_ROOT, RunFolders
 from labelmill.sources.tables import load_table
@@ -59,6 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     clean = _add_ingest(commands, "clean-csv", ingest.clean_csv)
     clean.add_argument("--crlf", action="store_true", help="end records with CRLF instead of LF")
+    clean.add_argument("--keep-order", action="store_true", help="keep the input's row order")
+    clean.add_argument("--num-files", type=int, help="write at most so many files, in that order")
     _add_ingest(commands, "ingest", ingest.ingest_to_parquet)
     _add_ingest(commands, "ingest-audited", ingest.ingest_and_audit)
     gated = _add_ingest(commands, "ingest-gated", ingest.ingest_and_gate)
@@ -109,13 +110,12 @@ def _add_root(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
 def _add_input(parser: argparse.ArgumentParser) -> argparse.ArgumentParser:
     parser.add_argument("input_path", nargs="?", help=f"CSV file or folder ({DEFAULT_INPUT})")
     parser.add_argument("--key", default=IngestSettings.key, help="key column (%(default)s)")
-    parser.add_argument("--read-method", default="auto", choices=READ_METHODS)
     return parser
 
 
 def _add_ingest(commands, name: str, job: Callable) -> argparse.ArgumentParser:
-    def run(spark, input_path, output_path, root, key, read_method, **options) -> bool:
-        settings = IngestSettings(root=root, key=key, read_method=read_method)
+    def run(spark, input_path, output_path, root, key, **options) -> bool:
+        settings = IngestSettings(root=root, key=key)
         report = reports_failure(job)(spark, input_path, output_path, settings, **options)
         print(report.to_json(indent=2))
         return report.success
@@ -159,7 +159,8 @@ def _set_up_suite(spark: SparkSession, root: str) -> bool:
     """Save the default suite and show all saved rules."""
     store = validation.SuiteStore(spark, root)
     store.set_up_default()
-    store.read().show(1000, truncate=False)
+    saved = store.read()
+    saved.show(saved.count(), truncate=False)
     return True
 
 

@@ -5,7 +5,11 @@ class MissingColumnError(ValueError):
     """The input lacks a column that the job needs."""
 
 
-class HeaderMismatchError(ValueError):
+class UnreadableFileError(ValueError):
+    """A file of a CSV input isn't UTF-8, or has a quote that is never closed."""
+
+
+class HeaderMismatchError(UnreadableFileError):
     """The files of one CSV input don't all have the same header."""
 
 

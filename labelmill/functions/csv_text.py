@@ -18,7 +18,6 @@ BYTE_ORDER_MARK = "\ufeff"
 
 # Possessive quantifiers keep matching linear and off the JVM's stack, however long a field is.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_CLOSED_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
 
 def split_fields(text: Column, delimiter: str = ",") -> Column:
@@ -54,14 +53,10 @@ def join_fields(fields: Column) -> Column:
     return F.array_join(F.transform(fields, quote_field), ",", "")
 
 
-def ends_inside_quotes(text: Column) -> Column:
-    """True if the text, read from the start of a record, stops within a quoted field."""
-    return text.contains('"') & text.rlike(rf'\A(?:{_CLOSED_FIELD},)*+"{_QUOTED_TEXT}\z')
-
-
-def stays_inside_quotes(text: Column) -> Column:
-    """True if the text, read from within a quoted field, stops within one too."""
-    return ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text))
+def requoted(text: Column, fields: Column) -> Column:
+    """``join_fields`` of a record's own fields. Most records are written as they were read."""
+    needs_quoting = text.contains('"') | text.contains("\n") | text.contains("\r")
+    return F.when(needs_quoting, join_fields(fields)).otherwise(text)
 
 
 def is_well_quoted(text: Column) -> Column:

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import math
-import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from labelmill.functions.literals import literal_array, literal_rows, named
+from labelmill.functions.literals import named
 from labelmill.functions.partitions import index_in_partition
-from labelmill.operators.ordering import with_position
+from labelmill.operators.ordering import range_number, with_position
 from labelmill.sources import files
-from labelmill.sources.csv_reader import READ_OPTIONS, text_schema
-from labelmill.sources.csv_writer import WRITE_OPTIONS
+from labelmill.sources.csv_lines import list_files
+from labelmill.sources.csv_writer import READ_BACK_OPTIONS, WRITE_OPTIONS
 
 # A file's name has five digits for its task and three for its place in that task.
 _MAX_TASKS = 100_000
@@ -22,60 +22,63 @@ _MAX_FILES_PER_TASK = 1_000
 
 
 def write_ordered_csv(rows: DataFrame, path: str, order_by: str, records_per_file: int) -> None:
-    """Replace ``path`` with files of equal length whose names and records follow ``order_by``.
+    """Replace ``path`` with files of equal length whose paths and records follow ``order_by``.
 
     That column holds unique integers and isn't written. It alone is sorted first, to find where
-    each task's stretch of whole files starts. The rows are then shuffled once, to their tasks.
+    each task's stretch of whole files starts. The rows are then shuffled once, to their tasks. If
+    there are too many files for their names to stay in order, they go into numbered subfolders.
     """
     if records_per_file < 1:
         raise ValueError("records_per_file must be at least 1")
     positions = with_position(rows.select(order_by), [order_by], "_position")
-    file_count = max(1, math.ceil(positions.count() / records_per_file))
-    files_per_task = math.ceil(file_count / _MAX_TASKS)
-    if files_per_task > _MAX_FILES_PER_TASK:
-        raise ValueError(f"{file_count} files are too many to keep in name order")
+    files_per_task = math.ceil(max(1, positions.count()) / records_per_file / _MAX_TASKS)
+    volumes_per_task = math.ceil(files_per_task / _MAX_FILES_PER_TASK)
+    if volumes_per_task > 1:
+        files_per_task = volumes_per_task * _MAX_FILES_PER_TASK
 
     starts_task = (F.col("_position") - 1) % (records_per_file * files_per_task) == 0
     starts = sorted(row[order_by] for row in positions.where(starts_task).collect())
     ordered = (
-        _with_task(rows, F.col(order_by), starts)
+        rows.withColumn("_task", range_number(F.col(order_by), starts))
         .repartitionById(max(1, len(starts)), F.col("_task"))
         .drop("_task")
         .sortWithinPartitions(order_by)
-        .drop(order_by)
     )
+    writer = ordered.drop(order_by).write
+    if volumes_per_task > 1:
+        in_task = F.floor(index_in_partition() / (records_per_file * _MAX_FILES_PER_TASK))
+        volume = F.format_string("%012d", in_task + volumes_per_task * F.spark_partition_id())
+        in_volumes = ordered.withColumn("volume", volume).sortWithinPartitions("volume", order_by)
+        writer = in_volumes.drop(order_by).write.partitionBy("volume")
     with files.staged(rows.sparkSession, path, replace=True) as staging:
-        ordered.write.options(**WRITE_OPTIONS, maxRecordsPerFile=records_per_file).csv(staging)
-
-
-def _with_task(rows: DataFrame, value: Column, starts: list[int]) -> DataFrame:
-    """Add ``_task``, the index of the last start up to ``value``: a binary search, bit by bit."""
-    rows, task = rows.withColumn("_task", F.lit(0)), F.col("_task")
-    for bit in reversed(range(len(starts).bit_length())):
-        middles = literal_array(starts[2**bit :: 2 ** (bit + 1)], "bigint")
-        in_upper_half = (F.get(middles, task) <= value).eqNullSafe(True)
-        rows = rows.withColumn("_task", 2 * task + in_upper_half.cast("int"))
-    return rows
+        writer.options(**WRITE_OPTIONS, maxRecordsPerFile=records_per_file).csv(staging)
 
 
 def read_ordered_csv(
     spark: SparkSession, path: str, columns: Sequence[str], records_per_file: int
 ) -> DataFrame:
     """Read an export of ``write_ordered_csv``, with each row's ``record_no`` and ``file_no``."""
-    reader = spark.read.options(**READ_OPTIONS, lineSep="\n").schema(text_schema(columns))
-    rows = reader.csv(str(path))
-    # Spark has listed the files already, so numbering their names takes no job.
-    names = sorted(posixpath.basename(file) for file in rows.inputFiles())
-    numbered = [{"_file": name, "file_no": number} for number, name in enumerate(names, 1)]
+    schema = StructType([StructField(name, StringType()) for name in columns])
+    rows = spark.read.options(**READ_BACK_OPTIONS, lineSep="\n").schema(schema).csv(str(path))
+
+    file = F.col("_metadata.file_path")
+    greatest = F.max("file_path"), F.max(_place_in_task(F.col("file_path")))
+    last_file, last_place = list_files(spark, str(path)).agg(*greatest).first()
+    if files.matching_paths(spark, f"{path}/volume={0:012}"):
+        stretch = F.substring(F.substring_index(file, "=", -1), 1, 12)
+    else:
+        stretch = F.substring("_metadata.file_name", len("part-") + 1, 5)
+    file_no = stretch.cast("int") * (last_place + 1) + _place_in_task(file) + 1
 
     # Tasks read whole files. With the short last file read on its own, a count in each task tells
     # every record's place in its file, and nothing is shuffled.
-    file = F.col("_metadata.file_name")
-    place = {"_file": file, "_place": index_in_partition() % records_per_file + 1}
-    full, last = (rows.where(c).withColumns(place) for c in (file != names[-1], file == names[-1]))
-    record_no = (F.col("file_no") - 1).cast("bigint") * records_per_file + F.col("_place")
-    return (
-        full.union(last)
-        .join(literal_rows(spark, numbered, "_file string, file_no int"), "_file")
-        .select(record_no.alias("record_no"), "file_no", *map(named, columns))
+    placing = {"_file_no": file_no, "_place": index_in_partition() % records_per_file + 1}
+    full, last = (rows.where(c).withColumns(placing) for c in (file != last_file, file == last_file))
+    record_no = (F.col("_file_no") - 1).cast("bigint") * records_per_file + F.col("_place")
+    return full.union(last).select(
+        record_no.alias("record_no"), F.col("_file_no").alias("file_no"), *map(named, columns)
     )
+
+
+def _place_in_task(file: Column) -> Column:
+    return F.substring(file, -len("000.csv"), 3).cast("int")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from labelmill.plans.ingest.report import RunReport, reports_failure
 from labelmill.plans.ingest.settings import IngestSettings
+from labelmill.sources import files
 from labelmill.sources.csv_reader import CsvInput
 from labelmill.sources.csv_writer import write_csv
 from labelmill.sources.run_folders import RunFolders
@@ -23,37 +24,60 @@ def clean_csv(
     settings: IngestSettings = IngestSettings(),
     *,
     crlf: bool = False,
+    keep_order: bool = False,
+    num_files: int | None = None,
 ) -> RunReport:
     """Drop the rows with a blank key, write the rest unchanged and publish them as the latest.
 
-    Without ``output_path`` the run gets a new stamped folder under ``settings.root``. Publishing
-    is the last step, so a run that fails or is stopped leaves the latest output as it was. Read
-    that with ``RunFolders(spark, root).read_latest()``.
+    Without ``output_path`` the run gets a new stamped folder under ``settings.root``. A copy of the
+    output becomes ``<root>/latest`` in the last step, so a run that fails or is stopped leaves that
+    as it was. A run that fails also leaves ``output_path`` as it was.
+
+    With ``keep_order``, the files' names and records follow the input's, at the price of a shuffle.
+    ``num_files`` does the same and limits the files to that number.
     """
     source = settings.open_input(spark, input_path)
     output_path = settings.choose_output(source, output_path, "csv")
+    cleaning, staging = settings.cleaning("blank"), files.staging_beside(spark, output_path)
+
+    def store(kept: DataFrame) -> None:
+        write_csv(kept.coalesce(num_files) if num_files else kept, staging, crlf=crlf)
 
-    sample_rows = _first_kept_rows(source, settings)
-    counts = settings.cleaning("blank").write(
-        source.rows(), lambda kept: write_csv(kept, output_path, crlf=crlf)
+    counts = source.run(
+        lambda rows: cleaning.write(rows, store), ordered=keep_order, partitions=num_files
     )
-    RunFolders(spark, settings.root).publish_latest(output_path)
+    if settings.transforms:
+        first_rows = CsvInput(spark, staging).first_rows(settings.preview_rows)
+    else:
+        first_rows = source.first_rows(settings.preview_rows, cleaning.apply)
+    with files.swapped_in(spark, staging, output_path):
+        RunFolders(spark, settings.root).publish_latest(output_path)
 
     log.info("Cleaned %s into %s: %s", source.path, output_path, counts)
     return RunReport(
-        success=True, statistics=counts.as_dict(), sample_rows=sample_rows, output_path=output_path
+        success=True,
+        statistics=counts.as_dict(),
+        sample_rows=_without_gaps(first_rows),
+        output_path=output_path,
     )
 
 
 def preview_csv(
     spark: SparkSession, input_path: str | None = None, settings: IngestSettings = IngestSettings()
 ) -> list[dict]:
-    """The first rows that ``clean_csv`` would keep, with gaps as empty text. Writes no output."""
-    return _first_kept_rows(settings.open_input(spark, input_path), settings)
+    """The first rows that ``clean_csv`` would keep, with gaps as empty text. Writes no output.
+
+    A transform may depend on any row, so with transforms the whole input is read.
+    """
+    source, cleaning = settings.open_input(spark, input_path), settings.cleaning("blank")
+    if not settings.transforms:
+        return _without_gaps(source.first_rows(settings.preview_rows, cleaning.apply))
+    return _without_gaps(
+        source.run(lambda rows: cleaning.apply(rows).take(settings.preview_rows), ordered=True)
+    )
 
 
-def _first_kept_rows(source: CsvInput, settings: IngestSettings) -> list[dict]:
-    rows = source.first_rows(settings.preview_rows, settings.cleaning("blank").apply)
+def _without_gaps(rows: list[Row]) -> list[dict]:
     return [
         {name: "" if value is None else value for name, value in row.asDict().items()}
         for row in rows

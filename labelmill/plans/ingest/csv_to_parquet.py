@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +35,8 @@ def ingest_to_parquet(
 def store_as_text(source: CsvInput, output_path: str | None, settings: IngestSettings) -> RunReport:
     """The step that the untyped Parquet ingests share. Without a path, the folder is stamped."""
     output_path = settings.choose_output(source, output_path, "parquet")
-    counts = settings.cleaning("null").write(
-        source.rows(), lambda kept: write_parquet(kept, output_path)
-    )
+    cleaning, store = settings.cleaning("null"), partial(write_parquet, path=output_path)
+    counts = source.run(lambda rows: cleaning.write(rows, store))
     log.info("Ingested %s into %s: %s", source.path, output_path, counts)
     return RunReport(success=True, statistics=counts.as_dict(), output_path=output_path)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -9,12 +10,16 @@ from pyspark.sql import SparkSession
 from labelmill.operators.rules import DEFAULT_SUITE_NAME
 from labelmill.plans.ingest.csv_to_parquet import ingest_to_parquet, store_as_text
 from labelmill.plans.ingest.report import RunReport, reports_failure
-from labelmill.plans.ingest.settings import IngestSettings
+from labelmill.plans.ingest.settings import DEFAULT_INPUT, IngestSettings
 from labelmill.plans.validation.datasets import Verdict, validate_dataset
 from labelmill.plans.validation.suites import SuiteStore
 from labelmill.sources import files
+from labelmill.sources.copying import staged_copy
+from labelmill.sources.parquet import read_parquet, write_parquet
 from labelmill.sources.run_folders import RunFolders
 
+log = logging.getLogger(__name__)
+
 
 @reports_failure
 def ingest_and_gate(
@@ -28,22 +33,27 @@ def ingest_and_gate(
     """Ingest into a new stamped folder and validate it, by default against the default suite.
 
     The rule results are in the report and are added to the stored validation report. If a rule
-    blocks, the report is a failure and the output stays for inspection.
+    blocks, the report is a failure and the stamped folder stays for inspection. ``output_path`` gets
+    a copy of that folder only if it passes, so it never loses the last good output.
     """
     source = settings.open_input(spark, input_path)
+    if output_path:
+        files.require_apart(spark, source.path, output_path)
     folders = RunFolders(spark, settings.root)
     stamp = folders.new_stamp()
-    output_path = output_path or folders.output_path("parquet", stamp)
-    ingested = store_as_text(source, output_path, settings)
-    verdict = validate_dataset(spark, output_path, suite, root=settings.root, run_name=stamp)
-    return _report(ingested, verdict)
+    ingested = store_as_text(source, folders.output_path("parquet", stamp), settings)
+    verdict = validate_dataset(spark, ingested.output_path, suite, root=settings.root, run_name=stamp)
+    if verdict and output_path:
+        _promote(spark, ingested.output_path, output_path)
+    return _report(ingested, verdict, output_path)
 
 
 class GatedFlow:
     """The gated ingest as three tasks for a scheduler: ``ingest``, ``set_up_suite``, ``validate``.
 
     Every task may be repeated. A flow that is made again with the same ``run_name``, in any
-    process, keeps its output folder and doesn't ingest a second time.
+    process, keeps its stamped folder, the attribute ``output_path``, and doesn't ingest a second
+    time. The argument ``output_path`` gets a copy of that folder once it has passed.
     """
 
     def __init__(
@@ -60,13 +70,14 @@ class GatedFlow:
         self.input_path = input_path
         self.settings = settings
         self.suite = suite
+        self.promoted_path = output_path and str(output_path)
         folders = RunFolders(spark, settings.root)
         stamp = None if run_name else folders.new_stamp()
         self.run_name = files.plain_name(run_name or stamp)
         self._state = f"{folders.root}/flows/{self.run_name}"
 
         def plan() -> dict:
-            return {"output_path": str(output_path or folders.output_path("parquet", stamp))}
+            return {"output_path": folders.output_path("parquet", stamp)}
 
         self.output_path = self._once("plan", plan)["output_path"]
 
@@ -74,6 +85,8 @@ class GatedFlow:
         """Store the rows with a key, unless this run has already done so."""
 
         def task() -> dict:
+            if self.promoted_path:
+                files.require_apart(self.spark, self.input_path or DEFAULT_INPUT, self.promoted_path)
             arguments = self.spark, self.input_path, self.output_path, self.settings
             return ingest_to_parquet(*arguments).as_dict()
 
@@ -84,7 +97,7 @@ class GatedFlow:
         SuiteStore(self.spark, self.settings.root).set_up_default()
 
     def validate(self) -> Verdict:
-        """Store the output's rule results, then raise ``QualityGateError`` if any blocks."""
+        """Store the output's rule results, then promote it or raise ``QualityGateError``."""
         verdict = validate_dataset(
             self.spark,
             self.output_path,
@@ -93,13 +106,15 @@ class GatedFlow:
             run_name=self.run_name,
         )
         verdict.raise_if_blocked()
+        if self.promoted_path:
+            _promote(self.spark, self.output_path, self.promoted_path)
         return verdict
 
     def run(self) -> RunReport:
         """Run the three tasks in order."""
         ingested = self.ingest()
         self.set_up_suite()
-        return _report(ingested, self.validate())
+        return _report(ingested, self.validate(), self.promoted_path)
 
     def _once(self, name: str, task: Callable[[], dict]) -> dict:
         path = f"{self._state}/{name}.json"
@@ -108,11 +123,19 @@ class GatedFlow:
         return files.read_json(self.spark, path)
 
 
-def _report(ingested: RunReport, verdict: Verdict) -> RunReport:
+def _promote(spark: SparkSession, stamped_path: str, path: str) -> None:
+    def rewrite(copy: str) -> None:
+        write_parquet(read_parquet(spark, stamped_path), copy)
+
+    with staged_copy(spark, stamped_path, str(path), rewrite):
+        log.info("Promoting %s to %s", stamped_path, path)
+
+
+def _report(ingested: RunReport, verdict: Verdict, promoted_path: str | None) -> RunReport:
     return RunReport(
         success=verdict.success,
         statistics=ingested.statistics,
-        output_path=ingested.output_path,
+        output_path=str(promoted_path) if verdict and promoted_path else ingested.output_path,
         rule_results=verdict.results,
         error=None if verdict.success else str(verdict),
     )

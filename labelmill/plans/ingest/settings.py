@@ -21,17 +21,15 @@ class IngestSettings:
     """Options of an ingest job.
 
     Attributes:
-        root: Holds the stamped outputs, the latest pointer, the rule suites and their results.
+        root: Holds the stamped outputs, the latest output, the rule suites and their results.
         key: The column that every kept row must have, spelled exactly as in the header.
         transforms: Applied in order after the input is counted and before the key filter.
-        read_method: How the input is divided among tasks; see ``CsvInput``.
         preview_rows: How many of the first kept rows a report shows.
     """
 
     root: str = DEFAULT_ROOT
     key: str = CSV_KEY
     transforms: Sequence[Transform] = ()
-    read_method: str = "auto"
     preview_rows: int = 5
 
     def cleaning(self, policy: str) -> Cleaning:
@@ -40,7 +38,7 @@ class IngestSettings:
 
     def open_input(self, spark: SparkSession, input_path: str | None) -> CsvInput:
         """Open the given or the default input, failing if it is absent or lacks the key column."""
-        source = CsvInput(spark, input_path or DEFAULT_INPUT, self.read_method)
+        source = CsvInput(spark, input_path or DEFAULT_INPUT)
         require_column(source.columns, self.key)
         return source
 

@@ -7,10 +7,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labelmill.operators.inference import infer_types
+from labelmill.operators.cleaning import RowCounts
+from labelmill.operators.inference import InferredTypes, infer_types
 from labelmill.plans.ingest.report import RunReport, reports_failure
 from labelmill.plans.ingest.settings import IngestSettings
-from labelmill.sources.parquet import write_parquet
+from labelmill.sources.parquet import first_stored_rows, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -34,23 +35,26 @@ def ingest_inferring_types(
     output_path = settings.choose_output(source, output_path, "parquet")
     cleaning = settings.cleaning("na")
 
-    inferred = infer_types(cleaning.transform(source.rows()), settings.key)
-    counts = inferred.counts
-    if settings.transforms:
-        counts = replace(counts, initial_count=source.rows().count())
-
-    def typed_and_kept(rows: DataFrame) -> DataFrame:
-        return inferred.apply(cleaning.apply(rows))
+    def store(rows: DataFrame) -> tuple[InferredTypes, RowCounts, DataFrame]:
+        found = infer_types(cleaning.transform(rows), settings.key)
+        read = rows.count() if settings.transforms else found.counts.initial_count
+        written = write_parquet(found.apply(cleaning.apply(rows)), output_path, num_files=num_files)
+        return found, replace(found.counts, initial_count=read), written
 
-    sample_rows = [row.asDict() for row in source.first_rows(settings.preview_rows, typed_and_kept)]
-    stored = write_parquet(typed_and_kept(source.rows()), output_path, num_files=num_files)
+    inferred, counts, stored = source.run(store)
+    if settings.transforms:
+        first_rows = first_stored_rows(stored, settings.preview_rows)
+    else:
+        first_rows = source.first_rows(
+            settings.preview_rows, lambda rows: inferred.apply(cleaning.apply(rows))
+        )
     validated_count = reconcile_count(stored, counts.transformed_count)
 
     log.info("Ingested %s into %s: %s", source.path, output_path, counts)
     return RunReport(
         success=True,
         statistics=counts.as_dict() | {"validated_count": validated_count},
-        sample_rows=sample_rows,
+        sample_rows=[row.asDict() for row in first_rows],
         output_path=output_path,
     )
 

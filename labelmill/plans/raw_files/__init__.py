@@ -10,7 +10,7 @@ from labelmill.plans.raw_files.inspection import (
     infer_file_column_types,
     parse_csv_fields,
 )
-from labelmill.plans.raw_files.landing import land_csv_files
+from labelmill.plans.raw_files.landing import Landing, land_csv_files
 from labelmill.plans.raw_files.loading import (
     clean_delivered_files,
     combine_files_by_name,
@@ -18,8 +18,10 @@ from labelmill.plans.raw_files.loading import (
     replay_rejected_files,
 )
 from labelmill.plans.raw_files.repair import repair_malformed_records
+from labelmill.plans.raw_files.uploads import publish_cleaned_uploads
 
 __all__ = [
+    "Landing",
     "check_file_headers",
     "clean_delivered_files",
     "combine_files_by_name",
@@ -29,6 +31,7 @@ __all__ = [
     "infer_file_column_types",
     "land_csv_files",
     "parse_csv_fields",
+    "publish_cleaned_uploads",
     "quarantine_csv_records",
     "repair_malformed_records",
     "replay_rejected_files",

@@ -2,86 +2,130 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from labelmill.functions.csv_text import BYTE_ORDER_MARK
 from labelmill.functions.literals import literal_rows
-from labelmill.functions.partitions import index_in_partition
-from labelmill.operators.ordering import with_position
 from labelmill.sources import files
 from labelmill.sources.csv_lines import list_files, read_records
-from labelmill.sources.scratch import materialize
 from labelmill.sources.stores import BatchTable
 from labelmill.sources.tables import SCHEMAS, table_path
 
-# Each block has a range of this many record ids, far more than a task ever reads lines.
-_LINES_PER_BLOCK = 2**32
+log = logging.getLogger(__name__)
+
+# Spark takes the paths of a scan as a list, so files land in batches of a bounded number.
+FILES_PER_BATCH = 10_000
 
-_FILES_SCHEMA = f"{SCHEMAS['csv_files']}, file_path string, blocks_so_far bigint"
+_FILES_SCHEMA = (
+    f"{SCHEMAS['csv_files']}, file_path string, status string, n_records bigint, header_id bigint"
+)
+_RECORDS_SCHEMA = f"{SCHEMAS['csv_records']}, record_no bigint, status string"
+_BATCH_SCHEMA = (
+    "file_path string, file_id bigint, millis bigint, status string, n_records bigint, "
+    "header_id bigint"
+)
 
 
 def land_csv_files(spark: SparkSession, input_path: str, data_dir: str) -> int:
-    """Add the files under ``input_path`` to ``csv_files`` and ``csv_records``, and count them.
+    """Add the new files under ``input_path`` to the ``Landing`` in ``data_dir``, and count them."""
+    return Landing(spark, data_dir).add(input_path)
+
 
-    The files may have any size and header. A file's feed is the name of its folder, and it counts
-    as received when it was last modified. Records are kept as sent, empty lines included.
+class Landing:
+    """The tables ``csv_files`` and ``csv_records`` of a data folder, as they are filled from files.
 
-    A path that has landed before is skipped, and ids never change. The files are listed last, so
-    after a stop the next call replaces the records that it had already written.
+    The files may have any size, header and line ends. A file's feed is the name of its folder, and it
+    counts as received when it was last modified. Records are kept as sent, empty lines included.
+
+    A bad file is logged, gets a ``status`` other than ``landed`` and doesn't stop the others.
+    ``empty`` (zero bytes) and ``undecodable`` (not wholly UTF-8) files have no header and no records.
+    With an ``unclosed_quote``, the last record takes all remaining text and has that status too.
     """
-    files_path, records_path = (table_path(data_dir, name) for name in ("csv_files", "csv_records"))
-    for path in (files_path, records_path):
-        files.require_apart(spark, input_path, path)
-    files_table = BatchTable(spark, files_path, _FILES_SCHEMA)
-    landed, batch = files_table.read(), files_table.next_batch()
-
-    new = _all_files(spark, input_path).join(landed, "file_path", "left_anti")
-    new = with_position(new, ["file_path"], "file_id")
-    paths = [files.literal_path(row.file_path) for row in new.select("file_path").collect()]
-    if not paths:
-        return 0
-    last_file, last_block = landed.agg(F.max("file_id"), F.max("blocks_so_far")).fillna(0).first()
-    new = new.withColumn("file_id", F.col("file_id") + last_file)
-
-    records = read_records(spark, paths)
-    # Records are joined by block rather than by file, so that a very large file stays spread out.
-    blocks = materialize(records.select("file_path", "block").distinct().join(new, "file_path"))
-    numbered = _number_records(records, with_position(blocks, ["file_id", "block"]), last_block)
-    BatchTable(spark, records_path, SCHEMAS["csv_records"]).rewrite(numbered, batch)
-
-    blocks_so_far = F.lit(last_block + blocks.count()).cast("bigint")
-    files_table.append(_describe(new, records).withColumn("blocks_so_far", blocks_so_far), batch)
-    return len(paths)
-
-
-def _number_records(records: DataFrame, blocks: DataFrame, last_block: int) -> DataFrame:
-    first_id = (F.col("position") + last_block) * _LINES_PER_BLOCK
-    return (
-        records.where("NOT is_header")
-        .join(blocks, ["file_path", "block"])
-        .withColumn("record_id", first_id + index_in_partition(F.col("line")))
-    )
-
-
-def _describe(new_files: DataFrame, records: DataFrame) -> DataFrame:
-    headers = records.where("is_header").select("file_path", F.col("raw_text").alias("header_text"))
-    folder = F.split_part("file_path", F.lit("/"), F.lit(-2))
-    # url_decode reads a plus sign as a space, which is right for forms but not for paths.
-    feed = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-    return new_files.join(headers, "file_path", "left").withColumn("feed", feed)
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self._files = BatchTable(spark, table_path(data_dir, "csv_files"), _FILES_SCHEMA)
+        self._records = BatchTable(spark, table_path(data_dir, "csv_records"), _RECORDS_SCHEMA)
+
+    def files(self) -> DataFrame:
+        """``csv_files`` with each file's ``file_path``, ``status`` and ``n_records``."""
+        return self._files.read().drop("header_id")
+
+    def records(self) -> DataFrame:
+        """The ``record_no``, ``raw_text`` and ``status`` of all records. Number 0 is the header."""
+        status = F.when(F.col("n_records") <= 1, F.col("status")).otherwise("landed")
+        headers = self.files().select("file_id", F.lit(0), "header_text", status)
+        return self._records.read().select("file_id", "record_no", "raw_text", "status").union(headers)
+
+    def add(self, input_path: str, files_per_batch: int = FILES_PER_BATCH) -> int:
+        """Land the files under a path, and count them.
+
+        A path that has landed before is skipped, and ids never change. A batch's files are listed
+        last, so after a stop the next call replaces the records that it had already written.
+        """
+        for table in (self._files, self._records):
+            files.require_apart(self.spark, input_path, table.path)
+        listing, count = _all_files(self.spark, str(input_path)), 0
+        while True:
+            new = listing.join(self._files.read(), "file_path", "left_anti")
+            batch = new.orderBy("file_path").take(files_per_batch)
+            if batch:
+                self._land(batch)
+            count += len(batch)
+            if len(batch) < files_per_batch:
+                return count
+
+    def _land(self, batch: Sequence[Row]) -> None:
+        number = self._files.next_batch()
+        records = read_records(self.spark, [files.literal_path(file.file_path) for file in batch])
+        described = literal_rows(self.spark, list(self._describe(batch, records)), _BATCH_SCHEMA)
+
+        numbered = records.where("record_no > 0").join(F.broadcast(described), "file_path")
+        identified = {
+            "record_id": F.col("header_id") + F.col("record_no"),
+            "status": F.coalesce("defect", F.lit("landed")),
+        }
+        self._records.rewrite(numbered.withColumns(identified), number)
+
+        headers = records.where("record_no = 0").select("file_path", "raw_text")
+        # A file of nothing but a byte-order mark has no line.
+        only_mark = F.when(F.col("status") == "landed", BYTE_ORDER_MARK)
+        folder = F.split_part("file_path", F.lit("/"), F.lit(-2))
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+        facts = {
+            "header_text": F.coalesce("raw_text", only_mark),
+            # url_decode reads a plus sign as a space, which is right for forms but not for paths.
+            "feed": F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))),
+            "received_at": F.timestamp_add("MILLISECOND", "millis", epoch),
+        }
+        self._files.append(described.join(headers, "file_path", "left").withColumns(facts), number)
+
+    def _describe(self, batch: Sequence[Row], records: DataFrame) -> Iterator[dict]:
+        per_file = records.groupBy("file_path").agg(F.max("defect"), F.count("*"))
+        read = {path: (defect or "landed", count) for path, defect, count in per_file.collect()}
+        used = F.max("file_id"), F.max(F.col("header_id") + F.col("n_records"))
+        last_file, next_id = self._files.read().agg(*used).fillna(0).first()
+        for file_id, (path, millis) in enumerate(batch, last_file + 1):
+            status, count = ("empty", 0) if millis is None else read.get(path, ("landed", 1))
+            if status != "landed":
+                log.warning("%s has the status %s", path, status)
+            yield {
+                "file_path": path,
+                "file_id": file_id,
+                "millis": files.modified_millis(self.spark, path) if millis is None else millis,
+                "status": status,
+                "n_records": count,
+                "header_id": next_id,
+            }
+            next_id += count
 
 
 def _all_files(spark: SparkSession, input_path: str) -> DataFrame:
-    """Scans skip files of zero bytes, but a sender should hear about those too."""
+    """Every ``file_path``, with null ``millis`` for the files of zero bytes that scans skip."""
     listing = list_files(spark, input_path)
     scanned = listing.select("file_path", F.unix_millis("modified_at").alias("millis"))
-    known = {row.file_path for row in scanned.select("file_path").collect()}
-    empty = [
-        {"file_path": uri, "millis": files.modified_millis(spark, uri)}
-        for uri in (uri.replace(":///", ":/", 1) for uri in listing.inputFiles())
-        if uri not in known
-    ]
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return scanned.union(literal_rows(spark, empty, "file_path string, millis bigint")).select(
-        "file_path", F.timestamp_add("MILLISECOND", "millis", epoch).alias("received_at")
-    )
+    return files.input_files(listing).join(scanned, "file_path", "left")

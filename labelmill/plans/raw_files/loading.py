@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.columns import CSV_KEY, LABEL_COLUMNS
-from labelmill.functions.csv_text import join_fields
+from labelmill.functions.csv_text import join_fields, requoted
 from labelmill.operators import records
 from labelmill.plans.raw_files.inspection import file_outcomes
 from labelmill.sources.parquet import write_parquet
@@ -32,9 +32,7 @@ def clean_delivered_files(
     headers = records.parse_headers(load_table(spark, data_dir, "csv_files"), key)
     raw = load_table(spark, data_dir, "csv_records")
 
-    text = F.col("raw_text")
-    needs_quoting = text.contains('"') | text.contains("\n") | text.contains("\r")
-    csv_text = F.when(needs_quoting, join_fields(F.col("fields"))).otherwise(text).alias("csv_text")
+    csv_text = requoted(F.col("raw_text"), F.col("fields")).alias("csv_text")
     kept = records.kept_records(raw, headers).select("record_id", "file_id", csv_text)
     stored = write_parquet(kept, f"{folder}/clean_records")
 
@@ -75,7 +73,8 @@ def combine_files_by_name(
     """Load files with any column order into ``combined_labels``, matching columns by name.
 
     The table keeps the names and values of all other columns in ``extras``. Files without the key
-    column are listed in ``refused_files``. Records that are already loaded aren't added again.
+    column are listed in ``refused_files`` until a replay recovers them. Records that are already
+    loaded aren't added again.
     """
     folder = output_folder(spark, output_dir)
     headers = records.locate_columns(load_table(spark, data_dir, "csv_files"))
@@ -108,6 +107,10 @@ def _load_labels(raw: DataFrame, headers: DataFrame, folder: str, replayed: bool
         .withColumn("replayed", F.lit(replayed))
     )
     table.append(new_rows, table.next_batch())
+    recovered = BatchTable(raw.sparkSession, f"{folder}/recovered_files", "file_id bigint")
+    if replayed:
+        newly = records.accepted(headers).join(recovered.read(), "file_id", "left_anti")
+        recovered.append(newly, recovered.next_batch())
     refused = records.refused(headers).select("file_id", "feed", "received_at", "header_text")
-    write_parquet(refused, f"{folder}/refused_files")
+    write_parquet(refused.join(recovered.read(), "file_id", "left_anti"), f"{folder}/refused_files")
     return table.read().where(F.col("replayed") == replayed)

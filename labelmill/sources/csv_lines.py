@@ -1,177 +1,192 @@
-"""Find the records of CSV files in parallel, although quoted fields may hold line breaks.
+"""Find the records of CSV files in parallel, in one dialect, whatever their size.
 
-Spark reads such a file in a single task, because a task that starts in the middle can't know
-whether it is inside quotes. Here every block of lines is worked out for both answers. The blocks'
-outcomes are then chained within each file, which tells each block the answer that holds.
+A record ends at CRLF, LF or a lone CR outside a quoted field. Spark's own CSV reader can't split a
+file whose fields hold line breaks, and alters stray quotes and quoted CRLFs. So Spark reads plain
+lines here, and each task cuts the lines of its block into records as they pass.
 
-Only the lines that have quotes take part in that, and only those of multi-line records are grouped.
+A task that starts in the middle of a file must know whether it starts inside quotes. One pass over
+the split files works each block out for both answers, and chaining them gives the true one. Only the
+parts of the records that cross an edge between blocks are ever shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelmill.functions.csv_text import ends_inside_quotes, stays_inside_quotes
-from labelmill.sources import files
+from labelmill.functions.csv_text import BYTE_ORDER_MARK
+from labelmill.functions.literals import literal_rows
+from labelmill.sources import csv_blocks, files
+from labelmill.sources.csv_blocks import Block, Edges
 from labelmill.sources.scratch import materialize
+from labelmill.sources.task_access import ship_library
+
+# No string in Spark reaches 2 GB. A record of about this size is reported without its text.
+MAX_RECORD_BYTES = 2**30
 
-# A quote that is never closed would make the rest of its file one record, in one task.
-MAX_RECORD_BYTES = 256 * 2**20
+_BLOCK_SCHEMA = "file_path string, file_size bigint, start bigint, length bigint"
+_SUMMARY_SCHEMA = f"{_BLOCK_SCHEMA}, opens boolean, stays_open boolean, closes boolean, seen bigint"
+_RUN_SCHEMA = "first bigint, records array<string>, decodable boolean, unclosed boolean"
+_MAX_BROADCAST_BLOCKS = 1_000_000
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The ``file_path``, ``length`` and ``modified_at`` of the non-empty files under a path."""
-    if not files.matching_paths(spark, path):
-        raise FileNotFoundError(f"Input {path} does not exist")
-    listing = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+    if isinstance(paths, str) and not files.matching_paths(spark, paths):
+        raise FileNotFoundError(f"Input {paths} does not exist")
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     return listing.select(
         "_metadata.file_path", "length", F.col("modificationTime").alias("modified_at")
     )
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The lines of text files with their file and block. Only LF ends a line; CR is kept."""
-    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("text"),
+def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The bytes of each ``line`` after the values of its ``Block``. Only LF ends a line."""
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        "_metadata.file_block_start AS start",
+        "_metadata.file_block_length AS length",
+        "binary(value) AS line",
     )
 
 
-def has_one_record_per_line(spark: SparkSession, path: str) -> bool:
-    """True if Spark's line-by-line CSV reader finds the right records. Stops at the first doubt.
-
-    That reader also ends a record at a lone CR, and skips lines of nothing but white space.
-    """
-    text = F.col("text")
-    misread = ends_inside_quotes(text) | text.rlike(r"(?s)\r.|\A(?!\r\z)[\x00- ]++\z")
-    return read_lines(spark, path).where(misread).isEmpty()
+def find_edges(lines: DataFrame) -> dict[Block, Edges]:
+    """The blocks whose edges aren't plain. One small row is collected for each block."""
+    ship_library(lines.sparkSession)
+    summaries = lines.mapInArrow(csv_blocks.summarize_blocks, _SUMMARY_SCHEMA)
+    return csv_blocks.chain_blocks(map(tuple, summaries.collect()))
 
 
-def read_records(
-    spark: SparkSession, paths: str | list[str], max_record_bytes: int = MAX_RECORD_BYTES
+def read_runs(
+    lines: DataFrame, edges: Mapping[Block, Edges], max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
-    """One row per record, empty lines and headers included, without its LF or CRLF.
+    """Arrays of consecutive ``records``, with headers and empty lines, without line ends.
 
-    The columns are ``file_path``, ``block`` and ``line``, which sort in file order, ``is_header``
-    and ``raw_text``. Reading fails if a record runs on for more than ``max_record_bytes``.
+    ``file_path``, ``block`` and ``first``, the number of records before in that block, sort in file
+    order. A run that isn't ``decodable`` holds bytes that aren't UTF-8, and one that is ``unclosed``
+    is the last record of a file that ends inside quotes. An empty run with ``lost_mark`` stands for
+    a file's byte-order mark. Reading fails if ``edges`` lacks a block that a record leaves.
     """
-    numbered = read_lines(spark, paths).withColumn("line", F.monotonically_increasing_id())
-    # Stored once, because another scan might cut the files into other blocks.
-    lines = materialize(numbered)
-    points = materialize(_try_both_starts(_turning_points(lines)))
-    # With their true size known, a few spanned lines are broadcast and the others stay in place.
-    spanned = materialize(_spanned_lines(_settle_blocks(points)))
-    pieces = materialize(lines.join(spanned, "line"))
-
-    text = F.col("text")
-    runs_away = F.col("block") - F.col("start.block") > max_record_bytes
-    failure = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file_path"))
-    piece = F.struct("block", "line", F.when(runs_away, failure).otherwise(text).alias("text"))
-    whole_text = F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n")
-    stitched = pieces.groupBy("file_path", "start.block", "start.line").agg(
-        F.bool_or("is_header").alias("is_header"), whole_text.alias("text")
+    ship_library(lines.sparkSession)
+    schema = f"file_path string, block bigint, part_of bigint, lost_mark boolean, {_RUN_SCHEMA}"
+    cut = partial(csv_blocks.cut_blocks, dict(edges))
+    whole = lines.mapInArrow(cut, schema).where(F.isnull("part_of")).drop("part_of")
+    crossed = [
+        block._asdict()
+        for block, around in edges.items()
+        if block.length < block.file_size and (around.open or around.continues is not None)
+    ]
+    if not crossed:
+        return whole
+
+    # There are no more of these blocks than Spark has tasks for the scan.
+    wanted = F.broadcast(literal_rows(lines.sparkSession, crossed, _BLOCK_SCHEMA))
+    parts = lines.join(wanted, list(Block._fields), "left_semi").mapInArrow(cut, schema)
+    fits = F.col("block") - F.col("part_of") <= max_record_bytes
+    texts = F.sort_array(F.collect_list(F.when(fits, F.struct("block", "records"))))["records"]
+    stitched = (
+        parts.where(F.isnotnull("part_of"))
+        .groupBy("file_path", "part_of")
+        .agg(
+            F.lit(False).alias("lost_mark"),
+            F.min_by("first", "block").alias("first"),
+            F.array(F.when(F.bool_and(fits), F.array_join(F.flatten(texts), ""))).alias("records"),
+            F.bool_and("decodable").alias("decodable"),
+            F.bool_or("unclosed").alias("unclosed"),
+        )
     )
-    single = lines.join(spanned, "line", "left_anti").withColumn("is_header", F.lit(False))
-    raw_text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return stitched.unionByName(single).withColumn("raw_text", raw_text).drop("text")
-
+    return whole.unionByName(stitched.withColumnRenamed("part_of", "block"))
 
-def _turning_points(lines: DataFrame) -> DataFrame:
-    """The lines that can change the quote state, and the first and last line of every block.
 
-    A line ends inside quotes if it ``opens`` them from outside or ``stays_open`` from inside.
-    """
-    place = ["file_path", "block", "line"]
-    opens, stays_open = ends_inside_quotes(F.col("text")), stays_inside_quotes(F.col("text"))
-    with_quotes = lines.where(F.col("text").contains('"')).select(
-        *place, opens.alias("opens"), stays_open.alias("stays_open")
-    )
-    edges = (
-        lines.groupBy("file_path", "block")
-        .agg(F.array(F.min("line"), F.max("line")).alias("edges"))
-        .select("file_path", "block", F.explode("edges"), F.lit(False), F.lit(True))
-    )
+def run_defect() -> Column:
+    """``undecodable``, ``unclosed_quote`` or ``too_long`` for such a run of records, else null."""
     return (
-        with_quotes.union(edges)
-        .groupBy(*place)
-        .agg(F.bool_or("opens").alias("opens"), F.bool_and("stays_open").alias("stays_open"))
+        F.when(~F.col("decodable"), "undecodable")
+        .when(F.col("unclosed"), "unclosed_quote")
+        .when((F.size("records") == 1) & F.get("records", 0).isNull(), "too_long")
     )
 
 
-def _try_both_starts(points: DataFrame) -> DataFrame:
-    """Describe each point twice: for its block starting ``outside`` and ``inside`` quotes.
+def read_records(
+    spark: SparkSession, paths: str | Sequence[str], max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """Each file's records as sent: ``file_path``, ``record_no`` from 0, ``raw_text`` and ``defect``.
 
-    ``open_if_...`` says whether the line ends inside quotes. ``start_if_...`` is the first line of
-    its record, or null if that lies in an earlier block.
+    ``n_records`` is the number of the file's rows. A file that isn't wholly UTF-8 has just one, with
+    the defect ``undecodable`` and no text.
     """
-    block = Window.partitionBy("file_path", "block").orderBy("line")
-    outcomes = []
-    for case in ("outside", "inside"):
-        inside = F.col(f"inside_if_{case}")
-        is_open = F.when(inside, F.col("stays_open")).otherwise(F.col("opens"))
-        start = F.max(F.when(~inside, F.struct("block", "line"))).over(_rows_up_to(block))
-        outcomes += [is_open.alias(f"open_if_{case}"), start.alias(f"start_if_{case}")]
-    return _with_quote_state(points, block).select(
-        "file_path",
-        "block",
-        "line",
-        ((F.col("block") == 0) & F.lag("line").over(block).isNull()).alias("is_header"),
-        F.lead("line").over(block).alias("next_point"),
-        *outcomes,
-    )
-
-
-def _settle_blocks(points: DataFrame) -> DataFrame:
-    """Add the ``open`` and ``start`` that hold for each point, given the blocks before its own."""
-    file = Window.partitionBy("file_path").orderBy("block")
-    block_ends = points.where(F.isnull("next_point")).withColumnsRenamed(
-        {"open_if_outside": "opens", "open_if_inside": "stays_open"}
-    )
-
-    def actual(name: str, starts_inside: Column) -> Column:
-        if_inside, if_outside = F.col(f"{name}_if_inside"), F.col(f"{name}_if_outside")
-        return F.when(starts_inside, if_inside).otherwise(if_outside)
-
-    starts_inside = F.col("inside_if_outside")
-    continued_blocks = (
-        _with_quote_state(block_ends, file)
-        .withColumn("carried", F.max(actual("start", starts_inside)).over(_rows_up_to(file, -1)))
-        .where(starts_inside)
-        .select("file_path", "block", "carried")
+    lines = read_lines(spark, paths)
+    runs = read_runs(lines, find_edges(lines.where("length < file_size")), max_record_bytes)
+    records = materialize(
+        runs.select("*", F.posexplode_outer("records").alias("index", "raw_text")).select(
+            "file_path",
+            "block",
+            (F.col("first") + F.col("index")).alias("index"),
+            "raw_text",
+            "lost_mark",
+            run_defect().alias("defect"),
+        )
     )
-    is_open, start = (actual(name, F.isnotnull("carried")) for name in ("open", "start"))
-    return points.join(continued_blocks, ["file_path", "block"], "left").withColumns(
-        {"open": is_open, "start": F.coalesce(start, "carried")}
+    file = Window.partitionBy("file_path")
+    blocks = materialize(
+        records.groupBy("file_path", "block")
+        .agg(
+            F.count("index").alias("size"),
+            F.bool_or("lost_mark").alias("marked"),
+            F.bool_or(F.col("defect").eqNullSafe("undecodable")).alias("garbled"),
+        )
+        .select(
+            "file_path",
+            "block",
+            (F.sum("size").over(file.orderBy("block")) - F.col("size")).alias("before"),
+            F.sum("size").over(file).alias("n_records"),
+            *(F.bool_or(name).over(file).alias(name) for name in ("marked", "garbled")),
+        )
     )
-
-
-def _spanned_lines(points: DataFrame) -> DataFrame:
-    """Each ``line`` of a header or of a record of several lines, with the record's ``start``."""
-    line, is_open = F.col("line"), F.col("open")
-    last_line = F.coalesce(F.when(is_open, F.col("next_point") - 1), line)
-    return points.where(F.col("is_header") | is_open | (F.col("start.line") != line)).select(
-        F.explode(F.sequence(line, last_line)).alias("line"), "start", "is_header"
+    if blocks.count() <= _MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
+    record_no, garbled = F.col("before") + F.col("index"), F.col("garbled")
+    mark = F.when(F.col("marked") & (record_no == 0), BYTE_ORDER_MARK).otherwise("")
+    return (
+        records.join(blocks, ["file_path", "block"])
+        .where(F.isnotnull("index") & (~garbled | (record_no == 0)))
+        .select(
+            "file_path",
+            record_no.alias("record_no"),
+            F.when(~garbled, F.concat(mark, "raw_text")).alias("raw_text"),
+            F.when(garbled, "undecodable").otherwise(F.col("defect")).alias("defect"),
+            F.when(garbled, 1).otherwise(F.col("n_records")).alias("n_records"),
+        )
     )
 
 
-def _with_quote_state(steps: DataFrame, window: WindowSpec) -> DataFrame:
-    """Add whether each step begins inside quotes, for either state before the window's first.
+def split_contents(contents: DataFrame) -> DataFrame:
+    """The runs of records in rows of an integer id and the bytes of a whole file.
 
-    A step, be it a line or a block, keeps the state, flips it, or fixes it whatever it was. So the
-    state is that of the last fixing step, flipped once for each flipping step since.
+    Each run has that id, the file's ``header_text`` without a byte-order mark, and its ``n_records``.
     """
-    opens, stays_open, flipped = F.col("opens"), F.col("stays_open"), F.col("flipped")
-    earlier = _rows_up_to(window, -1)
-    fixed = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True)
-    return (
-        steps.withColumn("flipped", F.count_if(opens & ~stays_open).over(earlier) % 2 == 1)
-        .withColumn("fixed", fixed.over(earlier))
-        .withColumn("inside_if_outside", F.coalesce("fixed", F.lit(False)) != flipped)
-        .withColumn("inside_if_inside", F.coalesce("fixed", F.lit(True)) != flipped)
-    )
-
-
-def _rows_up_to(window: WindowSpec, offset: int = 0) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, offset)
+    ship_library(contents.sparkSession)
+    schema = f"{contents.columns[0]} bigint, header_text string, n_records bigint, {_RUN_SCHEMA}"
+    return contents.mapInArrow(_split_contents, schema)
+
+
+def _split_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        of_file = [batch.schema[0], ("header_text", pa.string()), ("n_records", pa.int64())]
+        schema = pa.schema([*of_file, *csv_blocks.RUN_FIELDS])
+        for file_id, content in zip(*batch.columns):
+            data = content.as_py().removeprefix(BYTE_ORDER_MARK.encode())
+            cutter, added = csv_blocks.RecordCutter(), not data.endswith(b"\n")
+            records = cutter.feed(data + b"\n" * added)
+            runs = list(csv_blocks.as_runs(records, 0))
+            if cutter.inside:
+                rest = cutter.rest(added_line_feed=added)
+                runs.append(csv_blocks.as_run(rest, len(records), unclosed=True))
+            facts = [file_id], runs[0]["records"].flatten()[:1], [len(records) + cutter.inside]
+            for run in runs:
+                yield pa.RecordBatch.from_pydict(dict(zip(schema.names, facts)) | run, schema)

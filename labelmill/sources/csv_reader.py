@@ -3,182 +3,210 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Callable, Iterator, Sequence
+import io
+import re
+from collections.abc import Callable, Sequence
 from functools import cached_property
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from labelmill.errors import HeaderMismatchError
-from labelmill.functions.csv_text import header_names, split_fields
+from labelmill.errors import HeaderMismatchError, UnreadableFileError
+from labelmill.functions.csv_text import split_fields
 from labelmill.functions.keys import empty_to_null
-from labelmill.functions.literals import literal_array, named
-from labelmill.functions.partitions import index_in_partition
+from labelmill.functions.literals import literal_array, literal_rows, named
 from labelmill.sources import files
-from labelmill.sources.csv_lines import (
-    has_one_record_per_line,
-    list_files,
-    read_lines,
-    read_records,
-)
-
-# Spark's defaults expect backslash escapes, cut records at every line break and bind the columns
-# of later files by position without looking at their header.
-READ_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "multiLine": True,
-    "enforceSchema": False,
-    "recursiveFileLookup": True,
-}
+from labelmill.sources.csv_blocks import Block, Edges, RecordCutter
+from labelmill.sources.csv_lines import find_edges, list_files, read_lines, read_runs, run_defect
+
+_Result = TypeVar("_Result")
 
-READ_METHODS = ("auto", "whole_files", "single_lines", "stitched")
+_POSITION = ("file_path", "block", "index")
+_LEADING_FILES = 16
+_LEADING_LINES = 200
+_MAX_HEADER_BYTES = 2**24
+
+_COMPLAINTS = {
+    "undecodable": "it isn't valid UTF-8",
+    "unclosed_quote": "a quote is never closed",
+    "too_long": "a record is too long",
+    "other_header": "its header isn't the expected one",
+}
 
-_POSITION = "_source_position"
-_MAX_HEADER_LINES = 100
-_START_LINES = 10_000
 
-# How many times a task's fair share a file must hold before splitting it pays for the extra passes.
-_WORTH_SPLITTING = 2
-_WORTH_STITCHING = 4
+class _Start(NamedTuple):
+    records: list[str]
+    is_whole_file: bool
 
 
 class CsvInput:
-    """A CSV file, folder or glob pattern whose files share one header.
-
-    Empty fields are null and empty lines are skipped. Short records are padded and long ones cut
-    to the header. A repeated name gets a suffix such as ``.1``, so the first column keeps it.
-
-    ``method`` says how files are divided among tasks:
-
-    ``whole_files``
-        Spark's reader, one task per file. In a CRLF file it reads a quoted CRLF as LF.
-    ``single_lines``
-        Spark's reader, splitting files anywhere. The fastest, if no field holds a line break.
-    ``stitched``
-        Splits files anywhere and puts records together again, at the price of a temporary copy.
-    ``auto``
-        ``whole_files`` for LF files of which none would hold up the whole job. For others, a
-        quick scan of the lines decides between ``single_lines`` and ``stitched``. A header with
-        repeated or empty names, which Spark's reader refuses, is always ``stitched``.
+    """A CSV file, folder, glob pattern or list of files, which all have the same header.
+
+    Records and fields are those that Python's ``csv`` module finds, however the files are divided
+    among tasks. Empty fields are null and empty lines are skipped. Short records are padded and long
+    ones cut to the header. A repeated name gets a suffix such as ``.1``, so the first column keeps it.
+
+    The header is that of the first file by name, unless it is given. A file with any other header,
+    with bytes that aren't UTF-8 or with a quote that never closes makes reading fail.
     """
 
-    def __init__(self, spark: SparkSession, path: str, method: str = "auto"):
-        if method not in READ_METHODS:
-            raise ValueError(f"Unknown read method {method!r}; choose from {READ_METHODS}")
+    def __init__(
+        self, spark: SparkSession, path: str | list[str], header: Sequence[str] | None = None
+    ):
         self.spark = spark
-        self.path = str(path)
-        # One entry per file, like the listing that Spark itself keeps to plan a scan.
-        self._sizes = dict(sorted(list_files(spark, path).select("file_path", "length").collect()))
-        self._header, self._line_end = self._read_header() if self._sizes else ([], "\n")
+        self.path = path if isinstance(path, list) else str(path)
+        self._listing = list_files(spark, self.path)
+        self._lines = read_lines(spark, self.path)
+        self._starts: dict[str, _Start] = {}
+        self._header = self._read_header() if header is None else list(header)
         self.columns = _unique_names(self._header)
-        self.method = self._choose_method() if method == "auto" else method
 
-    def rows(self) -> DataFrame:
-        """All records, in no particular order."""
-        if self.method == "stitched":
-            return self._stitched_rows.drop(_POSITION)
-        return self._native_rows
-
-    def first_rows(self, count: int, select: Callable[[DataFrame], DataFrame]) -> list[Row]:
+    def rows(self, *, ordered: bool = False) -> DataFrame:
+        """All records. If ``ordered``, they are sorted by file name and place in the file."""
+        return self._rows(self._edges, ordered, None)
+
+    def run(
+        self,
+        job: Callable[[DataFrame], _Result],
+        *,
+        ordered: bool = False,
+        partitions: int | None = None,
+    ) -> _Result:
+        """Call ``job`` on ``rows``, mostly without the pass that looks at the edges between blocks.
+
+        The job is first tried as if no record crossed an edge. If one does, that attempt fails and
+        the job is called once more, so it must leave nothing behind when it fails.
+        """
+        try:
+            try:
+                return job(self._rows({}, ordered, partitions))
+            except (PySparkException, Py4JJavaError) as error:
+                if _refusal_in(error) or not any(edges.open for edges in self._edges.values()):
+                    raise
+            return job(self._rows(self._edges, ordered, partitions))
+        except (PySparkException, Py4JJavaError) as error:
+            raise _refusal_in(error) or error
+
+    def defects(self) -> DataFrame:
+        """The ``file_path`` and a ``defect`` of each file that would make reading fail."""
+        checked = read_runs(self._lines, self._edges).withColumn("defect", self._defect())
+        defective = checked.where(F.isnotnull("defect"))
+        return defective.groupBy("file_path").agg(F.max("defect").alias("defect"))
+
+    def first_rows(
+        self, count: int, select: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> list[Row]:
         """The first rows that ``select`` keeps, in order of file name and place in the file.
 
-        The start of the first file usually has them. If not, ever more files are searched.
+        ``select`` must judge each row on its own and pass unknown columns on. The first lines of the
+        input usually hold enough rows; only if they don't is all of it searched.
         """
         found = []
-        for last_file, start_only in self._growing_starts():
-            rows = select(self._positioned_rows(last_file, start_only))
-            read_in_order = start_only and self.method != "stitched"
-            if _POSITION in rows.columns and not read_in_order:
-                rows = rows.orderBy(_POSITION)
-            found = rows.drop(_POSITION).take(count)
+        for path in self._leading_files:
+            start = self._start_of(path)
+            texts = [{"raw_text": text} for text in start.records[1:] if text]
+            records = literal_rows(self.spark, texts, "raw_text string")
+            found += select(self._split(records)).take(count - len(found))
             if len(found) == count:
+                return found
+            if not start.is_whole_file:
                 break
-        return found
-
-    def _growing_starts(self) -> Iterator[tuple[str, bool]]:
-        paths, leading = list(self._sizes), 0
-        if paths:
-            yield paths[0], True
-        while leading < len(paths):
-            leading = min(max(2, 16 * leading), len(paths))
-            yield paths[leading - 1], False
-
-    def _read_header(self) -> tuple[list[str], str]:
-        in_first_block = (F.col("file_path") == next(iter(self._sizes))) & (F.col("block") == 0)
-        lines = read_lines(self.spark, self.path).where(in_first_block).take(_MAX_HEADER_LINES)
-        texts = [line.text + "\n" for line in lines] or ["\n"]
-        records = csv.reader(texts)
-        names = next(records)
-        return names, "\r\n" if texts[records.line_num - 1].endswith("\r\n") else "\n"
-
-    def _choose_method(self) -> str:
-        settings = self.spark._jsparkSession.sessionState().conf()
-        tasks = max(self.spark.sparkContext.defaultParallelism, settings.numShufflePartitions())
-        fair_share = max(settings.filesMaxPartitionBytes(), sum(self._sizes.values()) / tasks)
-        largest = max(self._sizes.values(), default=0) / fair_share
-        whole_is_exact = self._line_end == "\n"
-        if self.columns != self._header:
-            return "stitched"
-        if whole_is_exact and largest <= _WORTH_SPLITTING:
-            return "whole_files"
-        if has_one_record_per_line(self.spark, self.path):
-            return "single_lines"
-        return "whole_files" if whole_is_exact and largest <= _WORTH_STITCHING else "stitched"
+        else:
+            if len(self._leading_files) < _LEADING_FILES:
+                return found
+        position = _unique_names([*self.columns, "_position"])[-1]
+        records = self._records(self._edges).withColumn(position, F.struct(*_POSITION))
+        kept = select(self._split(records, named(position)))
+        return kept.orderBy(named(position)).drop(position).take(count)
 
     @cached_property
-    def _native_rows(self) -> DataFrame:
-        options = {**READ_OPTIONS, "multiLine": self.method == "whole_files"}
-        one_writer = len(self._sizes) == 1 or files.exists(self.spark, f"{self.path}/_SUCCESS")
-        if options["multiLine"] and one_writer:
-            # Detecting each file's line end has a flaw: it swallows a NUL after a line break.
-            options["lineSep"] = self._line_end
-        return self.spark.read.options(**options).schema(text_schema(self.columns)).csv(self.path)
+    def _leading_files(self) -> list[str]:
+        first = self._listing.select("file_path").orderBy("file_path").take(_LEADING_FILES)
+        return [row.file_path for row in first]
 
     @cached_property
-    def _stitched_rows(self) -> DataFrame:
-        records = read_records(self.spark, self.path)
-        differs = header_names(F.col("raw_text")) != literal_array(self._header, "string")
-        if stray := records.where(F.col("is_header") & differs).first():
-            raise HeaderMismatchError(f"The header of {stray.file_path} is not {self._header}")
-
-        split = records.where(~F.col("is_header") & (F.col("raw_text") != "")).select(
-            split_fields(F.col("raw_text")).alias("fields"),
-            F.struct("file_path", "block", "line").alias(_POSITION),
+    def _edges(self) -> dict[Block, Edges]:
+        settings = self.spark._jsparkSession.sessionState().conf()
+        least_block = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+        if self._listing.where(F.col("length") > least_block).isEmpty():
+            return {}
+        return find_edges(self._lines.where("length < file_size"))
+
+    def _start_of(self, path: str) -> _Start:
+        """The records in a file's first lines, which are read on until the header has ended."""
+        wanted = _LEADING_LINES
+        while path not in self._starts:
+            lines = read_lines(self.spark, files.literal_path(path)).select("line").take(wanted)
+            cutter, is_whole = RecordCutter(), len(lines) < wanted
+            try:
+                records = cutter.feed(b"\n".join(row.line for row in lines) + b"\n").to_pylist()
+            except UnicodeDecodeError:
+                raise _refusal(path, "undecodable") from None
+            if cutter.inside and (is_whole or not records and cutter.bytes_seen > _MAX_HEADER_BYTES):
+                raise _refusal(path, "unclosed_quote")
+            if records:
+                self._starts[path] = _Start(records, is_whole)
+            wanted *= 4
+        return self._starts[path]
+
+    def _read_header(self) -> list[str]:
+        if not self._leading_files:
+            return []
+        text = self._start_of(self._leading_files[0]).records[0]
+        return next(csv.reader(io.StringIO(text, newline="")), [])
+
+    def _defect(self) -> Column:
+        has_header = (F.col("block") == 0) & (F.col("first") == 0)
+        differs = split_fields(F.get("records", 0)) != literal_array(self._header, "string")
+        return F.coalesce(run_defect(), F.when(has_header & differs, "other_header"))
+
+    def _records(self, edges: dict[Block, Edges]) -> DataFrame:
+        defect = self._defect()
+        refusal = F.raise_error(F.format_string("Refused %s as %s", "file_path", defect))
+        records = F.when(defect.isNull(), F.col("records")).otherwise(refusal)
+        return (
+            read_runs(self._lines, edges)
+            .select("file_path", "block", "first", F.posexplode(records).alias("index", "raw_text"))
+            .withColumn("index", F.col("first") + F.col("index"))
+            .where("raw_text != '' AND (block > 0 OR index > 0)")
         )
+
+    def _rows(self, edges: dict[Block, Edges], ordered: bool, partitions: int | None) -> DataFrame:
+        records = self._records(edges)
+        if ordered or partitions:
+            ranges = records.repartitionByRange(*filter(None, [partitions]), *_POSITION)
+            records = ranges.sortWithinPartitions(*_POSITION)
+        return self._split(records)
+
+    def _split(self, records: DataFrame, *others: Column) -> DataFrame:
         values = [
             empty_to_null(F.get("fields", index)).alias(name)
             for index, name in enumerate(self.columns)
         ]
-        return split.select(*values, _POSITION)
-
-    def _positioned_rows(self, last_file: str, start_only: bool) -> DataFrame:
-        if self.method == "stitched":
-            place = F.col(_POSITION)
-            rows = self._stitched_rows.where(place["file_path"] <= last_file)
-            at_start = (place["block"] == 0) & (index_in_partition(place["line"]) < _START_LINES)
-            return rows.where(at_start) if start_only else rows
-        file, block = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-        rows = self._native_rows.where(file <= last_file)
-        rows = rows.where(block == 0) if start_only else rows
-        return rows.withColumn(_POSITION, F.struct(file, block, F.monotonically_increasing_id()))
-
-
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, method: str = "auto"
-) -> DataFrame:
+        return records.withColumn("fields", split_fields(F.col("raw_text"))).select(*values, *others)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """The rows of a ``CsvInput``: as text, or as the columns and types of ``schema``."""
-    rows = CsvInput(spark, path, method).rows()
+    rows = CsvInput(spark, path).rows()
     if schema is None:
         return rows
     return rows.select([named(c.name).cast(c.dataType).alias(c.name) for c in schema])
 
 
-def text_schema(columns: Sequence[str]) -> StructType:
-    """A schema in which every column is text."""
-    return StructType([StructField(name, StringType()) for name in columns])
+def _refusal(path: str, defect: str) -> UnreadableFileError:
+    kind = HeaderMismatchError if defect == "other_header" else UnreadableFileError
+    return kind(f"Can't read {path}: {_COMPLAINTS[defect]}")
+
+
+def _refusal_in(error: Exception) -> UnreadableFileError | None:
+    """The library's own error, if a task failed because it refused a file."""
+    found = re.search(rf"Refused (\S+) as ({'|'.join(_COMPLAINTS)})", str(error))
+    return found and _refusal(*found.groups())
 
 
 def _unique_names(header: Sequence[str]) -> list[str]:

@@ -20,6 +20,15 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
+# With these, Spark's own reader finds the records that are written here, one task to a file.
+READ_BACK_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "recursiveFileLookup": True,
+}
+
 
 def write_csv(
     rows: DataFrame,

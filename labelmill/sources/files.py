@@ -11,7 +11,8 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labelmill.errors import OverlappingPathsError
 
@@ -67,6 +68,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of each file that Spark has listed for a scan, even if it is empty.
+
+    The list stays in the JVM, which holds it anyway.
+    """
+    spark = scan.sparkSession
+    paths = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.Encoders.STRING()).toDF()
+    return DataFrame(listed, spark).select(F.regexp_replace("value", ":///", ":/").alias("file_path"))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
@@ -125,17 +137,40 @@ def set_aside(spark: SparkSession, path: str) -> str | None:
     return kept_at
 
 
-def swap_in(spark: SparkSession, source: str, target: str) -> None:
-    """Move ``source`` to ``target``, setting aside what was there and restoring it on failure."""
+@contextmanager
+def swapped_in(spark: SparkSession, source: str, target: str) -> Iterator[None]:
+    """Move ``source`` to ``target`` and set aside what was there. Undo both if the block fails."""
     earlier = set_aside(spark, target)
     try:
         move(spark, source, target)
+        try:
+            yield
+        except BaseException:
+            move(spark, target, source)
+            raise
     except BaseException:
         if earlier and not exists(spark, target):
             move(spark, earlier, target)
         raise
 
 
+def swap_in(spark: SparkSession, source: str, target: str) -> None:
+    """Move ``source`` to ``target``, setting aside what was there and restoring it on failure."""
+    with swapped_in(spark, source, target):
+        pass
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for one that the calling code has itself written in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
+def staging_beside(spark: SparkSession, path: str) -> str:
+    """A new hidden path from which a rename to ``path`` is cheap."""
+    return staging_path(posixpath.dirname(qualified(spark, path)))
+
+
 def staging_path(folder: str) -> str:
     """A new hidden path in a folder, from which a rename into that folder is cheap."""
     return f"{folder}/{STAGING_FOLDER}/{uuid.uuid4().hex}"
@@ -150,7 +185,7 @@ def staged(spark: SparkSession, path: str, *, replace: bool = False) -> Iterator
     """
     if not replace and exists(spark, path):
         raise FileExistsError(f"{path} already exists")
-    staging = staging_path(posixpath.dirname(qualified(spark, path)))
+    staging = staging_beside(spark, path)
     yield staging
     (swap_in if replace else move)(spark, staging, path)
 

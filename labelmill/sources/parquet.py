@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from labelmill.sources import files
 
@@ -16,6 +17,12 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(str(path))
 
 
+def first_stored_rows(stored: DataFrame, count: int) -> list[Row]:
+    """The first rows of a Parquet scan, in order of file name and place in the file."""
+    file, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    return stored.where(place < count).orderBy(file, place).take(count)
+
+
 def write_parquet(
     rows: DataFrame,
     path: str,

@@ -1,7 +1,8 @@
-"""The output root of the ingest jobs: one stamped folder per run, and a pointer to the latest."""
+"""The output root of the ingest jobs: one stamped folder per run, and a copy of the latest."""
 
 from __future__ import annotations
 
+import json
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +10,22 @@ from pyspark.sql import functions as F
 
 from labelmill.functions.literals import literal_rows
 from labelmill.sources import files
-from labelmill.sources.csv_reader import READ_OPTIONS, read_csv
-from labelmill.sources.stores import numbered_path, stored_numbers
+from labelmill.sources.copying import staged_copy
+from labelmill.sources.csv_reader import CsvInput, read_csv
+from labelmill.sources.csv_writer import READ_BACK_OPTIONS, write_csv
 
 DEFAULT_ROOT = "data/output"
 
+_ORIGIN = "_origin.json"
+
 
 class RunFolders:
-    """Names the folders of runs under one root and remembers which output is the latest."""
+    """Names the folders of runs under one root and keeps the latest output at ``latest``."""
 
     def __init__(self, spark: SparkSession, root: str = DEFAULT_ROOT):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._pointers = f"{self.root}/latest"
+        self._latest = f"{self.root}/latest"
 
     def new_stamp(self) -> str:
         """Reserve the current UTC second, or the next free one, so that runs never share one."""
@@ -44,7 +48,7 @@ class RunFolders:
 
     def describe_outputs(self, file_format: str) -> DataFrame:
         """The ``run_no``, ``stamp``, ``stored_count`` and ``is_latest`` of each stored output."""
-        latest = self.latest_path()
+        latest = self._latest_origin()
         prefix = f"{files.qualified(self.spark, self.root)}/{file_format}_"
         runs = [
             {"run_no": number, "stamp": stamp, "is_latest": latest == prefix + stamp}
@@ -53,7 +57,7 @@ class RunFolders:
         # One scan counts the records of all outputs, whatever their columns are.
         is_csv = file_format == "csv"
         paths = [self.output_path(file_format, run["stamp"]) for run in runs]
-        options = READ_OPTIONS | {"header": False} if is_csv else {}
+        options = READ_BACK_OPTIONS | {"header": False} if is_csv else {}
         records = self.spark.read.load(paths, file_format, "unused string", **options)
         stamp = F.regexp_extract("file_path", rf"/{file_format}_([^/]+)/[^/]+\z", 1).alias("stamp")
         counts = (
@@ -69,21 +73,25 @@ class RunFolders:
         )
 
     def publish_latest(self, output_path: str) -> None:
-        """Make a complete CSV output the latest. Only a pointer is written, whatever its size."""
-        number = max(stored_numbers(self.spark, self._pointers, "version"), default=0) + 1
-        files.write_json(
-            self.spark,
-            numbered_path(self._pointers, "version", number),
-            {"output_path": files.qualified(self.spark, output_path)},
-        )
+        """Copy a complete CSV output to ``<root>/latest``, where any CSV reader can load it.
+
+        The copy is its own data, so nothing that happens to the output later affects it.
+        """
+
+        def rewrite(path: str) -> None:
+            write_csv(CsvInput(self.spark, output_path).rows(ordered=True), path)
+
+        origin = json.dumps({"path": files.qualified(self.spark, output_path)})
+        with staged_copy(self.spark, output_path, self._latest, rewrite) as copy:
+            files.write_bytes(self.spark, f"{copy}/{_ORIGIN}", origin.encode())
 
     def latest_path(self) -> str | None:
-        """Where the latest output lies; None before the first is published."""
-        numbers = stored_numbers(self.spark, self._pointers, "version")
-        if not numbers:
-            return None
-        pointer = files.read_json(self.spark, numbered_path(self._pointers, "version", numbers[-1]))
-        return pointer["output_path"]
+        """The fixed path of the latest output; None before the first is published."""
+        return self._latest if files.exists(self.spark, self._latest) else None
+
+    def _latest_origin(self) -> str | None:
+        note = f"{self._latest}/{_ORIGIN}"
+        return files.read_json(self.spark, note)["path"] if files.exists(self.spark, note) else None
 
     def read_latest(self) -> DataFrame:
         """The rows of the latest output."""

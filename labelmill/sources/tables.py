@@ -16,6 +16,8 @@ SCHEMAS = {
     # CSV files that aren't parsed yet, and their records after the header, in record_id order.
     "csv_files": "file_id bigint, feed string, received_at timestamp_ntz, header_text string",
     "csv_records": "record_id bigint, file_id bigint, raw_text string",
+    # Whole CSV files, byte for byte, each sent to refresh the output of a target.
+    "csv_uploads": "upload_id bigint, target_id bigint, received_at timestamp_ntz, content binary",
     # Earlier runs of a cleaning job. A run may be logged more than once.
     "run_log": (
         "run_id bigint, dataset_id bigint, started_at timestamp_ntz, exit_code int, "

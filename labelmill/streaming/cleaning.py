@@ -8,13 +8,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from labelmill.columns import LABEL_COLUMNS
+from labelmill.errors import UnreadableFileError
 from labelmill.functions.keys import not_blank
-from labelmill.operators.cleaning import Cleaning
+from labelmill.operators.cleaning import Cleaning, RowCounts
 from labelmill.operators.deliveries import keyed_rows
 from labelmill.operators.records import bind_records, parse_headers
 from labelmill.sources import files
+from labelmill.sources.csv_reader import CsvInput
 from labelmill.sources.stores import BatchTable
 from labelmill.streaming.job import StreamingJob, persisted
 from labelmill.streaming.landing import LABEL_CSV_SCHEMA
@@ -23,7 +26,11 @@ log = logging.getLogger(__name__)
 
 
 class CleanLabels(StreamingJob):
-    """Append the arriving rows whose key isn't blank to a Parquet table, and report each batch."""
+    """Append the arriving rows whose key isn't blank to a Parquet table, and report each batch.
+
+    A file with another header, invalid UTF-8 or an unclosed quote is reported and left out, so it
+    can't hold up the stream.
+    """
 
     name = "clean_labels"
 
@@ -31,9 +38,9 @@ class CleanLabels(StreamingJob):
     def _table(self) -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/rows", LABEL_CSV_SCHEMA)
 
-    def start(self, label_rows: DataFrame) -> StreamingQuery:
-        """Start on a stream such as ``stream_csv`` gives."""
-        return self._start(label_rows)
+    def start(self, label_files: DataFrame) -> StreamingQuery:
+        """Start on the ``stream_csv`` of files headed as in ``LABEL_CSV_SCHEMA``."""
+        return self._start(label_files)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -43,6 +50,12 @@ class CleanLabels(StreamingJob):
         schema = "batch int, initial_count bigint, transformed_count bigint, filtered_count bigint"
         return self.spark.read.schema(schema).json(f"{self.folder}/reports")
 
+    def refused_files(self) -> DataFrame:
+        """The ``batch``, ``file_path`` and ``defect`` of each file that was left out."""
+        schema = "batch int, refused_files map<string, string>"
+        reports = self.spark.read.schema(schema).json(f"{self.folder}/reports")
+        return reports.select("batch", F.explode("refused_files").alias("file_path", "defect"))
+
     def _report_path(self, number: int) -> str:
         return f"{self.folder}/reports/{number}.json"
 
@@ -50,13 +63,29 @@ class CleanLabels(StreamingJob):
         return files.exists(self.spark, self._report_path(number))
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        counts = Cleaning("image_id", "blank").write(
-            batch, lambda kept: self._table.rewrite(kept, number)
-        )
+        paths, refused = [row.file_path for row in batch.collect()], {}
+        try:
+            counts = self._clean(paths, number)
+        except UnreadableFileError:
+            refused = dict(self._open(paths).defects().collect())
+            log.warning("Batch %d leaves out these files: %s", number, refused)
+            counts = self._clean([path for path in paths if path not in refused], number)
         log.info("Batch %d: %s", number, counts)
-        report = {"batch": number, **counts.as_dict()}
+        report = {"batch": number, **counts.as_dict(), "refused_files": refused}
         files.write_json(self.spark, self._report_path(number), report)
 
+    def _open(self, paths: list[str]) -> CsvInput:
+        header = StructType.fromDDL(LABEL_CSV_SCHEMA).names
+        return CsvInput(self.spark, list(map(files.literal_path, paths)), header)
+
+    def _clean(self, paths: list[str], number: int) -> RowCounts:
+        types = {c.name: F.col(c.name).try_cast(c.dataType) for c in self._table.read([]).schema}
+
+        def store(kept: DataFrame) -> None:
+            self._table.rewrite(kept.withColumns(types), number)
+
+        return self._open(paths).run(lambda rows: Cleaning("image_id", "blank").write(rows, store))
+
 
 class RouteRecords(StreamingJob):
     """Parse arriving raw records and send each to the clean table or to quarantine."""

@@ -5,37 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from labelmill.sources.csv_reader import READ_OPTIONS
 from labelmill.sources.tables import SCHEMAS
 
 LABEL_CSV_SCHEMA = "row_id bigint, image_id string, label_name string, confidence string"
 
 # A backlog is worked off in batches of this size, which bounds the work that a failure repeats.
 BYTES_PER_BATCH = 256 * 2**30
+FILES_PER_BATCH = 10_000
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-def _reader(spark: SparkSession, schema: str, bytes_per_batch: int) -> DataStreamReader:
+
+def _reader(spark: SparkSession, schema: str) -> DataStreamReader:
     # By default Spark ignores a file that lands a week after it was last modified.
-    return spark.readStream.schema(schema).options(
-        recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d"
-    )
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
 def stream_csv(
-    spark: SparkSession,
-    folder: str,
-    schema: str = LABEL_CSV_SCHEMA,
-    *,
-    multi_line: bool = True,
-    bytes_per_batch: int = BYTES_PER_BATCH,
+    spark: SparkSession, folder: str, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """CSV files headed as in ``schema``. Tasks share a file only without ``multi_line``."""
-    options = {**READ_OPTIONS, "multiLine": multi_line}
-    return _reader(spark, schema, bytes_per_batch).options(**options).csv(str(folder))
+    """The ``file_path`` of each landing file.
+
+    A job reads a batch's files with ``CsvInput``, so that they are parsed and divided among tasks
+    exactly as those of a batch job are.
+    """
+    reader = _reader(spark, _FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    return reader.load(str(folder), "binaryFile").select("_metadata.file_path")
 
 
 def stream_table(
     spark: SparkSession, folder: str, table: str, *, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Parquet files with rows of one of the input tables."""
-    return _reader(spark, SCHEMAS[table], bytes_per_batch).parquet(str(folder))
+    reader = _reader(spark, SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
+    return reader.parquet(str(folder))

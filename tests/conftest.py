@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import threading
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from labelmill.session import build_session
+from tests.inputs import MANY_BLOCKS
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -58,14 +61,47 @@ def as_if_large(configure):
     )
 
 
+@pytest.fixture(params=["whole files", "many blocks"])
+def any_division(request, configure):
+    """Run a test with each file read by one task, and again with files cut into many blocks."""
+    if request.param == "many blocks":
+        configure(MANY_BLOCKS)
+
+
+@pytest.fixture
+def losing_shuffle_output(spark):
+    """Again and again, make Spark forget all shuffle output, as it does for a lost executor."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    finished = threading.Event()
+
+    def keep_losing():
+        # The pauses grow, so that a job gets through even on a slow machine.
+        for pause in count(0.5, 0.25):
+            if finished.wait(pause):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=keep_losing)
+    saboteur.start()
+    yield
+    finished.set()
+    saboteur.join()
+
+
+def _sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture

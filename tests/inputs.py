@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import io
 import json
 import random
 from datetime import datetime, timedelta
@@ -78,6 +79,34 @@ def data_files(folder: str | Path) -> list[Path]:
     return [path for path in sorted(Path(folder).glob("part-*")) if path.stat().st_size]
 
 
+def awkward_files(count: int = 24) -> list[bytes]:
+    """Whole files with any line ends, stray and unclosed quotes, and bytes that aren't UTF-8."""
+    dice = random.Random(count)
+    pieces = ['"', '""', ",", ',"', '",', "\n", "\r\n", "\r", " ", "é", "\0", "k,l,1\n" * 3]
+    headers = [HEADER, f'{BYTE_ORDER_MARK}"a\n,b",ImageID', "ImageID", "imageid"]
+    texts = [
+        dice.choice(headers) + dice.choice(["\n", "\r\n", "\r"]) + "".join(dice.choices(pieces, k=40))
+        for _ in range(count)
+    ]
+    texts += ["", "\n", BYTE_ORDER_MARK, HEADER, '"ImageID\n', f"{BYTE_ORDER_MARK * 2}a,ImageID\r,k"]
+    garbled = [f"{HEADER}\ncafé\n".encode(name) for name in ("latin-1", "utf-16")]
+    return [*(text.encode() for text in texts), *garbled, f"{HEADER}\né".encode()[:-1]]
+
+
+def raw_records(text: str) -> list[tuple[str, bool]]:
+    """Each record as Python's own reader delimits it, and whether its quote is left open."""
+    body = text.removeprefix(BYTE_ORDER_MARK)
+    lines = io.StringIO(body, newline="").readlines() or [""]
+    reader, records, done = csv.reader([*lines, "end"]), [], 0
+    while done < len(lines):
+        next(reader)
+        raw, is_open = "".join(lines[done : reader.line_num]), reader.line_num > len(lines)
+        mark = "" if done else text[: len(text) - len(body)]
+        records.append((mark + (raw if is_open else raw.rstrip("\r\n")), is_open))
+        done = reader.line_num
+    return records
+
+
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Rows for every table, full of nulls, ties, repeats, loops, hot keys and dangling ids."""
     dice = random.Random(seed)
@@ -163,5 +192,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "documents": [
             (n, pick(texts), pick(labels), pick(keys), pick([n, None])) for n in range(80)
         ],
+        "csv_uploads": [
+            (n, skewed(9), pick(times), content) for n, content in enumerate(awkward_files())
+        ],
         "lineitem": [(1, None, float("nan"), ""), (1, 2, 3.0, None)],
     }

@@ -46,7 +46,7 @@ def test_latest_validate_and_report(call, labels, out):
     assert call("latest", "--root", out) == (1, "")
     assert call("report", "--root", out)[0] == 0
     call("clean-csv", labels, f"{out}/mine", "--root", out)
-    assert call("latest", "--root", out) == (0, f"file:{out}/mine\n")
+    assert call("latest", "--root", out) == (0, f"{out}/latest\n")
 
     call("ingest-typed", labels, f"{out}/typed", "--root", out)
     assert "ordered_columns" in call("setup-suite", "--root", out)[1]

@@ -11,14 +11,14 @@ from pathlib import Path
 
 import pytest
 
-from labelmill.errors import HeaderMismatchError
+from labelmill.errors import HeaderMismatchError, UnreadableFileError
 from labelmill.functions.csv_text import split_fields
 from labelmill.operators.cleaning import Cleaning
 from labelmill.operators.ordered_export import read_ordered_csv, write_ordered_csv
 from labelmill.sources.csv_lines import read_records
 from labelmill.sources.csv_reader import CsvInput, read_csv
 from labelmill.sources.csv_writer import write_csv
-from tests.comparing import bag
+from tests.comparing import bag, physical_plan
 from tests.inputs import (
     BYTE_ORDER_MARK,
     HEADER,
@@ -26,11 +26,10 @@ from tests.inputs import (
     csv_records,
     data_files,
     frame,
+    raw_records,
     write_text,
 )
 
-METHODS = ["whole_files", "single_lines", "stitched"]
-
 
 def hostile_rows(count):
     dice = random.Random(1)
@@ -82,43 +81,71 @@ def test_records_are_found_wherever_blocks_cut_them(spark, configure, tmp_path,
     for path in paths:
         write_text(path, "".join(dice.choices(pieces, k=150)) + "end")
 
-    records = read_records(spark, str(tmp_path)).orderBy("file_path", "block", "line")
-    found = records.select("is_header", split_fields(records.raw_text)).collect()
-    expected = [(n == 0, fields) for path in paths for n, fields in enumerate(csv_records(path))]
+    records = read_records(spark, str(tmp_path)).orderBy("file_path", "record_no")
+    found = records.select("record_no", split_fields(records.raw_text)).collect()
+    expected = [numbered for path in paths for numbered in enumerate(csv_records(path))]
     assert list(map(tuple, found)) == expected
 
 
-def test_unclosed_quote_fails_instead_of_swallowing_the_file(spark, configure, tmp_path):
+def test_rows_are_those_of_the_csv_module_at_any_size(spark, tmp_path, any_division):
+    dice, header = random.Random(9), '"long\n' + "name\r\n" * 300 + '",ImageID'
+    pieces = ['"k1"x', '"a "b" c"', '"" ', '"a\r\nb"', '"', ",", ",", "\n", "\r\n", "\r", " ", "\0"]
+    expected = Counter()
+    for name, line_end in (("a.csv", "\n"), ("b.csv", "\r\n"), ("c.csv", "\r")):
+        content = header + line_end + "".join(dice.choices(pieces, k=1500))
+        write_text(tmp_path / name, content + '"' * raw_records(content)[-1][1])
+        records = filter(None, csv_records(tmp_path / name)[1:])
+        expected.update(tuple(value or None for value in [*fields, ""][:2]) for fields in records)
+
+    source = CsvInput(spark, str(tmp_path))
+    assert source.columns == csv_records(tmp_path / "a.csv")[0]
+    assert source.run(bag) == bag(source.rows()) == expected
+
+
+@pytest.mark.parametrize(
+    ("content", "error", "message"),
+    [
+        (b'a,b\n1,"open\n' + b"2,x\n" * 200, UnreadableFileError, "never closed"),
+        (b"a,b\n" + b"2,x\n" * 200 + b"caf\xe9\n", UnreadableFileError, "UTF-8"),
+        (b"A,b\n1,2\n", HeaderMismatchError, "header"),
+        (b"b,a\n2,1\n", HeaderMismatchError, "header"),
+    ],
+    ids=["unclosed", "undecodable", "other case", "other order"],
+)
+def test_bad_file_is_refused_at_any_size(spark, tmp_path, any_division, content, error, message):
+    write_text(tmp_path / "a.csv", "a,b\n1,2\n")
+    (tmp_path / "b.csv").write_bytes(content)
+    with pytest.raises(error, match=f"b.csv.*{message}"):
+        CsvInput(spark, str(tmp_path)).run(lambda rows: rows.count())
+
+
+def test_record_beyond_the_size_limit_is_reported_without_its_text(spark, configure, tmp_path):
     configure(MANY_BLOCKS)
     path = write_text(tmp_path / "a.csv", 'a,b\n1,"open\n' + "2,x\n" * 200)
-    with pytest.raises(Exception, match="never closed"):
-        read_records(spark, path, max_record_bytes=256).collect()
+    records = read_records(spark, path, max_record_bytes=256)
+    assert bag(records, "raw_text", "defect") == {("a,b", None): 1, (None, "unclosed_quote"): 1}
 
 
 @pytest.mark.parametrize(
-    ("record", "row", "method"),
+    ("record", "row"),
     [
-        ('1,"x,""y"""', ("1", 'x,"y"'), "single_lines"),
-        ('1,"x\ny"', ("1", "x\ny"), "stitched"),
-        ('1,"x\ry"', ("1", "x\ry"), "stitched"),
-        (" \t", (" \t", None), "stitched"),
+        ('1,"x,""y"""', ("1", 'x,"y"')),
+        ('1,"x\ny"', ("1", "x\ny")),
+        ('1,"x\ry"', ("1", "x\ry")),
+        (" \t", (" \t", None)),
     ],
 )
-def test_large_file_is_shared_among_tasks(spark, configure, tmp_path, record, row, method):
-    path = write_text(tmp_path / "a.csv", "a,b\n" + f"{record}\n2,z\n" * 40)
-    assert CsvInput(spark, path).method == "whole_files"
-
-    configure({"spark.sql.files.maxPartitionBytes": 64})
-    source = CsvInput(spark, path)
-    assert source.method == method
-    configure({"spark.sql.files.maxPartitionBytes": "1m", **MANY_BLOCKS})
-    assert bag(source.rows()) == {row: 40, ("2", "z"): 40}
+def test_large_file_is_shared_among_tasks(spark, configure, as_if_large, tmp_path, record, row):
+    configure(MANY_BLOCKS)
+    rows = read_csv(spark, write_text(tmp_path / "a.csv", "a,b\n" + f"{record}\n2,z\n" * 40))
+    # Only the second scan, which picks the records that cross an edge, may lead to a shuffle.
+    assert "Exchange" not in physical_plan(rows).partition("FileScan")[0]
+    assert bag(rows) == {row: 40, ("2", "z"): 40}
 
 
-@pytest.mark.parametrize("method", METHODS)
-def test_ragged_records_are_fitted_to_the_header(spark, tmp_path, method):
+def test_ragged_records_are_fitted_to_the_header(spark, tmp_path, any_division):
     content = f'{BYTE_ORDER_MARK}{HEADER}\n0012, b ,""\n\nk,l\nk,l,1,more\nk'
-    rows = read_csv(spark, write_text(tmp_path / "a.csv", content), method=method)
+    rows = read_csv(spark, write_text(tmp_path / "a.csv", content))
     assert rows.dtypes == [(name, "string") for name in HEADER.split(",")]
     assert bag(rows) == Counter(
         [("0012", " b ", None), ("k", "l", None), ("k", "l", "1"), ("k", None, None)]
@@ -136,19 +163,10 @@ def test_files_may_differ_in_their_line_ends(spark, tmp_path):
     assert bag(read_csv(spark, str(tmp_path))) == {("1", "2"): 1, ("3", "4"): 1}
 
 
-@pytest.mark.parametrize("method", METHODS)
-def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path, method):
-    write_text(tmp_path / "a.csv", "a,b\n1,2\n")
-    write_text(tmp_path / "b.csv", "b,a\n2,1\n")
-    with pytest.raises(HeaderMismatchError if method == "stitched" else Exception, match="b.csv"):
-        read_csv(spark, str(tmp_path), method=method).collect()
-
-
-@pytest.mark.parametrize("method", METHODS)
-def test_compressed_files_can_be_chosen_by_a_pattern(spark, tmp_path, method):
+def test_compressed_files_can_be_chosen_by_a_pattern(spark, tmp_path, any_division):
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"a,b\n1,2\n"))
     write_text(tmp_path / "notes.txt", "not a table")
-    assert bag(read_csv(spark, f"{tmp_path}/*.gz", method=method)) == {("1", "2"): 1}
+    assert bag(read_csv(spark, f"{tmp_path}/*.gz")) == {("1", "2"): 1}
 
 
 def test_missing_input_is_reported_by_its_path(spark, tmp_path):
@@ -156,16 +174,14 @@ def test_missing_input_is_reported_by_its_path(spark, tmp_path):
         read_csv(spark, str(tmp_path / "absent.csv"))
 
 
-@pytest.mark.parametrize("method", METHODS)
-def test_first_rows_follow_file_names_not_file_sizes(spark, configure, tmp_path, method):
-    configure(MANY_BLOCKS)
+def test_first_rows_follow_file_names_not_file_sizes(spark, tmp_path, any_division):
     write_text(tmp_path / "a.csv", "ImageID,n\n ,0\nz,1\n")
     for number in range(18):
         write_text(tmp_path / f"b{number:02}.csv", "ImageID,n\n,0\n")
     long_records = "".join(f"{'k' * 30},{n}\n" for n in range(2, 40))
     write_text(tmp_path / "c.csv", f"ImageID,n\n{long_records}")
 
-    first = CsvInput(spark, str(tmp_path), method).first_rows(5, Cleaning().apply)
+    first = CsvInput(spark, str(tmp_path)).first_rows(5, Cleaning().apply)
     assert [row.n for row in first] == ["1", "2", "3", "4", "5"]
     assert first[0].asDict() == {"ImageID": "z", "n": "1"}
 
@@ -184,3 +200,15 @@ def test_ordered_export_has_equal_files_in_name_order(spark, as_if_large, monkey
     assert [text for records in files for (text,) in records[1:]] == texts
     numbered = [(index + 1, index // 10 + 1, text) for index, text in enumerate(texts)]
     assert bag(read_ordered_csv(spark, out, ["text"], 10)) == Counter(numbered)
+
+
+def test_export_with_too_many_files_for_one_folder_stays_in_order(spark, monkeypatch, out):
+    monkeypatch.setattr("labelmill.operators.ordered_export._MAX_TASKS", 2)
+    monkeypatch.setattr("labelmill.operators.ordered_export._MAX_FILES_PER_TASK", 3)
+    write_ordered_csv(spark.range(33).selectExpr("-id AS place", "33 - id AS n"), out, "place", 2)
+
+    exported = read_ordered_csv(spark, out, ["n"], 2)
+    assert "Join" not in physical_plan(exported)
+    assert bag(exported) == {(n, (n + 1) // 2, str(n)): 1 for n in range(1, 34)}
+    firsts = [csv_records(path)[1] for path in sorted(Path(out).glob("*/part-*"))]
+    assert firsts == [[str(n)] for n in range(1, 34, 2)]

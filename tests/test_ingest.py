@@ -9,6 +9,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from labelmill.errors import MissingColumnError, QualityGateError
@@ -17,9 +18,10 @@ from labelmill.plans import ingest
 from labelmill.plans.ingest.csv_to_parquet import audit_output
 from labelmill.plans.ingest.typed import reconcile_count
 from labelmill.plans.validation import SuiteStore, ValidationReport
+from labelmill.sources import copying, files
 from labelmill.sources.run_folders import RunFolders
 from tests.comparing import bag
-from tests.inputs import HEADER, data_files, frame, key, write_text
+from tests.inputs import HEADER, csv_records, data_files, frame, key, write_text
 
 REPORTING_JOBS = [
     ingest.clean_csv,
@@ -239,3 +241,54 @@ def test_flow_raises_on_a_failed_gate_after_storing_the_results(spark, keyless,
         ingest.GatedFlow(spark, keyless, None, settings).run()
     failed = ValidationReport(spark, settings.root).results().where("NOT success")
     assert bag(failed, "rule_type", "observed") == {("row_count", "0"): 1}
+
+
+@pytest.mark.parametrize("tasks_reach_the_files", [True, False])
+def test_latest_is_plain_csv_and_outlives_a_failed_publish(
+    spark, monkeypatch, labels, keyless, settings, tmp_path, tasks_reach_the_files
+):
+    def fail_to_publish(spark, source, target, move=files.move):
+        if target.endswith("out/latest") and files.STAGING_FOLDER in source:
+            raise OSError("simulated outage")
+        move(spark, source, target)
+
+    monkeypatch.setattr(copying, "_is_reachable", lambda uri: tasks_reach_the_files)
+    reused = str(tmp_path / "re used")
+    assert ingest.clean_csv(spark, labels, reused, settings)
+    monkeypatch.setattr(files, "move", fail_to_publish)
+    assert "outage" in ingest.clean_csv(spark, keyless, reused, settings).error
+    for path in (f"{settings.root}/latest", reused):
+        assert spark.read.csv(path, header=True).count() == 47
+
+
+def test_failed_gate_leaves_the_chosen_path_as_it_was(spark, labels, keyless, settings, tmp_path):
+    chosen = str(tmp_path / "chosen")
+    assert ingest.GatedFlow(spark, labels, chosen, settings).run().output_path == chosen
+    blocked = ingest.ingest_and_gate(spark, keyless, chosen, settings)
+    with pytest.raises(QualityGateError):
+        ingest.GatedFlow(spark, keyless, chosen, settings).run()
+    assert [spark.read.parquet(path).count() for path in (chosen, blocked.output_path)] == [47, 0]
+
+
+@pytest.mark.parametrize("job", [ingest.clean_csv, ingest.ingest_inferring_types])
+def test_previews_show_what_transforms_make_of_all_rows(spark, tmp_path, settings, job):
+    for name in "ab":
+        write_text(tmp_path / "in" / f"{name}.csv", f"{HEADER}\n" + "k,l,x\n" * 300 + "j,l,x\n")
+    transforms = [
+        lambda rows: rows.toDF("ImageID", "b", "c"),
+        lambda rows: rows.withColumn("c", F.count("*").over(Window.partitionBy("ImageID"))),
+        lambda rows: rows.distinct(),
+    ]
+    report = job(spark, str(tmp_path / "in"), None, replace(settings, transforms=transforms))
+    previewed = sorted((row["ImageID"], int(row["c"])) for row in report.sample_rows)
+    assert previewed == [("j", 2), ("k", 600)]
+
+
+def test_source_order_is_kept_over_a_chosen_number_of_files(spark, tmp_path, settings):
+    for name, lines in (("a", LINES[:5]), ("b", LINES[5:40]), ("c", LINES[40:])):
+        write_text(tmp_path / "in" / f"{name}.csv", "\r".join([HEADER, *lines]))
+    report = ingest.clean_csv(spark, str(tmp_path / "in"), None, settings, num_files=4)
+
+    published = [csv_records(path)[1:] for path in data_files(f"{settings.root}/latest")]
+    assert (len(published), report.statistics) == (4, COUNTS)
+    assert sum(published, []) == [line.split(",") for line in LINES if not line.startswith(",")]

@@ -2,35 +2,12 @@
 
 from __future__ import annotations
 
-import threading
-from itertools import count
-
 import pytest
 
 from labelmill.plans import cleaning, loading, runs
 from tests.comparing import assert_meets_specification
 
 
-@pytest.fixture
-def losing_shuffle_output(spark):
-    """Again and again, make Spark forget all shuffle output, as it does for a lost executor."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def keep_losing():
-        # The pauses grow, so that a job gets through even on a slow machine.
-        for pause in count(0.5, 0.25):
-            if finished.wait(pause):
-                return
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    saboteur = threading.Thread(target=keep_losing)
-    saboteur.start()
-    yield
-    finished.set()
-    saboteur.join()
-
-
 @pytest.mark.parametrize(
     "job", [cleaning.export_ordered_csv, loading.upsert_current_labels, runs.list_run_history]
 )

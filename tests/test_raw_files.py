@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 import random
+from collections import Counter
 from datetime import timezone
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +16,19 @@ from labelmill.plans import raw_files
 from labelmill.sources.stores import BatchTable
 from labelmill.sources.tables import load_table
 from tests.comparing import bag, physical_plan
-from tests.inputs import HEADER, MANY_BLOCKS, at, key, write_tables, write_text
+from tests.inputs import (
+    HEADER,
+    MANY_BLOCKS,
+    at,
+    awkward_files,
+    awkward_tables,
+    csv_records,
+    data_files,
+    key,
+    raw_records,
+    write_tables,
+    write_text,
+)
 
 
 @pytest.fixture
@@ -53,6 +69,8 @@ def test_replay_adds_to_the_combined_table_once(spark, tables, out):
     for _ in range(2):
         assert raw_files.replay_rejected_files(spark, tables, out).count() == 1
     assert refused() == {2}
+    raw_files.combine_files_by_name(spark, tables, out)
+    assert refused() == {2}
 
     stored = spark.read.parquet(f"{out}/combined_labels").orderBy("record_id").collect()
     assert [(row.image_id, row.extras) for row in stored] == [
@@ -109,6 +127,55 @@ def test_each_file_lands_once_even_after_a_stop(spark, monkeypatch, tmp_path, ou
     assert bag(load_table(spark, out, "csv_files"), "feed") == {("feed",): 1, ("a+b",): 1}
 
 
+def test_bad_files_are_reported_and_the_others_land(spark, tmp_path, out, any_division, caplog):
+    expected = []
+    (landing := tmp_path / "landing").mkdir()
+    for file_id, content in enumerate(awkward_files(8), 1):
+        (landing / f"{file_id:02}.csv").write_bytes(content)
+        if not content or "\N{REPLACEMENT CHARACTER}" in content.decode(errors="replace"):
+            expected.append((file_id, 0, None, "undecodable" if content else "empty"))
+            continue
+        for record_no, (text, is_open) in enumerate(raw_records(content.decode())):
+            expected.append((file_id, record_no, text, "unclosed_quote" if is_open else "landed"))
+
+    landed = raw_files.Landing(spark, out)
+    assert [landed.add(str(landing), files_per_batch=10) for _ in range(2)] == [file_id, 0]
+    assert bag(landed.records()) == Counter(expected)
+    bad = Counter((row[0], row[3]) for row in expected if row[3] != "landed")
+    assert bag(landed.files().where("status != 'landed'"), "file_id", "status") == bad
+    assert caplog.text.count("has the status") == len(bad)
+
+
+def test_each_target_publishes_its_last_successful_upload(spark, tmp_path, out):
+    uploads, latest = awkward_tables()["csv_uploads"], {}
+    for upload_id, target_id, _, content in sorted(uploads, key=lambda upload: upload[2::-2]):
+        text = content.decode("utf-8-sig", "replace")
+        header, *records = list(csv.reader(io.StringIO(text, newline=""))) or [[]]
+        if "ImageID" in header and "\N{REPLACEMENT CHARACTER}" not in text:
+            place = header.index("ImageID")
+            kept = [fields for fields in records if "".join(fields[place : place + 1]).strip()]
+            latest[target_id] = upload_id, [header, *kept], len(records)
+
+    for name, arrived in (("some", uploads[::2]), ("all", uploads)):
+        tables = write_tables(tmp_path / name, csv_uploads=arrived)
+        result = bag(raw_files.publish_cleaned_uploads(spark, tables, out, num_files=3))
+    reports = {row.upload_id: row for row in spark.read.parquet(f"{out}/run_reports").collect()}
+    assert len(reports) == len(uploads)
+    assert len(list(Path(out).glob("runs/*/*/run=csv_*"))) == sum(r.success for r in reports.values())
+    assert {report.unclosed_quote for report in reports.values()} == {True, False, None}
+
+    expected = Counter()
+    for target_id, (upload_id, records, read) in latest.items():
+        parts = [csv_records(path) for path in data_files(f"{out}/latest/target_id={target_id}")]
+        assert [part[0] for part in parts] == records[:1] * 3
+        assert [fields for part in parts for fields in part[1:]] == records[1:]
+        assert reports[upload_id].filtered_count == read - len(records[1:])
+        for record_no, fields in enumerate(records):
+            csv.writer(written := io.StringIO()).writerow(fields)
+            expected[target_id, record_no, upload_id, written.getvalue()[:-2]] += 1
+    assert result == expected
+
+
 # Ways to damage a record, as (header, record pattern, the repair that should be reported).
 DAMAGE = [
     (HEADER, "{k},{l},{c}", ""),
