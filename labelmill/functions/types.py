@@ -20,9 +20,6 @@ INTEGER_FORMAT = r"[+-]?[0-9]{1,18}"
 DECIMAL_FORMAT = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 BOOLEAN_FORMAT = r"(?i)true|false"
 
-# What a column is until one of its values says otherwise.
-NARROWEST_TYPE = "bigint"
-
 _BIGINT, _DOUBLE, _BOOLEAN = 1, 2, 4
 
 

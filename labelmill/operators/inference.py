@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from labelmill.functions.keys import missing_to_null, not_missing
 from labelmill.functions.literals import named
-from labelmill.functions.types import NARROWEST_TYPE, inferred_type
+from labelmill.functions.types import inferred_type
 from labelmill.operators.cleaning import RowCounts, require_column
 
 
@@ -31,7 +31,7 @@ class InferredTypes:
 
 
 def infer_types(rows: DataFrame, key: str) -> InferredTypes:
-    """Infer the types of all text columns from all rows, in one scan.
+    """Infer the types of all text columns from all rows, in one scan. Without rows all stay text.
 
     The key stays text, or one that happens to be all digits would lose its leading zeros. Cells are
     grouped by column, so the plan is as small for a thousand columns as for three.
@@ -46,7 +46,7 @@ def infer_types(rows: DataFrame, key: str) -> InferredTypes:
         .groupBy("index")
         .agg(inferred_type(value), F.count("*"), F.count_if(not_missing(value)))
     )
-    without_rows = [(index, NARROWEST_TYPE, 0, 0) for index in range(len(others) + 1)]
+    without_rows = [(index, "string", 0, 0) for index in range(len(others) + 1)]
     (_, _, read, kept), *found = sorted(columns.collect()) or without_rows
 
     types = {name: kind for name, (_, kind, _, _) in zip(others, found)}
