@@ -18,10 +18,10 @@ def is_json_object(text: Column) -> Column:
     The text is parsed as the first element of an array whose second element holds the text's own
     hash. The parser reaches that second element only if the first one is sound and stands alone.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    seals = F.from_json(sealed, "array<struct<_seal bigint>>", _STRICT)["_seal"]
-    return seals.eqNullSafe(F.array(F.lit(None), seal)) & text.rlike(r"\A[ \t\r\n]*+\{")
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    seals = F.from_json(sealed, "array<struct<_seal string>>", _STRICT)["_seal"]
+    return F.slice(seals, 2, 2).eqNullSafe(F.array(seal)) & text.rlike(r"\A[ \t\r\n]*+\{")
 
 
 def value_of_type(member: Column, type_name: str) -> Column:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelmill.functions import csv_text, json_text, keys, text, times
+from labelmill.sources.csv_blocks import RecordCutter
 from labelmill.functions.literals import named
 from labelmill.functions.types import inferred_type
 from tests.inputs import BYTE_ORDER_MARK, at, frame
@@ -54,6 +55,11 @@ def test_unknown_policy_is_refused(spark):
         keys.is_kept(F.lit("k"), "strict")
 
 
+def ends_inside_quotes(line):
+    (cutter := RecordCutter()).feed(f"{line}\n".encode())
+    return cutter.inside
+
+
 @pytest.mark.parametrize("delimiter", [",", ";", "\t", "|"])
 def test_fields_split_as_in_the_csv_module(spark, delimiter):
     texts = all_texts(f'"{delimiter}a ', 6)
@@ -66,7 +72,7 @@ def test_very_long_quoted_field_does_not_overflow_the_stack(spark):
     expected = ['a",\n' * 100_000, "b"] + [""] * 20_000
     assert evaluate(spark, csv_text.split_fields, [record]) == [expected]
     assert evaluate(spark, csv_text.is_well_quoted, [record]) == [True]
-    assert evaluate(spark, csv_text.ends_inside_quotes, [record, record[:-1]]) == [False, True]
+    assert list(map(ends_inside_quotes, [record, record[:-1]])) == [False, True]
 
 
 def test_fields_join_as_in_the_csv_module(spark):
@@ -80,10 +86,10 @@ def test_fields_join_as_in_the_csv_module(spark):
     assert joined == [written(fields) for fields in records]
 
 
-def test_a_text_ends_inside_quotes_if_the_next_line_would_continue_it(spark):
+def test_a_text_ends_inside_quotes_if_the_next_line_would_continue_it():
     texts = all_texts('",a', 7)
     continued = [len(list(csv.reader([t + "\n", "x\n"]))) == 1 for t in texts]
-    assert evaluate(spark, csv_text.ends_inside_quotes, texts) == continued
+    assert list(map(ends_inside_quotes, texts)) == continued
 
 
 def test_only_one_leading_byte_order_mark_is_removed(spark):
@@ -149,3 +155,8 @@ def test_calendar_functions_ignore_the_session_time_zone(spark, configure):
 
 def test_columns_with_dots_and_backticks_can_be_named(spark):
     assert spark.range(1).toDF("a.`b` c").select(named("a.`b` c")).first() == (0,)
+
+
+def test_no_member_name_makes_a_json_object_unreadable(spark):
+    texts = [f'{{"_seal":{value},"success":true}}' for value in ("1", '"x"', "[1]", "{}", "null")]
+    assert evaluate(spark, json_text.is_json_object, texts) == [True] * len(texts)
