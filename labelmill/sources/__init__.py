@@ -1,5 +1,6 @@
 """Readers, writers and stored tables.
 
 A write goes to a hidden folder and is renamed into place when it is complete. What it replaces is
-kept: the only files that are ever deleted are the application's own temporary tables.
+kept: the only files that are ever deleted are temporary tables and superseded table versions that
+the same run wrote.
 """

@@ -4,8 +4,10 @@ A folder appears under its number in one rename and never changes afterwards. A
 always finds a complete table, and a writer that is started again can see what it already did.
 Each table expects one writer at a time; a second one fails instead of overwriting the first.
 
-The version before the current one stays in place for readers that are still at work. Older ones
-are set aside, so that a table's listing stays short however long a stream runs.
+Superseded versions stay in place for readers that are still at work: one, or as many as the session
+setting ``spark.labelmill.supersededVersions`` says. An older one is deleted if the same table object
+wrote it, so a stream's storage stays bounded however long it runs. One from an earlier run is only
+set aside.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from labelmill.functions.literals import literal_rows
 from labelmill.sources import files
 from labelmill.sources.parquet import write_parquet
 
+RETENTION_SETTING = "spark.labelmill.supersededVersions"
+
 
 def numbered_path(folder: str, prefix: str, number: int) -> str:
     """The path of one numbered entry in a folder."""
@@ -35,6 +39,7 @@ class _NumberedFolders:
         self.spark = spark
         self.path = path
         self._no_rows = literal_rows(spark, [], schema).limit(0)
+        self._written: set[str] = set()
 
     def _numbers(self, prefix: str) -> list[int]:
         return stored_numbers(self.spark, self.path, prefix)
@@ -47,12 +52,19 @@ class _NumberedFolders:
 
     def _write(self, rows: DataFrame, prefix: str, number: int, replace: bool = False) -> DataFrame:
         path = numbered_path(self.path, prefix, number)
-        return write_parquet(rows.select(self._no_rows.columns), path, replace=replace)
+        stored = write_parquet(rows.select(self._no_rows.columns), path, replace=replace)
+        self._written.add(path)
+        return stored
 
-    def _set_aside_before(self, prefix: str, limit: int) -> None:
-        for number in self._numbers(prefix):
-            if number < limit:
-                files.set_aside(self.spark, numbered_path(self.path, prefix, number))
+    def _retire_superseded(self, *prefixes: str) -> None:
+        """Clear away the entries that are older than the oldest version to keep."""
+        superseded = max(0, int(self.spark.conf.get(RETENTION_SETTING, "1")))
+        oldest_kept = self._numbers("version")[-1 - superseded :][0]
+        for prefix in prefixes:
+            old = [number for number in self._numbers(prefix) if number < oldest_kept]
+            for path in (numbered_path(self.path, prefix, number) for number in old):
+                (files.remove_own if path in self._written else files.set_aside)(self.spark, path)
+                self._written.discard(path)
 
 
 class VersionedTable(_NumberedFolders):
@@ -73,7 +85,7 @@ class VersionedTable(_NumberedFolders):
         number = last + 1 if number is None else number
         if number > last:
             self._write(rows, "version", number)
-            self._set_aside_before("version", last)
+            self._retire_superseded("version")
         return self.read(number)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -149,18 +161,28 @@ class MergedTable(_NumberedFolders):
         rows = self._read("version", version)
         return self.combine(rows.unionByName(self._read("changes", pending))) if pending else rows
 
-    def merge(self, changes: DataFrame, number: int | None = None) -> None:
-        """Merge in a set of changes. A number that was merged before is ignored."""
+    def merge(
+        self,
+        changes: DataFrame,
+        number: int | None = None,
+        *,
+        fold: bool = True,
+        prune: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Merge in a set of changes. A number that was merged before is ignored.
+
+        Without ``fold``, a rewrite that is due is left to a later merge. A rewrite keeps only the
+        stored rows that ``prune`` returns.
+        """
         last = self.last_merged()
         number = last + 1 if number is None else number
         if number <= last:
             return
         version, pending = self._live_numbers()
         changes = changes.select(self._no_rows.columns)
-        if len(pending) + 1 < self.fold_every:
+        if not fold or len(pending) + 1 < self.fold_every:
             self._write(self.combine(changes), "changes", number)
         else:
             stored = self._read("version", version).unionByName(self._read("changes", pending))
-            self._write(self.combine(changes.unionByName(stored)), "version", number)
-            for prefix in ("version", "changes"):
-                self._set_aside_before(prefix, max(version, default=0))
+            self._write(self.combine(changes.unionByName(prune(stored))), "version", number)
+            self._retire_superseded("version", "changes")

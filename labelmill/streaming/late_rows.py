@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labelmill.operators.joins import lookup
-from labelmill.sources.stores import BatchTable, MergedTable, VersionedTable
+from labelmill.sources.stores import BatchTable, MergedTable
 from labelmill.streaming.job import StreamingJob, persisted
 
 
@@ -20,23 +20,31 @@ class LateRows(StreamingJob):
     There is no limit to how late either side may be, so a stream-stream join would keep every row
     in its state for ever, and all rows of a delivery in one task. A delivery has a single notice,
     though, so this job keeps only the notices and the rows that are still waiting for theirs.
+
+    Waiting rows are appended, and read again only by a batch that brings new notices. Those that
+    have found theirs are cleared out now and then, so a batch's work doesn't grow with the backlog.
     """
 
     name = "late_rows"
 
     @cached_property
     def _notices(self) -> MergedTable:
-        schema = "delivery_id bigint, feed string, received_at timestamp_ntz"
+        """Each delivery's notice, with the number of the batch that first brought it."""
+
+        def first_of_each(notices: DataFrame) -> DataFrame:
+            first = F.min(F.struct("noticed_in", "feed", "received_at")).alias("first")
+            return notices.groupBy("delivery_id").agg(first).select("delivery_id", "first.*")
+
+        schema = "delivery_id bigint, noticed_in bigint, feed string, received_at timestamp_ntz"
         path = f"{self.folder}/notices"
-        return MergedTable(
-            self.spark, path, schema, lambda notices: notices.distinct(), self.batches_per_fold
-        )
+        return MergedTable(self.spark, path, schema, first_of_each, self.batches_per_fold)
 
     @cached_property
-    def _waiting(self) -> VersionedTable:
-        """Version n holds all rows that had no notice when batch n ended."""
+    def _waiting(self) -> MergedTable:
+        """The rows that arrived before their notice, until they are cleared out."""
         schema = "row_id bigint, delivery_id bigint, exported_at timestamp_ntz"
-        return VersionedTable(self.spark, f"{self.folder}/waiting", schema)
+        path = f"{self.folder}/waiting"
+        return MergedTable(self.spark, path, schema, lambda rows: rows, self.batches_per_fold)
 
     @cached_property
     def _late(self) -> BatchTable:
@@ -62,12 +70,26 @@ class LateRows(StreamingJob):
 
     def _store(self, batch: DataFrame, number: int) -> None:
         is_notice = F.isnotnull("received_at")
-        self._notices.merge(batch.where(is_notice), number)
-
-        earlier = self._waiting.read(up_to=number - 1)
-        rows = batch.where(~is_notice).select(earlier.columns).unionByName(earlier)
-        delay = F.col("received_at") - F.col("exported_at")
-        with persisted(lookup(rows, self._notices.read(), "delivery_id", "left")) as matched:
-            self._waiting.publish(matched.where(F.isnull("received_at")), number)
+        noticed_in = F.lit(number).cast("bigint")
+        self._notices.merge(batch.where(is_notice).withColumn("noticed_in", noticed_in), number)
+
+        arrived = batch.where(~is_notice).select("row_id", "delivery_id", "exported_at")
+        with (
+            persisted(self._notices.read()) as notices,
+            persisted(lookup(arrived, notices, "delivery_id", "left")) as matched,
+        ):
+            new_notices = notices.where(F.col("noticed_in") == number)
+            has_new_notices = not new_notices.isEmpty()
+            # Rows that this batch matches must stay, in case it has to be repeated.
+            settled = notices.where(F.col("noticed_in") < number).select("delivery_id")
+            self._waiting.merge(
+                matched.where(F.isnull("received_at")),
+                number,
+                fold=has_new_notices,
+                prune=lambda rows: lookup(rows, settled, "delivery_id", "left_anti"),
+            )
+            if has_new_notices:
+                matched = matched.unionByName(lookup(self._waiting.read(), new_notices, "delivery_id"))
+            delay = F.col("received_at") - F.col("exported_at")
             late = matched.where(delay > F.lit(self._allowed))
             self._late.append(late.withColumn("delay_seconds", delay.cast("bigint")), number)

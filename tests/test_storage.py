@@ -14,7 +14,7 @@ from labelmill.sources import files
 from labelmill.sources.parquet import read_parquet, replace_partitions, write_parquet
 from labelmill.sources.run_folders import RunFolders
 from labelmill.sources.scratch import scratch_folder
-from labelmill.sources.stores import BatchTable, MergedTable, VersionedTable
+from labelmill.sources.stores import RETENTION_SETTING, BatchTable, MergedTable, VersionedTable
 from tests.comparing import bag
 from tests.inputs import data_files, frame
 
@@ -90,6 +90,16 @@ def test_only_the_last_two_versions_stay_in_place(spark, out):
     assert (table.versions(), table.read().count(), table.read(up_to=1).count()) == ([1, 2], 3, 2)
 
 
+def test_table_deletes_only_the_old_versions_that_it_wrote_itself(spark, configure, out):
+    configure({RETENTION_SETTING: 2})
+    VersionedTable(spark, out, "id bigint").publish(spark.range(1))
+    table = VersionedTable(spark, out, "id bigint")
+    for _ in range(5):
+        table.publish(spark.range(1))
+    assert table.versions() == [3, 4, 5]
+    assert [path.name for path in Path(out).glob(f"{files.REPLACED_FOLDER}/*/*")] == ["version=0"]
+
+
 def test_batch_is_stored_once_and_visible_to_plain_readers(spark, out):
     table = BatchTable(spark, out, "id bigint")
     table.append(spark.range(2), 0)

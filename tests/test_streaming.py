@@ -7,6 +7,7 @@ import random
 from collections import Counter
 from datetime import timedelta
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -76,17 +77,36 @@ def replay(spark, tmp_path, out, run, monkeypatch):
 
 def test_clean_labels(spark, tmp_path, out, run):
     header = "row_id,image_id,label_name,confidence"
-    contents = [f'{header}\n1, k ,"a\r\n""b""",\n2, ,l,1\n', f"{header}\r\n3,NA,l,1\r\n"]
+    contents = [f'{header}\n1, k ,"a\r\n""b""",\n2, ,l,1\n', f'{header}\r\n3,NA,"l\r\n"x,1\r\n']
     for number, content in enumerate(contents):
         write_text(tmp_path / "landing" / f"{number}.csv", content)
         stream = streaming.stream_csv(spark, tmp_path / "landing")
         run(lambda: streaming.CleanLabels(spark, out).start(stream))
 
     job = streaming.CleanLabels(spark, out)
-    assert bag(job.read()) == {(1, " k ", 'a\r\n"b"', None): 1, (3, "NA", "l", "1"): 1}
+    assert bag(job.read()) == {(1, " k ", 'a\r\n"b"', None): 1, (3, "NA", "l\r\nx", "1"): 1}
     assert bag(job.batch_reports()) == {(0, 2, 1, 1): 1, (1, 1, 1, 0): 1}
 
 
+def test_bad_files_do_not_hold_up_the_stream(spark, tmp_path, out, any_division):
+    header = b"row_id,image_id,label_name,confidence\n"
+    contents = {
+        "sound": header + b"".join(b'%d,k,"a\r\nb",1\r' % row_id for row_id in range(30)),
+        "other_header": header.upper() + b"50,k,l,1\n",
+        "undecodable": header + b"51,caf\xe9,l,1\n",
+        "unclosed_quote": header + b'52,"k,l,1\n53,k,l,1\n',
+    }
+    (landing := tmp_path / "landing").mkdir()
+    for name, content in contents.items():
+        (landing / name).write_bytes(content)
+    job = streaming.CleanLabels(spark, out)
+    job.start(streaming.stream_csv(spark, landing)).awaitTermination()
+
+    assert bag(job.read()) == {(row_id, "k", "a\r\nb", "1"): 1 for row_id in range(30)}
+    refused = {(0, f"file:{landing / name}", name): 1 for name in contents if name != "sound"}
+    assert bag(job.refused_files()) == refused
+
+
 def test_route_records(spark, out, replay):
     headers = [(1, "feed", at(3), HEADER), (2, "feed", at(3), "a,ImageID"), (3, "feed", at(3))]
     records = [(1, 1, '" k",l'), (2, 2, "l,k"), (3, 2, "short"), (4, 1, ""), (5, 3, "k")]
@@ -148,6 +168,13 @@ def test_late_rows(replay):
     assert replay(streaming.LateRows, tables) == Counter(expected)
 
 
+def test_batches_without_notices_leave_the_backlog_alone(replay, out):
+    rows = [(row_id, 7, None, None, None, at(3)) for row_id in range(30)]
+    assert replay(streaming.LateRows, {"label_rows": rows, "deliveries": []}) == {}
+    stored = Path(out, "late_rows", "waiting").rglob("*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in stored) == len(rows)
+
+
 def test_job_with_an_interval_keeps_running_and_leaves_the_session_alone(spark, tmp_path, out):
     (landing := tmp_path / "landing").mkdir()
     settings = dict(spark.conf.getAll)
