@@ -64,6 +64,7 @@ def gate_deliveries(
         validate_deliveries(label_rows, load_table(spark, data_dir, "deliveries"), suite),
         f"{folder}/delivery_verdicts",
     )
-    passing = keep_most(label_rows, verdicts.where("passed").select("delivery_id"), "delivery_id")
-    write_parquet(passing.where(not_empty(F.col("image_id"))), f"{folder}/gated_labels")
+    kept = label_rows.where(not_empty(F.col("image_id")))
+    passing = keep_most(kept, verdicts.where("passed").select("delivery_id"), "delivery_id")
+    write_parquet(passing, f"{folder}/gated_labels")
     return verdicts.drop("failed_rules")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelmill.operators.deliveries import labelled_rows, received_before
-from labelmill.operators.joins import lookup
-from labelmill.sources.scratch import output_folder
+from labelmill.operators.joins import fits_broadcast, lookup
+from labelmill.sources.scratch import materialize, output_folder
 from labelmill.sources.stores import MergedTable
 from labelmill.sources.tables import load_table
 
@@ -58,10 +58,19 @@ def upsert_current_labels(
     history_until: date = date(2025, 3, 17),
 ) -> DataFrame:
     """Load ``current_labels`` from the deliveries before a day, then merge in all other rows."""
-    label_rows = load_table(spark, data_dir, "label_rows")
     deliveries = load_table(spark, data_dir, "deliveries")
     history = deliveries.where(received_before(history_until)).select("delivery_id")
+    tagged = tag_history(load_table(spark, data_dir, "label_rows"), history)
+    if not fits_broadcast(history):
+        # Both loads read these rows, which shouldn't be shuffled for each of them.
+        tagged = materialize(tagged)
     table = CurrentLabels(spark, f"{output_folder(spark, output_dir)}/current_labels")
-    table.merge(lookup(label_rows, history, "delivery_id", "left_semi"))
-    table.merge(lookup(label_rows, history, "delivery_id", "left_anti"))
+    table.merge(tagged.where(F.isnotnull("in_history")))
+    table.merge(tagged.where(F.isnull("in_history")))
     return table.read()
+
+
+def tag_history(label_rows: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows to load, with ``in_history`` true for those of these deliveries and null for others."""
+    marked = history.withColumn("in_history", F.lit(True))
+    return lookup(labelled_rows(label_rows), marked, "delivery_id", "left")

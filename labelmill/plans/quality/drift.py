@@ -52,8 +52,9 @@ def label_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``drift`` is the total variation distance: 0 for the same mix and 1 for no label in common.
     """
-    rows = with_delivery(
-        labelled_rows(load_table(spark, data_dir, "label_rows")),
+    labelled = labelled_rows(load_table(spark, data_dir, "label_rows"))
+    counts = with_delivery(
+        materialize(labelled.groupBy("delivery_id", "label_name").count()),
         load_table(spark, data_dir, "deliveries"),
         "feed",
         week_of(F.col("received_at")).alias("week_start"),
@@ -61,8 +62,8 @@ def label_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ahead, now, before = F.col("weeks_ahead"), F.col("now"), F.col("before")
     # Each count goes to its own week and to the next one, where it is the count of the week before.
     labels = materialize(
-        rows.groupBy("feed", "week_start", "label_name")
-        .count()
+        counts.groupBy("feed", "week_start", "label_name")
+        .agg(F.sum("count").alias("count"))
         .withColumn("weeks_ahead", F.explode(F.array(F.lit(0), F.lit(1))))
         .withColumn("week_start", F.date_add("week_start", 7 * ahead))
         .groupBy(F.struct("feed", "week_start").alias("week"), "label_name")

@@ -9,7 +9,7 @@ from labelmill.columns import CSV_KEY
 from labelmill.functions.csv_text import split_fields
 from labelmill.functions.keys import not_blank, not_missing
 from labelmill.functions.types import inferred_type
-from labelmill.operators.records import accepted, bind_records, kept_records, parse_headers
+from labelmill.operators.records import accepted, kept_records, parse_headers
 from labelmill.sources.tables import load_table
 
 
@@ -29,10 +29,19 @@ def file_run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     Empty lines and records too short to have a key count as read and dropped.
     """
     headers = parse_headers(load_table(spark, data_dir, "csv_files"))
+    # A record splits without its header, so its fields are counted before anything is joined.
+    fields = F.posexplode_outer(split_fields(F.col("raw_text"))).alias("index", "value")
+    per_position = (
+        load_table(spark, data_dir, "csv_records")
+        .select("file_id", fields)
+        .groupBy("file_id", (F.zeroifnull("index") + 1).alias("position"))
+        .agg(F.count("*").alias("records"), F.count_if(not_blank(F.col("value"))).alias("filled"))
+    )
+    kept = F.max(F.when(F.col("position") == F.col("key_position"), F.col("filled")))
     counts = (
-        bind_records(load_table(spark, data_dir, "csv_records"), accepted(headers))
+        per_position.join(accepted(headers), "file_id")
         .groupBy("file_id")
-        .agg(F.count("*").alias("read"), F.count_if(not_blank(F.col("key"))).alias("kept"))
+        .agg(F.max("records").alias("read"), kept.alias("kept"))
     )
     return file_outcomes(headers, counts).drop("names")
 
@@ -78,26 +87,32 @@ def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every file, to show where typed ingests would disagree."""
     headers = parse_headers(load_table(spark, data_dir, "csv_files"))
     records = load_table(spark, data_dir, "csv_records").where(F.col("raw_text") != "")
-    columns = F.posexplode("names").alias("index", "column_name")
-    value, is_key = F.get("fields", F.col("index")), F.col("column_name") == CSV_KEY
+    fields, value = F.posexplode(split_fields(F.col("raw_text"))), F.col("value")
     evidence = (
-        bind_records(records, headers)
-        .select("file_id", "fields", columns)
+        records.select("file_id", fields.alias("index", "value"))
         .groupBy("file_id", "index")
         .agg(
-            inferred_type(F.when(~is_key, value)).alias("found"),
-            F.count_if(~not_missing(value)).alias("missing"),
+            inferred_type(value).alias("found"),
+            F.count_if(not_missing(value)).alias("present"),
+            F.count("*").alias("cells"),
         )
     )
-    is_typed = ~is_key & F.isnotnull("found")
+    # Every record has a first field. One that is too short for a column has a gap there.
+    record_count = F.zeroifnull(F.max("cells").over(Window.partitionBy("file_id")))
+    missing, found = record_count - F.zeroifnull("present"), F.col("found")
+    kind = (
+        F.when((F.col("column_name") == CSV_KEY) | (record_count == 0), "string")
+        .when(found.isNull() | (found == "bigint") & (missing > 0), "double")
+        .otherwise(found)
+    )
     return (
-        headers.select("file_id", columns)
+        headers.select("file_id", F.posexplode("names").alias("index", "column_name"))
         .join(evidence, ["file_id", "index"], "left")
         .select(
             "file_id",
             (F.col("index") + 1).alias("column_no"),
             "column_name",
-            F.when(is_typed, F.col("found")).otherwise("string").alias("inferred_type"),
-            F.zeroifnull("missing").alias("missing_count"),
+            kind.alias("inferred_type"),
+            missing.alias("missing_count"),
         )
     )

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelmill.errors import RowCountMismatchError
+from labelmill.functions.literals import literal_rows
+from labelmill.functions.partitions import partition_of
 from labelmill.functions.times import day_of
 from labelmill.operators import runs
 from labelmill.operators.joins import lookup
-from labelmill.operators.ordering import with_number_in_group, with_position
+from labelmill.operators.ordering import with_total_before
 from labelmill.sources import files
 from labelmill.sources.parquet import write_parquet
-from labelmill.sources.scratch import output_folder
+from labelmill.sources.scratch import materialize, output_folder
 from labelmill.sources.tables import load_table, table_path
 
 # Beyond this many files, each task writes several.
@@ -41,14 +43,12 @@ def compact_run_outputs(
         "run_id", day_of(F.col("started_at")).cast("string").alias("run_day")
     )
     stored_rows = load_table(spark, data_dir, "stored_rows")
-    rows = lookup(stored_rows, days, "run_id", "left").fillna("unlogged", ["run_day"])
-    run_sizes = runs.stored_counts(stored_rows).join(days, "run_id", "left").fillna("unlogged")
-    day_sizes = dict(run_sizes.groupBy("run_day").sum("stored_count").collect())
+    packed = pack_into_files(stored_rows, days, rows_per_file)
 
-    reader = spark.read.schema(rows.schema)
+    reader = spark.read.schema(packed.schema)
     with files.staged(spark, path, replace=True) as staging:
-        writer = _pack_into_files(rows, day_sizes, rows_per_file).write
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(staging, partitionBy="run_day")
+        writer = packed.write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(staging, partitionBy="run_day")
         written, expected = reader.parquet(staging).count(), stored_rows.count()
         if written != expected:
             raise RowCountMismatchError(f"Compaction wrote {written} of {expected} rows")
@@ -65,27 +65,38 @@ def compact_run_outputs(
     )
 
 
-def _pack_into_files(rows: DataFrame, day_sizes: dict[str, int], rows_per_file: int) -> DataFrame:
-    """Give each task whole files to write, so that only a day's last file is short.
+def pack_into_files(stored_rows: DataFrame, days: DataFrame, rows_per_file: int) -> DataFrame:
+    """Add ``run_day``, and deal whole files to tasks in turn, so only a day's last file is short.
 
-    Only days that need several files pay for numbering their rows.
+    A piece is the rows of one run in one split of the input, so none is large. Running totals over
+    the pieces' sizes place every row in its day's files, and one shuffle takes it there.
     """
-    file_counts = {day: math.ceil(size / rows_per_file) for day, size in day_sizes.items()}
-    large_days = [day for day, count in file_counts.items() if count > 1]
-    is_large = F.col("run_day").isin(large_days)
-
-    packed = rows.where(~is_large).withColumn("file_no", F.lit(0))
-    if large_days:
-        # The source partition breaks ties, so that one very large run can be cut too.
-        large = rows.where(is_large).withColumn("source", F.spark_partition_id())
-        ordered = with_position(large, ["run_day", "run_id", "source"])
-        numbered = with_number_in_group(ordered, "run_day", "row_no")
-        file_no = F.expr(f"(row_no - 1) div {rows_per_file}").alias("file_no")
-        packed = packed.unionByName(numbered.select(*rows.columns, file_no))
-    tasks = min(max(1, sum(file_counts.values())), _MAX_WRITE_TASKS)
+    numbered = (
+        stored_rows.sortWithinPartitions("run_id")
+        .withColumn("_number", F.monotonically_increasing_id())
+        .withColumn("_split", partition_of(F.col("_number")))
+    )
+    sizes = numbered.groupBy("run_id", "_split").agg(
+        F.count("*").alias("size"), F.min("_number").alias("first_number")
+    )
+    dated = materialize(sizes.join(days, "run_id", "left").fillna("unlogged", ["run_day"]))
+    pieces = with_total_before(dated, ["run_day", "run_id", "_split"], "size", "rows_before")
+
+    # Each day starts a new file, which leaves a gap after the rows of the day before.
+    gaps, rows_before, file_count = [], 0, 0
+    for day, size in sorted(dated.groupBy("run_day").sum("size").collect()):
+        gaps.append({"run_day": day, "gap": file_count * rows_per_file - rows_before})
+        rows_before, file_count = rows_before + size, file_count + math.ceil(size / rows_per_file)
+    day_gaps = literal_rows(stored_rows.sparkSession, gaps, "run_day string, gap bigint")
+    shift = (F.col("rows_before") + F.col("gap") - F.col("first_number")).alias("_shift")
+    shifts = materialize(pieces.join(day_gaps, "run_day").select("run_id", "_split", "run_day", shift))
+
+    tasks = min(max(1, file_count), _MAX_WRITE_TASKS)
     return (
-        packed.repartition(tasks, "run_day", "file_no")
-        .drop("file_no")
+        numbered.join(shifts, ["run_id", "_split"])
+        .withColumn("_task", F.expr(f"int((_number + _shift) div {rows_per_file} % {tasks})"))
+        .repartitionById(tasks, "_task")
+        .select(*stored_rows.columns, "run_day")
         .sortWithinPartitions("run_day", "run_id")
     )
 

@@ -5,10 +5,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from labelmill.plans import cleaning, ingest, quality
-from tests.comparing import physical_plan
-from tests.inputs import HEADER, key, write_text
+from labelmill.plans import cleaning, ingest, quality, raw_files
+from labelmill.plans.loading.upsert import tag_history
+from labelmill.plans.runs.housekeeping import pack_into_files
+from labelmill.sources.tables import load_table
+from tests.comparing import bag, physical_plan
+from tests.inputs import HEADER, frame, key, write_text
 
 
 def bytes_read(spark):
@@ -20,8 +24,9 @@ def bytes_read(spark):
     ("job", "scans"),
     [(ingest.clean_csv, 1), (ingest.ingest_to_parquet, 1), (ingest.ingest_inferring_types, 2)],
 )
-def test_ingests_count_and_preview_without_further_scans(spark, tmp_path, out, job, scans):
-    content = f"{HEADER}\n" + f"{key(1)},/m/{'a' * 200},1\n" * 50_000
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_ingests_count_and_preview_without_further_scans(spark, tmp_path, out, job, scans, end):
+    content = HEADER + end + f"{key(1)},/m/{'a' * 200},1{end}" * 50_000
     path = write_text(tmp_path / "labels.csv", content)
     before = bytes_read(spark)
     assert job(spark, path, None, ingest.IngestSettings(root=out))
@@ -41,3 +46,33 @@ def test_rows_are_pruned_and_counted_before_the_shuffle(spark, small_tables, as_
     assert steps[scan].endswith("ReadSchema: struct<delivery_id:bigint,image_id:string>")
     before_first_shuffle = "".join(steps[:scan]).rpartition("Exchange")[2]
     assert "partial_count" in before_first_shuffle
+
+
+def test_preview_reads_only_the_start_of_a_multi_line_input(spark, tmp_path):
+    content = f"{HEADER}\r\n" + f'{key(1)},"two\r\n{"lines" * 40}",1\r\n' * 50_000
+    path = write_text(tmp_path / "labels.csv", content)
+    before = bytes_read(spark)
+    assert len(ingest.preview_csv(spark, path)) == 5
+    assert bytes_read(spark) - before < 0.05 * len(content)
+
+
+@pytest.mark.parametrize("job", [raw_files.file_run_statistics, raw_files.infer_file_column_types])
+def test_raw_records_are_counted_before_any_shuffle(spark, small_tables, as_if_large, job):
+    above_scan = re.split("FileScan.*raw_text", physical_plan(job(spark, small_tables)))[0]
+    shuffled, _, before_first_shuffle = above_scan.rpartition("Exchange")
+    assert "partial_count" in before_first_shuffle and "raw_text" not in shuffled
+
+
+def test_loads_are_filtered_at_the_scan_and_told_apart_by_one_join(spark, small_tables, as_if_large):
+    history = load_table(spark, small_tables, "deliveries").select("delivery_id")
+    plan = physical_plan(tag_history(load_table(spark, small_tables, "label_rows"), history))
+    assert plan.count("SortMergeJoin") == 1
+    scans = re.findall("FileScan.*image_id.*", plan)
+    assert scans and all("PushedFilters: [IsNotNull" in scan for scan in scans)
+
+
+def test_compaction_shuffles_once_onto_evenly_loaded_tasks(spark):
+    days = frame(spark, [(0, "first"), (1, "second")], "run_id bigint, run_day string")
+    packed = pack_into_files(spark.range(600).selectExpr("id % 3 AS run_id"), days, 50)
+    assert len(re.findall(r"\bExchange ", physical_plan(packed))) == 1
+    assert bag(packed.select(F.spark_partition_id())) == {(task,): 50 for task in range(12)}
