@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -43,14 +44,14 @@ class ToxicitySettings:
     """How a model is fitted.
 
     It learns from at most ``max_documents`` labelled documents and has at most ``max_terms`` terms.
-    A term must be ``min_lift`` times as common among toxic documents as among clean ones, and more
+    A term must be ``min_lift`` times as common in toxic text as in clean text, and more
     so than chance explains. The Dirichlet prior adds ``prior_count`` occurrences to each term,
     shared between the classes like all words.
     """
 
     max_documents: int = 200_000
     max_terms: int = 50_000
-    min_lift: float = 8.0
+    min_lift: float = 5.0
     prior_count: float = 1.0
 
 
@@ -79,13 +80,13 @@ def fit_toxicity(
     near copies. Without examples of both kinds the model has no terms, and every text gets one score.
     """
     examples = _without_copies(labelled_sample(docs, labels, "toxic", settings.max_documents))
-    terms = _select_terms(examples, settings)
-    model = ToxicityModel(terms, _estimate_log_odds(examples, terms, settings.prior_count))
-
-    verdicts = F.broadcast(examples.select("doc_id", "label"))
-    scanned = materialize(_scan(examples.drop("label"), model).join(verdicts, "doc_id"))
-    model = replace(model, chance_rate=_estimate_chance_rate(scanned.where(~F.col("label"))))
-    points = _with_evidence(scanned, model).groupBy(F.round(F.log1p("evidence"), 2), "label").count()
+    model = _weigh_terms(examples, _select_terms(examples, settings), settings.prior_count)
+    points = (
+        _with_evidence(_scan(examples.drop("label"), model), model)
+        .join(F.broadcast(examples.select("doc_id", "label")), "doc_id")
+        .groupBy(F.round(F.log1p("evidence"), 2), "label")
+        .count()
+    )
     intercept, slope = _fit_logistic(np.array(sorted(points.collect()), float).reshape(-1, 3))
     return replace(model, intercept=intercept, slope=slope)
 
@@ -116,7 +117,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
 def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> list[str]:
     counts = materialize(
-        map_batches(examples, _count_documents, "term string, toxic bigint, clean bigint")
+        map_batches(examples, _count_distinct_words, "term string, toxic bigint, clean bigint")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
@@ -141,25 +142,21 @@ def _select_terms(examples: DataFrame, settings: ToxicitySettings) -> list[str]:
     return sorted(row.term for row in strongest)
 
 
-def _estimate_log_odds(examples: DataFrame, terms: list[str], prior_count: float) -> np.ndarray:
+def _weigh_terms(examples: DataFrame, terms: list[str], prior_count: float) -> ToxicityModel:
     """Each word counts for its longest term only, so a stem gets no credit for longer terms."""
     if not terms:
-        return np.zeros(1)
+        return ToxicityModel(terms, np.zeros(1))
     schema = "term_no int, toxic bigint, clean bigint"
     partial_counts = map_batches(examples, partial(_count_words, pa.array(terms)), schema)
     counts = np.zeros((len(terms) + 1, 2))
     for term_no, *of_term in partial_counts.groupBy("term_no").sum("toxic", "clean").collect():
         counts[term_no] = of_term
-    counts += prior_count * counts.sum(axis=0) / counts.sum()
-    toxic, clean = np.log(counts / counts.sum(axis=0)).T
-    return toxic - clean
-
-
-def _estimate_chance_rate(clean: DataFrame) -> float:
-    """Clean text of ``n`` words has ``K n / e`` passages that score 1 or more."""
-    passages = F.size(F.filter("passages", lambda passage: passage["log_odds"] >= 1))
-    found, words = clean.agg(F.sum(passages), F.sum("n_words")).first()
-    return math.e * ((found or 0) + 1) / ((words or 0) + 1)
+    is_used = np.append(counts[:-1].any(axis=1), True)
+    counts = counts[is_used] + prior_count * counts.sum(axis=0) / counts.sum()
+    toxic, clean = (counts / counts.sum(axis=0)).T
+    # A segment starts at a word that scores, so K is at most their share of toxic text.
+    chance_rate = float(toxic[toxic >= clean].sum())
+    return ToxicityModel(list(compress(terms, is_used)), np.log(toxic / clean), chance_rate)
 
 
 def _fit_logistic(points: np.ndarray) -> tuple[float, float]:
@@ -230,21 +227,21 @@ def _smallest_shingles(batch: pa.RecordBatch) -> Columns:
     return {"doc_id": batch["doc_id"], "label": batch["label"], "family": families}
 
 
-def _count_documents(batch: pa.RecordBatch) -> Columns:
-    """How many of the batch's toxic and clean documents hold each term."""
+def _count_distinct_words(batch: pa.RecordBatch) -> Columns:
+    """For each term, its words in toxic and in clean documents, each counted once per document."""
     words, is_toxic = _plain_words(batch["text"]), batch["label"].to_numpy(zero_copy_only=False)
-    documents, terms, counts = owners(words.offsets), [], []
-    for of_word in _terms_of(words.vocabulary):
-        encoded = of_word.dictionary_encode("encode")
-        numbers = encoded.indices.to_numpy().astype(np.int64)[words.codes]
-        pairs = np.sort(numbers * len(batch) + documents)
-        number, document = np.divmod(pairs[run_offsets(pairs)[:-1]], len(batch))
-        terms.append(encoded.dictionary)
-        counts.append(_count_by_label(number, is_toxic[document], len(encoded.dictionary)))
-    all_terms = pa.concat_arrays(terms)
-    is_term = pc.binary_length(all_terms).fill_null(0).to_numpy() > 0
-    clean, toxic = np.vstack(counts)[is_term].T
-    return {"term": all_terms.filter(is_term), "toxic": toxic, "clean": clean}
+    pairs = np.sort(words.codes.astype(np.int64) * len(batch) + owners(words.offsets))
+    code, document = np.divmod(pairs[run_offsets(pairs)[:-1]], len(batch))
+    clean, toxic = _count_by_label(code, is_toxic[document], len(words.vocabulary)).T
+    per_word = pa.concat_tables(
+        pa.table({"term": terms, "toxic": toxic, "clean": clean}).filter(toxic + clean > 0)
+        for terms in _terms_of(words.vocabulary)
+    )
+    sums = [("toxic", "sum"), ("clean", "sum")]
+    per_term = per_word.drop_null().group_by("term", use_threads=False).aggregate(sums)
+    return {
+        name.removesuffix("_sum"): per_term[name].combine_chunks() for name in per_term.column_names
+    }
 
 
 def _count_words(terms: pa.Array, batch: pa.RecordBatch) -> Columns:
