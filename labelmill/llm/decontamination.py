@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from labelmill.functions.literals import literal_array
 from labelmill.functions.partitions import shuffle_partitions
 from labelmill.llm.documents import distinct_documents, or_empty
+from labelmill.operators.evaluation import computed_once
 from labelmill.operators.joins import lookup
 from labelmill.sources.scratch import materialize
 
@@ -170,14 +171,9 @@ def _block_flips(most: int) -> list[dict]:
     ]
 
 
-def _once(value: Column) -> Column:
-    """The value behind a generator, where the optimizer can't copy its expression into each use."""
-    return F.explode(F.array(value))
-
-
 def _with_words(texts: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
-    return texts.withColumn("words", _once(words)).drop("text")
+    return computed_once(texts, "words", words).drop("text")
 
 
 def _shingle_starts(width: int) -> Column:
@@ -204,11 +200,9 @@ def _fingerprinted(rows: DataFrame) -> DataFrame:
     numbered = F.transform(
         shingles, lambda shingle, at: F.xxhash64(shingle, at - F.array_position(shingles, shingle))
     )
-    return (
-        rows.withColumn("shingles", _once(F.sort_array(shingles)))
-        .withColumn("occurrences", _once(numbered))
-        .withColumn("fingerprint", simhash(F.col("occurrences")))
-    )
+    in_order = computed_once(rows, "shingles", F.sort_array(shingles))
+    told_apart = computed_once(in_order, "occurrences", numbered)
+    return told_apart.withColumn("fingerprint", simhash(F.col("occurrences")))
 
 
 def _possible_windows(

@@ -7,13 +7,11 @@ The manifest holds what the successful tasks reported, and the folder appears on
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -25,6 +23,7 @@ from labelmill.llm.tasks import Batches, Columns, map_partitions
 from labelmill.operators.ordering import range_number, range_starts
 from labelmill.sources import files
 from labelmill.sources.parquet import read_parquet
+from labelmill.sources.task_access import arrow_uri
 
 MANIFEST = "manifest"
 
@@ -35,11 +34,6 @@ class TaskFolder:
 
     uri: str
 
-    @classmethod
-    def at(cls, spark: SparkSession, path: str) -> TaskFolder:
-        """The folder that Spark knows under ``path``."""
-        return cls(quote(re.sub(r"\As3[an]:", "s3:", files.qualified(spark, path)), safe=":/@"))
-
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Yield a stream to write to, which gets its name if the block ends without error."""
@@ -83,7 +77,7 @@ def write_shards(
     """
     spark = ranges.sparkSession
     with files.staged(spark, path) as staging:
-        work = partial(write, TaskFolder.at(spark, staging))
+        work = partial(write, TaskFolder(arrow_uri(spark, staging)))
         manifest = complete(map_partitions(ranges, work, manifest_schema))
         manifest.write.parquet(f"{staging}/{MANIFEST}")
 
@@ -101,7 +95,7 @@ def read_shards(
 ) -> DataFrame:
     """Deal rows of a manifest evenly to tasks, and call ``read`` with each row and its open file."""
     spark = entries.sparkSession
-    folder = TaskFolder.at(spark, path)
+    folder = TaskFolder(arrow_uri(spark, path))
 
     def read_all(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
