@@ -30,6 +30,7 @@ def lookup(
     *,
     rows_per_slice: int = ROWS_PER_SLICE,
     key_counts: DataFrame | None = None,
+    broadcast: bool = True,
 ) -> DataFrame:
     """``rows.join(records, key, how)`` without sending all rows of one key to one task.
 
@@ -40,10 +41,11 @@ def lookup(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A caller that already has
     the ``count`` of rows per key can pass it as ``key_counts``, which saves a pass over ``rows``.
+    Without ``broadcast``, the plan is the same at every size.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be a {how} join")
-    if fits_broadcast(records):
+    if broadcast and fits_broadcast(records):
         return rows.join(F.broadcast(records), key, how)
 
     if key_counts is None:
@@ -58,6 +60,8 @@ def lookup(
     copied_records = records.join(hot_keys, is_hot, "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
     )
+    if not broadcast:
+        copied_records = copied_records.hint("merge")
     return (
         sliced_rows.drop("_hot_key", "_slices")
         .join(copied_records.drop("_hot_key", "_slices"), [key, "_slice"], how)
