@@ -1,4 +1,4 @@
-"""What the operators make of missing and repeated values in their input."""
+"""What the operators make of missing and repeated values, and how they get at texts by id."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.functions.literals import named
+from labelmill.sources.scratch import materialize
+
+# A few numbers for each of this many documents take some 100 to 300 MB when broadcast.
+MAX_BROADCAST_DOCUMENTS = 3_000_000
 
 
 def or_empty(name: str) -> Column:
@@ -34,3 +38,15 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", text: str = "text") -> Data
 def distinct_documents(docs: DataFrame, *others: Column) -> DataFrame:
     """``id_and_text`` with one row for each id, for operators that compare documents."""
     return one_per_id(id_and_text(docs, *others))
+
+
+def join_by_id(docs: DataFrame, facts: DataFrame, how: str, key: str = "doc_id") -> DataFrame:
+    """Join documents with a few columns of fixed width about some of them.
+
+    The facts are stored and counted. Up to ``MAX_BROADCAST_DOCUMENTS`` are broadcast, which is far
+    cheaper than moving the texts. With more, or with broadcasts turned off, both sides are shuffled.
+    """
+    facts = materialize(facts)
+    allowed = docs.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    is_small = allowed and facts.count() <= MAX_BROADCAST_DOCUMENTS
+    return docs.join(facts.hint("broadcast" if is_small else "merge"), key, how)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from labelmill.functions.partitions import shuffle_partitions
 from labelmill.llm.arrays import as_lists
 from labelmill.llm.components import smallest_connected
-from labelmill.llm.documents import distinct_documents
+from labelmill.llm.documents import distinct_documents, join_by_id
 from labelmill.llm.shingle_bags import ShingleBags, first_of_class
 from labelmill.llm.tasks import Batches, Columns, map_batches, map_partitions
 from labelmill.operators.joins import lookup
@@ -74,12 +74,11 @@ def near_duplicate_classes(
     bags = materialize(
         signed.groupBy("bag").agg(F.min("doc_id").alias("node"), F.count("*").alias("count"))
     )
-    distinct = signed.withColumnRenamed("doc_id", "node").join(bags, "node", "left_semi")
+    distinct = signed.withColumnRenamed("doc_id", "node").join(bags.hint("merge"), "node", "semi")
 
     members = materialize(_group_members(distinct))
-    candidates = materialize(
-        texts.withColumnRenamed("doc_id", "node").join(members, "node", "left_semi")
-    )
+    nodes = texts.withColumnRenamed("doc_id", "node")
+    candidates = materialize(join_by_id(nodes, members.select("node").distinct(), "semi", "node"))
     groups = materialize(
         members.groupBy("leader").agg(
             _block_count(F.count("*"), F.sum("weight"), settings).alias("blocks"),
@@ -116,7 +115,7 @@ def _group_members(distinct: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("leader"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
     )
-    led = lookup(entries, shared.drop("count"), "bucket", key_counts=shared)
+    led = lookup(entries, shared.drop("count"), "bucket", key_counts=shared, broadcast=False)
     return led.select("leader", "node", "weight").distinct()
 
 
@@ -156,7 +155,7 @@ def _undecided(members: DataFrame, texts: DataFrame, settings: NearDedupSettings
         .where("mixed")
     )
     members = materialize(lookup(members, mixed, "leader"))
-    classed_texts = texts.join(members.select("node", "class_id").distinct(), "node")
+    classed_texts = join_by_id(texts, members.select("node", "class_id").distinct(), "inner", "node")
     schema = "node bigint, class_id bigint, shingles array<bigint>"
     listed = map_batches(
         classed_texts.repartition(shuffle_partitions(texts.sparkSession), "node"),
@@ -214,7 +213,7 @@ def _links(tiles: DataFrame, texts: DataFrame, settings: NearDedupSettings) -> D
     """Compare the texts of each tile exactly, and link each to the smallest that it connects to."""
     per_node = tiles.groupBy("node").agg(F.collect_list("tile").alias("tiles"))
     dealt = (
-        texts.join(per_node, "node")
+        texts.join(per_node.hint("merge"), "node")
         .select(F.explode("tiles").alias("tile"), "node", "text")
         .repartition(shuffle_partitions(texts.sparkSession), "tile")
         .sortWithinPartitions("tile", "node")
