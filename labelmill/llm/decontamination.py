@@ -99,7 +99,7 @@ def find_matching_windows(
     documents = materialize(_shingled(texts.join(stretches, "doc_id"), width))
     windows = (
         documents.repartition(shuffle_partitions(texts.sparkSession), "doc_id")
-        .select("doc_id", "shingles", F.inline("windows"))
+        .select("doc_id", "n_words", "shingles", F.inline("windows"))
         .withColumn("shingles", F.slice("shingles", F.col("first_word") + 1, F.col("size")))
     )
     pairs = within_radius(
