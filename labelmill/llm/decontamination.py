@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from labelmill.functions.literals import literal_array
 from labelmill.functions.partitions import shuffle_partitions
-from labelmill.llm.documents import distinct_documents, or_empty
+from labelmill.llm.documents import distinct_documents, join_by_id, or_empty
 from labelmill.operators.evaluation import computed_once
 from labelmill.operators.joins import lookup
 from labelmill.sources.scratch import materialize
@@ -95,10 +95,10 @@ def find_matching_windows(
     items = materialize(_fingerprinted(_shingled(item_texts, width)))
 
     stretches = materialize(_possible_windows(texts, items, settings))
-    # Stored, so that no later filter makes Spark derive a document's shingles again per window.
-    documents = materialize(_shingled(texts.join(stretches, "doc_id"), width))
+    suspects = _shingled(join_by_id(texts, stretches.select("doc_id"), "semi"), width)
     windows = (
-        documents.repartition(shuffle_partitions(texts.sparkSession), "doc_id")
+        suspects.repartition(shuffle_partitions(texts.sparkSession), "doc_id")
+        .join(stretches, "doc_id")
         .select("doc_id", "n_words", "shingles", F.inline("windows"))
         .withColumn("shingles", F.slice("shingles", F.col("first_word") + 1, F.col("size")))
     )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.functions.partitions import shuffle_partitions
-from labelmill.llm.documents import distinct_documents
+from labelmill.llm.documents import distinct_documents, join_by_id
 from labelmill.llm.perfect_hash import NO_SLOT, PerfectHash
 from labelmill.operators.joins import lookup
 from labelmill.sources import files
@@ -122,13 +122,14 @@ def _refuted(
     wanted = repeats.select("doc_id", "digest", F.lit(False).alias("wins")).unionByName(
         winners.where(~F.col("in_history")).select("doc_id", "digest", F.lit(True).alias("wins"))
     )
-    fetched = materialize(texts.join(materialize(wanted), "doc_id"))
+    fetched = materialize(join_by_id(texts, wanted, "inner"))
     winning_texts = (
-        history.join(materialize(winners.where("in_history")), "doc_id")
+        join_by_id(history, winners.where("in_history"), "inner")
         .select("digest", F.col("text").alias("winning_text"))
         .union(fetched.where("wins").select("digest", "text"))
     )
-    compared = lookup(fetched.where(~F.col("wins")), winning_texts, "digest", key_counts=groups)
+    losers = fetched.where(~F.col("wins"))
+    compared = lookup(losers, winning_texts, "digest", key_counts=groups, broadcast=False)
     differs = F.col("text").cast("binary") != F.col("winning_text").cast("binary")
     return compared.where(differs).select("doc_id", "text")
 

@@ -1,6 +1,6 @@
 """Cut the runs of lines that occurred earlier in the corpus, with built-in functions only.
 
-Only hashes of windows of lines are grouped. The texts are shuffled at most once, to meet their cuts.
+Only hashes of windows of lines are grouped. The texts are shuffled once, to meet their cuts.
 """
 
 from __future__ import annotations
@@ -32,8 +32,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     """
     texts = distinct_documents(docs)
     windows = materialize(_hashed_windows(texts, window_lines))
-    cut = texts.join(_merged_spans(_later_windows(windows, window_lines)), "doc_id", "left").select(
-        "doc_id", F.split("text", "\n").alias("lines"), F.coalesce("spans", F.array()).alias("spans")
+    cuts = _merged_spans(_later_windows(windows, window_lines))
+    cut = texts.join(cuts.hint("merge"), "doc_id", "left").withColumns(
+        {"lines": F.split("text", "\n"), "spans": F.coalesce("spans", F.array())}
     )
 
     lines, spans = F.col("lines"), F.col("spans")
@@ -82,7 +83,7 @@ def _later_windows(windows: DataFrame, window_lines: int) -> DataFrame:
         F.col("doc_id") == F.col("first.doc_id"), F.col("first.line") + window_lines
     )
     return (
-        lookup(windows, repeated.drop("count"), "window", key_counts=repeated)
+        lookup(windows, repeated.drop("count"), "window", key_counts=repeated, broadcast=False)
         .select(
             "doc_id",
             F.greatest("line", after_first).alias("start"),
