@@ -17,14 +17,15 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelmill.functions.literals import named
 from labelmill.llm.decontamination import flag_contaminated
-from labelmill.llm.documents import one_per_id
+from labelmill.llm.documents import join_by_id, one_per_id
 from labelmill.llm.mixing import mix_sources, repeat_documents
 from labelmill.llm.near_dedup import near_duplicate_classes
 from labelmill.llm.queries import cycled_weights, predict_toxicity, store_token_ids
 from labelmill.session import build_session
 from labelmill.sources.parquet import write_parquet
-from labelmill.sources.scratch import materialize, output_folder
+from labelmill.sources.scratch import output_folder
 from labelmill.sources.tables import load_table
 
 
@@ -82,9 +83,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    # Once stored, the ids have a true size, by which Spark decides whether to broadcast them.
-    ids = materialize(dropped.select("doc_id"))
-    return docs.where(F.isnotnull("doc_id")).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    kept = join_by_id(docs.where(F.isnotnull("doc_id")), dropped.select("doc_id"), "anti")
+    return kept.select(*map(named, docs.columns))
 
 
 if __name__ == "__main__":
