@@ -74,7 +74,7 @@ def input_files(scan: DataFrame) -> DataFrame:
     The list stays in the JVM, which holds it anyway.
     """
     spark = scan.sparkSession
-    paths = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(paths, spark._jvm.Encoders.STRING()).toDF()
     return DataFrame(listed, spark).select(F.regexp_replace("value", ":///", ":/").alias("file_path"))
 

@@ -68,9 +68,9 @@ def write_text(path: Path, text: str) -> str:
     return str(path)
 
 
-def csv_records(path: Path) -> list[list[str]]:
+def csv_records(path: Path, encoding: str = "utf-8-sig") -> list[list[str]]:
     """A file's records, as Python's own reader sees them."""
-    with open(path, newline="", encoding="utf-8-sig") as file:
+    with open(path, newline="", encoding=encoding) as file:
         return list(csv.reader(file))
 
 

@@ -166,7 +166,8 @@ def test_each_target_publishes_its_last_successful_upload(spark, tmp_path, out):
 
     expected = Counter()
     for target_id, (upload_id, records, read) in latest.items():
-        parts = [csv_records(path) for path in data_files(f"{out}/latest/target_id={target_id}")]
+        published = data_files(f"{out}/latest/target_id={target_id}")
+        parts = [csv_records(path, "utf-8") for path in published]
         assert [part[0] for part in parts] == records[:1] * 3
         assert [fields for part in parts for fields in part[1:]] == records[1:]
         assert reports[upload_id].filtered_count == read - len(records[1:])
