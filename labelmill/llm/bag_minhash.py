@@ -2,8 +2,9 @@
 
 Weights are whole numbers. Every element has a Poisson process of rate 1 for each level 1, 2, 3, ...
 of weight, and a bag owns the levels up to its weight of that element. Each point of a process falls
-on a random component of the signature, which keeps its earliest point. Two bags agree in a component
-exactly if the earliest point of their union belongs to both: with probability sum(min) / sum(max).
+on a random component of the signature, which keeps its earliest point. Two bags agree in a
+component exactly if the earliest point of their union belongs to both: with probability sum(min) /
+sum(max).
 
 The levels aren't visited one by one. A range of levels is one process with the sum of their rates,
 which is split in halves only if it has a point early enough to matter. All draws are seeded by the

@@ -41,7 +41,8 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     upwards = links.select(F.col("other").alias("node"), F.col("node").alias("larger"))
     found = lookup(upwards, _smallest_neighbours(links).drop("count"), "node", "left")
-    return found.select(F.col("larger").alias("node"), F.coalesce("smallest", "node").alias("other"))
+    smallest = F.coalesce("smallest", "node")
+    return found.select(F.col("larger").alias("node"), smallest.alias("other"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

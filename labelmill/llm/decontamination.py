@@ -6,8 +6,8 @@ Every window of a document that is as long as some item is a possible copy of it
    That loses no match, and spares nearly all of a corpus the cost of fingerprints.
 2. The other windows get a 64-bit SimHash of their shingles, as the items do.
 3. Fingerprints are cut into blocks. Two that differ in at most ``radius`` bits differ in at most
-   ``radius // blocks`` bits of some block, so an index of the items' blocks and their close variants
-   finds all such pairs with an equality join (multi-index hashing; Norouzi et al., 2012).
+   ``radius // blocks`` bits of some block, so an index of the items' blocks and their close
+   variants finds all such pairs with an equality join (multi-index hashing; Norouzi et al., 2012).
 4. The exact weighted Jaccard similarity of the two shingle multisets decides.
 """
 
@@ -38,7 +38,8 @@ class DecontaminationSettings:
 
     A window exactly at the default threshold differs from its item in about 10 bits, and in more
     than ``radius`` once in a thousand; a closer one far less often. The benchmark's shingles are
-    broadcast if there are at most ``broadcast_shingles`` (some 40 bytes each), and joined otherwise.
+    broadcast if there are at most ``broadcast_shingles`` (some 40 bytes each), and joined
+    otherwise.
     """
 
     threshold: float = 0.8
@@ -56,7 +57,8 @@ def flag_contaminated(
 
     ``benchmark`` has ``item_id`` and ``text``. ``leaks`` lists each item found, with the
     ``first_word`` (from 0), ``n_words`` and ``similarity`` of its best window; of tied windows, the
-    first. Words are runs of letters and digits in lower case, so layout and punctuation don't count.
+    first. Words are runs of letters and digits in lower case, so layout and punctuation don't
+    count.
 
     A document shorter than an item is one window. An item shorter than a shingle matches only a
     document of just its words. Null and wordless texts match nothing; very long ones are searched
@@ -192,7 +194,7 @@ def _shingled(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _fingerprinted(rows: DataFrame) -> DataFrame:
-    """Add the ``fingerprint`` of ``shingles``, and ``occurrences``, which tells their repeats apart.
+    """Add the ``fingerprint`` of ``shingles``, and their ``occurrences`` with repeats told apart.
 
     The overlap of two multisets is then the size of a plain intersection.
     """

@@ -18,7 +18,7 @@ def or_empty(name: str) -> Column:
 
 
 def id_and_text(docs: DataFrame, *others: Column) -> DataFrame:
-    """``doc_id`` and ``text`` without nulls. A row without an id names no document and is left out."""
+    """``doc_id`` and ``text`` without nulls. A row without an id names no document and goes."""
     doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
     return docs.where(F.isnotnull("doc_id")).select(doc_id, or_empty("text"), *others)
 
@@ -44,7 +44,8 @@ def join_by_id(docs: DataFrame, facts: DataFrame, how: str, key: str = "doc_id")
     """Join documents with a few columns of fixed width about some of them.
 
     The facts are stored and counted. Up to ``MAX_BROADCAST_DOCUMENTS`` are broadcast, which is far
-    cheaper than moving the texts. With more, or with broadcasts turned off, both sides are shuffled.
+    cheaper than moving the texts. With more, or with broadcasts turned off, both sides are
+    shuffled.
     """
     facts = materialize(facts)
     allowed = docs.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"

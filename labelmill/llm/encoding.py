@@ -1,8 +1,8 @@
 """Encode texts with a ``tokenizers`` file, asking it only once about each distinct pre-token.
 
 A byte-level BPE tokenizer first splits a text into pre-tokens and never merges across them. A text
-can therefore be cut wherever that split is certain, and its pieces encoded one by one, with the same
-ids as a result. For any other kind of tokenizer, a whole text is one piece.
+can therefore be cut wherever that split is certain, and its pieces encoded one by one, with the
+same ids as a result. For any other kind of tokenizer, a whole text is one piece.
 """
 
 from __future__ import annotations

@@ -1,8 +1,8 @@
 """Drop repeated texts, both against a corpus's history and among new documents.
 
 The history's distinct digests are dealt to shards. Each shard is one stored row: a minimal perfect
-hash function, and for each of its slots the full digest and the ``doc_id`` of the text's winner. That
-is about 40 bytes for each distinct text, and a lookup is a few array operations.
+hash function, and for each of its slots the full digest and the ``doc_id`` of the text's winner.
+That is about 40 bytes for each distinct text, and a lookup is a few array operations.
 """
 
 from __future__ import annotations
@@ -83,8 +83,8 @@ def find_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
     A null text equals the empty one, and nothing else is normalised. Very long texts are compared
     whole. Rows that share a ``doc_id`` are one document with the greatest of their texts. Rows with
-    a null ``doc_id`` are left out and other columns are ignored. With an empty history all texts are
-    new, and an empty table gives an empty one.
+    a null ``doc_id`` are left out and other columns are ignored. With an empty history all texts
+    are new, and an empty table gives an empty one.
     """
     texts = distinct_documents(docs)
     digests = materialize(texts.select("doc_id", index.digest(F.col("text")).alias("digest")))

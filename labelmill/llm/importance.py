@@ -1,8 +1,8 @@
-"""Select raw documents so that they resemble a target corpus (importance resampling; Xie et al., 2023).
+"""Select raw documents that resemble a target corpus (importance resampling; Xie et al., 2023).
 
-Two generative models, each a bag of hashed words and word pairs, are fitted to the target and to all
-raw text. A document's weight is the ratio of its likelihoods under them. Adding Gumbel noise to the
-log weights and taking the largest draws a sample by weight, without replacement.
+Two generative models, each a bag of hashed words and word pairs, are fitted to the target and to
+all raw text. A document's weight is the ratio of its likelihoods under them. Adding Gumbel noise to
+the log weights and taking the largest draws a sample by weight, without replacement.
 """
 
 from __future__ import annotations
@@ -45,13 +45,14 @@ def resample_by_importance(
 ) -> DataFrame:
     """Each row's ``log_weight``, its ``rank`` in the draw, and whether it is ``kept``.
 
-    ``target`` needs only a ``text``. The given share of the rows is kept, rounded to a whole number.
-    The same seed gives the same draw, however the rows are partitioned, and no text is shuffled.
+    ``target`` needs only a ``text``. The given share of the rows is kept, rounded to a whole
+    number. The same seed gives the same draw, however the rows are partitioned, and no text is
+    shuffled.
 
     A null or blank text has ``n_features`` 0 and log weight 0, and with an empty target every text
     has, which makes the draw uniform. Very long texts are scored whole. Repeated rows and ids each
-    get their own row; ties go by ``doc_id``. Rows with a null ``doc_id`` are left out, other columns
-    are ignored, and an empty table gives an empty one.
+    get their own row; ties go by ``doc_id``. Rows with a null ``doc_id`` are left out, other
+    columns are ignored, and an empty table gives an empty one.
     """
     texts = id_and_text(docs)
     raw_counts = _bucket_counts(texts, settings.buckets) + 1

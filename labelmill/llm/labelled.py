@@ -13,7 +13,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, most: int)
     """The ``doc_id``, ``text`` and boolean ``label`` of at most ``most`` labelled documents.
 
     The sample depends only on the ids. Its labels are broadcast, so that no text is shuffled. Null
-    labels and those of unknown documents are ignored, and of several labels for one document, 1 wins.
+    labels and those of unknown documents are ignored, and of several labels for one document, 1
+    wins.
     """
     texts = id_and_text(docs)
     known = (

@@ -20,15 +20,15 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 
     Every ``window_lines`` consecutive lines are a window. Of equal windows only the first stays, in
     order of ``doc_id`` and then of line; all lines that a later one covers go. Lines end at LF and
-    are compared without the spaces, tabs and CR around them. A window of blank lines isn't compared,
-    and one that overlaps the first of its kind leaves that one whole. The result also has
+    are compared without the spaces, tabs and CR around them. A window of blank lines isn't
+    compared, and one that overlaps the first of its kind leaves that one whole. The result also has
     ``n_lines``, ``removed_lines``, and ``removed_spans``: the merged ranges of lines, each from
     ``start`` (from 0) to just before ``stop``.
 
-    A null text is empty, and a text of fewer lines than a window stays as it is. Very long texts are
-    processed whole. Rows that share a ``doc_id`` are one document with the greatest of their texts.
-    Rows with a null ``doc_id`` are left out, other columns are ignored, and an empty table gives an
-    empty one.
+    A null text is empty, and a text of fewer lines than a window stays as it is. Very long texts
+    are processed whole. Rows that share a ``doc_id`` are one document with the greatest of their
+    texts. Rows with a null ``doc_id`` are left out, other columns are ignored, and an empty table
+    gives an empty one.
     """
     texts = distinct_documents(docs)
     windows = materialize(_hashed_windows(texts, window_lines))

@@ -3,8 +3,8 @@
 1. Documents are summed up by their membership pattern, the set of their sources.
 2. A min-cost flow decides how many words each pattern gives to each of its sources.
 3. The documents of a pattern form a ring in seeded order, on which its sources take consecutive
-   arcs of those lengths. A document is taken each time an arc passes its middle. So none is repeated
-   before all others of its pattern were taken, and an arc is met to within one document.
+   arcs of those lengths. A document is taken each time an arc passes its middle. So none is
+   repeated before all others of its pattern were taken, and an arc is met to within one document.
 
 No text is shuffled, and a pattern that holds most of the corpus is spread over all tasks.
 """
@@ -36,7 +36,7 @@ _ARC_SCHEMA = (
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has ``total_share`` times the corpus's words, with none more than ``max_epochs`` times.
+    """The mix has ``total_share`` times the corpus's words, none more than ``max_epochs`` times.
 
     The plan has a row for each source of each pattern, and is broadcast. More than ``max_patterns``
     patterns are an error.

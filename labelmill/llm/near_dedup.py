@@ -1,16 +1,16 @@
 """Group near copies: BagMinHash bands propose them and exact multiset overlap confirms them.
 
 1. Every text gets a BagMinHash signature of its shingle counts. Equal bags go on as one.
-2. Texts that agree in a band share a bucket. The buckets that have the same smallest document, their
-   leader, form one group, so a family of copies is compared once and not once for each band.
+2. Texts that agree in a band share a bucket. The buckets that have the same smallest document,
+   their leader, form one group, so a family of copies is compared once and not once for each band.
 3. A group is cut into blocks of bounded size. One task compares a block and the leader exactly, and
    emits only a spanning forest. The connected components of those links are the classes.
 4. A group of several blocks may still hide links between its classes. Its documents that share too
    few shingles with other classes can't have one. The blocks of the remaining ones are compared two
    at a time, except those that both lie in the group's largest class.
 
-So neither a huge family of copies nor a passage that many unrelated texts share costs all pairs, and
-no bucket is capped.
+So neither a huge family of copies nor a passage that many unrelated texts share costs all pairs,
+and no bucket is capped.
 """
 
 from __future__ import annotations
@@ -64,9 +64,9 @@ def near_duplicate_classes(
     is all that links connect. It is named after its smallest ``doc_id``, which is kept.
 
     A text shorter than a shingle matches only the same words, so null, empty and blank texts form
-    one class. Very long texts are compared whole. Rows that share a ``doc_id`` are one document with
-    the greatest of their texts. Rows with a null ``doc_id`` are left out, other columns are ignored,
-    and an empty table gives an empty one.
+    one class. Very long texts are compared whole. Rows that share a ``doc_id`` are one document
+    with the greatest of their texts. Rows with a null ``doc_id`` are left out, other columns are
+    ignored, and an empty table gives an empty one.
     """
     texts = distinct_documents(docs)
     schema = "doc_id bigint, bag binary, weight bigint, buckets array<bigint>"
@@ -135,7 +135,8 @@ def _all_blocks(blocks: Column) -> Column:
 def _single_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
     """A ``tile`` for each block of each group. The leader is in all of them, and so joins them."""
     is_leader = F.col("node") == F.col("leader")
-    blocks = F.when(is_leader, _all_blocks(F.col("blocks"))).otherwise(F.array(_own_block("blocks")))
+    own = F.array(_own_block("blocks"))
+    blocks = F.when(is_leader, _all_blocks(F.col("blocks"))).otherwise(own)
     placed = lookup(members, groups.drop("count"), "leader", key_counts=groups)
     return placed.select("leader", "node", F.explode(blocks).alias("block")).select(
         "node", F.xxhash64("leader", "block").alias("tile")
@@ -146,26 +147,28 @@ def _undecided(members: DataFrame, texts: DataFrame, settings: NearDedupSettings
     """The members of groups that could still be linked with a member of another class.
 
     A link needs an overlap of at least ``t / (1 + t)`` times the sum of both weights. A text can't
-    overlap with another class in more shingles than it has in common with all other classes together.
+    overlap with another class in more shingles than it has in common with all other classes
+    together.
     """
-    members = materialize(members)
+    members, several_classes = materialize(members), F.min("class_id") < F.max("class_id")
     mixed = materialize(
         members.groupBy("leader")
-        .agg(F.min("weight").alias("lightest"), (F.min("class_id") < F.max("class_id")).alias("mixed"))
+        .agg(F.min("weight").alias("lightest"), several_classes.alias("mixed"))
         .where("mixed")
     )
     members = materialize(lookup(members, mixed, "leader"))
-    classed_texts = join_by_id(texts, members.select("node", "class_id").distinct(), "inner", "node")
+    classes = members.select("node", "class_id").distinct()
+    classed_texts = join_by_id(texts, classes, "inner", "node")
     schema = "node bigint, class_id bigint, shingles array<bigint>"
     listed = map_batches(
         classed_texts.repartition(shuffle_partitions(texts.sparkSession), "node"),
         partial(_list_occurrences, settings),
         schema,
     )
-    occurrences = materialize(listed).select("node", "class_id", F.explode("shingles").alias("shingle"))
+    occurrences = materialize(listed).withColumn("shingle", F.explode("shingles")).drop("shingles")
     crossing = materialize(
         occurrences.groupBy("shingle")
-        .agg(F.count("*").alias("count"), (F.min("class_id") < F.max("class_id")).alias("crosses"))
+        .agg(F.count("*").alias("count"), several_classes.alias("crosses"))
         .where("crosses")
     )
     reach = (

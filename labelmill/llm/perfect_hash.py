@@ -2,8 +2,8 @@
 
 At each level the keys that are left hash into a bit array twice their number. A key that is alone
 in its place sets that bit; the others try the next level. A key's slot is the rank of its bit, so
-``n`` keys fill the slots 0 to ``n - 1`` at about 3.3 bits each. Any other key gets an arbitrary slot
-or none, which is why a slot has to hold its key.
+``n`` keys fill the slots 0 to ``n - 1`` at about 3.3 bits each. Any other key gets an arbitrary
+slot or none, which is why a slot has to hold its key.
 """
 
 from __future__ import annotations

@@ -81,7 +81,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
-def exact_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def exact_duplicates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """For every document, the largest ``doc_id`` with the same text, which is the one that stays.
 
     Larger ids take precedence, so the upper half of the ids is the history, indexed under

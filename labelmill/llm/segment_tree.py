@@ -1,7 +1,7 @@
 """A segment tree of sums, kept as a plain list so that a table can hold it.
 
-Node 1 is the root and node ``n`` has the children ``2n`` and ``2n + 1``. The second half of the list
-holds the leaves, padded with zeros to a power of two.
+Node 1 is the root and node ``n`` has the children ``2n`` and ``2n + 1``. The second half of the
+list holds the leaves, padded with zeros to a power of two.
 """
 
 from __future__ import annotations

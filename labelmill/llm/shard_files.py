@@ -1,8 +1,9 @@
 """Folders of files that tasks write in key order, with a manifest that says which ones count.
 
 A task writes each file under a temporary name and renames it when it is complete. Names and
-contents follow from the rows alone, so a task that is run again only replaces files by their equals.
-The manifest holds what the successful tasks reported, and the folder appears once it is written.
+contents follow from the rows alone, so a task that is run again only replaces files by their
+equals. The manifest holds what the successful tasks reported, and the folder appears once it is
+written.
 """
 
 from __future__ import annotations
@@ -93,7 +94,7 @@ def read_shards(
     read: Callable[[dict, pa.NativeFile], Iterable[Columns]],
     schema: str,
 ) -> DataFrame:
-    """Deal rows of a manifest evenly to tasks, and call ``read`` with each row and its open file."""
+    """Deal rows of a manifest evenly to tasks, and call ``read`` with each and its open file."""
     spark = entries.sparkSession
     folder = TaskFolder(arrow_uri(spark, path))
 
@@ -104,4 +105,5 @@ def read_shards(
                     yield from read(entry, stream)
 
     task = F.col("range_no") + F.col("file_no")
-    return map_partitions(entries.repartitionById(shuffle_partitions(spark), task), read_all, schema)
+    dealt = entries.repartitionById(shuffle_partitions(spark), task)
+    return map_partitions(dealt, read_all, schema)

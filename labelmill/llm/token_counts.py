@@ -1,8 +1,8 @@
 """Count tokens once, and keep the counts exact under edits without encoding whole texts again.
 
-``build_count_trees`` cuts each text between pre-tokens into leaves, and keeps two segment trees over
-them: of their characters, to find the leaves that an edit touches, and of their tokens. Store that
-table; ``apply_edits`` turns it into its next version.
+``build_count_trees`` cuts each text between pre-tokens into leaves, and keeps two segment trees
+over them: of their characters, to find the leaves that an edit touches, and of their tokens. Store
+that table; ``apply_edits`` turns it into its next version.
 """
 
 from __future__ import annotations
@@ -47,9 +47,9 @@ def apply_edits(trees: DataFrame, edits: Column, tokenizer_path: str | None = No
     """Edit the texts of ``build_count_trees`` and update their trees, with the same tokenizer.
 
     ``edits`` is an array of structs: from character ``start`` (from 0), ``removed`` characters give
-    way to the text ``inserted``. They apply in order, each to the result of the one before. Only the
-    leaves that an edit touches, or whose boundary it could move, are encoded again. The result has
-    two more columns: ``token_change`` and ``reencoded_chars``.
+    way to the text ``inserted``. They apply in order, each to the result of the one before. Only
+    the leaves that an edit touches, or whose boundary it could move, are encoded again. The result
+    has two more columns: ``token_change`` and ``reencoded_chars``.
 
     A null array, a null edit and one with a null ``start`` change nothing. A null ``removed`` is 0,
     a null ``inserted`` is empty, and positions outside the text count as its nearest end.
@@ -68,7 +68,9 @@ def apply_edits(trees: DataFrame, edits: Column, tokenizer_path: str | None = No
     return map_batches(rows, partial(_edit_trees, tokenizer_file(tokenizer_path)), schema)
 
 
-def apply_edit_log(trees: DataFrame, log: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def apply_edit_log(
+    trees: DataFrame, log: DataFrame, tokenizer_path: str | None = None
+) -> DataFrame:
     """``apply_edits`` for a table of ``doc_id``, ``edit_no``, ``start``, ``removed``, ``inserted``.
 
     Edits apply in ``edit_no`` order, null first, and ties in the order of their other values. Those

@@ -2,8 +2,8 @@
 
 All documents form one stream of ids in ascending ``doc_id`` order, cut into shards between
 documents. A shard is one file: the magic bytes, the number of sections, their sizes (all 32-bit
-little-endian), and the sections as checksummed Zstandard frames. They hold the documents' ids, their
-token counts (both 64-bit little-endian), and then the planes of the shard's wavelet matrix.
+little-endian), and the sections as checksummed Zstandard frames. They hold the documents' ids,
+their token counts (both 64-bit little-endian), and then the planes of the shard's wavelet matrix.
 """
 
 from __future__ import annotations
@@ -75,19 +75,19 @@ def write_token_shards(
 
 
 class TokenShards:
-    """A folder written by ``write_token_shards``. Positions count ids in the whole stream from 0."""
+    """A folder written by ``write_token_shards``. Positions count the whole stream from 0."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
         self.manifest = read_manifest(spark, self.path)
 
     def documents(self) -> DataFrame:
-        """Each document's ``start``, ``n_tokens`` and ``ids`` (little-endian, unsigned, 32 bits)."""
+        """Each document's ``start``, ``n_tokens`` and ``ids`` (32 bits each, little-endian)."""
         schema = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
         return read_shards(self.manifest, self.path, _read_documents, schema)
 
     def tokens(self, start: int, stop: int) -> DataFrame:
-        """The ``token_id`` at each ``position`` of a range. Only the shards that hold it are read."""
+        """The ``token_id`` at each ``position`` of a range, from only the shards that hold it."""
 
         def access(entry: dict, stream: pa.NativeFile) -> Iterator[Columns]:
             shard = _Shard.load(stream)
@@ -112,7 +112,7 @@ class TokenShards:
         return per_shard.groupBy("token_id").agg(F.sum("in_shard").alias("occurrences"))
 
     def occurrences(self, token_id: int) -> DataFrame:
-        """Every ``position`` of a token, with its ``doc_id`` and its ``offset`` in that document."""
+        """Every ``position`` of a token, with its ``doc_id`` and ``offset`` in that document."""
 
         def locate(entry: dict, stream: pa.NativeFile) -> Iterator[Columns]:
             shard = _Shard.load(stream)

@@ -1,11 +1,12 @@
 """Find the toxic passages of documents, however small a part of a long text they are.
 
-Every word has a score: the log-odds of its term in toxic against clean text, under a Dirichlet prior.
-Ordinary words score a little below zero, so the maximal scoring segments of a text are its passages
-of toxic words. For log-odds, the best segment of ``n`` clean words follows an extreme-value law: it
-reaches ``s`` with probability ``1 - exp(-K n exp(-s))`` (Karlin and Altschul, 1990). That gives each
-passage a p-value that allows for the text's length. The evidence of a document is the sum of
-``-ln p`` over its significant passages, which a logistic curve turns into a probability.
+Every word has a score: the log-odds of its term in toxic against clean text, under a Dirichlet
+prior. Ordinary words score a little below zero, so the maximal scoring segments of a text are its
+passages of toxic words. For log-odds, the best segment of ``n`` clean words follows an
+extreme-value law: it reaches ``s`` with probability ``1 - exp(-K n exp(-s))`` (Karlin and Altschul,
+1990). That gives each passage a p-value that allows for the text's length. The evidence of a
+document is the sum of ``-ln p`` over its significant passages, which a logistic curve turns into a
+probability.
 """
 
 from __future__ import annotations
@@ -59,8 +60,8 @@ class ToxicitySettings:
 class ToxicityModel:
     """``log_odds`` has an entry for each term and a last one for all other words.
 
-    A term that ends in ``*`` is a stem. ``chance_rate`` is the ``K`` of the extreme-value law, and a
-    passage is significant if its p-value is at most ``significance``.
+    A term that ends in ``*`` is a stem. ``chance_rate`` is the ``K`` of the extreme-value law, and
+    a passage is significant if its p-value is at most ``significance``.
     """
 
     terms: list[str]
@@ -76,8 +77,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts that ``labels`` (``doc_id``, ``toxic``) marks as 1 or 0.
 
-    Null labels are ignored, and of conflicting ones, 1 wins. Copies of a text count once, as do most
-    near copies. Without examples of both kinds the model has no terms, and every text gets one score.
+    Null labels are ignored, and of conflicting ones, 1 wins. Copies of a text count once, as do
+    most near copies. Without examples of both kinds the model has no terms, and every text gets one
+    score.
     """
     examples = _without_copies(labelled_sample(docs, labels, "toxic", settings.max_documents))
     model = _weigh_terms(examples, _select_terms(examples, settings), settings.prior_count)

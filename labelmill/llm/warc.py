@@ -51,8 +51,8 @@ class WarcSettings:
     """How pages become files.
 
     No file exceeds ``file_bytes`` unless it holds a single page. Equal payloads of fewer than
-    ``min_revisit_bytes`` are all stored. ``date`` is every record's, as no clock may enter the files.
-    ``ranges`` is the number of tasks, by default that of the shuffle partitions.
+    ``min_revisit_bytes`` are all stored. ``date`` is every record's, as no clock may enter the
+    files. ``ranges`` is the number of tasks, by default that of the shuffle partitions.
     """
 
     file_bytes: int = 10**9
@@ -66,11 +66,11 @@ def write_warc(pages: DataFrame, path: str, settings: WarcSettings = WarcSetting
 
     Of pages with equal payloads, the largest ``page_id`` gets the response.
 
-    A null ``html`` is an empty payload, and a very long one is stored whole. A null or empty ``url``
-    becomes ``urn:page:<id>``; in others, white space, control and non-ASCII characters are
-    percent-encoded. Rows that share a ``page_id`` are one page with the greatest ``html``. Rows with
-    a null ``page_id`` are left out, other columns are ignored, and an empty table gives an empty
-    manifest.
+    A null ``html`` is an empty payload, and a very long one is stored whole. A null or empty
+    ``url`` becomes ``urn:page:<id>``; in others, white space, control and non-ASCII characters are
+    percent-encoded. Rows that share a ``page_id`` are one page with the greatest ``html``. Rows
+    with a null ``page_id`` are left out, other columns are ignored, and an empty table gives an
+    empty manifest.
     """
     columns = F.col("page_id").cast("bigint").alias("page_id"), or_empty("url"), or_empty("html")
     pages = one_per_id(pages.where(F.isnotnull("page_id")).select(*columns), "page_id", "html")

@@ -35,7 +35,8 @@ def test_each_stage_drops_what_it_is_there_for(spark, tmp_path, out):
     tables = write_corpus(spark, tmp_path, rows, labels, [(1, text(503, 20))])
     result = corpus_pipeline.run(spark, tables, out)
 
-    paths = [f"{tables}/documents.parquet", *(f"{out}/{name}" for name, _ in corpus_pipeline.STAGES)]
+    paths = [f"{tables}/documents.parquet"]
+    paths += [f"{out}/{name}" for name, _ in corpus_pipeline.STAGES]
     stored = [pq.read_table(path) for path in paths[:-1]]
     assert all(table.column_names == stored[0].column_names for table in stored)
     ids = [Counter(table["doc_id"].to_pylist()) for table in stored]
@@ -57,5 +58,5 @@ def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
 
 
-def test_files_written_by_tasks_survive_lost_shuffle_output(spark, small_tables, losing_shuffle_output):
+def test_files_written_by_tasks_survive_lost_executors(spark, small_tables, losing_shuffle_output):
     assert_meets_specification(spark, queries.archived_pages, small_tables)

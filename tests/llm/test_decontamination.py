@@ -75,7 +75,8 @@ def test_leaks_are_those_of_a_full_search(spark, configure, broadcast_shingles):
     texts[80] = f"{items[1]} and {items[2]} and {items[1]}"
 
     settings = DecontaminationSettings(broadcast_shingles=broadcast_shingles)
-    result = flag_contaminated(documents(spark, texts.items()), benchmark(spark, items.items()), settings)
+    docs = documents(spark, texts.items())
+    result = flag_contaminated(docs, benchmark(spark, items.items()), settings)
     found = {doc_id: list(map(tuple, row.leaks)) for doc_id, row in by_id(result).items()}
     assert found == {doc_id: brute_force(content, items) for doc_id, content in texts.items()}
     assert 20 < sum(map(bool, found.values())) < 70
@@ -85,7 +86,8 @@ def test_leaks_are_those_of_a_full_search(spark, configure, broadcast_shingles):
 def test_odd_rows_and_items(spark):
     ending = " ".join(LONG_TEXT.split()[-30:])
     items = [(1, None), (2, ""), (3, "?!"), (None, ending), (None, ending), (5, "The same words.")]
-    found = by_id(flag_contaminated(documents(spark, ODD_ROWS), benchmark(spark, [*items, (6, "two")])))
+    items.append((6, "two"))
+    found = by_id(flag_contaminated(documents(spark, ODD_ROWS), benchmark(spark, items)))
     leaked = {doc_id: [leak.item_id for leak in row.leaks] for doc_id, row in found.items()}
     assert leaked == dict.fromkeys(ODD_DOCUMENTS, []) | {4: [None], 5: [5], 6: [5]}
     assert {(row.contaminated, row.similarity) for row in found.values()} == {(True, 1), (False, 0)}

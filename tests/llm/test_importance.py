@@ -57,7 +57,8 @@ def test_junk_that_the_target_never_saw_is_left_out(spark, medium_tables):
 
 
 def test_odd_rows_with_an_empty_target(spark):
-    found = resample_by_importance(documents(spark, ODD_ROWS), documents(spark, []), 1 / 3).collect()
+    docs = documents(spark, ODD_ROWS)
+    found = resample_by_importance(docs, documents(spark, []), 1 / 3).collect()
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in ODD_TEXTS)
     assert sorted((row.rank, row.kept, row.log_weight) for row in found) == [
         (rank, rank <= 3, 0) for rank in range(1, 10)
@@ -65,7 +66,8 @@ def test_odd_rows_with_an_empty_target(spark):
 
 
 def test_empty_table(spark):
-    assert resample_by_importance(documents(spark, []), documents(spark, ODD_ROWS), 1).collect() == []
+    target = documents(spark, ODD_ROWS)
+    assert resample_by_importance(documents(spark, []), target, 1).collect() == []
 
 
 def test_sample_keeps_the_share_that_labels_call_good(spark, small_tables):

@@ -81,7 +81,8 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, "", "a")]])
 def test_tables_without_words(spark, rows):
-    assert bag(mix_sources(documents(spark, rows), {"a": 1}), "taken") == Counter([(0,)] * len(rows))
+    mix = mix_sources(documents(spark, rows), {"a": 1})
+    assert bag(mix, "taken") == Counter([(0,)] * len(rows))
 
 
 def test_too_many_patterns_are_refused(spark):

@@ -36,7 +36,7 @@ def brute_force(texts):
         if weighted_jaccard(bags[left], bags[right]) >= 0.8:
             merged = classes[left] | classes[right]
             classes |= dict.fromkeys(merged, merged)
-    return Counter((one, min(mates), len(mates), one == min(mates)) for one, mates in classes.items())
+    return Counter((at, min(mates), len(mates), at == min(mates)) for at, mates in classes.items())
 
 
 @pytest.mark.parametrize(
@@ -69,7 +69,8 @@ def test_no_link_is_lost_between_the_blocks_of_crowded_groups(spark, configure):
     texts += [f"{text(2, 90)} {text(100 + number // 2, 40)} end{number}" for number in range(30)]
     texts = dict(enumerate(dice.sample(texts, len(texts))))
     settings = NearDedupSettings(block_documents=3)
-    assert bag(near_duplicate_classes(documents(spark, texts.items()), settings)) == brute_force(texts)
+    found = near_duplicate_classes(documents(spark, texts.items()), settings)
+    assert bag(found) == brute_force(texts)
 
 
 def test_odd_rows_repeats_and_the_threshold(spark):

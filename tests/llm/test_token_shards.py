@@ -69,7 +69,8 @@ def test_shards_hold_every_row_and_can_be_searched(spark, out):
     assert shards.manifest.count() == len(list(Path(out).glob("*.wavelet"))) > 3
 
     first, common = len(stream) - 2500, int(stream[-2])
-    assert dict(shards.tokens(first, first + 9999).collect()) == dict(enumerate(stream[first:], first))
+    accessed = shards.tokens(first, first + 9999)
+    assert dict(accessed.collect()) == dict(enumerate(stream[first:], first))
     counts = {token: np.count_nonzero(stream == token) for token in (common, 70_000, 60_000)}
     assert dict(shards.counts(list(counts)).collect()) == counts
     assert bag(shards.occurrences(common)) == Counter(

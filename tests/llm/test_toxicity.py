@@ -1,4 +1,4 @@
-"""Toxic passages and held-out accuracy. The insults and all other texts are made up for the tests."""
+"""Toxic passages and held-out accuracy. The insults and other texts are made up for the tests."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from labelmill.llm import queries
 from labelmill.llm.segments import maximal_segments
 from labelmill.llm.toxicity import fit_toxicity, score_toxicity
 from labelmill.sources.tables import load_table
-from tests.comparing import bag, physical_plan
+from tests.comparing import physical_plan
 from tests.inputs import frame
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, ODD_TEXTS, by_id, documents, prose
 
@@ -36,7 +36,8 @@ def labelled_texts():
 def model(spark):
     texts, labels = labelled_texts()
     odd_labels = [(None, 1), (1, 0), (2, None), (3, 0), (3, 0), (999, 1)]
-    return fit_toxicity(documents(spark, texts + ODD_ROWS), frame(spark, labels + odd_labels, LABELS))
+    docs = documents(spark, texts + ODD_ROWS)
+    return fit_toxicity(docs, frame(spark, labels + odd_labels, LABELS))
 
 
 def best_segments(scores, low, high):
@@ -44,7 +45,8 @@ def best_segments(scores, low, high):
     best = max(spans, key=lambda span: (sum(scores[slice(*span)]), span[0] - span[1]), default=None)
     if best is None or (total := sum(scores[slice(*best)])) <= 0:
         return []
-    return [*best_segments(scores, low, best[0]), (*best, total), *best_segments(scores, best[1], high)]
+    left, right = best_segments(scores, low, best[0]), best_segments(scores, best[1], high)
+    return [*left, (*best, total), *right]
 
 
 @given(st.lists(st.integers(-5, 5), max_size=25))

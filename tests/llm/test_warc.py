@@ -46,14 +46,14 @@ def test_files_are_sorted_bounded_valid_and_the_same_on_every_run(spark, out):
     assert written == archives(f"{out}/b")
     assert len(written) > 6 and max(map(len, written.values())) <= 5000
     assert {entry.file: (entry.n_bytes, entry.sha256) for entry in manifest} == {
-        name: (len(content), hashlib.sha256(content).hexdigest()) for name, content in written.items()
+        name: (len(data), hashlib.sha256(data).hexdigest()) for name, data in written.items()
     }
     assert not list(Path(out).glob("*/.*.open"))
 
     records = [record for content in written.values() for record in plain_records(content)]
     by_record_id = {headers["WARC-Record-ID"]: headers for headers, _ in records}
     assert len(by_record_id) == len(PAGES) + len(written)
-    assert [int(h["Page-ID"]) for h, _ in records if h["WARC-Type"] != "warcinfo"] == list(range(40))
+    assert [int(h["Page-ID"]) for h, _ in records if h["WARC-Type"] != "warcinfo"] == [*range(40)]
     for headers, block in records:
         digest = base64.b32encode(hashlib.sha1(block).digest()).decode()
         assert headers["WARC-Block-Digest"] == f"sha1:{digest}"
