@@ -3,11 +3,12 @@
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Every stage takes the session, the documents that the stage before kept, and the folder of tables.
-Its result is stored as Parquet and read again, so that a lost executor never costs an earlier stage.
+Its result is stored as Parquet and read again, so that a lost executor never costs an earlier
+stage.
 
-All stages but the last return the columns that they were given, whatever their names, with unchanged
-values. Each leaves out rows with a null ``doc_id``, reads a null text as empty, works on whole texts
-of any length, and turns an empty table into an empty one.
+All stages but the last return the columns that they were given, whatever their names, with
+unchanged values. Each leaves out rows with a null ``doc_id``, reads a null text as empty, works on
+whole texts of any length, and turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Of rows that share an id, one is judged and kept."""
+    """Drop the documents that hold a benchmark item. Rows that share an id become one first."""
     distinct = one_per_id(docs)
     flagged = flag_contaminated(distinct, load_table(spark, sf_dir, "benchmark"))
     return _without(distinct, flagged.where("contaminated"))
@@ -78,7 +79,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         options = {"output_dir": folder} if stage is write_token_ids else {}
-        docs = write_parquet(stage(spark, docs, sf_dir, **options), f"{folder}/{name}", replace=False)
+        result = stage(spark, docs, sf_dir, **options)
+        docs = write_parquet(result, f"{folder}/{name}", replace=False)
     return docs
 
 
