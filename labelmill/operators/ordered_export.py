@@ -73,7 +73,7 @@ def read_ordered_csv(
     # Tasks read whole files. With the short last file read on its own, a count in each task tells
     # every record's place in its file, and nothing is shuffled.
     placing = {"_file_no": file_no, "_place": index_in_partition() % records_per_file + 1}
-    full, last = (rows.where(c).withColumns(placing) for c in (file != last_file, file == last_file))
+    full, last = (rows.where(c).withColumns(placing) for c in (file < last_file, file == last_file))
     record_no = (F.col("_file_no") - 1).cast("bigint") * records_per_file + F.col("_place")
     return full.union(last).select(
         record_no.alias("record_no"), F.col("_file_no").alias("file_no"), *map(named, columns)

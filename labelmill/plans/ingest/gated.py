@@ -33,8 +33,8 @@ def ingest_and_gate(
     """Ingest into a new stamped folder and validate it, by default against the default suite.
 
     The rule results are in the report and are added to the stored validation report. If a rule
-    blocks, the report is a failure and the stamped folder stays for inspection. ``output_path`` gets
-    a copy of that folder only if it passes, so it never loses the last good output.
+    blocks, the report is a failure and the stamped folder stays for inspection. ``output_path``
+    gets a copy of that folder only if it passes, so it never loses the last good output.
     """
     source = settings.open_input(spark, input_path)
     if output_path:
@@ -42,9 +42,10 @@ def ingest_and_gate(
     folders = RunFolders(spark, settings.root)
     stamp = folders.new_stamp()
     ingested = store_as_text(source, folders.output_path("parquet", stamp), settings)
-    verdict = validate_dataset(spark, ingested.output_path, suite, root=settings.root, run_name=stamp)
+    stamped_path = ingested.output_path
+    verdict = validate_dataset(spark, stamped_path, suite, root=settings.root, run_name=stamp)
     if verdict and output_path:
-        _promote(spark, ingested.output_path, output_path)
+        _promote(spark, stamped_path, output_path)
     return _report(ingested, verdict, output_path)
 
 
@@ -86,7 +87,8 @@ class GatedFlow:
 
         def task() -> dict:
             if self.promoted_path:
-                files.require_apart(self.spark, self.input_path or DEFAULT_INPUT, self.promoted_path)
+                input_path = self.input_path or DEFAULT_INPUT
+                files.require_apart(self.spark, input_path, self.promoted_path)
             arguments = self.spark, self.input_path, self.output_path, self.settings
             return ingest_to_parquet(*arguments).as_dict()
 

@@ -71,6 +71,6 @@ def upsert_current_labels(
 
 
 def tag_history(label_rows: DataFrame, history: DataFrame) -> DataFrame:
-    """The rows to load, with ``in_history`` true for those of these deliveries and null for others."""
+    """The rows to load, with ``in_history`` true for those of these deliveries, or else null."""
     marked = history.withColumn("in_history", F.lit(True))
     return lookup(labelled_rows(label_rows), marked, "delivery_id", "left")

@@ -38,12 +38,13 @@ def land_csv_files(spark: SparkSession, input_path: str, data_dir: str) -> int:
 class Landing:
     """The tables ``csv_files`` and ``csv_records`` of a data folder, as they are filled from files.
 
-    The files may have any size, header and line ends. A file's feed is the name of its folder, and it
-    counts as received when it was last modified. Records are kept as sent, empty lines included.
+    The files may have any size, header and line ends. A file's feed is the name of its folder, and
+    it counts as received when it was last modified. Records are kept as sent, empty lines included.
 
     A bad file is logged, gets a ``status`` other than ``landed`` and doesn't stop the others.
-    ``empty`` (zero bytes) and ``undecodable`` (not wholly UTF-8) files have no header and no records.
-    With an ``unclosed_quote``, the last record takes all remaining text and has that status too.
+    ``empty`` (zero bytes) and ``undecodable`` (not wholly UTF-8) files have no header and no
+    records. With an ``unclosed_quote``, the last record takes all remaining text and has that
+    status too.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -59,7 +60,8 @@ class Landing:
         """The ``record_no``, ``raw_text`` and ``status`` of all records. Number 0 is the header."""
         status = F.when(F.col("n_records") <= 1, F.col("status")).otherwise("landed")
         headers = self.files().select("file_id", F.lit(0), "header_text", status)
-        return self._records.read().select("file_id", "record_no", "raw_text", "status").union(headers)
+        after_header = self._records.read().select("file_id", "record_no", "raw_text", "status")
+        return after_header.union(headers)
 
     def add(self, input_path: str, files_per_batch: int = FILES_PER_BATCH) -> int:
         """Land the files under a path, and count them.

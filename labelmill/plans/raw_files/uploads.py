@@ -35,8 +35,8 @@ def publish_cleaned_uploads(
 ) -> DataFrame:
     """Clean each new upload as a run of its own, and publish every target's last successful run.
 
-    A run fails if its file isn't UTF-8 or lacks the key column, and doesn't stop the others. It keeps
-    the records whose key isn't blank, at their own length, and writes them in source order as
+    A run fails if its file isn't UTF-8 or lacks the key column, and doesn't stop the others. It
+    keeps the records whose key isn't blank, at their own length, and writes them in source order as
     ``num_files`` CRLF files that each start with the header.
 
     ``runs`` has a stamped folder for each successful run, ``latest/target_id=<id>`` a copy of each
@@ -51,8 +51,9 @@ def publish_cleaned_uploads(
         batch, records = reported.next_batch(), materialize(_cleaned_records(new, key))
         reports = materialize(_reports(new, records, key))
         successful = reports.where("success")
-        with files.staged(spark, numbered_path(f"{folder}/runs", "batch", batch), replace=True) as to:
-            _write_runs(records, successful, to, ["target_id", "run"], num_files)
+        stamped = numbered_path(f"{folder}/runs", "batch", batch)
+        with files.staged(spark, stamped, replace=True) as path:
+            _write_runs(records, successful, path, ["target_id", "run"], num_files)
 
         newest = _newest(reported.read().unionByName(reports))
         staging = files.staging_path(folder)
@@ -66,7 +67,8 @@ def publish_cleaned_uploads(
 def _cleaned_records(uploads: DataFrame, key: str) -> DataFrame:
     """Every record, with the ``csv_text`` to write if it is a header or has its key."""
     runs = split_contents(uploads.select("upload_id", "content"))
-    located = computed_once(runs, "key_position", position_of(split_fields(F.col("header_text")), key))
+    key_position = position_of(split_fields(F.col("header_text")), key)
+    located = computed_once(runs, "key_position", key_position)
     records = located.select("*", F.posexplode("records").alias("index", "raw_text"))
     record_no, fields = F.col("first") + F.col("index"), F.col("fields")
     is_written = (record_no == 0) | not_blank(field_at(fields, F.col("key_position")))
@@ -110,14 +112,15 @@ def _newest(reports: DataFrame) -> DataFrame:
 def _write_runs(
     records: DataFrame, runs: DataFrame, path: str, folders: list[str], num_files: int
 ) -> None:
-    """The files of a run are written by consecutive tasks, whose numbers put their names in order."""
+    """A run's files are written by consecutive tasks, whose numbers put their names in order."""
+    written = records.where(F.isnotnull("csv_text"))
     own_file = F.array(F.expr(f"int((record_no - 1) * {int(num_files)} div n_records)"))
     all_files = F.sequence(F.lit(0), F.lit(num_files - 1))
     file_no = F.explode(F.when(F.col("record_no") == 0, all_files).otherwise(own_file))
     slots = max(1, shuffle_partitions(records.sparkSession) // num_files)
     task = F.pmod(F.hash("upload_id"), F.lit(slots)) * num_files + F.col("file_no")
     (
-        lookup(records.where(F.isnotnull("csv_text")), runs.select("upload_id", *folders), "upload_id")
+        lookup(written, runs.select("upload_id", *folders), "upload_id")
         .select(*folders, "upload_id", "record_no", "csv_text", file_no.alias("file_no"))
         .repartitionById(slots * num_files, task)
         .sortWithinPartitions(*folders, "record_no")
@@ -141,18 +144,21 @@ def _publish(spark: SparkSession, staging: str, latest: str) -> None:
 def _read_published(spark: SparkSession, latest: str, newest: DataFrame) -> DataFrame:
     records = read_records(spark, latest)
     target_id = F.regexp_extract("file_path", r"/target_id=(-?\d+)/[^/]+\z", 1).cast("bigint")
-    earlier = (
-        Window.partitionBy("target_id").orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_order, size = Window.partitionBy("target_id").orderBy("file_path"), F.col("n_records") - 1
     places = materialize(
         records.where("record_no = 0")
         .withColumn("target_id", target_id)
-        .select("file_path", "target_id", F.sum(F.col("n_records") - 1).over(earlier).alias("before"))
+        .select(
+            "file_path",
+            "target_id",
+            F.row_number().over(in_order).alias("file_no"),
+            (F.sum(size).over(in_order) - size).alias("before"),
+        )
         .join(newest, "target_id")
     )
-    record_no = (F.zeroifnull("before") + F.col("record_no")).alias("record_no")
+    record_no = (F.col("before") + F.col("record_no")).alias("record_no")
     return (
         lookup(records, places, "file_path")
-        .where("record_no > 0 OR before IS NULL")
+        .where("record_no > 0 OR file_no = 1")
         .select("target_id", record_no, "upload_id", F.col("raw_text").alias("csv_text"))
     )

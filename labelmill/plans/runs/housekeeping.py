@@ -89,7 +89,8 @@ def pack_into_files(stored_rows: DataFrame, days: DataFrame, rows_per_file: int)
         rows_before, file_count = rows_before + size, file_count + math.ceil(size / rows_per_file)
     day_gaps = literal_rows(stored_rows.sparkSession, gaps, "run_day string, gap bigint")
     shift = (F.col("rows_before") + F.col("gap") - F.col("first_number")).alias("_shift")
-    shifts = materialize(pieces.join(day_gaps, "run_day").select("run_id", "_split", "run_day", shift))
+    placed = pieces.join(day_gaps, "run_day")
+    shifts = materialize(placed.select("run_id", "_split", "run_day", shift))
 
     tasks = min(max(1, file_count), _MAX_WRITE_TASKS)
     return (

@@ -5,8 +5,8 @@ file whose fields hold line breaks, and alters stray quotes and quoted CRLFs. So
 lines here, and each task cuts the lines of its block into records as they pass.
 
 A task that starts in the middle of a file must know whether it starts inside quotes. One pass over
-the split files works each block out for both answers, and chaining them gives the true one. Only the
-parts of the records that cross an edge between blocks are ever shuffled.
+the split files works each block out for both answers, and chaining them gives the true one. Only
+the parts of the records that cross an edge between blocks are ever shuffled.
 """
 
 from __future__ import annotations
@@ -68,9 +68,10 @@ def read_runs(
     """Arrays of consecutive ``records``, with headers and empty lines, without line ends.
 
     ``file_path``, ``block`` and ``first``, the number of records before in that block, sort in file
-    order. A run that isn't ``decodable`` holds bytes that aren't UTF-8, and one that is ``unclosed``
-    is the last record of a file that ends inside quotes. An empty run with ``lost_mark`` stands for
-    a file's byte-order mark. Reading fails if ``edges`` lacks a block that a record leaves.
+    order. A run that isn't ``decodable`` holds bytes that aren't UTF-8, and one that is
+    ``unclosed`` is the last record of a file that ends inside quotes. An empty run with
+    ``lost_mark`` stands for a file's byte-order mark. Reading fails if ``edges`` lacks a block that
+    a record leaves.
     """
     ship_library(lines.sparkSession)
     schema = f"file_path string, block bigint, part_of bigint, lost_mark boolean, {_RUN_SCHEMA}"
@@ -115,10 +116,10 @@ def run_defect() -> Column:
 def read_records(
     spark: SparkSession, paths: str | Sequence[str], max_record_bytes: int = MAX_RECORD_BYTES
 ) -> DataFrame:
-    """Each file's records as sent: ``file_path``, ``record_no`` from 0, ``raw_text`` and ``defect``.
+    """Each file's records as sent: ``file_path``, ``record_no`` from 0, ``raw_text``, ``defect``.
 
-    ``n_records`` is the number of the file's rows. A file that isn't wholly UTF-8 has just one, with
-    the defect ``undecodable`` and no text.
+    ``n_records`` is the number of the file's rows. A file that isn't wholly UTF-8 has just one,
+    with the defect ``undecodable`` and no text.
     """
     lines = read_lines(spark, paths)
     runs = read_runs(lines, find_edges(lines.where("length < file_size")), max_record_bytes)
@@ -168,7 +169,8 @@ def read_records(
 def split_contents(contents: DataFrame) -> DataFrame:
     """The runs of records in rows of an integer id and the bytes of a whole file.
 
-    Each run has that id, the file's ``header_text`` without a byte-order mark, and its ``n_records``.
+    Each run has that id, the file's ``header_text`` without a byte-order mark, and its
+    ``n_records``.
     """
     ship_library(contents.sparkSession)
     schema = f"{contents.columns[0]} bigint, header_text string, n_records bigint, {_RUN_SCHEMA}"

@@ -47,8 +47,9 @@ class CsvInput:
     """A CSV file, folder, glob pattern or list of files, which all have the same header.
 
     Records and fields are those that Python's ``csv`` module finds, however the files are divided
-    among tasks. Empty fields are null and empty lines are skipped. Short records are padded and long
-    ones cut to the header. A repeated name gets a suffix such as ``.1``, so the first column keeps it.
+    among tasks. Empty fields are null and empty lines are skipped. Short records are padded and
+    long ones cut to the header. A repeated name gets a suffix such as ``.1``, so the first column
+    keeps it.
 
     The header is that of the first file by name, unless it is given. A file with any other header,
     with bytes that aren't UTF-8 or with a quote that never closes makes reading fail.
@@ -102,8 +103,8 @@ class CsvInput:
     ) -> list[Row]:
         """The first rows that ``select`` keeps, in order of file name and place in the file.
 
-        ``select`` must judge each row on its own and pass unknown columns on. The first lines of the
-        input usually hold enough rows; only if they don't is all of it searched.
+        ``select`` must judge each row on its own and pass unknown columns on. The first lines of
+        the input usually hold enough rows; only if they don't is all of it searched.
         """
         found = []
         for path in self._leading_files:
@@ -146,7 +147,8 @@ class CsvInput:
                 records = cutter.feed(b"\n".join(row.line for row in lines) + b"\n").to_pylist()
             except UnicodeDecodeError:
                 raise _refusal(path, "undecodable") from None
-            if cutter.inside and (is_whole or not records and cutter.bytes_seen > _MAX_HEADER_BYTES):
+            runs_away = not records and cutter.bytes_seen > _MAX_HEADER_BYTES
+            if cutter.inside and (is_whole or runs_away):
                 raise _refusal(path, "unclosed_quote")
             if records:
                 self._starts[path] = _Start(records, is_whole)
@@ -187,7 +189,8 @@ class CsvInput:
             empty_to_null(F.get("fields", index)).alias(name)
             for index, name in enumerate(self.columns)
         ]
-        return records.withColumn("fields", split_fields(F.col("raw_text"))).select(*values, *others)
+        split = records.withColumn("fields", split_fields(F.col("raw_text")))
+        return split.select(*values, *others)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

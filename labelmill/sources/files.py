@@ -76,7 +76,8 @@ def input_files(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listed = spark._jsparkSession.createDataset(paths, spark._jvm.Encoders.STRING()).toDF()
-    return DataFrame(listed, spark).select(F.regexp_replace("value", ":///", ":/").alias("file_path"))
+    as_scans_name_it = F.regexp_replace("value", ":///", ":/")
+    return DataFrame(listed, spark).select(as_scans_name_it.alias("file_path"))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -5,9 +5,9 @@ always finds a complete table, and a writer that is started again can see what i
 Each table expects one writer at a time; a second one fails instead of overwriting the first.
 
 Superseded versions stay in place for readers that are still at work: one, or as many as the session
-setting ``spark.labelmill.supersededVersions`` says. An older one is deleted if the same table object
-wrote it, so a stream's storage stays bounded however long it runs. One from an earlier run is only
-set aside.
+setting ``spark.labelmill.supersededVersions`` says. An older one is deleted if the same table
+object wrote it, so a stream's storage stays bounded however long it runs. One from an earlier run
+is only set aside.
 """
 
 from __future__ import annotations

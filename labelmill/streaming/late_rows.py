@@ -89,7 +89,8 @@ class LateRows(StreamingJob):
                 prune=lambda rows: lookup(rows, settled, "delivery_id", "left_anti"),
             )
             if has_new_notices:
-                matched = matched.unionByName(lookup(self._waiting.read(), new_notices, "delivery_id"))
+                released = lookup(self._waiting.read(), new_notices, "delivery_id")
+                matched = matched.unionByName(released)
             delay = F.col("received_at") - F.col("exported_at")
             late = matched.where(delay > F.lit(self._allowed))
             self._late.append(late.withColumn("delay_seconds", delay.cast("bigint")), number)

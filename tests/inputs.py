@@ -81,14 +81,15 @@ def data_files(folder: str | Path) -> list[Path]:
 
 def awkward_files(count: int = 24) -> list[bytes]:
     """Whole files with any line ends, stray and unclosed quotes, and bytes that aren't UTF-8."""
-    dice = random.Random(count)
-    pieces = ['"', '""', ",", ',"', '",', "\n", "\r\n", "\r", " ", "é", "\0", "k,l,1\n" * 3]
+    dice, ends = random.Random(count), ["\n", "\r\n", "\r"]
+    pieces = ['"', '""', ",", ',"', '",', *ends, " ", "é", "\0", "k,l,1\n" * 3]
     headers = [HEADER, f'{BYTE_ORDER_MARK}"a\n,b",ImageID', "ImageID", "imageid"]
     texts = [
-        dice.choice(headers) + dice.choice(["\n", "\r\n", "\r"]) + "".join(dice.choices(pieces, k=40))
+        "".join([dice.choice(headers), dice.choice(ends), *dice.choices(pieces, k=40)])
         for _ in range(count)
     ]
-    texts += ["", "\n", BYTE_ORDER_MARK, HEADER, '"ImageID\n', f"{BYTE_ORDER_MARK * 2}a,ImageID\r,k"]
+    texts += ["", "\n", HEADER, '"ImageID\n']
+    texts += [BYTE_ORDER_MARK, f"{BYTE_ORDER_MARK * 2}a,ImageID\r,k"]
     garbled = [f"{HEADER}\ncafé\n".encode(name) for name in ("latin-1", "utf-16")]
     return [*(text.encode() for text in texts), *garbled, f"{HEADER}\né".encode()[:-1]]
 

@@ -63,7 +63,7 @@ def test_raw_records_are_counted_before_any_shuffle(spark, small_tables, as_if_l
     assert "partial_count" in before_first_shuffle and "raw_text" not in shuffled
 
 
-def test_loads_are_filtered_at_the_scan_and_told_apart_by_one_join(spark, small_tables, as_if_large):
+def test_loads_are_filtered_at_the_scan_and_split_by_one_join(spark, small_tables, as_if_large):
     history = load_table(spark, small_tables, "deliveries").select("delivery_id")
     plan = physical_plan(tag_history(load_table(spark, small_tables, "label_rows"), history))
     assert plan.count("SortMergeJoin") == 1

@@ -161,7 +161,8 @@ def test_each_target_publishes_its_last_successful_upload(spark, tmp_path, out):
         result = bag(raw_files.publish_cleaned_uploads(spark, tables, out, num_files=3))
     reports = {row.upload_id: row for row in spark.read.parquet(f"{out}/run_reports").collect()}
     assert len(reports) == len(uploads)
-    assert len(list(Path(out).glob("runs/*/*/run=csv_*"))) == sum(r.success for r in reports.values())
+    stamped = list(Path(out).glob("runs/*/*/run=csv_*"))
+    assert len(stamped) == sum(report.success for report in reports.values())
     assert {report.unclosed_quote for report in reports.values()} == {True, False, None}
 
     expected = Counter()
