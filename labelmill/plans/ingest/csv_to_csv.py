@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Row, SparkSession
 
 from labelmill.plans.ingest.report import RunReport, reports_failure
 from labelmill.plans.ingest.settings import IngestSettings
@@ -34,14 +35,12 @@ def clean_csv(
     as it was. A run that fails also leaves ``output_path`` as it was.
 
     With ``keep_order``, the files' names and records follow the input's, at the price of a shuffle.
-    ``num_files`` does the same and limits the files to that number.
+    ``num_files`` does the same over that many files. A transform that shuffles undoes both.
     """
     source = settings.open_input(spark, input_path)
     output_path = settings.choose_output(source, output_path, "csv")
     cleaning, staging = settings.cleaning("blank"), files.staging_beside(spark, output_path)
-
-    def store(kept: DataFrame) -> None:
-        write_csv(kept.coalesce(num_files) if num_files else kept, staging, crlf=crlf)
+    store = partial(write_csv, path=staging, crlf=crlf)
 
     counts = source.run(
         lambda rows: cleaning.write(rows, store), ordered=keep_order, partitions=num_files
