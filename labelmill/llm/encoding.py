@@ -8,9 +8,11 @@ same ids as a result. For any other kind of tokenizer, a whole text is one piece
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,11 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # What one Python worker remembers: about 100 MB at most.
 _REMEMBERED_PIECES = 600_000
 _REMEMBERED_LENGTH = 32
-_PIECES_PER_CALL = 2048
+
+# One pre-token for certain: a word of Latin or Cyrillic letters, with or without its leading space.
+_PLAIN_WORD = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f\u0400-\u0481]+")
+# In a byte-level vocabulary, the bytes without a visible character get those from U+0100 on.
+_STAND_INS = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], count(0x100)))
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -61,12 +67,12 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
     def __init__(self, path: str):
-        # Spark already runs one task on each core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._adds_words = any(map(_PLAIN_WORD.fullmatch, self._added))
         self._can_cut = self._splits_like_byte_level()
         self._known: dict[str, bytes] = {}
 
@@ -128,15 +134,11 @@ class Encoder:
     def _encode_distinct(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces = distinct.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, pieces))
-        unknown = [index for index, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), _PIECES_PER_CALL):
-            indexes = unknown[start : start + _PIECES_PER_CALL]
-            asked = [pieces[index] for index in indexes]
-            answers = self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)
-            for index, piece, answer in zip(indexes, asked, answers):
-                packed[index] = array("I", answer.ids).tobytes()
-                if len(piece) <= _REMEMBERED_LENGTH:
-                    self._known[piece] = packed[index]
+        for index in [index for index, ids in enumerate(packed) if ids is None]:
+            piece = pieces[index]
+            packed[index] = array("I", self._encode_piece(piece)).tobytes()
+            if len(piece) <= _REMEMBERED_LENGTH:
+                self._known[piece] = packed[index]
         if len(self._known) > _REMEMBERED_PIECES:
             # Frequent pieces tend to be met early, so the latest ones are the least worth keeping.
             while len(self._known) > _REMEMBERED_PIECES * 3 // 4:
@@ -144,6 +146,13 @@ class Encoder:
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         return np.frombuffer(b"".join(packed), np.uint32), offsets_of(lengths)
 
+    def _encode_piece(self, piece: str) -> list[int]:
+        if self._can_cut and _PLAIN_WORD.fullmatch(piece) and not self._adds_words:
+            # The model alone is several times faster than the whole tokenizer.
+            spelled = piece.encode().decode("latin-1").translate(_STAND_INS)
+            return [token.id for token in self._model.tokenize(spelled)]
+        return self._tokenizer.encode(piece, add_special_tokens=False).ids
+
 
 @lru_cache(maxsize=1)
 def load_encoder(path: str) -> Encoder:

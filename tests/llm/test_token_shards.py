@@ -23,6 +23,7 @@ from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, text
 
 FRAGMENTS = [" ", " ", "  ", "\n", "\r\n", "\t", "\xa0", " ", "　", "\x85", "\x1c", "\0"]
 FRAGMENTS += ["'", "'s", "'re", "a", "The", "7", ".", "!?", "é", "語", "\N{DODO}", "<|endoftext|>"]
+FRAGMENTS += ["í", "à", "×", "ő", "Да"]
 
 
 def plain_ids(texts, path=None):
