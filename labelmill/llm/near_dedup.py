@@ -3,7 +3,7 @@
 1. Every text gets a BagMinHash signature of its shingle counts. Equal bags go on as one.
 2. Texts that agree in a band share a bucket. The buckets that have the same smallest document,
    their leader, form one group, so a family of copies is compared once and not once for each band.
-3. A group is cut into blocks of bounded size. One task compares a block and the leader exactly, and
+3. A group is cut into blocks of bounded size. One task compares the texts of a block exactly, and
    emits only a spanning forest. The connected components of those links are the classes.
 4. A group of several blocks may still hide links between its classes. Its documents that share too
    few shingles with other classes can't have one. The blocks of the remaining ones are compared two
@@ -124,19 +124,18 @@ def _block_count(documents: Column, shingles: Column, settings: NearDedupSetting
     return F.ceil(needed)
 
 
-def _own_block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("leader", "node"), F.col(blocks))
-
-
-def _all_blocks(blocks: Column) -> Column:
-    return F.sequence(F.lit(0).cast("bigint"), blocks - 1)
+def _own_block(blocks: Column, draw: int = 0) -> Column:
+    return F.pmod(F.xxhash64("leader", "node", F.lit(draw)), blocks)
 
 
 def _single_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """A ``tile`` for each block of each group. The leader is in all of them, and so joins them."""
-    is_leader = F.col("node") == F.col("leader")
-    own = F.array(_own_block("blocks"))
-    blocks = F.when(is_leader, _all_blocks(F.col("blocks"))).otherwise(own)
+    """A ``tile`` for each block of each group.
+
+    In a group that needs several, each member is in two, which ties the blocks of a family
+    together.
+    """
+    two = F.array_distinct(F.array(*(_own_block(2 * F.col("blocks"), draw) for draw in (0, 1))))
+    blocks = F.when(F.col("blocks") > 1, two).otherwise(F.array(F.lit(0)))
     placed = lookup(members, groups.drop("count"), "leader", key_counts=groups)
     return placed.select("leader", "node", F.explode(blocks).alias("block")).select(
         "node", F.xxhash64("leader", "block").alias("tile")
@@ -200,10 +199,10 @@ def _block_pairs(members: DataFrame, settings: NearDedupSettings) -> DataFrame:
         .where(F.col("other_blocks") > 0)
     )
     is_main, other_blocks = F.col("class_id") == F.col("main_class"), F.col("other_blocks")
-    block = F.when(is_main, other_blocks + _own_block("main_blocks")).otherwise(
-        _own_block("other_blocks")
-    )
-    partners = _all_blocks(other_blocks + F.when(is_main, 0).otherwise(F.col("main_blocks")))
+    main_block = other_blocks + _own_block(F.col("main_blocks"))
+    block = F.when(is_main, main_block).otherwise(_own_block(other_blocks))
+    last_partner = other_blocks + F.when(is_main, 0).otherwise(F.col("main_blocks")) - 1
+    partners = F.sequence(F.lit(0).cast("bigint"), last_partner)
     tile = F.xxhash64("leader", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
         lookup(members, layouts, "leader")
@@ -214,10 +213,8 @@ def _block_pairs(members: DataFrame, settings: NearDedupSettings) -> DataFrame:
 
 def _links(tiles: DataFrame, texts: DataFrame, settings: NearDedupSettings) -> DataFrame:
     """Compare the texts of each tile exactly, and link each to the smallest that it connects to."""
-    per_node = tiles.groupBy("node").agg(F.collect_list("tile").alias("tiles"))
     dealt = (
-        texts.join(per_node.hint("merge"), "node")
-        .select(F.explode("tiles").alias("tile"), "node", "text")
+        tiles.join(texts.hint("merge"), "node")
         .repartition(shuffle_partitions(texts.sparkSession), "tile")
         .sortWithinPartitions("tile", "node")
     )
