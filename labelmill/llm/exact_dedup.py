@@ -116,7 +116,7 @@ def find_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
 def _refuted(
     claims: DataFrame, groups: DataFrame, texts: DataFrame, history: DataFrame
 ) -> DataFrame:
-    """The ``doc_id`` and ``text`` of the supposed repeats that differ from their winner's text."""
+    """The ``doc_id`` and ``text`` of supposed repeats whose winner's text differs or is gone."""
     repeats = claims.where(F.col("doc_id") != F.col("keep_id"))
     winners = repeats.select(F.col("keep_id").alias("doc_id"), "in_history", "digest").distinct()
     wanted = repeats.select("doc_id", "digest", F.lit(False).alias("wins")).unionByName(
@@ -129,9 +129,9 @@ def _refuted(
         .union(fetched.where("wins").select("digest", "text"))
     )
     losers = fetched.where(~F.col("wins"))
-    compared = lookup(losers, winning_texts, "digest", key_counts=groups, broadcast=False)
-    differs = F.col("text").cast("binary") != F.col("winning_text").cast("binary")
-    return compared.where(differs).select("doc_id", "text")
+    compared = lookup(losers, winning_texts, "digest", "left", key_counts=groups, broadcast=False)
+    is_equal = F.col("text").cast("binary").eqNullSafe(F.col("winning_text").cast("binary"))
+    return compared.where(~is_equal).select("doc_id", "text")
 
 
 def _regrouped(claims: DataFrame, refuted: DataFrame) -> DataFrame:

@@ -30,13 +30,14 @@ def test_keys_fill_their_slots_exactly(count):
 def test_history_wins_and_new_texts_are_grouped_apart(spark, out):
     history = documents(spark, [(1, "old"), (2, "old"), (3, "gone")])
     DigestIndex(history, out).build(shard_digests=1)
-    new = documents(spark, [(10, "old"), (11, "old"), (12, "new"), (13, "new"), (14, "Old")])
-    assert outcomes(find_exact_duplicates(new, DigestIndex(history, out))) == {
+    new = documents(spark, enumerate(["old", "old", "new", "new", "Old", "gone"], 10))
+    assert outcomes(find_exact_duplicates(new, DigestIndex(history.where("doc_id < 3"), out))) == {
         10: (2, 2, True),
         11: (2, 2, True),
         12: (13, 2, False),
         13: (13, 2, False),
         14: (14, 1, False),
+        15: (15, 1, False),
     }
 
 
