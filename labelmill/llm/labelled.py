@@ -17,12 +17,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, most: int)
     wins.
     """
     texts = id_and_text(docs)
-    known = (
+    known = materialize(
         labels.select(F.col("doc_id").cast("bigint"), F.col(column).cast("boolean").alias("label"))
         .where(F.isnotnull("label"))
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .join(texts.select("doc_id"), "doc_id", "left_semi")
     )
-    chosen = materialize(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    return texts.join(F.broadcast(chosen), "doc_id")
+    count = known.count()
+    if count > most:
+        # The filter leaves about twice the sample, so that few rows meet in the limit's one task.
+        lot = F.pmod(F.xxhash64("doc_id"), F.lit(count))
+        known = materialize(known.where(lot < 2 * most).orderBy(lot, "doc_id").limit(most))
+    return texts.join(F.broadcast(known), "doc_id")

@@ -11,6 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from labelmill.llm import queries
+from labelmill.llm.labelled import labelled_sample
 from labelmill.llm.segments import maximal_segments
 from labelmill.llm.toxicity import fit_toxicity, score_toxicity
 from labelmill.sources.tables import load_table
@@ -86,6 +87,12 @@ def test_nothing_is_toxic_without_anything_to_learn_from(spark, labels):
     assert [row.score < queries.TOXIC_FROM for row in found] == [True] * 3
 
 
+def test_training_sample_keeps_to_its_bound(spark):
+    texts, labels = labelled_texts()
+    sample = labelled_sample(documents(spark, texts), frame(spark, labels, LABELS), "toxic", 40)
+    assert len(by_id(sample)) == 40
+
+
 def test_held_out_labels_are_predicted_and_have_no_influence(spark, medium_tables):
     docs, labels = (load_table(spark, medium_tables, name) for name in ("documents", "labels"))
     found = by_id(queries.toxicity_scores(spark, medium_tables))
