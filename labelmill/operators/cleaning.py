@@ -109,10 +109,11 @@ class Cleaning:
 
         The counts are observed during that write, so the input is scanned once. Observed counts
         are exact only in a job's last stage, because earlier stages rerun when an executor is
-        lost. A transform may end a stage, so with transforms the input is counted on its own.
+        lost. A transform may end a stage, so with transforms the input is counted beforehand.
         """
         read, kept = Observation(), Observation()
         count = F.count("*").alias("rows")
+        counted = rows.count() if self.transforms else None
         source = rows if self.transforms else rows.observe(read, count)
         sink(self.apply(source).observe(kept, count))
-        return RowCounts(rows.count() if self.transforms else read.get["rows"], kept.get["rows"])
+        return RowCounts(counted if self.transforms else read.get["rows"], kept.get["rows"])
