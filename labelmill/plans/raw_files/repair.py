@@ -34,16 +34,17 @@ _STRAY_QUOTE = r'((?:\A|,)"(?:[^"]++|"")*+"(?=,|\z))| *+" *+'
 
 
 def repair_malformed_records(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, table: str = "csv_records"
 ) -> DataFrame:
     """Load the sound records together with those that can be repaired.
 
     ``repair`` lists what was done to a record and is empty for a sound one. The table is
     ``repaired_labels/outcome=loaded``; records without a usable key are in ``outcome=set_aside``.
-    Both keep the ``raw_text`` of every record that wasn't sound.
+    Both keep the ``raw_text`` of every record that wasn't sound. ``table`` may name other records
+    of the same files, such as ``edited_records``.
     """
     repaired = repair_records(
-        *(load_table(spark, data_dir, name) for name in ("csv_files", "csv_records", "label_codes"))
+        *(load_table(spark, data_dir, name) for name in ("csv_files", table, "label_codes"))
     )
     path = f"{output_folder(spark, output_dir)}/repaired_labels"
     stored = write_parquet(repaired, path, partition_by=["outcome"])
