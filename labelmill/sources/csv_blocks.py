@@ -18,6 +18,7 @@ _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 _RECORDS_PER_RUN = 10_000
 _COMPRESSED = (".gz", ".bz2", ".zst", ".deflate", ".lz4", ".snappy")
 
+CROSSED_EDGE = "An unexpected record crosses the end of a block"
 RUN_FIELDS = pa.schema(
     {
         "first": pa.int64(),
@@ -175,7 +176,7 @@ def _cut_block(block: Block, edges: Edges, chunks: Iterable[bytes]) -> Iterator[
     elif cutter.inside == edges.open:
         part_of = block.start if continues is None else continues
     else:
-        raise ValueError(f"An unexpected record crosses the end of a block of {block.file_path}")
+        raise ValueError(f"{CROSSED_EDGE} of {block.file_path}")
     if cutter.inside:
         rest = cutter.rest(added_line_feed=edges.added_line_feed)
         yield as_run(rest, count, unclosed=edges.ends_file) | {"part_of": [part_of]}

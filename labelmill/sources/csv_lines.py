@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -55,16 +56,42 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
-def find_edges(lines: DataFrame) -> dict[Block, Edges]:
-    """The blocks whose edges aren't plain. One small row is collected for each block."""
-    ship_library(lines.sparkSession)
-    summaries = lines.mapInArrow(csv_blocks.summarize_blocks, _SUMMARY_SCHEMA)
-    return csv_blocks.chain_blocks(map(tuple, summaries.collect()))
+class DividedLines(NamedTuple):
+    """``read_lines``, with the blocks that are known not to have plain edges."""
 
+    lines: DataFrame
+    edges: Mapping[Block, Edges]
 
-def read_runs(
-    lines: DataFrame, edges: Mapping[Block, Edges], max_record_bytes: int = MAX_RECORD_BYTES
-) -> DataFrame:
+
+def survey_lines(spark: SparkSession, paths: str | Sequence[str]) -> DividedLines:
+    """Divide files into blocks for good, and find their edges if any file is split.
+
+    That takes a pass over the lines, from which one small row is collected for each block.
+    """
+    scan = read_lines(spark, paths)._jdf
+    # A new plan of the scan would cut other blocks once the cluster has grown or shrunk.
+    planned = scan.queryExecution().toRdd(), scan.schema(), False
+    lines = DataFrame(spark._jsparkSession.internalCreateDataFrame(*planned), spark)
+    if not _splits_a_file(list_files(spark, paths)):
+        return DividedLines(lines, {})
+    ship_library(spark)
+    of_split_files = lines.where("length < file_size")
+    summaries = of_split_files.mapInArrow(csv_blocks.summarize_blocks, _SUMMARY_SCHEMA)
+    return DividedLines(lines, csv_blocks.chain_blocks(map(tuple, summaries.collect())))
+
+
+def _splits_a_file(listing: DataFrame) -> bool:
+    """True if a file is larger than the blocks that Spark's settings give a scan of them all."""
+    session = listing.sparkSession._jsparkSession
+    settings = session.sessionState().conf()
+    open_cost, least_tasks = settings.filesOpenCostInBytes(), settings.filesMinPartitionNum()
+    tasks = least_tasks.get() if least_tasks.isDefined() else session.leafNodeDefaultParallelism()
+    largest, total = listing.agg(F.max("length"), F.sum(F.col("length") + open_cost)).first()
+    fair_share = max(open_cost, (total or 0) // tasks)
+    return (largest or 0) > min(settings.filesMaxPartitionBytes(), fair_share)
+
+
+def read_runs(divided: DividedLines, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Arrays of consecutive ``records``, with headers and empty lines, without line ends.
 
     ``file_path``, ``block`` and ``first``, the number of records before in that block, sort in file
@@ -73,6 +100,7 @@ def read_runs(
     ``lost_mark`` stands for a file's byte-order mark. Reading fails if ``edges`` lacks a block that
     a record leaves.
     """
+    lines, edges = divided
     ship_library(lines.sparkSession)
     schema = f"file_path string, block bigint, part_of bigint, lost_mark boolean, {_RUN_SCHEMA}"
     cut = partial(csv_blocks.cut_blocks, dict(edges))
@@ -121,8 +149,7 @@ def read_records(
     ``n_records`` is the number of the file's rows. A file that isn't wholly UTF-8 has just one,
     with the defect ``undecodable`` and no text.
     """
-    lines = read_lines(spark, paths)
-    runs = read_runs(lines, find_edges(lines.where("length < file_size")), max_record_bytes)
+    runs = read_runs(survey_lines(spark, paths), max_record_bytes)
     records = materialize(
         runs.select("*", F.posexplode_outer("records").alias("index", "raw_text")).select(
             "file_path",

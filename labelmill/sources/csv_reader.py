@@ -20,8 +20,15 @@ from labelmill.functions.csv_text import split_fields
 from labelmill.functions.keys import empty_to_null
 from labelmill.functions.literals import literal_array, literal_rows, named
 from labelmill.sources import files
-from labelmill.sources.csv_blocks import Block, Edges, RecordCutter
-from labelmill.sources.csv_lines import find_edges, list_files, read_lines, read_runs, run_defect
+from labelmill.sources.csv_blocks import CROSSED_EDGE, RecordCutter
+from labelmill.sources.csv_lines import (
+    DividedLines,
+    list_files,
+    read_lines,
+    read_runs,
+    run_defect,
+    survey_lines,
+)
 
 _Result = TypeVar("_Result")
 
@@ -61,14 +68,13 @@ class CsvInput:
         self.spark = spark
         self.path = path if isinstance(path, list) else str(path)
         self._listing = list_files(spark, self.path)
-        self._lines = read_lines(spark, self.path)
         self._starts: dict[str, _Start] = {}
         self._header = self._read_header() if header is None else list(header)
         self.columns = _unique_names(self._header)
 
     def rows(self, *, ordered: bool = False) -> DataFrame:
         """All records. If ``ordered``, they are sorted by file name and place in the file."""
-        return self._rows(self._edges, ordered, None)
+        return self._rows(self._surveyed, ordered, None)
 
     def run(
         self,
@@ -82,19 +88,20 @@ class CsvInput:
         The job is first tried as if no record crossed an edge. If one does, that attempt fails and
         the job is called once more, so it must leave nothing behind when it fails.
         """
+        unsurveyed = DividedLines(read_lines(self.spark, self.path), {})
         try:
             try:
-                return job(self._rows({}, ordered, partitions))
+                return job(self._rows(unsurveyed, ordered, partitions))
             except (PySparkException, Py4JJavaError) as error:
-                if _refusal_in(error) or not any(edges.open for edges in self._edges.values()):
+                if _refusal_in(error) or not self._may_be_misread(error):
                     raise
-            return job(self._rows(self._edges, ordered, partitions))
+            return job(self._rows(self._surveyed, ordered, partitions))
         except (PySparkException, Py4JJavaError) as error:
             raise _refusal_in(error) or error
 
     def defects(self) -> DataFrame:
         """The ``file_path`` and a ``defect`` of each file that would make reading fail."""
-        checked = read_runs(self._lines, self._edges).withColumn("defect", self._defect())
+        checked = read_runs(self._surveyed).withColumn("defect", self._defect())
         defective = checked.where(F.isnotnull("defect"))
         return defective.groupBy("file_path").agg(F.max("defect").alias("defect"))
 
@@ -120,7 +127,7 @@ class CsvInput:
             if len(self._leading_files) < _LEADING_FILES:
                 return found
         position = _unique_names([*self.columns, "_position"])[-1]
-        records = self._records(self._edges).withColumn(position, F.struct(*_POSITION))
+        records = self._records(self._surveyed).withColumn(position, F.struct(*_POSITION))
         kept = select(self._split(records, named(position)))
         return kept.orderBy(named(position)).drop(position).take(count)
 
@@ -130,12 +137,12 @@ class CsvInput:
         return [row.file_path for row in first]
 
     @cached_property
-    def _edges(self) -> dict[Block, Edges]:
-        settings = self.spark._jsparkSession.sessionState().conf()
-        least_block = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
-        if self._listing.where(F.col("length") > least_block).isEmpty():
-            return {}
-        return find_edges(self._lines.where("length < file_size"))
+    def _surveyed(self) -> DividedLines:
+        return survey_lines(self.spark, self.path)
+
+    def _may_be_misread(self, error: Exception) -> bool:
+        """Rows of a block that started wrongly can fail a job before the block ahead of it does."""
+        return CROSSED_EDGE in str(error) or any(e.open for e in self._surveyed.edges.values())
 
     def _start_of(self, path: str) -> _Start:
         """The records in a file's first lines, which are read on until the header has ended."""
@@ -166,19 +173,19 @@ class CsvInput:
         differs = split_fields(F.get("records", 0)) != literal_array(self._header, "string")
         return F.coalesce(run_defect(), F.when(has_header & differs, "other_header"))
 
-    def _records(self, edges: dict[Block, Edges]) -> DataFrame:
+    def _records(self, divided: DividedLines) -> DataFrame:
         defect = self._defect()
         refusal = F.raise_error(F.format_string("Refused %s as %s", "file_path", defect))
         records = F.when(defect.isNull(), F.col("records")).otherwise(refusal)
         return (
-            read_runs(self._lines, edges)
+            read_runs(divided)
             .select("file_path", "block", "first", F.posexplode(records).alias("index", "raw_text"))
             .withColumn("index", F.col("first") + F.col("index"))
             .where("raw_text != '' AND (block > 0 OR index > 0)")
         )
 
-    def _rows(self, edges: dict[Block, Edges], ordered: bool, partitions: int | None) -> DataFrame:
-        records = self._records(edges)
+    def _rows(self, divided: DividedLines, ordered: bool, partitions: int | None) -> DataFrame:
+        records = self._records(divided)
         if ordered or partitions:
             ranges = records.repartitionByRange(*filter(None, [partitions]), *_POSITION)
             records = ranges.sortWithinPartitions(*_POSITION)

@@ -139,7 +139,8 @@ def test_large_file_is_shared_among_tasks(spark, configure, as_if_large, tmp_pat
     configure(MANY_BLOCKS)
     rows = read_csv(spark, write_text(tmp_path / "a.csv", "a,b\n" + f"{record}\n2,z\n" * 40))
     # Only the second scan, which picks the records that cross an edge, may lead to a shuffle.
-    assert "Exchange" not in physical_plan(rows).partition("FileScan")[0]
+    assert "Exchange" not in physical_plan(rows).partition("Scan")[0]
+    configure({"spark.sql.files.minPartitionNum": 7})
     assert bag(rows) == {row: 40, ("2", "z"): 40}
 
 

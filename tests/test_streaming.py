@@ -106,6 +106,10 @@ def test_bad_files_do_not_hold_up_the_stream(spark, tmp_path, out, any_division)
     refused = {(0, f"file:{landing / name}", name): 1 for name in contents if name != "sound"}
     assert bag(job.refused_files()) == refused
 
+    (landing / "alone in its batch").write_bytes(b"other\n")
+    job.start(streaming.stream_csv(spark, landing)).awaitTermination()
+    assert (1, 0, 0, 0) in bag(job.batch_reports())
+
 
 def test_route_records(spark, out, replay):
     headers = [(1, "feed", at(3), HEADER), (2, "feed", at(3), "a,ImageID"), (3, "feed", at(3))]
