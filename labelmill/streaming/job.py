@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from labelmill.session import configured
+
 # No job may forget a key, so state grows with the data and has to live on disk, not on the heap.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -69,7 +71,7 @@ class StreamingJob(ABC):
         if self.partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         # The query copies the session's settings when it starts.
-        with _configured(self.spark, settings):
+        with configured(self.spark, settings):
             return writer.start()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
@@ -80,21 +82,6 @@ class StreamingJob(ABC):
             self._store(batch, number)
 
 
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that feed several outputs, for the length of the block."""
