@@ -22,8 +22,8 @@ from labelmill.llm.arrays import offsets_of, take_lists
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# What one Python worker remembers: about 100 MB at most.
-_REMEMBERED_PIECES = 600_000
+# What one Python worker remembers: about 40 MB at most.
+_REMEMBERED_PIECES = 250_000
 _REMEMBERED_LENGTH = 32
 
 # One pre-token for certain: a word of Latin or Cyrillic letters, with or without its leading space.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -18,8 +19,8 @@ Columns = Mapping[str, object]
 Batches = Iterator[pa.RecordBatch]
 
 # Array code needs some tens of times its input's size, so Spark's batches are cut further.
-SLICE_BYTES = 2 * 2**20
-_BYTES_PER_ROW = 1024
+SLICE_BYTES = 2**20
+_BYTES_PER_ROW = 512
 
 
 def map_partitions(
@@ -31,8 +32,9 @@ def map_partitions(
     arrow_schema = to_arrow_schema(result_type)
 
     def run(batches: Batches) -> Batches:
-        for columns in work(part for batch in batches for part in _slices(batch)):
-            yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
+        with _returning_memory():
+            for columns in work(part for batch in batches for part in _slices(batch)):
+                yield pa.RecordBatch.from_pydict(dict(columns), arrow_schema)
 
     return rows.mapInArrow(run, result_type)
 
@@ -44,6 +46,18 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(work, batches), schema)
 
 
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Let Arrow share NumPy's allocator, and give back what is free, as workers outlive tasks."""
+    usual_pool = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.system_memory_pool().release_unused()
+        pa.set_memory_pool(usual_pool)
+
+
 def _slices(batch: pa.RecordBatch) -> Batches:
     sizes = np.full(batch.num_rows, _BYTES_PER_ROW)
     for column in batch.columns:
