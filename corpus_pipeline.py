@@ -24,7 +24,7 @@ from labelmill.llm.documents import join_by_id, one_per_id
 from labelmill.llm.mixing import mix_sources, repeat_documents
 from labelmill.llm.near_dedup import near_duplicate_classes
 from labelmill.llm.queries import cycled_weights, predict_toxicity, store_token_ids
-from labelmill.session import build_session
+from labelmill.session import SMALL_ARROW_BATCHES, build_session, configured
 from labelmill.sources.parquet import write_parquet
 from labelmill.sources.scratch import output_folder
 from labelmill.sources.tables import load_table
@@ -32,14 +32,16 @@ from labelmill.sources.tables import load_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents predicted toxic. Rows that share an id go if any of them is."""
-    predictions = predict_toxicity(docs, load_table(spark, sf_dir, "labels"))
-    return _without(docs, predictions.where("predicted = 1"))
+    with configured(spark, SMALL_ARROW_BATCHES):
+        predictions = predict_toxicity(docs, load_table(spark, sf_dir, "labels"))
+        return _without(docs, predictions.where("predicted = 1"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of near copies: the smallest id, with its greatest text."""
     distinct = one_per_id(docs)
-    return _without(distinct, near_duplicate_classes(distinct).where("NOT kept"))
+    with configured(spark, SMALL_ARROW_BATCHES):
+        return _without(distinct, near_duplicate_classes(distinct).where("NOT kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
