@@ -16,9 +16,8 @@ import pyarrow.compute as pc
 
 _QUOTE, _COMMA, _CR, _LF = b'",\r\n'
 _RECORDS_PER_RUN = 10_000
-_COMPRESSED = (".gz", ".bz2", ".zst", ".deflate", ".lz4", ".snappy")
+COMPRESSED = (".gz", ".bz2", ".zst", ".deflate", ".lz4", ".snappy")
 
-CROSSED_EDGE = "An unexpected record crosses the end of a block"
 RUN_FIELDS = pa.schema(
     {
         "first": pa.int64(),
@@ -176,7 +175,7 @@ def _cut_block(block: Block, edges: Edges, chunks: Iterable[bytes]) -> Iterator[
     elif cutter.inside == edges.open:
         part_of = block.start if continues is None else continues
     else:
-        raise ValueError(f"{CROSSED_EDGE} of {block.file_path}")
+        raise ValueError(f"An unexpected record crosses the end of a block of {block.file_path}")
     if cutter.inside:
         rest = cutter.rest(added_line_feed=edges.added_line_feed)
         yield as_run(rest, count, unclosed=edges.ends_file) | {"part_of": [part_of]}
@@ -186,7 +185,7 @@ def _cut_block(block: Block, edges: Edges, chunks: Iterable[bytes]) -> Iterator[
 
 def _whole_file(block: Block, bytes_seen: int) -> Edges:
     """Lines come without a byte-order mark, and all get an LF. The file's size tells the truth."""
-    unseen = 0 if block.file_path.endswith(_COMPRESSED) else block.file_size - bytes_seen
+    unseen = 0 if block.file_path.endswith(COMPRESSED) else block.file_size - bytes_seen
     return Edges(ends_file=True, lost_mark=unseen >= 2, added_line_feed=unseen in (-1, 2))
 
 

@@ -33,16 +33,20 @@ _BLOCK_SCHEMA = "file_path string, file_size bigint, start bigint, length bigint
 _SUMMARY_SCHEMA = f"{_BLOCK_SCHEMA}, opens boolean, stays_open boolean, closes boolean, seen bigint"
 _RUN_SCHEMA = "first bigint, records array<string>, decodable boolean, unclosed boolean"
 _MAX_BROADCAST_BLOCKS = 1_000_000
+_MAX_BYTES_IN_ONE_ROW = 2**24
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The ``file_path``, ``length`` and ``modified_at`` of the non-empty files under a path."""
+    return _whole_files(spark, paths).selectExpr(
+        "_metadata.file_path", "length", "modificationTime AS modified_at"
+    )
+
+
+def _whole_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     if isinstance(paths, str) and not files.matching_paths(spark, paths):
         raise FileNotFoundError(f"Input {paths} does not exist")
-    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    return listing.select(
-        "_metadata.file_path", "length", F.col("modificationTime").alias("modified_at")
-    )
+    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -57,38 +61,55 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 class DividedLines(NamedTuple):
-    """``read_lines``, with the blocks that are known not to have plain edges."""
+    """The lines of files in fixed blocks, with the blocks known not to have plain edges."""
 
     lines: DataFrame
+    splits_a_file: bool
     edges: Mapping[Block, Edges]
 
+    def surveyed(self) -> DividedLines:
+        """With all edges known, by a pass over split files that collects a small row per block."""
+        if not self.splits_a_file:
+            return self
+        of_split_files = self.lines.where("length < file_size")
+        summaries = of_split_files.mapInArrow(csv_blocks.summarize_blocks, _SUMMARY_SCHEMA)
+        return self._replace(edges=csv_blocks.chain_blocks(map(tuple, summaries.collect())))
 
-def survey_lines(spark: SparkSession, paths: str | Sequence[str]) -> DividedLines:
-    """Divide files into blocks for good, and find their edges if any file is split.
 
-    That takes a pass over the lines, from which one small row is collected for each block.
-    """
-    scan = read_lines(spark, paths)._jdf
-    # A new plan of the scan would cut other blocks once the cluster has grown or shrunk.
-    planned = scan.queryExecution().toRdd(), scan.schema(), False
-    lines = DataFrame(spark._jsparkSession.internalCreateDataFrame(*planned), spark)
-    if not _splits_a_file(list_files(spark, paths)):
-        return DividedLines(lines, {})
+def divide_lines(spark: SparkSession, paths: str | Sequence[str]) -> DividedLines:
+    """Divide files into the blocks that the session's settings ask for, without reading them."""
     ship_library(spark)
-    of_split_files = lines.where("length < file_size")
-    summaries = of_split_files.mapInArrow(csv_blocks.summarize_blocks, _SUMMARY_SCHEMA)
-    return DividedLines(lines, csv_blocks.chain_blocks(map(tuple, summaries.collect())))
-
-
-def _splits_a_file(listing: DataFrame) -> bool:
-    """True if a file is larger than the blocks that Spark's settings give a scan of them all."""
-    session = listing.sparkSession._jsparkSession
+    session, whole_files = spark._jsparkSession, _whole_files(spark, paths)
     settings = session.sessionState().conf()
     open_cost, least_tasks = settings.filesOpenCostInBytes(), settings.filesMinPartitionNum()
     tasks = least_tasks.get() if least_tasks.isDefined() else session.leafNodeDefaultParallelism()
-    largest, total = listing.agg(F.max("length"), F.sum(F.col("length") + open_cost)).first()
-    fair_share = max(open_cost, (total or 0) // tasks)
-    return (largest or 0) > min(settings.filesMaxPartitionBytes(), fair_share)
+    largest, total, any_compressed = whole_files.selectExpr(
+        "ifnull(max(length), 0)",
+        f"ifnull(sum(length + {open_cost}), 0)",
+        f"bool_or('.' || substring_index(path, '.', -1) IN {csv_blocks.COMPRESSED})",
+    ).first()
+    block_bytes = min(settings.filesMaxPartitionBytes(), max(open_cost, total // tasks))
+    if largest <= min(block_bytes, _MAX_BYTES_IN_ONE_ROW) and not any_compressed:
+        return DividedLines(_as_one_long_line(whole_files), False, {})
+
+    # A new plan of the scan would cut other blocks once the cluster has grown or shrunk.
+    scan = read_lines(spark, paths)._jdf
+    planned = session.internalCreateDataFrame(scan.queryExecution().toRdd(), scan.schema(), False)
+    return DividedLines(DataFrame(planned, spark), largest > block_bytes, {})
+
+
+def _as_one_long_line(whole_files: DataFrame) -> DataFrame:
+    """The bytes that ``read_lines`` gives, with a file's lines in one row, which is cheaper."""
+    mark = f"X'{BYTE_ORDER_MARK.encode().hex()}'"
+    skipped = f"3 * int(startswith(content, {mark}))"
+    final_line_feed = "int(endswith(content, X'0a'))"
+    return whole_files.where(f"content != {mark}").selectExpr(
+        "_metadata.file_path",
+        "length AS file_size",
+        "0L AS start",
+        "length",
+        f"substring(content, 1 + {skipped}, int(length) - {skipped} - {final_line_feed}) AS line",
+    )
 
 
 def read_runs(divided: DividedLines, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
@@ -100,8 +121,7 @@ def read_runs(divided: DividedLines, max_record_bytes: int = MAX_RECORD_BYTES) -
     ``lost_mark`` stands for a file's byte-order mark. Reading fails if ``edges`` lacks a block that
     a record leaves.
     """
-    lines, edges = divided
-    ship_library(lines.sparkSession)
+    lines, _, edges = divided
     schema = f"file_path string, block bigint, part_of bigint, lost_mark boolean, {_RUN_SCHEMA}"
     cut = partial(csv_blocks.cut_blocks, dict(edges))
     whole = lines.mapInArrow(cut, schema).where(F.isnull("part_of")).drop("part_of")
@@ -149,7 +169,7 @@ def read_records(
     ``n_records`` is the number of the file's rows. A file that isn't wholly UTF-8 has just one,
     with the defect ``undecodable`` and no text.
     """
-    runs = read_runs(survey_lines(spark, paths), max_record_bytes)
+    runs = read_runs(divide_lines(spark, paths).surveyed(), max_record_bytes)
     records = materialize(
         runs.select("*", F.posexplode_outer("records").alias("index", "raw_text")).select(
             "file_path",

@@ -20,14 +20,14 @@ from labelmill.functions.csv_text import split_fields
 from labelmill.functions.keys import empty_to_null
 from labelmill.functions.literals import literal_array, literal_rows, named
 from labelmill.sources import files
-from labelmill.sources.csv_blocks import CROSSED_EDGE, RecordCutter
+from labelmill.sources.csv_blocks import RecordCutter
 from labelmill.sources.csv_lines import (
     DividedLines,
+    divide_lines,
     list_files,
     read_lines,
     read_runs,
     run_defect,
-    survey_lines,
 )
 
 _Result = TypeVar("_Result")
@@ -88,12 +88,12 @@ class CsvInput:
         The job is first tried as if no record crossed an edge. If one does, that attempt fails and
         the job is called once more, so it must leave nothing behind when it fails.
         """
-        unsurveyed = DividedLines(read_lines(self.spark, self.path), {})
         try:
             try:
-                return job(self._rows(unsurveyed, ordered, partitions))
+                return job(self._rows(self._divided, ordered, partitions))
             except (PySparkException, Py4JJavaError) as error:
-                if _refusal_in(error) or not self._may_be_misread(error):
+                # Rows of a block that started wrongly can fail a job in any way.
+                if _refusal_in(error) or not any(e.open for e in self._surveyed.edges.values()):
                     raise
             return job(self._rows(self._surveyed, ordered, partitions))
         except (PySparkException, Py4JJavaError) as error:
@@ -137,12 +137,12 @@ class CsvInput:
         return [row.file_path for row in first]
 
     @cached_property
-    def _surveyed(self) -> DividedLines:
-        return survey_lines(self.spark, self.path)
+    def _divided(self) -> DividedLines:
+        return divide_lines(self.spark, self.path)
 
-    def _may_be_misread(self, error: Exception) -> bool:
-        """Rows of a block that started wrongly can fail a job before the block ahead of it does."""
-        return CROSSED_EDGE in str(error) or any(e.open for e in self._surveyed.edges.values())
+    @cached_property
+    def _surveyed(self) -> DividedLines:
+        return self._divided.surveyed()
 
     def _start_of(self, path: str) -> _Start:
         """The records in a file's first lines, which are read on until the header has ended."""
@@ -177,9 +177,12 @@ class CsvInput:
         defect = self._defect()
         refusal = F.raise_error(F.format_string("Refused %s as %s", "file_path", defect))
         records = F.when(defect.isNull(), F.col("records")).otherwise(refusal)
+        # From a plain explode Spark infers a filter, which could meet and refuse part of a record.
+        each_record = F.posexplode_outer("records").alias("index", "raw_text")
         return (
             read_runs(divided)
-            .select("file_path", "block", "first", F.posexplode(records).alias("index", "raw_text"))
+            .select("file_path", "block", "first", records.alias("records"))
+            .select("file_path", "block", "first", each_record)
             .withColumn("index", F.col("first") + F.col("index"))
             .where("raw_text != '' AND (block > 0 OR index > 0)")
         )

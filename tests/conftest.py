@@ -63,7 +63,7 @@ def as_if_large(configure):
 
 @pytest.fixture(params=["whole files", "many blocks"])
 def any_division(request, configure):
-    """Run a test with each file read by one task, and again with files cut into many blocks."""
+    """Run a test with each file read whole, and again with files read as lines in many blocks."""
     if request.param == "many blocks":
         configure(MANY_BLOCKS)
 
