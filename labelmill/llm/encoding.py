@@ -9,22 +9,24 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from labelmill.llm.arrays import offsets_of, take_lists
+from labelmill.llm.arrays import take_lists
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# What one Python worker remembers: about 40 MB at most.
-_REMEMBERED_PIECES = 250_000
-_REMEMBERED_LENGTH = 32
+# How much one Python worker remembers of the pieces that it has encoded.
+_REMEMBERED_BYTES = 32 * 2**20
+# Encoding a piece takes about as long as looking through this many remembered ones.
+_LOOKS_PER_ENCODING = 200
+_ID_LISTS = pa.list_(pa.uint32())
 
 # One pre-token for certain: a word of Latin or Cyrillic letters, with or without its leading space.
 _PLAIN_WORD = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f\u0400-\u0481]+")
@@ -74,7 +76,7 @@ class Encoder:
         self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._adds_words = any(map(_PLAIN_WORD.fullmatch, self._added))
         self._can_cut = self._splits_like_byte_level()
-        self._known: dict[str, bytes] = {}
+        self._known = self._encode_each(pa.array([], pa.large_string()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, and the offsets of each text's ids."""
@@ -100,7 +102,8 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         all_pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
         encoded = all_pieces.dictionary_encode()
-        ids, id_offsets = self._encode_distinct(encoded.dictionary)
+        id_lists = self._encode_distinct(encoded.dictionary)
+        ids, id_offsets = id_lists.values.to_numpy(), id_lists.offsets.to_numpy()
         offsets = np.searchsorted(cuts, edges)
         return Pieces(encoded.dictionary, encoded.indices.to_numpy(), offsets, ids, id_offsets)
 
@@ -131,20 +134,24 @@ class Encoder:
         )
         return is_cut
 
-    def _encode_distinct(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, pieces))
-        for index in [index for index, ids in enumerate(packed) if ids is None]:
-            piece = pieces[index]
-            packed[index] = array("I", self._encode_piece(piece)).tobytes()
-            if len(piece) <= _REMEMBERED_LENGTH:
-                self._known[piece] = packed[index]
-        if len(self._known) > _REMEMBERED_PIECES:
+    def _encode_distinct(self, distinct: pa.Array) -> pa.ListArray:
+        if not self._can_cut or len(distinct) * _LOOKS_PER_ENCODING < len(self._known):
+            return self._encode_each(distinct)["ids"]
+        wanted_at = pc.index_in(self._known["piece"], distinct)
+        found = wanted_at.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(distinct)), found)
+        new = self._encode_each(distinct.take(unknown))
+        id_lists = pa.concat_arrays([self._known["ids"].filter(wanted_at.is_valid()), new["ids"]])
+
+        self._known = pa.concat_batches([self._known, new])
+        while self._known.nbytes > _REMEMBERED_BYTES:
             # Frequent pieces tend to be met early, so the latest ones are the least worth keeping.
-            while len(self._known) > _REMEMBERED_PIECES * 3 // 4:
-                self._known.popitem()
-        lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-        return np.frombuffer(b"".join(packed), np.uint32), offsets_of(lengths)
+            self._known = self._known[: len(self._known) * 7 // 8]
+        return id_lists.take(np.argsort(np.append(found, unknown)))
+
+    def _encode_each(self, pieces: pa.Array) -> pa.RecordBatch:
+        id_lists = list(map(self._encode_piece, pieces.to_numpy(zero_copy_only=False)))
+        return pa.record_batch({"piece": pieces, "ids": pa.array(id_lists, _ID_LISTS)})
 
     def _encode_piece(self, piece: str) -> list[int]:
         if self._can_cut and _PLAIN_WORD.fullmatch(piece) and not self._adds_words:

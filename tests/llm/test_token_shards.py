@@ -33,7 +33,7 @@ def plain_ids(texts, path=None):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_have_the_ids_of_whole_texts(monkeypatch, name):
-    monkeypatch.setattr(encoding, "_REMEMBERED_PIECES", 500)
+    monkeypatch.setattr(encoding, "_REMEMBERED_BYTES", 20_000)
     path, dice = os.path.join(os.environ["TOKENIZER_DIR"], name), random.Random(1)
     texts = ["".join(dice.choices(FRAGMENTS, k=dice.randrange(12))) for _ in range(6000)]
     encoder, found = encoding.Encoder(path), []
