@@ -67,7 +67,7 @@ class DividedLines(NamedTuple):
     splits_a_file: bool
     edges: Mapping[Block, Edges]
 
-    def surveyed(self) -> DividedLines:
+    def with_edges(self) -> DividedLines:
         """With all edges known, by a pass over split files that collects a small row per block."""
         if not self.splits_a_file:
             return self
@@ -169,7 +169,7 @@ def read_records(
     ``n_records`` is the number of the file's rows. A file that isn't wholly UTF-8 has just one,
     with the defect ``undecodable`` and no text.
     """
-    runs = read_runs(divide_lines(spark, paths).surveyed(), max_record_bytes)
+    runs = read_runs(divide_lines(spark, paths).with_edges(), max_record_bytes)
     records = materialize(
         runs.select("*", F.posexplode_outer("records").alias("index", "raw_text")).select(
             "file_path",

@@ -74,7 +74,7 @@ class CsvInput:
 
     def rows(self, *, ordered: bool = False) -> DataFrame:
         """All records. If ``ordered``, they are sorted by file name and place in the file."""
-        return self._rows(self._surveyed, ordered, None)
+        return self._rows(self._with_edges, ordered, None)
 
     def run(
         self,
@@ -93,15 +93,15 @@ class CsvInput:
                 return job(self._rows(self._divided, ordered, partitions))
             except (PySparkException, Py4JJavaError) as error:
                 # Rows of a block that started wrongly can fail a job in any way.
-                if _refusal_in(error) or not any(e.open for e in self._surveyed.edges.values()):
+                if _refusal_in(error) or not any(e.open for e in self._with_edges.edges.values()):
                     raise
-            return job(self._rows(self._surveyed, ordered, partitions))
+            return job(self._rows(self._with_edges, ordered, partitions))
         except (PySparkException, Py4JJavaError) as error:
             raise _refusal_in(error) or error
 
     def defects(self) -> DataFrame:
         """The ``file_path`` and a ``defect`` of each file that would make reading fail."""
-        checked = read_runs(self._surveyed).withColumn("defect", self._defect())
+        checked = read_runs(self._with_edges).withColumn("defect", self._defect())
         defective = checked.where(F.isnotnull("defect"))
         return defective.groupBy("file_path").agg(F.max("defect").alias("defect"))
 
@@ -127,7 +127,7 @@ class CsvInput:
             if len(self._leading_files) < _LEADING_FILES:
                 return found
         position = _unique_names([*self.columns, "_position"])[-1]
-        records = self._records(self._surveyed).withColumn(position, F.struct(*_POSITION))
+        records = self._records(self._with_edges).withColumn(position, F.struct(*_POSITION))
         kept = select(self._split(records, named(position)))
         return kept.orderBy(named(position)).drop(position).take(count)
 
@@ -141,8 +141,8 @@ class CsvInput:
         return divide_lines(self.spark, self.path)
 
     @cached_property
-    def _surveyed(self) -> DividedLines:
-        return self._divided.surveyed()
+    def _with_edges(self) -> DividedLines:
+        return self._divided.with_edges()
 
     def _start_of(self, path: str) -> _Start:
         """The records in a file's first lines, which are read on until the header has ended."""
