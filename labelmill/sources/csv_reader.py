@@ -35,6 +35,8 @@ _Result = TypeVar("_Result")
 _POSITION = ("file_path", "block", "index")
 _LEADING_FILES = 16
 _LEADING_LINES = 200
+# A file whose records end in CR is all one line.
+_LEADING_LINE_BYTES = 2**16
 _MAX_HEADER_BYTES = 2**24
 
 _COMPLAINTS = {
@@ -145,21 +147,13 @@ class CsvInput:
         return self._divided.with_edges()
 
     def _start_of(self, path: str) -> _Start:
-        """The records in a file's first lines, which are read on until the header has ended."""
-        wanted = _LEADING_LINES
+        """A file's first records. Ever more of it is read until at least its header has ended."""
+        lines, width = _LEADING_LINES, _LEADING_LINE_BYTES
         while path not in self._starts:
-            lines = read_lines(self.spark, files.literal_path(path)).select("line").take(wanted)
-            cutter, is_whole = RecordCutter(), len(lines) < wanted
-            try:
-                records = cutter.feed(b"\n".join(row.line for row in lines) + b"\n").to_pylist()
-            except UnicodeDecodeError:
-                raise _refusal(path, "undecodable") from None
-            runs_away = not records and cutter.bytes_seen > _MAX_HEADER_BYTES
-            if cutter.inside and (is_whole or runs_away):
-                raise _refusal(path, "unclosed_quote")
-            if records:
-                self._starts[path] = _Start(records, is_whole)
-            wanted *= 4
+            start = _read_start(self.spark, path, lines, width)
+            if start.records:
+                self._starts[path] = start
+            lines, width = 4 * lines, min(4 * width, 2 * _MAX_HEADER_BYTES)
         return self._starts[path]
 
     def _read_header(self) -> list[str]:
@@ -211,6 +205,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return rows.select([named(c.name).cast(c.dataType).alias(c.name) for c in schema])
 
 
+def _read_start(spark: SparkSession, path: str, count: int, width: int) -> _Start:
+    """The complete records in so many lines, up to the first one that is ``width`` bytes long."""
+    beginnings = read_lines(spark, files.literal_path(path)).select(F.substring("line", 1, width))
+    lines = [line for (line,) in beginnings.take(count)]
+    cut_at = next((number for number, line in enumerate(lines, 1) if len(line) == width), None)
+    cutter, is_whole = RecordCutter(), len(lines) < count and not cut_at
+    records = cutter.feed(b"\n".join(lines[:cut_at]) + b"\n")
+    if cut_at and not cutter.inside:
+        records = records[:-1]
+    if is_whole and cutter.inside or not records and cutter.bytes_seen > _MAX_HEADER_BYTES:
+        raise _refusal(path, "unclosed_quote" if cutter.inside else "too_long")
+    try:
+        return _Start(records[:count].to_pylist(), is_whole and len(records) <= count)
+    except UnicodeDecodeError:
+        raise _refusal(path, "undecodable") from None
+
+
 def _refusal(path: str, defect: str) -> UnreadableFileError:
     kind = HeaderMismatchError if defect == "other_header" else UnreadableFileError
     return kind(f"Can't read {path}: {_COMPLAINTS[defect]}")

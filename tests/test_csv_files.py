@@ -187,6 +187,13 @@ def test_first_rows_follow_file_names_not_file_sizes(spark, tmp_path, any_divisi
     assert first[0].asDict() == {"ImageID": "z", "n": "1"}
 
 
+def test_first_rows_of_a_file_that_is_one_long_line(spark, tmp_path):
+    name, value = "é" * 40_000, "v" * 80_000
+    source = CsvInput(spark, write_text(tmp_path / "a.csv", "\r".join([name, *[value] * 6])))
+    assert (source.columns, source.first_rows(2)) == ([name], [(value,)] * 2)
+    assert source.first_rows(5) == [(value,)] * 5
+
+
 @pytest.mark.parametrize("tasks", [1, 4, 1000])
 def test_ordered_export_has_equal_files_in_name_order(spark, as_if_large, monkeypatch, out, tasks):
     monkeypatch.setattr("labelmill.operators.ordered_export._MAX_TASKS", tasks)
