@@ -8,6 +8,7 @@ written.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -19,15 +20,17 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelmill.functions.partitions import shuffle_partitions
 from labelmill.llm.tasks import Batches, Columns, map_partitions
 from labelmill.operators.ordering import range_number, range_starts
 from labelmill.sources import files
 from labelmill.sources.parquet import read_parquet
+from labelmill.sources.scratch import materialize
 from labelmill.sources.task_access import arrow_uri
 
 MANIFEST = "manifest"
 
+_SINGLE_RANGE_BYTES = 2**18
+
 
 @dataclass(frozen=True)
 class TaskFolder:
@@ -51,13 +54,24 @@ class TaskFolder:
         return file_system.open_input_file(f"{folder}/{name}")
 
 
+def range_count(total_bytes: int) -> int:
+    """How many ranges a corpus of this size is cut into, whatever the cluster and its settings.
+
+    Their number and their size grow alike: 64 of 16 MB for 1 GB, some 20,000 of 5 GB for 100 TB. So
+    a small corpus keeps all cores busy, and a large one loses little work with an executor.
+    """
+    return max(math.ceil(math.sqrt(total_bytes / _SINGLE_RANGE_BYTES)), 1)
+
+
 def sort_into_ranges(rows: DataFrame, sizes: DataFrame, key: str, count: int | None) -> DataFrame:
     """Give each task one range of keys in ascending order, numbered by ``range_no``.
 
-    ``sizes`` holds the ``size`` of each row beside its key. Rows that tie in the key are ordered by
-    their other columns. By default there are as many ranges as shuffle partitions.
+    ``sizes`` holds the ``size`` in bytes of each row beside its key. Rows that tie in the key are
+    ordered by their other columns. Without a ``count``, ``range_count`` decides.
     """
-    starts = range_starts(sizes, key, "size", count or shuffle_partitions(rows.sparkSession))
+    sizes = materialize(sizes.select(key, "size"))
+    count = count or range_count(sizes.agg(F.sum("size")).first()[0] or 0)
+    starts = range_starts(sizes, key, "size", count)
     return (
         rows.withColumn("range_no", range_number(F.col(key), starts))
         .repartitionById(max(len(starts), 1), "range_no")
@@ -95,8 +109,7 @@ def read_shards(
     schema: str,
 ) -> DataFrame:
     """Deal rows of a manifest evenly to tasks, and call ``read`` with each and its open file."""
-    spark = entries.sparkSession
-    folder = TaskFolder(arrow_uri(spark, path))
+    folder = TaskFolder(arrow_uri(entries.sparkSession, path))
 
     def read_all(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -105,5 +118,5 @@ def read_shards(
                     yield from read(entry, stream)
 
     task = F.col("range_no") + F.col("file_no")
-    dealt = entries.repartitionById(shuffle_partitions(spark), task)
+    dealt = entries.repartitionById(max(entries.select(task).distinct().count(), 1), task)
     return map_partitions(dealt, read_all, schema)

@@ -54,8 +54,8 @@ def write_token_shards(
 ) -> TokenShards:
     """Encode every text, append ``end_id`` to it, and store the ids at a new path.
 
-    The documents are dealt to ``ranges`` tasks by id. Each starts another file after about
-    ``shard_tokens`` ids, which bounds its memory.
+    The documents are dealt by id to ``ranges`` tasks, by default as many as their size calls for.
+    Each starts another file after about ``shard_tokens`` ids, which bounds its memory.
 
     A null or empty text is stored as ``end_id`` alone, and a very long one whole, in one shard.
     Repeated rows are stored as often as they occur, as a mix of sources needs; texts that tie in

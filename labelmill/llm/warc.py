@@ -1,4 +1,4 @@
-"""Write web pages as WARC files, byte for byte the same on every run, and read them back.
+"""Write web pages as WARC files, byte for byte the same on every cluster, and read them back.
 
 Pages are sorted into ranges of ``page_id``, one for each task, which rolls to another file at a
 compressed size. A payload is stored once, in a ``response`` record; its other pages get a
@@ -52,7 +52,7 @@ class WarcSettings:
 
     No file exceeds ``file_bytes`` unless it holds a single page. Equal payloads of fewer than
     ``min_revisit_bytes`` are all stored. ``date`` is every record's, as no clock may enter the
-    files. ``ranges`` is the number of tasks, by default that of the shuffle partitions.
+    files. ``ranges`` is the number of tasks; by default it follows from the size of the pages.
     """
 
     file_bytes: int = 10**9

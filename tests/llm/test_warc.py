@@ -12,6 +12,7 @@ from pathlib import Path
 import pytest
 
 from labelmill.llm import queries, warc_records
+from labelmill.llm.shard_files import range_count
 from labelmill.llm.warc import WarcSettings, read_warc, write_warc
 from tests.comparing import assert_meets_specification
 from tests.inputs import frame
@@ -63,6 +64,19 @@ def test_files_are_sorted_bounded_valid_and_the_same_on_every_run(spark, out):
             assert original["WARC-Payload-Digest"] == headers["WARC-Payload-Digest"]
 
 
+def test_files_do_not_depend_on_the_settings_of_the_session(spark, configure, out):
+    rows = [(number, "u", text(number, 5000)) for number in range(60)]
+    for partitions in (2, 7):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        write_warc(pages(spark, rows), f"{out}/{partitions}")
+    assert archives(f"{out}/2") == archives(f"{out}/7")
+    assert len(archives(f"{out}/2")) == 3
+
+
+def test_larger_corpora_get_more_tasks():
+    assert [range_count(size) for size in (0, 1, 2**30, 100 * 2**40)] == [1, 1, 64, 20_480]
+
+
 @pytest.mark.parametrize(("least", "first_page"), [(0, (2, None)), (1, (None, b""))])
 def test_odd_pages(spark, out, least, first_page):
     looks_like_a_record = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
