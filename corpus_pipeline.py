@@ -23,7 +23,8 @@ from labelmill.llm.decontamination import flag_contaminated
 from labelmill.llm.documents import join_by_id, one_per_id
 from labelmill.llm.mixing import mix_sources, repeat_documents
 from labelmill.llm.near_dedup import near_duplicate_classes
-from labelmill.llm.queries import cycled_weights, predict_toxicity, store_token_ids
+from labelmill.llm.queries import TOXIC_FROM, cycled_weights, store_token_ids, toxicity_model
+from labelmill.llm.toxicity import remove_toxic
 from labelmill.session import SMALL_ARROW_BATCHES, build_session, configured
 from labelmill.sources.parquet import write_parquet
 from labelmill.sources.scratch import output_folder
@@ -31,10 +32,10 @@ from labelmill.sources.tables import load_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents predicted toxic. Rows that share an id go if any of them is."""
+    """Drop the documents predicted toxic. Rows that share an id are judged one by one."""
     with configured(spark, SMALL_ARROW_BATCHES):
-        predictions = predict_toxicity(docs, load_table(spark, sf_dir, "labels"))
-        return _without(docs, predictions.where("predicted = 1"))
+        model = toxicity_model(docs, load_table(spark, sf_dir, "labels"))
+    return remove_toxic(docs, model, TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,6 +23,11 @@ def id_and_text(docs: DataFrame, *others: Column) -> DataFrame:
     return docs.where(F.isnotnull("doc_id")).select(doc_id, or_empty("text"), *others)
 
 
+def whole_row(rows: DataFrame) -> Column:
+    """All columns as the struct ``row``, in which no name can clash with an operator's own."""
+    return F.struct(*map(named, rows.columns)).alias("row")
+
+
 def one_per_id(rows: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Of rows that share an id, the one with the greatest text.
 
@@ -30,7 +35,7 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     """
     if rows.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
         return rows
-    row = F.struct(*map(named, rows.columns))
+    row = whole_row(rows)
     greatest = F.max_by(row, F.struct(or_empty(text), F.md5(F.to_json(row))))
     return rows.groupBy(key).agg(greatest.alias("row")).select("row.*")
 

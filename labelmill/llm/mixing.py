@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from labelmill.functions.literals import literal_rows, named
-from labelmill.llm.documents import distinct_documents, join_by_id, one_per_id
+from labelmill.llm.documents import distinct_documents, join_by_id, one_per_id, whole_row
 from labelmill.llm.quota_flow import Pattern, Source, capped_targets, route
 from labelmill.operators.ordering import with_total_before
 from labelmill.sources.scratch import materialize
@@ -97,7 +97,7 @@ def mix_sources(
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as many times as the result of ``mix_sources`` takes it."""
     taken = mix.groupBy("doc_id").agg(F.sum("copies").alias("copies")).where("copies > 0")
-    rows = one_per_id(docs).select("doc_id", F.struct(*map(named, docs.columns)).alias("row"))
+    rows = one_per_id(docs).select("doc_id", whole_row(docs))
     each_copy = F.explode(F.sequence(F.lit(1), "copies"))
     return join_by_id(rows, taken, "inner").select("row", each_copy).select("row.*")
 

@@ -21,7 +21,7 @@ from labelmill.llm.mixing import mix_sources
 from labelmill.llm.near_dedup import near_duplicate_classes
 from labelmill.llm.quota_flow import Source
 from labelmill.llm.token_shards import write_token_shards
-from labelmill.llm.toxicity import fit_toxicity, score_toxicity
+from labelmill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from labelmill.llm.warc import read_warc, write_warc
 from labelmill.sources.scratch import output_folder
 from labelmill.sources.tables import load_table
@@ -116,10 +116,14 @@ def store_token_ids(docs: DataFrame, output_dir: str | None = None) -> DataFrame
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model of three quarters of the labels. The others are held out to judge it by."""
+    return fit_toxicity(docs, labels.where(~_is_held_out()))
+
+
 def predict_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score all documents with a model of the labels that aren't ``held_out``."""
-    model = fit_toxicity(docs, labels.where(~_is_held_out()))
-    return score_toxicity(docs, model).select(
+    return score_toxicity(docs, toxicity_model(docs, labels)).select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "score",

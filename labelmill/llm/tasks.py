@@ -10,9 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from labelmill.operators.evaluation import computed_once
 from labelmill.sources.task_access import ship_library
 
 Columns = Mapping[str, object]
@@ -46,6 +48,22 @@ def map_batches(
     return map_partitions(rows, lambda batches: map(work, batches), schema)
 
 
+def map_texts(rows: DataFrame, work: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
+    """Replace ``text`` by the columns that ``work`` gives for each. The others stay in the JVM."""
+    ship_library(rows.sparkSession)
+    result_type = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(result_type)
+
+    @F.arrow_udf(result_type)
+    def run(texts: pa.Array) -> pa.Array:
+        with _returning_memory():
+            results = (work(part["text"]) for part in _slices(pa.record_batch({"text": texts})))
+            parts = [pa.RecordBatch.from_pydict(dict(columns), arrow_schema) for columns in results]
+            return pa.concat_batches(parts).to_struct_array()
+
+    return computed_once(rows, "text", run("text")).select("*", "text.*").drop("text")
+
+
 @contextmanager
 def _returning_memory() -> Iterator[None]:
     """Let Arrow share NumPy's allocator, and give back what is free, as workers outlive tasks."""

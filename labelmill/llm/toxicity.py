@@ -25,19 +25,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.llm.arrays import list_sums, owners, run_offsets
-from labelmill.llm.documents import id_and_text
+from labelmill.llm.documents import id_and_text, whole_row
 from labelmill.llm.labelled import labelled_sample
 from labelmill.llm.segments import maximal_segments
-from labelmill.llm.tasks import Columns, map_batches
+from labelmill.llm.tasks import Columns, map_batches, map_texts
 from labelmill.llm.words import Words
 from labelmill.sources.scratch import materialize
 
 # Besides a whole word, its first letters are a term, which covers inflected and unseen forms.
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 _SPACED_WORD = re.compile(r"[^\x20\x09-\x0d]+")
-_SCAN_SCHEMA = (
-    "doc_id bigint, n_words bigint, passages array<struct<start int, stop int, log_odds double>>"
-)
+_SCAN_SCHEMA = "n_words bigint, passages array<struct<start int, stop int, log_odds double>>"
 
 
 @dataclass(frozen=True)
@@ -83,12 +81,7 @@ def fit_toxicity(
     """
     examples = _without_copies(labelled_sample(docs, labels, "toxic", settings.max_documents))
     model = _weigh_terms(examples, _select_terms(examples, settings), settings.prior_count)
-    points = (
-        _with_evidence(_scan(examples.drop("label"), model), model)
-        .join(F.broadcast(examples.select("doc_id", "label")), "doc_id")
-        .groupBy(F.round(F.log1p("evidence"), 2), "label")
-        .count()
-    )
+    points = _scored(examples, model).groupBy(F.round(F.log1p("evidence"), 2), "label").count()
     intercept, slope = _fit_logistic(np.array(sorted(points.collect()), float).reshape(-1, 3))
     return replace(model, intercept=intercept, slope=slope)
 
@@ -103,10 +96,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     whole. Repeated rows and ids each get their own row, and equal texts tie. Rows with a null
     ``doc_id`` are left out, other columns are ignored, and an empty table gives an empty one.
     """
-    logit = model.intercept + model.slope * F.log1p("evidence")
-    return _with_evidence(_scan(id_and_text(docs), model), model).select(
-        "doc_id", (1 / (1 + F.exp(-logit))).alias("score"), "evidence", "n_words", "passages"
-    )
+    scored = _scored(id_and_text(docs), model)
+    return scored.select("doc_id", "score", "evidence", "n_words", "passages")
+
+
+def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
+    """The rows that ``score_toxicity`` scores below the threshold, with all columns unchanged.
+
+    Each row is judged where it is read, so the corpus is scanned once and neither joined nor
+    shuffled. A score that ties with the threshold is toxic.
+    """
+    scored = _scored(id_and_text(docs, whole_row(docs)), model)
+    return scored.where(F.col("score") < threshold).select("row.*")
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
@@ -179,9 +180,11 @@ def _fit_logistic(points: np.ndarray) -> tuple[float, float]:
     return float(coefficients[0]), max(float(coefficients[1]), 0.0)
 
 
-def _scan(texts: DataFrame, model: ToxicityModel) -> DataFrame:
-    work = partial(_find_passages, pa.array(model.terms, pa.string()), model.log_odds)
-    return map_batches(texts, work, _SCAN_SCHEMA)
+def _scored(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    scan = partial(_find_passages, pa.array(model.terms, pa.string()), model.log_odds)
+    weighed = _with_evidence(map_texts(texts, scan, _SCAN_SCHEMA), model)
+    logit = model.intercept + model.slope * F.log1p("evidence")
+    return weighed.withColumn("score", 1 / (1 + F.exp(-logit)))
 
 
 def _with_evidence(scanned: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -258,18 +261,18 @@ def _count_by_label(numbers: np.ndarray, is_toxic: np.ndarray, size: int) -> np.
     return np.bincount(2 * numbers + is_toxic, minlength=2 * size).reshape(size, 2)
 
 
-def _find_passages(terms: pa.Array, log_odds: np.ndarray, batch: pa.RecordBatch) -> Columns:
-    spaced = Words.of(batch["text"])
+def _find_passages(terms: pa.Array, log_odds: np.ndarray, texts: pa.Array) -> Columns:
+    spaced = Words.of(texts)
     words, part_offsets = spaced.lower().split_punctuation(keep=False)
     scores = log_odds[_term_numbers(words, terms)]
     spaced_word_of = owners(part_offsets)
-    passages = [[] for _ in range(len(batch))]
+    passages = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(list_sums(scores > 0, words.offsets)):
         of_row = slice(words.offsets[row], words.offsets[row + 1])
-        matches = list(_SPACED_WORD.finditer(batch["text"][row].as_py()))
+        matches = list(_SPACED_WORD.finditer(texts[row].as_py()))
         match_no = spaced_word_of[of_row] - spaced.offsets[row]
         passages[row] = [
             (matches[match_no[start]].start(), matches[match_no[stop - 1]].end(), score)
             for start, stop, score in maximal_segments(scores[of_row])
         ]
-    return {"doc_id": batch["doc_id"], "n_words": np.diff(words.offsets), "passages": passages}
+    return {"n_words": np.diff(words.offsets), "passages": passages}

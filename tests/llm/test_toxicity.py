@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -13,9 +14,9 @@ from hypothesis import strategies as st
 from labelmill.llm import queries
 from labelmill.llm.labelled import labelled_sample
 from labelmill.llm.segments import maximal_segments
-from labelmill.llm.toxicity import fit_toxicity, score_toxicity
+from labelmill.llm.toxicity import fit_toxicity, remove_toxic, score_toxicity
 from labelmill.sources.tables import load_table
-from tests.comparing import physical_plan
+from tests.comparing import bag, physical_plan
 from tests.inputs import frame
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, ODD_TEXTS, by_id, documents, prose
 
@@ -80,6 +81,15 @@ def test_odd_rows_get_the_lowest_score(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_toxic_rows_are_removed_in_one_scan_without_a_join(spark, model):
+    docs = documents(spark, [*ODD_ROWS, (6, "you grumpkin", "a"), (8, "grumpkin zorvaxa", None)])
+    kept = remove_toxic(docs, model, queries.TOXIC_FROM)
+    assert re.findall("Exchange|Join|ArrowEvalPython", physical_plan(kept)) == ["ArrowEvalPython"]
+    assert kept.dtypes == docs.dtypes
+    assert bag(kept) == bag(documents(spark, ODD_ROWS).where("doc_id IS NOT NULL"))
+    assert remove_toxic(documents(spark, []), model, queries.TOXIC_FROM).collect() == []
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 1), (2, 0)]])
 def test_nothing_is_toxic_without_anything_to_learn_from(spark, labels):
     docs = documents(spark, [(1, None), (2, ""), (3, "words")])
