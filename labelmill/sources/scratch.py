@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
@@ -13,6 +16,8 @@ from labelmill.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_written_in_block: ContextVar[list[str]] = ContextVar("written_in_block")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -44,9 +49,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and return them without their lineage.
 
     Unlike a checkpoint, a Parquet table has a true size for join planning and can be pruned. It
-    lasts until the application ends.
+    lasts until the application ends, or the ``temporary_tables`` block that it is written in.
     """
     spark = rows.sparkSession
     with files.temporary_folder(spark, f"{_shared_folder(spark)}/labelmill-temporary") as path:
+        _written_in_block.get([]).append(path)
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``materialize`` writes within the block once that ends, even by an error.
+
+    A long job thus needs the working storage of its largest step, and not of all steps together.
+    Whatever is to outlive the block has to be stored inside it.
+    """
+    written: list[str] = []
+    outer = _written_in_block.set(written)
+    try:
+        yield
+    finally:
+        _written_in_block.reset(outer)
+        for path in written:
+            files.remove_own(spark, path)

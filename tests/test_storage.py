@@ -13,7 +13,7 @@ from labelmill.errors import OverlappingPathsError
 from labelmill.sources import files
 from labelmill.sources.parquet import read_parquet, replace_partitions, write_parquet
 from labelmill.sources.run_folders import RunFolders
-from labelmill.sources.scratch import scratch_folder
+from labelmill.sources.scratch import materialize, scratch_folder, temporary_tables
 from labelmill.sources.stores import RETENTION_SETTING, BatchTable, MergedTable, VersionedTable
 from tests.comparing import bag
 from tests.inputs import data_files, frame
@@ -137,3 +137,17 @@ def test_scratch_space_on_a_cluster_is_the_shared_folder_or_nothing():
     assert scratch_folder(shared).startswith("hdfs:///shared/labelmill/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster_session({}))
+
+
+def test_block_deletes_only_the_temporary_tables_written_inside_it(spark):
+    def stored_file():
+        return materialize(spark.range(1)).inputFiles()[0]
+
+    paths = [stored_file()]
+    with temporary_tables(spark):
+        with pytest.raises(RuntimeError), temporary_tables(spark):
+            paths.append(stored_file())
+            raise RuntimeError
+        paths.append(stored_file())
+        assert [files.exists(spark, path) for path in paths] == [True, False, True]
+    assert [files.exists(spark, path) for path in paths] == [True, False, False]
