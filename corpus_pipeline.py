@@ -1,10 +1,10 @@
 """From raw documents to token shards for training.
 
-    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR [--resume]
 
 Every stage takes the session, the documents that the stage before kept, and the folder of tables.
 Its result is stored as Parquet and read again, so that a lost executor never costs an earlier
-stage.
+stage, and a run that was stopped can be resumed. A stage's working tables go when it ends.
 
 All stages but the last return the columns that they were given, whatever their names, with
 unchanged values. Each leaves out rows with a null ``doc_id``, reads a null text as empty, works on
@@ -13,7 +13,7 @@ whole texts of any length, and turns an empty table into an empty one.
 
 from __future__ import annotations
 
-import sys
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +26,9 @@ from labelmill.llm.near_dedup import near_duplicate_classes
 from labelmill.llm.queries import TOXIC_FROM, cycled_weights, store_token_ids, toxicity_model
 from labelmill.llm.toxicity import remove_toxic
 from labelmill.session import SMALL_ARROW_BATCHES, build_session, configured
-from labelmill.sources.parquet import write_parquet
-from labelmill.sources.scratch import output_folder
+from labelmill.sources import files
+from labelmill.sources.parquet import read_parquet, write_parquet
+from labelmill.sources.scratch import output_folder, temporary_tables
 from labelmill.sources.tables import load_table
 
 
@@ -58,10 +59,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_token_ids(
-    spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    output_dir: str | None = None,
+    resume: bool = False,
 ) -> DataFrame:
     """Store every row, repeats included, in token shards, and describe each as it is read back."""
-    return store_token_ids(docs, output_dir)
+    return store_token_ids(docs, output_dir, resume=resume)
 
 
 STAGES = [
@@ -73,17 +78,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False
+) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the last one's result.
 
-    ``output_dir`` gets a table named after each stage, and the shards under ``tokens``.
+    ``output_dir`` gets a table named after each stage, and the shards under ``tokens``. Each appears
+    only when it is complete. One that is already there is an error, unless ``resume`` says that a
+    stopped run on the same input left it; then its stage is skipped.
     """
     folder = output_folder(spark, output_dir)
     docs = load_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        options = {"output_dir": folder} if stage is write_token_ids else {}
-        result = stage(spark, docs, sf_dir, **options)
-        docs = write_parquet(result, f"{folder}/{name}", replace=False)
+        path = f"{folder}/{name}"
+        options = {"output_dir": folder, "resume": resume} if stage is write_token_ids else {}
+        if resume and files.exists(spark, path):
+            docs = read_parquet(spark, path)
+            continue
+        with temporary_tables(spark):
+            docs = write_parquet(stage(spark, docs, sf_dir, **options), path, replace=False)
     return docs
 
 
@@ -92,5 +105,15 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return kept.select(*map(named, docs.columns))
 
 
+def main() -> None:
+    """Run the pipeline as the command line asks."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token shards.")
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output_dir", help="gets each stage's table and the shards")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that are complete")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output_dir, resume=arguments.resume)
+
+
 if __name__ == "__main__":
-    run(build_session(), *sys.argv[1:])
+    main()

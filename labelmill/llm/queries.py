@@ -20,9 +20,10 @@ from labelmill.llm.line_dedup import remove_repeated_lines
 from labelmill.llm.mixing import mix_sources
 from labelmill.llm.near_dedup import near_duplicate_classes
 from labelmill.llm.quota_flow import Source
-from labelmill.llm.token_shards import write_token_shards
+from labelmill.llm.token_shards import TokenShards, write_token_shards
 from labelmill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from labelmill.llm.warc import read_warc, write_warc
+from labelmill.sources import files
 from labelmill.sources.scratch import output_folder
 from labelmill.sources.tables import load_table
 
@@ -109,10 +110,18 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample_by_importance(docs, target, good_share)
 
 
-def store_token_ids(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Write token shards under ``tokens``, and read back each document's place and checksum."""
-    path = f"{output_folder(docs.sparkSession, output_dir)}/tokens"
-    stored = write_token_shards(docs, path, end_id=END_OF_DOCUMENT).documents()
+def store_token_ids(
+    docs: DataFrame, output_dir: str | None = None, *, resume: bool = False
+) -> DataFrame:
+    """Write token shards under ``tokens``, and read back each document's place and checksum.
+
+    With ``resume``, shards that an earlier attempt has committed are only read.
+    """
+    spark = docs.sparkSession
+    path = f"{output_folder(spark, output_dir)}/tokens"
+    if not (resume and files.exists(spark, path)):
+        write_token_shards(docs, path, end_id=END_OF_DOCUMENT)
+    stored = TokenShards(spark, path).documents()
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

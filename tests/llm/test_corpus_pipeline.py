@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import pairwise
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from labelmill.llm import queries
@@ -54,6 +55,30 @@ def test_each_stage_drops_what_it_is_there_for(spark, tmp_path, out):
     assert TokenShards(spark, f"{out}/tokens").documents().count() == len(lengths)
 
 
+def test_stopped_run_is_resumed_without_redoing_what_was_complete(spark, tmp_path, monkeypatch, out):
+    calls = []
+
+    def keep_first(spark, docs, sf_dir):
+        calls.append(sf_dir)
+        return docs.where("doc_id = 1")
+
+    def stop_after_the_shards(spark, docs, sf_dir):
+        corpus_pipeline.write_token_ids(spark, docs, sf_dir, out)
+        raise InterruptedError
+
+    tables = write_corpus(spark, tmp_path, [(1, "a b", "a"), (2, "c", "a")], [], [])
+    stages = [("first", keep_first), ("token_ids", stop_after_the_shards)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, tables, out)
+
+    stages[-1] = "token_ids", corpus_pipeline.write_token_ids
+    resumed = corpus_pipeline.run(spark, tables, out, resume=True)
+    assert (bag(resumed, "doc_id", "n_tokens"), len(calls)) == ({(1, 3): 1}, 1)
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, tables, out)
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
 
