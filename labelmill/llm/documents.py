@@ -10,6 +10,8 @@ from labelmill.sources.scratch import materialize
 
 # A few numbers for each of this many documents take some 100 to 300 MB when broadcast.
 MAX_BROADCAST_DOCUMENTS = 3_000_000
+# A Bloom filter has as many words. With this many ids in each, it passes four in ten of all others.
+_MAX_IDS_PER_WORD = 32
 
 
 def or_empty(name: str) -> Column:
@@ -49,10 +51,40 @@ def join_by_id(docs: DataFrame, facts: DataFrame, how: str, key: str = "doc_id")
     """Join documents with a few columns of fixed width about some of them.
 
     The facts are stored and counted. Up to ``MAX_BROADCAST_DOCUMENTS`` are broadcast, which is far
-    cheaper than moving the texts. With more, or with broadcasts turned off, both sides are
-    shuffled.
+    cheaper than moving the texts. For up to 32 times as many, a Bloom filter of that fixed size is
+    broadcast, and only the texts that pass it are shuffled. With more, or with broadcasts turned
+    off, all are. The result is the same. ``how`` is ``inner``, ``semi`` or ``anti``.
     """
     facts = materialize(facts)
     allowed = docs.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
-    is_small = allowed and facts.count() <= MAX_BROADCAST_DOCUMENTS
-    return docs.join(facts.hint("broadcast" if is_small else "merge"), key, how)
+    count, most = facts.count(), MAX_BROADCAST_DOCUMENTS
+    if not allowed or count > most * _MAX_IDS_PER_WORD:
+        return docs.join(facts.hint("merge"), key, how)
+    if count <= most:
+        return docs.join(F.broadcast(facts), key, how)
+    possible, others = _split_by_bloom_filter(docs, facts, key, most)
+    joined = possible.join(facts.hint("merge"), key, how)
+    return joined.unionByName(others) if how == "anti" else joined
+
+
+def _split_by_bloom_filter(
+    docs: DataFrame, ids: DataFrame, key: str, words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The documents that may be among the ids, and those that surely aren't.
+
+    Each id sets two bits in one of so many 64-bit words, so the filter is a table that is built by
+    an aggregation and asked by a join.
+    """
+
+    def place(rows: DataFrame) -> tuple[Column, Column]:
+        word, *bits = (F.xxhash64(F.lit(seed), rows[key].cast("bigint")) for seed in range(3))
+        one = F.lit(1).cast("bigint")
+        first, second = (F.call_function("shiftleft", one, F.pmod(bit, 64)) for bit in bits)
+        return F.pmod(word, words), first.bitwiseOR(second)
+
+    word, mask = place(ids)
+    table = materialize(ids.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")))
+    word, mask = place(docs)
+    passes = (table["word"] == word) & (table["bits"].bitwiseAND(mask) == mask)
+    table = F.broadcast(table)
+    return docs.join(table, passes, "semi"), docs.join(table, passes, "anti")
