@@ -8,8 +8,8 @@ That is about 40 bytes for each distinct text, and a lookup is a few array opera
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelmill.functions.partitions import shuffle_partitions
-from labelmill.llm.documents import distinct_documents, join_by_id
+from labelmill.llm.documents import distinct_documents, id_and_text, join_by_id
 from labelmill.llm.perfect_hash import NO_SLOT, PerfectHash
+from labelmill.llm.tasks import Batches, Columns, map_partitions
 from labelmill.operators.joins import lookup
 from labelmill.sources import files
 from labelmill.sources.scratch import materialize
@@ -46,31 +47,49 @@ class DigestIndex:
 
     def build(self, shard_digests: int = 200_000) -> DigestIndex:
         """Index the history at a new path. Of equal texts, the largest ``doc_id`` wins."""
-        spark = self.history.sparkSession
-        ship_library(spark)
-        winners = materialize(
-            distinct_documents(self.history)
-            .groupBy(self.digest(F.col("text")).alias("digest"))
-            .agg(F.max("doc_id").alias("winner"))
+        return self._store(self._winners(self.history), shard_digests)
+
+    def extended(self, docs: DataFrame, path: str, shard_digests: int = 200_000) -> DigestIndex:
+        """An index at a new path that also knows the texts of ``docs``, whose ids must be new.
+
+        The history's digests are taken from their slots, so none of its texts is read again. Its
+        winners stay, and of equal new texts, the largest ``doc_id`` wins.
+        """
+        known = map_partitions(self._shards(), _list_slots, "digest binary, winner bigint")
+        newcomers = self._winners(docs).withColumnRenamed("winner", "newcomer")
+        winners = known.join(newcomers, "digest", "full").select(
+            "digest", F.coalesce("winner", "newcomer").alias("winner")
         )
-        shards = max(math.ceil(winners.count() / shard_digests), 4 * shuffle_partitions(spark))
-        built = _by_shard(winners, shards).applyInArrow(_build_shard, _SHARD_SCHEMA)
-        with files.staged(spark, self.path) as staging:
-            # One row to a file, so that no reader ever holds many shards at once.
-            built.write.option("maxRecordsPerFile", 1).parquet(f"{staging}/shards")
-            files.write_json(spark, f"{staging}/layout.json", {"shards": shards})
-        return self
+        history = id_and_text(self.history).union(id_and_text(docs))
+        return replace(self, history=history, path=path)._store(winners, shard_digests)
 
     def look_up(self, digests: DataFrame) -> DataFrame:
         """Add ``winner`` to rows with a distinct ``digest``; null if the history lacks it."""
         spark = digests.sparkSession
         ship_library(spark)
         shards = files.read_json(spark, f"{self.path}/layout.json")["shards"]
-        stored = spark.read.schema(_SHARD_SCHEMA).parquet(f"{self.path}/shards")
         schema = digests.withColumn("winner", F.lit(None).cast("bigint")).schema.toNullable()
-        together = _by_shard(digests, shards).cogroup(stored.groupBy("shard"))
+        together = _by_shard(digests, shards).cogroup(self._shards().groupBy("shard"))
         return together.applyInArrow(_probe_shard, schema)
 
+    def _winners(self, docs: DataFrame) -> DataFrame:
+        digest = self.digest(F.col("text")).alias("digest")
+        return distinct_documents(docs).groupBy(digest).agg(F.max("doc_id").alias("winner"))
+
+    def _shards(self) -> DataFrame:
+        return self.history.sparkSession.read.schema(_SHARD_SCHEMA).parquet(f"{self.path}/shards")
+
+    def _store(self, winners: DataFrame, shard_digests: int) -> DigestIndex:
+        spark, winners = winners.sparkSession, materialize(winners)
+        ship_library(spark)
+        shards = max(math.ceil(winners.count() / shard_digests), 4 * shuffle_partitions(spark))
+        built = _by_shard(winners, shards).applyInArrow(_build_shard, _SHARD_SCHEMA)
+        with files.staged(spark, self.path) as staging:
+            # One row to a file, so that no reader ever holds many shards at once.
+            built.write.option("maxRecordsPerFile", 1).parquet(f"{staging}/shards")
+            files.write_json(spark, f"{staging}/layout.json", {"shards": shards})
+        return self
+
 
 def find_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """For each document, the ``keep_id`` of the one that stays for its text.
@@ -171,6 +190,15 @@ def _build_shard(entries: pa.Table) -> pa.Table:
     )
 
 
+def _list_slots(batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        for shard in batch.to_pylist():
+            winners = np.frombuffer(shard["winners"], "<i8")
+            buffers = [None, pa.py_buffer(shard["digests"])]
+            digests = pa.Array.from_buffers(pa.binary(_DIGEST_BYTES), len(winners), buffers)
+            yield {"digest": digests.cast(pa.binary()), "winner": winners}
+
+
 def _probe_shard(probes: pa.Table, stored: pa.Table) -> pa.Table:
     winners = pa.nulls(len(probes), pa.int64())
     if len(probes) and len(stored):

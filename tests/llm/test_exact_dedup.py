@@ -41,6 +41,23 @@ def test_history_wins_and_new_texts_are_grouped_apart(spark, out):
     }
 
 
+def test_index_grows_without_reading_the_texts_of_its_history(spark, out):
+    history = documents(spark, [(1, "old"), (2, None)])
+    DigestIndex(history, f"{out}/a").build()
+    unreadable = history.withColumn("text", F.raise_error("The history was read"))
+    added = documents(spark, [(None, "no id"), (5, "old"), (6, "new"), (7, "new"), (7, "new")])
+    DigestIndex(unreadable, f"{out}/a").extended(added, f"{out}/b")
+
+    index = DigestIndex(history.union(added), f"{out}/b").extended(documents(spark, []), f"{out}/c")
+    later = documents(spark, enumerate(["old", "", "new", "no id"], 10))
+    assert outcomes(find_exact_duplicates(later, index)) == {
+        10: (1, 1, True),
+        11: (2, 1, True),
+        12: (7, 1, True),
+        13: (13, 1, False),
+    }
+
+
 def test_colliding_digests_never_drop_a_different_text(spark, out):
     def first_letter_only(content):
         return sha256(F.left(content, F.lit(1)))
