@@ -33,9 +33,13 @@ from labelmill.sources.tables import load_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents predicted toxic. Rows that share an id are judged one by one."""
-    with configured(spark, SMALL_ARROW_BATCHES):
-        model = toxicity_model(docs, load_table(spark, sf_dir, "labels"))
+    """Drop the documents predicted toxic. Rows that share an id are judged one by one.
+
+    Texts are scored only when the result is written, so the session keeps small Arrow batches.
+    """
+    for name, value in SMALL_ARROW_BATCHES.items():
+        spark.conf.set(name, value)
+    model = toxicity_model(docs, load_table(spark, sf_dir, "labels"))
     return remove_toxic(docs, model, TOXIC_FROM)
 
 
@@ -95,7 +99,7 @@ def run(
         if resume and files.exists(spark, path):
             docs = read_parquet(spark, path)
             continue
-        with temporary_tables(spark):
+        with configured(spark, SMALL_ARROW_BATCHES), temporary_tables(spark):
             docs = write_parquet(stage(spark, docs, sf_dir, **options), path, replace=False)
     return docs
 

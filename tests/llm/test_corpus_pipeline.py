@@ -55,7 +55,7 @@ def test_each_stage_drops_what_it_is_there_for(spark, tmp_path, out):
     assert TokenShards(spark, f"{out}/tokens").documents().count() == len(lengths)
 
 
-def test_stopped_run_is_resumed_without_redoing_what_was_complete(spark, tmp_path, monkeypatch, out):
+def test_stopped_run_is_resumed_after_what_was_complete(spark, tmp_path, monkeypatch, out):
     calls = []
 
     def keep_first(spark, docs, sf_dir):
