@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from labelmill.functions.csv_text import BYTE_ORDER_MARK
 from labelmill.functions.literals import literal_rows
+from labelmill.operators.ordering import with_position
 from labelmill.sources import files
-from labelmill.sources.csv_lines import list_files, read_records
+from labelmill.sources.csv_lines import list_files, packing_small_files, read_records
+from labelmill.sources.scratch import materialize
 from labelmill.sources.stores import BatchTable
 from labelmill.sources.tables import SCHEMAS, table_path
 
@@ -71,15 +73,15 @@ class Landing:
         """
         for table in (self._files, self._records):
             files.require_apart(self.spark, input_path, table.path)
-        listing, count = _all_files(self.spark, str(input_path)), 0
-        while True:
-            new = listing.join(self._files.read(), "file_path", "left_anti")
-            batch = new.orderBy("file_path").take(files_per_batch)
-            if batch:
-                self._land(batch)
-            count += len(batch)
-            if len(batch) < files_per_batch:
-                return count
+        listing = _all_files(self.spark, str(input_path))
+        # The new files are found once, so that a batch's work doesn't grow with the whole folder.
+        with packing_small_files(self.spark):
+            new = materialize(listing.join(self._files.read(), "file_path", "left_anti"))
+        count, queue = new.count(), with_position(new, ["file_path"])
+        for done in range(0, count, files_per_batch):
+            batch = queue.where(F.col("position").between(done + 1, done + files_per_batch))
+            self._land(sorted(batch.drop("position").collect()))
+        return count
 
     def _land(self, batch: Sequence[Row]) -> None:
         number = self._files.next_batch()
@@ -110,7 +112,8 @@ class Landing:
         per_file = records.groupBy("file_path").agg(F.max("defect"), F.count("*"))
         read = {path: (defect or "landed", count) for path, defect, count in per_file.collect()}
         used = F.max("file_id"), F.max(F.col("header_id") + F.col("n_records"))
-        last_file, next_id = self._files.read().agg(*used).fillna(0).first()
+        last_batch = self._files.read(self._files.batches()[-1:])
+        last_file, next_id = last_batch.agg(*used).fillna(0).first()
         for file_id, (path, millis) in enumerate(batch, last_file + 1):
             status, count = ("empty", 0) if millis is None else read.get(path, ("landed", 1))
             if status != "landed":

@@ -12,6 +12,7 @@ the parts of the records that cross an edge between blocks are ever shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from labelmill.functions.csv_text import BYTE_ORDER_MARK
 from labelmill.functions.literals import literal_rows
+from labelmill.session import configured
 from labelmill.sources import csv_blocks, files
 from labelmill.sources.csv_blocks import Block, Edges
 from labelmill.sources.scratch import materialize
@@ -34,6 +36,21 @@ _SUMMARY_SCHEMA = f"{_BLOCK_SCHEMA}, opens boolean, stays_open boolean, closes b
 _RUN_SCHEMA = "first bigint, records array<string>, decodable boolean, unclosed boolean"
 _MAX_BROADCAST_BLOCKS = 1_000_000
 _MAX_BYTES_IN_ONE_ROW = 2**24
+_MAX_OPEN_COST_BYTES = 2**18
+
+
+def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Scans that run in this block give a task hundreds of small files, not Spark's usual 32."""
+    open_cost = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    lowered = min(open_cost, _MAX_OPEN_COST_BYTES)
+    return configured(spark, {"spark.sql.files.openCostInBytes": str(lowered)})
+
+
+def _listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Left alone, Spark starts a task for every single path or subfolder that it has to list."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    tasks = min(int(spark.conf.get(setting)), 2 * spark.sparkContext.defaultParallelism)
+    return configured(spark, {setting: str(tasks)})
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -46,12 +63,15 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 def _whole_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     if isinstance(paths, str) and not files.matching_paths(spark, paths):
         raise FileNotFoundError(f"Input {paths} does not exist")
-    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    with _listing_in_few_tasks(spark):
+        return spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The bytes of each ``line`` after the values of its ``Block``. Only LF ends a line."""
-    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+    with _listing_in_few_tasks(spark):
+        lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    return lines.selectExpr(
         "_metadata.file_path",
         "_metadata.file_size",
         "_metadata.file_block_start AS start",
@@ -169,17 +189,18 @@ def read_records(
     ``n_records`` is the number of the file's rows. A file that isn't wholly UTF-8 has just one,
     with the defect ``undecodable`` and no text.
     """
-    runs = read_runs(divide_lines(spark, paths).with_edges(), max_record_bytes)
-    records = materialize(
-        runs.select("*", F.posexplode_outer("records").alias("index", "raw_text")).select(
-            "file_path",
-            "block",
-            (F.col("first") + F.col("index")).alias("index"),
-            "raw_text",
-            "lost_mark",
-            run_defect().alias("defect"),
+    with packing_small_files(spark):
+        runs = read_runs(divide_lines(spark, paths).with_edges(), max_record_bytes)
+        records = materialize(
+            runs.select("*", F.posexplode_outer("records").alias("index", "raw_text")).select(
+                "file_path",
+                "block",
+                (F.col("first") + F.col("index")).alias("index"),
+                "raw_text",
+                "lost_mark",
+                run_defect().alias("defect"),
+            )
         )
-    )
     file = Window.partitionBy("file_path")
     blocks = materialize(
         records.groupBy("file_path", "block")

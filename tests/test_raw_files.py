@@ -11,8 +11,10 @@ from datetime import timezone
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from labelmill.plans import raw_files
+from labelmill.sources.csv_lines import list_files
 from labelmill.sources.stores import BatchTable
 from labelmill.sources.tables import load_table
 from tests.comparing import bag, physical_plan
@@ -29,6 +31,7 @@ from tests.inputs import (
     write_tables,
     write_text,
 )
+from tests.measuring import recorded_tasks
 
 
 @pytest.fixture
@@ -146,6 +149,33 @@ def test_bad_files_are_reported_and_the_others_land(spark, tmp_path, out, any_di
     assert caplog.text.count("has the status") == len(bad)
 
 
+def test_small_files_land_without_a_task_each(spark, tmp_path, out):
+    count = 50 * max(8, spark.sparkContext.defaultParallelism)
+    for number in range(count):
+        write_text(tmp_path / "landing" / f"{number:05}.csv", f"ImageID\n{number}\n")
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        assert raw_files.land_csv_files(spark, str(tmp_path / "landing"), out) == count
+
+    assert len(tasks) < count / 2
+    landed = bag(load_table(spark, out, "csv_records"))
+    assert landed == {(2 * n + 1, n + 1, str(n)): 1 for n in range(count)}
+
+
+def test_folder_is_searched_once_for_all_batches(spark, monkeypatch, tmp_path, out):
+    visits = spark.sparkContext.accumulator(0)
+    visit = F.udf(lambda path: visits.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(
+        raw_files.landing, "list_files", lambda *where: list_files(*where).where(visit("file_path"))
+    )
+    for number in range(3):
+        write_text(tmp_path / "landing" / f"{number}.csv", f"ImageID\n{number}\n")
+
+    assert raw_files.Landing(spark, out).add(str(tmp_path / "landing"), files_per_batch=1) == 3
+    assert visits.value == 3
+    landed = bag(load_table(spark, out, "csv_records"))
+    assert landed == {(1, 1, "0"): 1, (3, 2, "1"): 1, (5, 3, "2"): 1}
+
+
 def test_each_target_publishes_its_last_successful_upload(spark, tmp_path, out):
     uploads, latest = awkward_tables()["csv_uploads"], {}
     for upload_id, target_id, _, content in sorted(uploads, key=lambda upload: upload[2::-2]):
