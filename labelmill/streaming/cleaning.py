@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -139,17 +141,11 @@ class DropRepeats(StreamingJob):
 
     def start(self, label_rows: DataFrame) -> StreamingQuery:
         """Start on a stream of label rows."""
-        # Streaming dropDuplicates would shuffle all copies of a row to one task. An aggregation
-        # merges them before the shuffle. In a stream the current time is fixed for each batch, also
-        # when it is repeated, so a row is new if it was first and last seen at the same time.
-        new_rows = (
-            keyed_rows(label_rows)
-            .withColumn("seen_at", F.current_timestamp())
-            .groupBy(*LABEL_COLUMNS)
-            .agg(F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen"))
-            .where(F.col("first_seen") == F.col("last_seen"))
-        )
-        return self._start(new_rows, "update")
+        # Rows are checked one by one against the state on disk, where an aggregation would hold a
+        # task's whole share of the batch in memory. All copies of a row meet in one task, so most
+        # are dropped before the shuffle.
+        labels = keyed_rows(label_rows).select(*LABEL_COLUMNS)
+        return self._start(_without_nearby_copies(labels).dropDuplicates())
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -159,3 +155,14 @@ class DropRepeats(StreamingJob):
 
     def _store(self, batch: DataFrame, number: int) -> None:
         self._table.append(batch, number)
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows of each Arrow batch, which needs neither state nor a shuffle."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

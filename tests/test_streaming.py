@@ -19,6 +19,7 @@ from labelmill.sources.tables import SCHEMAS
 from labelmill.streaming.job import StreamingJob
 from tests.comparing import bag
 from tests.inputs import HEADER, arrow_table, at, awkward_tables, frame, write_text
+from tests.measuring import peak_memory, recorded_tasks
 
 TABLES = awkward_tables()
 DELIVERIES = {delivery[0]: delivery for delivery in TABLES["deliveries"]}
@@ -129,6 +130,21 @@ def test_drop_repeats(replay):
     assert replay(streaming.DropRepeats, {"label_rows": rows * 2}) == Counter(distinct)
 
 
+def test_repeats_are_dropped_without_holding_the_batch_or_shuffling_all(spark, tmp_path, out):
+    distinct = [(f"k{n}", "l", confidence) for n in range(5_000) for confidence in (None, "")]
+    rows = [(n, 1, *values) for n, values in enumerate(distinct + distinct[:1] * 50_000)]
+    (landing := tmp_path / "landing").mkdir()
+    pq.write_table(arrow_table(rows, SCHEMAS["label_rows"]), landing / "rows.parquet")
+    job = streaming.DropRepeats(spark, out, partitions=2)
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        job.start(streaming.stream_table(spark, landing, "label_rows")).awaitTermination()
+
+    assert bag(job.read()) == Counter(distinct)
+    assert peak_memory(tasks) < 2**16
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert shuffled < len(distinct) + 100
+
+
 def test_hourly_statistics(spark, replay):
     hours = {}
     for _, delivery_id, image_id, _, _, exported_at in TABLES["label_rows"]:
