@@ -17,12 +17,14 @@ from labelmill.sources.csv_lines import read_records, split_contents
 from labelmill.sources.scratch import materialize, output_folder
 from labelmill.sources.stores import BatchTable, numbered_path
 from labelmill.sources.tables import load_table
+from labelmill.sources.text_writer import write_lines
 
 _REPORT_SCHEMA = (
     "upload_id bigint, target_id bigint, received_at timestamp_ntz, success boolean, error string, "
     "initial_count bigint, transformed_count bigint, filtered_count bigint, "
     "unclosed_quote boolean, run string"
 )
+_RECORDS_PER_TASK = 250_000
 
 
 def publish_cleaned_uploads(
@@ -117,18 +119,17 @@ def _write_runs(
     own_file = F.array(F.expr(f"int((record_no - 1) * {int(num_files)} div n_records)"))
     all_files = F.sequence(F.lit(0), F.lit(num_files - 1))
     file_no = F.explode(F.when(F.col("record_no") == 0, all_files).otherwise(own_file))
-    slots = max(1, shuffle_partitions(records.sparkSession) // num_files)
+    tasks = max(shuffle_partitions(records.sparkSession), records.count() // _RECORDS_PER_TASK)
+    slots = max(1, tasks // num_files)
     task = F.pmod(F.hash("upload_id"), F.lit(slots)) * num_files + F.col("file_no")
-    (
+    lines = (
         lookup(written, runs.select("upload_id", *folders), "upload_id")
         .select(*folders, "upload_id", "record_no", "csv_text", file_no.alias("file_no"))
         .repartitionById(slots * num_files, task)
         .sortWithinPartitions(*folders, "record_no")
         .select(*folders, "csv_text")
-        .write.partitionBy(*folders)
-        .option("maxRecordsPerFile", 0)
-        .text(path, lineSep="\r\n")
     )
+    write_lines(lines, path, folders, "\r\n")
 
 
 def _publish(spark: SparkSession, staging: str, latest: str) -> None:

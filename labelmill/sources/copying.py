@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from labelmill.sources import files
 from labelmill.sources.csv_lines import list_files
 from labelmill.sources.task_access import arrow_uri
+from labelmill.sources.task_access import is_reachable as _is_reachable
 
 
 @contextmanager
@@ -40,12 +41,3 @@ def staged_copy(
         else:
             rewrite(staging)
         yield staging
-
-
-def _is_reachable(uri: str) -> bool:
-    try:
-        file_system, path = fs.FileSystem.from_uri(uri)
-        file_system.get_file_info(path)
-    except (OSError, pa.ArrowException):
-        return False
-    return True

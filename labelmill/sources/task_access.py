@@ -8,6 +8,8 @@ import zipfile
 from pathlib import Path
 from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 import labelmill
@@ -38,3 +40,13 @@ def ship_library(spark: SparkSession) -> None:
 def arrow_uri(spark: SparkSession, path: str) -> str:
     """What ``pyarrow.fs.FileSystem.from_uri`` calls the place that Spark knows as ``path``."""
     return quote(re.sub(r"\As3[an]:", "s3:", files.qualified(spark, path)), safe=":/@")
+
+
+def is_reachable(uri: str) -> bool:
+    """True if PyArrow can open an ``arrow_uri``. Some file systems are open to Spark alone."""
+    try:
+        file_system, path = fs.FileSystem.from_uri(uri)
+        file_system.get_file_info(path)
+    except (OSError, pa.ArrowException):
+        return False
+    return True

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelmill.plans import raw_files
+from labelmill.sources import text_writer
 from labelmill.sources.csv_lines import list_files
 from labelmill.sources.stores import BatchTable
 from labelmill.sources.tables import load_table
@@ -208,6 +209,37 @@ def test_each_target_publishes_its_last_successful_upload(spark, tmp_path, out):
     assert result == expected
 
 
+def test_many_targets_cost_neither_a_task_nor_a_side_file_each(spark, tmp_path, out):
+    count = 50 * max(8, spark.sparkContext.defaultParallelism)
+    uploads = [(n, n, at(3), b"ImageID\n%d\n \n" % n) for n in range(count)]
+    tables = write_tables(tmp_path / "tables", csv_uploads=uploads)
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        assert raw_files.publish_cleaned_uploads(spark, tables, out).count() == 2 * count
+
+    assert len(tasks) < count / 2
+    for pattern in ("latest/target_id=*/*", "runs/batch=0/target_id=*/run=*/*"):
+        stored = Counter(path.read_bytes() for path in Path(out).glob(pattern))
+        assert stored == {b"ImageID\r\n%d\r\n" % n: 1 for n in range(count)}
+
+
+@pytest.mark.parametrize("reachable", [True, False])
+def test_lines_are_stored_alike_by_tasks_and_by_spark(
+    spark, configure, monkeypatch, out, reachable
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    monkeypatch.setattr(text_writer, "is_reachable", lambda uri: reachable)
+    rows = [(None, "none"), (-1, "é"), (-1, ""), (-1, '"a\nb"'), (2, "last")]
+    lines = spark.createDataFrame(rows, "id bigint, text string").coalesce(1)
+    text_writer.write_lines(lines, out, ["id"], "\r\n")
+
+    stored = [(path.parent.name, path.read_bytes()) for path in Path(out).glob("*/part-*.txt")]
+    assert sorted(stored) == [
+        ("id=-1", 'é\r\n\r\n"a\nb"\r\n'.encode()),
+        ("id=2", b"last\r\n"),
+        ("id=__HIVE_DEFAULT_PARTITION__", b"none\r\n"),
+    ]
+
+
 # Ways to damage a record, as (header, record pattern, the repair that should be reported).
 DAMAGE = [
     (HEADER, "{k},{l},{c}", ""),
