@@ -31,6 +31,7 @@ def lookup(
     rows_per_slice: int = ROWS_PER_SLICE,
     key_counts: DataFrame | None = None,
     broadcast: bool = True,
+    hashed: bool = False,
 ) -> DataFrame:
     """``rows.join(records, key, how)`` without sending all rows of one key to one task.
 
@@ -42,6 +43,9 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A caller that already has
     the ``count`` of rows per key can pass it as ``key_counts``, which saves a pass over ``rows``.
     Without ``broadcast``, the plan is the same at every size.
+
+    ``hashed`` suits records that are far fewer than the rows: after a shuffle, a task holds only
+    its share of the records and the rows pass through, where otherwise both sides are sorted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be a {how} join")
@@ -60,7 +64,9 @@ def lookup(
     copied_records = records.join(hot_keys, is_hot, "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
     )
-    if not broadcast:
+    if hashed:
+        copied_records = copied_records.hint("shuffle_hash")
+    elif not broadcast:
         copied_records = copied_records.hint("merge")
     return (
         sliced_rows.drop("_hot_key", "_slices")

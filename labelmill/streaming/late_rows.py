@@ -76,7 +76,7 @@ class LateRows(StreamingJob):
         arrived = batch.where(~is_notice).select("row_id", "delivery_id", "exported_at")
         with (
             persisted(self._notices.read()) as notices,
-            persisted(lookup(arrived, notices, "delivery_id", "left")) as matched,
+            persisted(_with_notices(arrived, notices, "left")) as matched,
         ):
             new_notices = notices.where(F.col("noticed_in") == number)
             has_new_notices = not new_notices.isEmpty()
@@ -86,11 +86,16 @@ class LateRows(StreamingJob):
                 matched.where(F.isnull("received_at")),
                 number,
                 fold=has_new_notices,
-                prune=lambda rows: lookup(rows, settled, "delivery_id", "left_anti"),
+                prune=lambda rows: _with_notices(rows, settled, "left_anti"),
             )
             if has_new_notices:
-                released = lookup(self._waiting.read(), new_notices, "delivery_id")
+                released = _with_notices(self._waiting.read(), new_notices, "inner")
                 matched = matched.unionByName(released)
             delay = F.col("received_at") - F.col("exported_at")
             late = matched.where(delay > F.lit(self._allowed))
             self._late.append(late.withColumn("delay_seconds", delay.cast("bigint")), number)
+
+
+def _with_notices(rows: DataFrame, notices: DataFrame, how: str) -> DataFrame:
+    """A stream's tasks don't grow in number with a batch, so they hold notices and never rows."""
+    return lookup(rows, notices, "delivery_id", how, hashed=True)

@@ -188,6 +188,24 @@ def test_late_rows(replay):
     assert replay(streaming.LateRows, tables) == Counter(expected)
 
 
+def test_memory_for_matching_does_not_grow_with_the_rows(spark, tmp_path, as_if_large):
+    notices = [(n, "feed", at(5)) for n in range(100)]
+    peaks = []
+    for size in (100, 100_000):
+        rows = [(n, n % 100, None, None, None, at(3)) for n in range(size)]
+        folder, streams = tmp_path / str(size), []
+        for name, landed in (("label_rows", rows), ("deliveries", notices)):
+            (folder / name).mkdir(parents=True)
+            pq.write_table(arrow_table(landed, SCHEMAS[name]), folder / name / "all.parquet")
+            streams.append(streaming.stream_table(spark, folder / name, name))
+        job = streaming.LateRows(spark, str(folder / "out"), partitions=2)
+        with recorded_tasks(spark, folder / "log") as tasks:
+            job.start(*streams).awaitTermination()
+        assert job.read().count() == size
+        peaks.append(peak_memory(tasks))
+    assert peaks[1] - peaks[0] < 2**19
+
+
 def test_batches_without_notices_leave_the_backlog_alone(replay, out):
     rows = [(row_id, 7, None, None, None, at(3)) for row_id in range(30)]
     assert replay(streaming.LateRows, {"label_rows": rows, "deliveries": []}) == {}
