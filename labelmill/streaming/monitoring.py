@@ -13,6 +13,7 @@ from labelmill.functions.keys import not_blank
 from labelmill.functions.times import hour_of, stamp_of
 from labelmill.operators import runs
 from labelmill.operators.cleaning import COUNT_COLUMNS, row_counts
+from labelmill.operators.joins import lookup
 from labelmill.sources.stores import MergedTable
 from labelmill.streaming.job import StreamingJob
 
@@ -45,6 +46,9 @@ class HourlyStatistics(_SummaryJob):
 
     Each batch's counts are added to the stored ones. So the query needs neither state nor a
     watermark, and a row counts in its own hour however late it is.
+
+    A stream's tasks don't grow in number with a batch, so they hold only deliveries and the counts
+    per feed and hour. Counts per delivery and hour could be nearly as many as the rows.
     """
 
     name = "hourly_statistics"
@@ -55,7 +59,7 @@ class HourlyStatistics(_SummaryJob):
 
     def start(self, label_rows: DataFrame, deliveries: DataFrame) -> StreamingQuery:
         """Start on a stream of label rows. ``deliveries`` is a static table."""
-        self._deliveries = deliveries
+        self._feeds = deliveries.select("delivery_id", "feed")
         return self._start(
             label_rows.where(F.isnotnull("exported_at")).select(
                 "delivery_id",
@@ -70,8 +74,8 @@ class HourlyStatistics(_SummaryJob):
         return rows.groupBy("feed", "hour_start").agg(*sums)
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        counted = batch.groupBy("delivery_id", "hour_start").agg(*row_counts(F.col("kept")))
-        super()._store(counted.join(self._deliveries, "delivery_id"), number)
+        rows = lookup(batch, self._feeds, "delivery_id", hashed=True)
+        super()._store(rows.groupBy("feed", "hour_start").agg(*row_counts(F.col("kept"))), number)
 
 
 class NullKeyAlerts(_SummaryJob):

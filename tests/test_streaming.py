@@ -6,7 +6,7 @@ import os
 import random
 from collections import Counter
 from datetime import timedelta
-from itertools import count
+from itertools import count, product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -157,6 +157,30 @@ def test_hourly_statistics(spark, replay):
     assert found == Counter((*h, len(k), k.count(True), k.count(False)) for h, k in hours.items())
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1])
+def test_memory_for_hourly_counts_does_not_grow_with_the_rows(
+    spark, tmp_path, configure, broadcast_bytes
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    hours = [at(3) + timedelta(hours=n) for n in range(500)]
+    listed = arrow_table([(n, "feed", at(5)) for n in range(400)], SCHEMAS["deliveries"])
+    pq.write_table(listed, tmp_path / "deliveries.parquet")
+    deliveries = spark.read.parquet(str(tmp_path / "deliveries.parquet"))
+    peaks = []
+    for size in (2, 400):
+        values = product(range(size), hours, ("k", "k", " "))
+        rows = [(n, sent, key, None, None, hour) for n, (sent, hour, key) in enumerate(values)]
+        (landing := tmp_path / str(size) / "landing").mkdir(parents=True)
+        pq.write_table(arrow_table(rows, SCHEMAS["label_rows"]), landing / "all.parquet")
+        stream = streaming.stream_table(spark, landing, "label_rows")
+        job = streaming.HourlyStatistics(spark, str(landing.with_name("out")), partitions=2)
+        with recorded_tasks(spark, landing.with_name("log")) as tasks:
+            job.start(stream, deliveries).awaitTermination()
+        assert bag(job.read()) == {("feed", hour, 3 * size, 2 * size, size): 1 for hour in hours}
+        peaks.append(peak_memory(tasks))
+    assert peaks[1] - peaks[0] < 2**19
+
+
 def test_null_key_alerts(replay):
     rows = TABLES["stored_rows"] + [(run_id, "k") for run_id in range(66)]
     sizes, nulls = Counter(r[0] for r in rows), Counter(r[0] for r in rows if r[1] is None)
