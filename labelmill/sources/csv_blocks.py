@@ -5,7 +5,7 @@ It runs in tasks, on arrays of bytes. ``csv_lines`` hands it the lines and takes
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Container, Iterable, Iterator, Mapping
 from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
@@ -44,13 +44,15 @@ class Edges(NamedTuple):
     """What lies around a block.
 
     ``continues`` is the start of the block in which its first record began, if that is an earlier
-    one. ``ends_file`` is only set for a block that is ``open`` at its end. The last two say what
-    Spark's line reader left out of the file or added to it.
+    one. ``ends_file`` is only set for a block that is ``open`` at its end, and ``unclosed_since``
+    is then the start of the block in which the open record began. The last two say what Spark's
+    line reader left out of the file or added to it.
     """
 
     continues: int | None = None
     open: bool = False
     ends_file: bool = False
+    unclosed_since: int | None = None
     lost_mark: bool = False
     added_line_feed: bool = False
 
@@ -139,24 +141,32 @@ def chain_blocks(summaries: Iterable[tuple]) -> dict[Block, Edges]:
         whole, first, last = _whole_file(block, seen_in_file), min(edges), max(edges)
         edges[first] = edges[first]._replace(lost_mark=whole.lost_mark)
         if edges[last].open:
-            added = whole.added_line_feed
-            edges[last] = edges[last]._replace(ends_file=True, added_line_feed=added)
+            edges[last] = edges[last]._replace(
+                ends_file=True, unclosed_since=open_since, added_line_feed=whole.added_line_feed
+            )
         found |= {block: around for block, around in edges.items() if around != Edges()}
     return found
 
 
 def cut_blocks(
-    known: Mapping[Block, Edges], batches: Iterable[pa.RecordBatch]
+    known: Mapping[Block, Edges],
+    textless: Container[tuple[str, int]],
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Runs of each block's records. A part of a record that crosses an edge says where it began.
 
     Every block checks that it ends as ``known`` says, plainly by default. As a file's first block
     can't start wrongly, either all its blocks are cut rightly or one of them fails.
+
+    The parts of a record whose file and first block are in ``textless`` are checked like any
+    other, but come with null for their text.
     """
     schema = pa.schema([*_PLACE_FIELDS, *RUN_FIELDS])
     for block, chunks in _blocks(batches):
         place = dict(zip(_PLACE_FIELDS.names, ([block.file_path], [block.start], [None], [False])))
         for run in _cut_block(block, known.get(block, Edges()), chunks):
+            if "part_of" in run and (block.file_path, *run["part_of"]) in textless:
+                run["records"] = [[None]]
             yield pa.RecordBatch.from_pydict(place | run, schema)
 
 

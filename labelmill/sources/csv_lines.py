@@ -132,7 +132,9 @@ def _as_one_long_line(whole_files: DataFrame) -> DataFrame:
     )
 
 
-def read_runs(divided: DividedLines, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_runs(
+    divided: DividedLines, max_record_bytes: int = MAX_RECORD_BYTES, *, unclosed_text: bool = True
+) -> DataFrame:
     """Arrays of consecutive ``records``, with headers and empty lines, without line ends.
 
     ``file_path``, ``block`` and ``first``, the number of records before in that block, sort in file
@@ -140,10 +142,14 @@ def read_runs(divided: DividedLines, max_record_bytes: int = MAX_RECORD_BYTES) -
     ``unclosed`` is the last record of a file that ends inside quotes. An empty run with
     ``lost_mark`` stands for a file's byte-order mark. Reading fails if ``edges`` lacks a block that
     a record leaves.
+
+    An unclosed record is all the rest of its file, which one task would have to hold. Without
+    ``unclosed_text`` it isn't put together from its blocks, and comes as null.
     """
     lines, _, edges = divided
     schema = f"file_path string, block bigint, part_of bigint, lost_mark boolean, {_RUN_SCHEMA}"
-    cut = partial(csv_blocks.cut_blocks, dict(edges))
+    textless = _textless_records(edges, max_record_bytes, unclosed_text)
+    cut = partial(csv_blocks.cut_blocks, dict(edges), textless)
     whole = lines.mapInArrow(cut, schema).where(F.isnull("part_of")).drop("part_of")
     crossed = [
         block._asdict()
@@ -156,15 +162,15 @@ def read_runs(divided: DividedLines, max_record_bytes: int = MAX_RECORD_BYTES) -
     # There are no more of these blocks than Spark has tasks for the scan.
     wanted = F.broadcast(literal_rows(lines.sparkSession, crossed, _BLOCK_SCHEMA))
     parts = lines.join(wanted, list(Block._fields), "left_semi").mapInArrow(cut, schema)
-    fits = F.col("block") - F.col("part_of") <= max_record_bytes
-    texts = F.sort_array(F.collect_list(F.when(fits, F.struct("block", "records"))))["records"]
+    has_text = F.bool_and(F.get("records", 0).isNotNull())
+    texts = F.sort_array(F.collect_list(F.struct("block", "records")))["records"]
     stitched = (
         parts.where(F.isnotnull("part_of"))
         .groupBy("file_path", "part_of")
         .agg(
             F.lit(False).alias("lost_mark"),
             F.min_by("first", "block").alias("first"),
-            F.array(F.when(F.bool_and(fits), F.array_join(F.flatten(texts), ""))).alias("records"),
+            F.array(F.when(has_text, F.array_join(F.flatten(texts), ""))).alias("records"),
             F.bool_and("decodable").alias("decodable"),
             F.bool_or("unclosed").alias("unclosed"),
         )
@@ -172,6 +178,19 @@ def read_runs(divided: DividedLines, max_record_bytes: int = MAX_RECORD_BYTES) -
     return whole.unionByName(stitched.withColumnRenamed("part_of", "block"))
 
 
+def _textless_records(
+    edges: Mapping[Block, Edges], max_record_bytes: int, unclosed_text: bool
+) -> set[tuple[str, int]]:
+    """The file and first block of each record that is only reported, so its text needn't move."""
+    found = set()
+    for block, around in edges.items():
+        if around.continues is not None and block.start - around.continues > max_record_bytes:
+            found.add((block.file_path, around.continues))
+        if around.unclosed_since is not None and not unclosed_text:
+            found.add((block.file_path, around.unclosed_since))
+    return found
+
+
 def run_defect() -> Column:
     """``undecodable``, ``unclosed_quote`` or ``too_long`` for such a run of records, else null."""
     return (

@@ -103,8 +103,8 @@ class CsvInput:
 
     def defects(self) -> DataFrame:
         """The ``file_path`` and a ``defect`` of each file that would make reading fail."""
-        checked = read_runs(self._with_edges).withColumn("defect", self._defect())
-        defective = checked.where(F.isnotnull("defect"))
+        runs = read_runs(self._with_edges, unclosed_text=False)
+        defective = runs.withColumn("defect", self._defect()).where(F.isnotnull("defect"))
         return defective.groupBy("file_path").agg(F.max("defect").alias("defect"))
 
     def first_rows(
@@ -174,7 +174,7 @@ class CsvInput:
         # From a plain explode Spark infers a filter, which could meet and refuse part of a record.
         each_record = F.posexplode_outer("records").alias("index", "raw_text")
         return (
-            read_runs(divided)
+            read_runs(divided, unclosed_text=False)
             .select("file_path", "block", "first", records.alias("records"))
             .select("file_path", "block", "first", each_record)
             .withColumn("index", F.col("first") + F.col("index"))

@@ -37,3 +37,9 @@ def recorded_tasks(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
 def peak_memory(tasks: list[dict]) -> int:
     """The most bytes that one task held for sorting, grouping and joining."""
     return max(task["Peak Execution Memory"] for task in tasks)
+
+
+def most_received(tasks: list[dict]) -> int:
+    """The most bytes that a shuffle brought to one task. ``peak_memory`` misses collected lists."""
+    reads = (task["Shuffle Read Metrics"] for task in tasks)
+    return max(read["Local Bytes Read"] + read["Remote Bytes Read"] for read in reads)

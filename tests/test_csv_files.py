@@ -29,6 +29,7 @@ from tests.inputs import (
     raw_records,
     write_text,
 )
+from tests.measuring import most_received, recorded_tasks
 
 
 def hostile_rows(count):
@@ -126,6 +127,26 @@ def test_record_beyond_the_size_limit_is_reported_without_its_text(spark, config
     assert bag(records, "raw_text", "defect") == {("a,b", None): 1, (None, "unclosed_quote"): 1}
 
 
+def test_no_task_gathers_a_record_beyond_the_size_limit(spark, configure, tmp_path):
+    configure(MANY_BLOCKS)
+    field = random.Random(5).randbytes(200_000).hex("\n", 32)
+    path = write_text(tmp_path / "a.csv", f'a,b\n1,"{field}"\n2,x\n')
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        found = bag(read_records(spark, path, len(field) // 2), "record_no", "raw_text", "defect")
+    assert found == {(0, "a,b", None): 1, (1, None, "too_long"): 1, (2, "2,x", None): 1}
+    assert most_received(tasks) < len(field) / 20
+
+
+def test_defects_before_and_after_an_open_quote_are_told_apart(spark, tmp_path, any_division):
+    closed = b'a,b\n1,"' + b"long\n" * 200 + b'"\n'
+    unclosed = closed + b'2,"open\n' + b"3,x\n" * 200
+    bad = {"unclosed_quote": unclosed, "undecodable": unclosed + b"caf\xe9\n" + b"4,x\n" * 200}
+    for name, content in {"sound": closed, **bad}.items():
+        (tmp_path / name).write_bytes(content)
+    expected = {(f"file:{tmp_path / name}", name): 1 for name in bad}
+    assert bag(CsvInput(spark, str(tmp_path)).defects()) == expected
+
+
 @pytest.mark.parametrize(
     ("record", "row"),
     [

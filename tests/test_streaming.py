@@ -18,8 +18,8 @@ from labelmill.sources import files
 from labelmill.sources.tables import SCHEMAS
 from labelmill.streaming.job import StreamingJob
 from tests.comparing import bag
-from tests.inputs import HEADER, arrow_table, at, awkward_tables, frame, write_text
-from tests.measuring import peak_memory, recorded_tasks
+from tests.inputs import HEADER, MANY_BLOCKS, arrow_table, at, awkward_tables, frame, write_text
+from tests.measuring import most_received, peak_memory, recorded_tasks
 
 TABLES = awkward_tables()
 DELIVERIES = {delivery[0]: delivery for delivery in TABLES["deliveries"]}
@@ -89,6 +89,22 @@ def test_clean_labels(spark, tmp_path, out, run):
     assert bag(job.batch_reports()) == {(0, 2, 1, 1): 1, (1, 1, 1, 0): 1}
 
 
+def test_no_task_gathers_the_rest_of_a_file_after_an_open_quote(spark, configure, tmp_path, out):
+    configure(MANY_BLOCKS)
+    dice, header = random.Random(2), "row_id,image_id,label_name,confidence\n"
+    # The rows and the damaged quote are made up for the test.
+    rows = "".join(f"{row_id},{dice.randbytes(32).hex()},l,1\n" for row_id in range(2, 5000))
+    write_text(bad := tmp_path / "landing" / "bad.csv", f'{header}1,"k,l,1\n{rows}')
+    write_text(tmp_path / "landing" / "sound.csv", f"{header}0,k,l,1\n")
+    job = streaming.CleanLabels(spark, out)
+    with recorded_tasks(spark, tmp_path / "log") as tasks:
+        job.start(streaming.stream_csv(spark, tmp_path / "landing")).awaitTermination()
+
+    assert bag(job.read()) == {(0, "k", "l", "1"): 1}
+    assert bag(job.refused_files()) == {(0, f"file:{bad}", "unclosed_quote"): 1}
+    assert most_received(tasks) < len(rows) / 20
+
+
 def test_bad_files_do_not_hold_up_the_stream(spark, tmp_path, out, any_division):
     header = b"row_id,image_id,label_name,confidence\n"
     contents = {
